@@ -5,7 +5,7 @@ to each and writes the log last. Readers take each office's rows from the commit
 for it, so a run takes effect in all seven tables at once, or not at all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
@@ -94,28 +94,44 @@ class ConsolidatedTables:
         loads = self.log.read_commits(self.log.commits()).where(F.col("status") == "loaded")
         return latest(loads.select(*SOURCE, "snapshot_date", COMMIT), SOURCE, COMMIT)
 
-    def live_commits(self, dataset: str) -> list[int]:
-        """The commits of a dataset's table that are still read. The others may be expired."""
+    def live_commits(self) -> dict[str, list[int]]:
+        """For each dataset, the commits that are still read. The others may be expired."""
         finished = self.log.commits()
         if len(finished) < 2:
-            return finished
-        held = self.holdings().where(F.col("dataset") == dataset)
-        return sorted(row[COMMIT] for row in held.select(COMMIT).distinct().collect())
+            return dict.fromkeys(DATASETS, finished)
+        held = self.holdings().groupBy("dataset").agg(F.sort_array(F.collect_set(COMMIT)))
+        return dict.fromkeys(DATASETS, []) | dict(held.collect())
 
     def read(self, dataset: str) -> DataFrame:
         """One dataset's rows: for each office, those of the last snapshot that loaded."""
-        table = dataset_table(self.spark, self.output_dir, dataset)
-        commits = self.live_commits(dataset)
-        rows = table.read_commits(commits[-1:])
-        if len(commits) > 1:
-            held = self.holdings().where(F.col("dataset") == dataset).select("folder", COMMIT)
-            older = table.read_commits(commits[:-1])
-            rows = rows.unionByName(lookup_join(older, held, ["folder", COMMIT], "left_semi"))
-        return rows.drop(COMMIT)
+        return self.read_together([dataset])[dataset]
+
+    def read_together(self, datasets: Iterable[str]) -> dict[str, DataFrame]:
+        """The rows of several datasets, as one and the same run left them."""
+        live = self.live_commits()
+
+        def held_rows(dataset: str, commits: list[int]) -> DataFrame:
+            table = dataset_table(self.spark, self.output_dir, dataset)
+            rows = table.read_commits(commits[-1:])
+            if len(commits) > 1:
+                held = self.holdings().where(F.col("dataset") == dataset)
+                older = table.read_commits(commits[:-1])
+                rows = rows.union(lookup_join(older, held, ["folder", COMMIT], "left_semi"))
+            return rows.drop(COMMIT)
+
+        return {name: held_rows(name, live[name]) for name in datasets}
+
+    def quarantine(self) -> DataFrame:
+        """The bad records of the snapshots that are now held."""
+        rejected = quarantine_table(self.spark, self.output_dir).read_commits(self.log.commits())
+        return lookup_join(rejected, self.holdings(), [*SOURCE, COMMIT], "left_semi").drop(COMMIT)
 
     def freshness(self) -> DataFrame:
         """Per folder and dataset: ``refreshed`` by the last run, ``stale`` or ``absent``."""
-        keys = [self.read(name).select("folder", F.lit(name).alias("dataset")) for name in DATASETS]
+        keys = [
+            rows.select("folder", F.lit(name).alias("dataset"))
+            for name, rows in self.read_together(DATASETS).items()
+        ]
         sizes = reduce(DataFrame.union, keys).groupBy(*SOURCE).agg(F.count("*").alias("rows_held"))
         status = (
             F.when(F.col(COMMIT).isNull(), "absent")

@@ -65,12 +65,11 @@ def run_nightly(
     check_inputs(standards=standards, state_standards=state_standards, gazetteer=gazetteer)
     load_log = consolidate(files, output_dir, run_date, full_history, layout)
 
-    tables = ConsolidatedTables(files.sparkSession, output_dir)
-    inspections = usable_inspections(tables.read("inspection"))
-    violations, lines = (
-        tables.read(name).select(DATASETS[name].names)
-        for name in ("violation", "violation_gen_duty_std")
+    tables = ConsolidatedTables(files.sparkSession, output_dir).read_together(
+        ["inspection", "violation", "violation_gen_duty_std"]
     )
+    loaded, violations, lines = (rows.select(DATASETS[name].names) for name, rows in tables.items())
+    inspections = usable_inspections(loaded)
     catalog = combine_catalogs(standards, state_standards)
     return NightlyResult(
         load_log,

@@ -26,7 +26,8 @@ def in_sequence(
     rows = rows.withColumns(
         {
             "_block": F.struct(*keys, block.alias("_number")),
-            "_value": F.col(order) if value is None else value,
+            # Boxed, so that a null value differs from a missing neighbour.
+            "_value": F.struct((F.col(order) if value is None else value).alias("boxed")),
             "_weight": F.lit(1) if weight is None else weight,
         }
     )
@@ -50,8 +51,8 @@ def in_sequence(
         rows.join(edges, "_block")
         .withColumns(
             {
-                "previous": F.coalesce(F.lag("_value").over(within), "_before"),
-                "following": F.coalesce(F.lead("_value").over(within), "_after"),
+                "previous": F.coalesce(F.lag("_value").over(within), "_before")["boxed"],
+                "following": F.coalesce(F.lead("_value").over(within), "_after")["boxed"],
                 "position": F.sum("_weight").over(within) + F.col("_offset"),
             }
         )

@@ -1,7 +1,7 @@
 """CSV exports that other programs can read, and that read back without loss.
 
-Spark's defaults escape quotes with a backslash, trim values and split records at quoted line
-breaks. The options here give RFC 4180 files instead.
+Spark's defaults escape quotes with a backslash, trim values, swallow NUL characters and split
+records at quoted line breaks. The options here give RFC 4180 files instead.
 """
 
 import uuid
@@ -13,9 +13,11 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 # A file with quoted line breaks cannot be split, so its size limits the parallelism of readers.
 RECORDS_PER_FILE = 1_000_000
@@ -33,19 +35,27 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False
 ) -> DataFrame:
-    """Read CSV files under a declared schema; another header or a bad value is an error.
+    """Read an export under a declared schema; another header or a bad value is an error.
 
     Quoted empty text is read as null, like a blank, unless ``keep_empty_text`` is set.
     """
-    reader = spark.read.schema(schema).options(
-        **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.schema(schema).options(**_READING)
     if keep_empty_text:
         # Blanks are always null; a marker that no value equals stops "" from being null too.
         reader = reader.option("nullValue", uuid.uuid4().hex)
     return reader.csv(path)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files from elsewhere, whose columns may stand in any order that they all share.
+
+    Columns that ``schema`` names take its types, and all others stay text.
+    """
+    rows = spark.read.options(**_READING).csv(path)
+    present = [column for column in schema if column.name in rows.columns]
+    return rows.withColumns({each.name: rows[each.name].cast(each.dataType) for each in present})
+
+
 def publish_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write an export and return the published rows, so that they are computed only once."""
     write_csv(rows, path)

@@ -8,6 +8,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,9 @@ def list_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     than the 2 GiB that fit into one Spark value.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
-    return files.select(
-        F.col("path").alias("file_path"), F.col("_metadata.file_path").alias("file_uri")
-    )
+    # Spark's own listing is used, because a scan would skip empty downloads instead of naming them.
+    listing = [(unquote(uri), uri) for uri in files.inputFiles()]
+    return spark.createDataFrame(listing, "file_path string, file_uri string")
 
 
 def folder_of(file_path: str = "file_path") -> Column:

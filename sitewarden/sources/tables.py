@@ -1,4 +1,4 @@
-"""Plain Parquet tables. A data folder holds the inputs, one ``<name>.parquet`` each."""
+"""Plain tables. A data folder holds the inputs, each as ``<name>.parquet`` or ``<name>.csv``."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitewarden.schemas import TABLES
 from sitewarden.sources import filesystem
+from sitewarden.sources.csv_files import read_csv_by_name
 from sitewarden.workspace import run_together
 
 
@@ -16,7 +17,10 @@ class InputError(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of one input table."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = _find(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv_by_name(spark, path, TABLES[name]).select(TABLES[name].names)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -30,11 +34,14 @@ def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFr
     This is how jobs read: a lost column is noticed instead of being filled with nulls, and
     undeclared columns pass through to the reports.
     """
-    paths = [f"{data_dir}/{name}.parquet" for name in names]
-    absent = [path for path in paths if not filesystem.exists(spark, path)]
-    if absent:
-        raise InputError(f"absent input: {', '.join(absent)}")
-    tables = run_together(spark, [partial(spark.read.parquet, path) for path in paths])
+
+    def as_stored(name: str) -> DataFrame:
+        path = _find(spark, data_dir, name)
+        if path.endswith(".csv"):
+            return read_csv_by_name(spark, path, TABLES[name])
+        return spark.read.parquet(path)
+
+    tables = run_together(spark, [partial(as_stored, name) for name in names])
     check_inputs(**dict(zip(names, tables, strict=True)))
     return tables
 
@@ -58,8 +65,15 @@ def check_inputs(**tables: DataFrame | None) -> None:
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a table that can be derived again at any time, and return the published rows."""
+    """Replace a Parquet table that can be derived again at any time, and return its rows."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
         path, partitionBy=list(partition_by)
     )
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _find(spark: SparkSession, data_dir: str, name: str) -> str:
+    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"):
+        if filesystem.exists(spark, path):
+            return path
+    raise InputError(f"{name} is absent from {data_dir}")

@@ -4,13 +4,16 @@ import io
 import math
 import re
 import zipfile
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -56,6 +59,20 @@ def database(folder: Path, **replaced: list[dict]) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def stopping_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator:
+    """Expects the block to break off where it calls a method, as if the job had been killed."""
+    original = getattr(owner, method)
+
+    def stop(*arguments, **options):
+        if when(*arguments):
+            raise InterruptedError
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, stop), pytest.raises(InterruptedError):
+        yield
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A DataFrame's rows as sorted tuples."""
     return _in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())

@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitewarden.functions.common import ColumnOrName, null_if_empty
+from sitewarden.functions.common import ColumnOrName, as_column, null_if_empty
 
 
 def clean_postal_code(code: ColumnOrName) -> Column:
     """Undo what spreadsheets do to postal codes: ``2063`` and ``2063.0`` become ``02063``."""
-    code = F.regexp_replace(code, r"\.0\z", "")
+    code = as_column(code)
+    code = F.when(code.endswith(".0"), F.left(code, F.length(code) - 2)).otherwise(code)
     return F.when(F.length(code).between(1, 4), F.lpad(code, 5, "0")).otherwise(code)
 
 
@@ -19,13 +20,13 @@ def assemble_address(
     postal_code: ColumnOrName = "site_zip",
 ) -> Column:
     """``street,city,state,zip`` without its null or empty pieces; null if there are none."""
-    pieces = (street, city, state, clean_postal_code(postal_code))
-    return null_if_empty(F.concat_ws(",", *map(null_if_empty, pieces)))
+    pieces = F.array(street, city, state, clean_postal_code(postal_code))
+    return null_if_empty(F.concat_ws(",", F.array_remove(pieces, "")))
 
 
 def address_key(address: ColumnOrName) -> Column:
     """An address in upper case, with every run of white space as one inner space."""
-    return F.trim(F.regexp_replace(F.upper(address), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.upper(address), r"\s{2,}|[^\S ]", " "))
 
 
 def site_key() -> Column:

@@ -19,6 +19,9 @@ _WELL_FORMED = r"(?d)^19[0-9]{6}(?: [A-Z].*)?\z"
 # number is lazy, so the deepest reading that fits the whole code wins.
 _LEVELS = r"(?d)^(.*?)(?: ([A-Za-z]+)(?: ([A-Za-z])(?: ([0-9]+))?)?)?\z"
 
+_WITHOUT_LEADING_ZEROS = r"(?d)^(?=.) *+(?:0+(?=[0-9]))?(.*?) *\z"
+_WITHOUT_OUTER_ZEROS = r"(?d)^(?=.)0*+ *+(.*?) *0*\z"
+
 
 def normalize_state_citation(code: ColumnOrName, prefix: str = STATE_PREFIX) -> Column:
     """The rule number of a state code. Codes without the prefix stay as they are."""
@@ -35,19 +38,23 @@ def normalize_federal_citation(code: ColumnOrName, legacy_zeros: bool = False) -
     section 1200 into 12, so it is only good for auditing those reports.
     """
     code = as_column(code)
-    tidy = _without_outer_zeros if legacy_zeros else _without_leading_zeros
     after_letter = F.substr(code, F.lit(11))
-    number, numeral, item, sub_item = (
-        F.regexp_extract(after_letter, _LEVELS, group) for group in (1, 2, 3, 4)
-    )
-    letter = F.substring(code, 10, 1)
-    paragraph = F.concat(
-        F.substring(code, 1, 4),
-        F.lit("."),
-        tidy(F.substring(code, 5, 4)),
-        _level(letter, F.lower(letter)),
-        _level(number, tidy(number)),
-        _level(numeral, F.lower(numeral), _level(item, item, _level(sub_item, tidy(sub_item)))),
+    letter = F.concat(F.lit("("), F.lower(F.substring(code, 10, 1)), F.lit(")"))
+
+    def level(group: int, kept: str) -> Column:
+        """One level in parentheses, or nothing if the code does not have it."""
+        return F.regexp_replace(F.regexp_extract(after_letter, _LEVELS, group), kept, "($1)")
+
+    number = _WITHOUT_OUTER_ZEROS if legacy_zeros else _WITHOUT_LEADING_ZEROS
+    spaces = F.length(after_letter) - F.length(F.replace(after_letter, F.lit(" ")))
+    paragraph = F.concat_ws(
+        "",
+        _section(code, legacy_zeros),
+        F.when(F.length(code) > 9, letter),
+        F.when(F.length(code) > 10, level(1, number)),
+        F.when(spaces > 0, F.lower(level(2, "(.+)"))),
+        F.when(spaces > 1, level(3, "(.+)")),
+        F.when(spaces > 2, level(4, number)),
     )
     return F.when(code.rlike(_WELL_FORMED), paragraph).otherwise(_unspaced_if_packed(code))
 
@@ -60,10 +67,7 @@ def normalize_citation(code: ColumnOrName, legacy_zeros: bool = False) -> Column
 def cited_section(code: ColumnOrName) -> Column:
     """The normalized code up to its first ``(``, without the cost of unpacking the rest."""
     code = normalize_state_citation(code)
-    section = F.concat(
-        F.substring(code, 1, 4), F.lit("."), _without_leading_zeros(F.substring(code, 5, 4))
-    )
-    return F.when(code.rlike(_WELL_FORMED), section).otherwise(
+    return F.when(code.rlike(_WELL_FORMED), _section(code)).otherwise(
         F.substring_index(_unspaced_if_packed(code), "(", 1)
     )
 
@@ -71,22 +75,17 @@ def cited_section(code: ColumnOrName) -> Column:
 def enclosing_paragraphs(paragraph: ColumnOrName) -> Column:
     """A paragraph number and those above it: ``1910.34(c)(4)``, ``1910.34(c)``, ``1910.34``."""
     paragraph = as_column(paragraph)
-    depths = F.sequence(F.regexp_count(paragraph, F.lit(r"\(")) + 1, F.lit(1))
+    levels = F.length(paragraph) - F.length(F.replace(paragraph, F.lit("(")))
     return F.transform(
-        depths, lambda depth: F.call_function("substring_index", paragraph, F.lit("("), depth)
+        F.sequence(levels + 1, F.lit(1)),
+        lambda depth: F.call_function("substring_index", paragraph, F.lit("("), depth),
     )
 
 
-def _level(raw: Column, shown: Column, *deeper: Column) -> Column:
-    return F.when(raw != "", F.concat(F.lit("("), shown, F.lit(")"), *deeper)).otherwise("")
-
-
-def _without_leading_zeros(number: Column) -> Column:
-    return F.regexp_replace(F.trim(number), "^0+(?=[0-9])", "")
-
-
-def _without_outer_zeros(number: Column) -> Column:
-    return F.trim(F.btrim(number, F.lit("0")))
+def _section(code: Column, legacy_zeros: bool = False) -> Column:
+    digits = F.substring(code, 5, 4)
+    number = F.btrim(digits, F.lit("0")) if legacy_zeros else digits.try_cast("int").cast("string")
+    return F.concat(F.substring(code, 1, 4), F.lit("."), number)
 
 
 def _unspaced_if_packed(code: Column) -> Column:

@@ -39,8 +39,12 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
 
         return F.coalesce(let(F.regexp_extract(piece, pattern, 1), replaced), piece)
 
-    pieces = F.regexp_extract_all(text, F.lit("&[^&]*+|[^&]++"), 0)
-    return F.array_join(F.transform(pieces, decode_start), "")
+    def decode_all(whole: Column) -> Column:
+        pieces = F.regexp_extract_all(whole, F.lit("&[^&]*+|[^&]++"), 0)
+        decoded = F.array_join(F.transform(pieces, decode_start), "")
+        return F.when(whole.contains("&"), decoded).otherwise(whole)
+
+    return let(text, decode_all)
 
 
 def _character(name: Column) -> Column:

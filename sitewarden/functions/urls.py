@@ -5,38 +5,31 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.common import ColumnOrName, as_column, let
 
-# The five components of RFC 3986, appendix B. Each keeps its delimiter, so that an absent
-# component, which is empty, differs from an empty one.
-_COMPONENT_NAMES = ("scheme", "authority", "path", "query", "fragment")
-_COMPONENTS = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*+:)?(//[^/?#]*+)?([^?#]*+)(\?[^#]*+)?(#.*)?"
+_SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
+_ORIGIN = f"^{_SCHEME}(?://[^/?#]*+)?+"
 
-_VALID_AUTHORITY = r"^[^\[\]]*+(?:\[[0-9A-Fa-f:.]++\][^\[\]]*+)?\z"
+# A host may have brackets only around an IPv6 address.
+_MALFORMED_HOST = rf"^(?:{_SCHEME})?//[^/?#\[\]]*+(?!\[[0-9A-Fa-f:.]++\])[\[\]]"
 
 
 def resolve_url(base: ColumnOrName, link: ColumnOrName) -> Column:
     """``link`` made absolute. It stays as it is if its host is malformed or ``base`` relative."""
     base, link = as_column(base), as_column(link)
-    page, target = _components(base), _components(link)
-    has_scheme = target["scheme"] != ""
-    has_host = has_scheme | (target["authority"] != "")
-    has_path = target["path"] != ""
 
-    folder = F.when((page["authority"] != "") & (page["path"] == ""), "/").otherwise(
-        F.regexp_extract(page["path"], "(?s)^.*/", 0)
+    def start_of_base(pattern: str) -> Column:
+        return F.regexp_extract(base, pattern, 0)
+
+    folder = F.concat(start_of_base(f"{_ORIGIN}(?:[^?#]*(?=/))?"), F.lit("/"))
+    inherited = (
+        F.when(link.startswith("//"), start_of_base(f"^{_SCHEME}"))
+        .when(link.startswith("/"), start_of_base(_ORIGIN))
+        .when(link.startswith("?"), start_of_base("^[^?#]*"))
+        .when(link.startswith("#") | (link == ""), without_fragment(base))
+        .when(link.rlike(f"^{_SCHEME}"), "")
+        .otherwise(folder)
     )
-    full_path = F.when(has_host | target["path"].startswith("/"), target["path"]).otherwise(
-        F.concat(folder, target["path"])
-    )
-    same_page = ~has_host & ~has_path
-    resolved = F.concat(
-        F.when(has_scheme, target["scheme"]).otherwise(page["scheme"]),
-        F.when(has_host, target["authority"]).otherwise(page["authority"]),
-        F.when(same_page, page["path"]).otherwise(let(full_path, _without_dot_segments)),
-        F.when(same_page & (target["query"] == ""), page["query"]).otherwise(target["query"]),
-        target["fragment"],
-    )
-    resolvable = target["authority"].rlike(_VALID_AUTHORITY) & (has_scheme | (page["scheme"] != ""))
-    return F.when(resolvable, resolved).otherwise(link)
+    resolved = let(F.concat(inherited, link), _without_dot_segments)
+    return F.when(base.rlike(f"^{_SCHEME}") & ~link.rlike(_MALFORMED_HOST), resolved).otherwise(link)
 
 
 def without_fragment(url: ColumnOrName) -> Column:
@@ -44,14 +37,7 @@ def without_fragment(url: ColumnOrName) -> Column:
     return F.substring_index(url, "#", 1)
 
 
-def _components(url: Column) -> dict[str, Column]:
-    return {
-        name: F.regexp_extract(url, _COMPONENTS, group)
-        for group, name in enumerate(_COMPONENT_NAMES, start=1)
-    }
-
-
-def _without_dot_segments(path: Column) -> Column:
+def _without_dot_segments(url: Column) -> Column:
     def step(kept: Column, segment: Column) -> Column:
         return (
             F.when(segment == ".", kept)
@@ -59,7 +45,8 @@ def _without_dot_segments(path: Column) -> Column:
             .otherwise(F.array_append(kept, segment))
         )
 
+    origin, path, rest = (F.regexp_extract(url, f"(?s)({_ORIGIN})([^?#]*)(.*)", n) for n in (1, 2, 3))
     # A final "." or ".." names a folder, so the result ends with a slash.
     segments = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
     kept = F.aggregate(segments, F.array().cast("array<string>"), step)
-    return F.when(path.rlike(r"/\.\.?(?:/|\z)"), F.array_join(kept, "/")).otherwise(path)
+    return F.when(url.contains("/."), F.concat(origin, F.array_join(kept, "/"), rest)).otherwise(url)

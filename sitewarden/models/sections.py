@@ -134,11 +134,14 @@ def _paragraph_words(catalog: DataFrame) -> DataFrame:
 
 
 def _rarity(section_words: DataFrame) -> DataFrame:
-    """The words that fewer than half of the sections use, with their probabilistic IDF."""
-    sections = section_words.agg(F.count_distinct("section")).scalar()
-    odds = (sections - F.col("count") + 0.5) / (F.col("count") + 0.5)
-    rarity = section_words.groupBy("word").count().select("word", F.log(odds).alias("rarity"))
-    return rarity.where(F.col("rarity") > 0)
+    """The catalog's words that are no form language, with their inverse section frequency."""
+    sections = section_words.select("section").distinct().count()
+    return (
+        section_words.groupBy("word")
+        .count()
+        .where(F.col("count") <= boilerplate_threshold(sections))
+        .select("word", F.log1p(sections / F.col("count")).alias("rarity"))
+    )
 
 
 def _unit_vectors(counts: DataFrame, document: list[str], rarity: DataFrame, name: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Walks over a directed graph, given as distinct ``src`` and ``dst`` pairs."""
 
 import itertools
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.operators.joins import lookup_join
-from sitewarden.workspace import materialize
+from sitewarden.workspace import materialize, materialize_measuring
 
 
 def breadth_first(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -17,19 +16,19 @@ def breadth_first(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``reached_from`` is the least node one level nearer that points to it.
     """
     no_node = F.lit(None).cast(sources.schema[0].dataType)
-    levels = [
-        materialize(sources.toDF("node").withColumns({"depth": F.lit(0), "reached_from": no_node}))
-    ]
-    while not levels[-1].isEmpty():
-        frontier = levels[-1].select(F.col("node").alias("src"), "depth")
-        reached = (
-            lookup_join(edges, frontier, "src", "inner")
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.min("depth") + 1).alias("depth"), F.min("src").alias("reached_from"))
+    visited = sources.toDF("node").withColumns({"depth": F.lit(0), "reached_from": no_node})
+    for depth in itertools.count():
+        frontier = visited.where(F.col("depth") == depth).select(F.col("node").alias("src"), "depth")
+        steps = lookup_join(edges, frontier, "src", "inner").select("dst", F.col("depth") + 1, "src")
+        visited, deepest = materialize_measuring(
+            visited.union(steps)
+            .groupBy("node")
+            .agg(F.min(F.struct("depth", "reached_from")).alias("way"))
+            .select("node", "way.*"),
+            F.max("depth"),
         )
-        visited = reduce(DataFrame.union, levels).select("node")
-        levels.append(materialize(reached.join(visited, "node", "left_anti")))
-    return reduce(DataFrame.union, levels)
+        if deepest != depth + 1:
+            return visited
 
 
 def page_rank(
@@ -37,68 +36,101 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-7,
-    steps_per_cycle: int = 10,
+    steps_per_cycle: int = 12,
+    max_cycles: int = 50,
+    fan_out: int = 10_000,
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node``; nodes without edges give theirs to all alike.
 
-    Iterates until a step would move the scores by less than ``tolerance`` in total. After each
-    cycle of power steps the iterates are blended by reduced-rank extrapolation, which removes the
-    slow convergence that closed loops of links cause: about 30 steps do instead of over 100.
+    Scaled to sum to 1, the scores solve ``score = 1 + damped inflow``. That form needs no total
+    between steps, so a cycle of steps is one job. The iterates of a cycle are then blended by
+    reduced-rank extrapolation, which removes the slow convergence that closed loops of links
+    cause: about 35 steps do instead of over 100. The loop ends when a further step would change
+    no score by more than the fraction ``tolerance``.
     """
-    nodes = materialize(nodes.toDF("node"))
-    size = nodes.count()
+    vertices, size = materialize_measuring(_vertices(nodes, edges, damping, fan_out), F.count("*"))
     if not size:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    # A loop without weight keeps nodes that nothing points to in every iterate.
-    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0))
-    flows = materialize(lookup_join(edges.select("src", "dst"), shares, "src").union(loops))
-
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    while True:
-        iterates = [scores]
-        for _ in range(steps_per_cycle):
-            iterates.append(_power_step(flows, iterates[-1], size))
-        scores, residual = _extrapolate(iterates)
+        return vertices.select("id.node", "score")
+    for _ in range(max_cycles):
+        vertices, residual, total = materialize_measuring(
+            _extrapolated(materialize(_iterated(vertices, steps_per_cycle)), steps_per_cycle),
+            F.max(F.abs("move")),
+            F.sum(F.when(F.col("id.relay") == 0, F.col("score"))),
+        )
         if residual < tolerance:
-            return scores
+            real = vertices.where(F.col("id.relay") == 0)
+            return real.select("id.node", (F.col("score") / total).alias("score"))
+    raise RuntimeError(f"PageRank has not converged after {max_cycles} cycles")
 
 
-def _power_step(flows: DataFrame, scores: DataFrame, size: int) -> DataFrame:
-    passed = Observation()
-    received = materialize(
-        lookup_join(flows, scores.toDF("src", "score"), "src", "inner")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.sum(F.col("share") * F.col("score")).alias("score"))
-        .observe(passed, F.sum("score").alias("total"))
-    )
-    return received.withColumn("score", F.col("score") + (1 - passed.get["total"]) / size)
+def _vertices(nodes: DataFrame, edges: DataFrame, damping: float, fan_out: int) -> DataFrame:
+    """Each node with its ``targets`` and the ``share`` of its score that each of them gets.
+
+    A node with more than ``fan_out`` edges hands its score to relays that divide the edges among
+    them. That delays the flow by a step but leaves the solution as it is.
+    """
 
+    def vertex(node: str, relay: Column) -> Column:
+        return F.struct(F.col(node).alias("node"), relay.cast("int").alias("relay"))
 
-def _extrapolate(iterates: list[DataFrame]) -> tuple[DataFrame, float]:
-    """The blend of the iterates that a further step would change least, and that change."""
-    numbered = [scores.withColumn("step", F.lit(step)) for step, scores in enumerate(iterates)]
-    table = materialize(
-        reduce(DataFrame.union, numbered)
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("step", "score")))["score"].alias("scores"))
+    itself, degree = F.lit(0), F.col("count")
+    some_relay = 1 + F.pmod(F.xxhash64("dst"), F.ceil(degree / fan_out))
+    links = lookup_join(edges, edges.groupBy("src").count(), "src").select(
+        vertex("src", F.when(degree > fan_out, some_relay).otherwise(itself)).alias("id"),
+        vertex("dst", itself).alias("target"),
+        (damping / degree).alias("share"),
     )
-    scores = [F.col("scores")[step] for step in range(len(iterates))]
-    moves = [after - before for before, after in itertools.pairwise(scores)]
-
-    upper = np.triu_indices(len(moves))
-    gram = np.zeros((len(moves), len(moves)))
-    gram[upper] = table.agg(*[F.sum(moves[i] * moves[j]) for i, j in zip(*upper)]).first()
-    weights = _least_norm_blend(gram + np.triu(gram, 1).T).tolist()
-
-    moved = Observation()
-    residual = F.sum(F.abs(sum(weight * move for weight, move in zip(weights, moves))))
-    blend = sum(weight * score for weight, score in zip(weights, scores[1:]))
-    blended = materialize(
-        table.observe(moved, residual.alias("total")).select("node", blend.alias("score"))
+    relays = links.where(F.col("id.relay") > 0).select("id").distinct()
+    handovers = relays.select(vertex("id.node", itself), "id", F.lit(1.0))
+    everyone = nodes.toDF("node").select(vertex("node", itself), F.lit(None), F.lit(None))
+    return (
+        links.union(handovers)
+        .union(everyone)
+        .groupBy("id")
+        .agg(F.collect_list("target").alias("targets"), F.max("share").alias("share"))
+        .withColumn("score", F.lit(1.0))
     )
-    return blended, moved.get["total"]
+
+
+def _iterated(vertices: DataFrame, steps: int) -> DataFrame:
+    """Replace ``score`` by ``scores``: its value now and after each step.
+
+    A step is one shuffle, in which a vertex sends its flows to its targets and its row to itself.
+    """
+    target = F.explode(F.array_append("targets", None)).alias("target")
+    to_itself = F.col("target").isNull()
+    restart = (F.col("id.relay") == 0).cast("double")
+    flow = F.when(to_itself, restart).otherwise(F.col("share") * F.element_at("scores", -1))
+    own = F.first(F.when(to_itself, F.struct("targets", "share", "scores")), ignorenulls=True)
+    receiver = F.coalesce("target", "id").alias("id")
+    received = [
+        own["targets"].alias("targets"),
+        own["share"].alias("share"),
+        F.concat(own["scores"], F.array(F.sum(flow))).alias("scores"),
+    ]
+    vertices = vertices.withColumn("scores", F.array("score"))
+    for _ in range(steps):
+        vertices = vertices.select("*", target).groupBy(receiver).agg(*received)
+    return vertices
+
+
+def _extrapolated(vertices: DataFrame, steps: int) -> DataFrame:
+    """Add the blend of the iterates that a step would change least, and its relative ``move``."""
+    later = F.slice("scores", 2, steps)
+    moves = F.zip_with(later, F.slice("scores", 1, steps), lambda after, before: after - before)
+    vertices = vertices.withColumns({"scores": later, "moves": moves})
+
+    products = F.flatten(F.transform("moves", lambda a: F.transform("moves", lambda b: a * b)))
+    gram = vertices.select(F.posexplode(products)).groupBy("pos").sum("col").collect()
+    weights = _least_norm_blend(np.reshape([total for _, total in sorted(gram)], (steps, steps)))
+
+    def blend(name: str) -> Column:
+        terms = F.zip_with(name, F.lit(weights.tolist()), lambda value, weight: value * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    blended = vertices.withColumn("score", blend("scores"))
+    move = blend("moves") / F.greatest("score", F.lit(1.0))
+    return blended.withColumn("move", move).drop("scores", "moves")
 
 
 def _least_norm_blend(gram: np.ndarray) -> np.ndarray:

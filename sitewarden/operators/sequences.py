@@ -6,57 +6,62 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def blocks_if_crowded(
+    rows: DataFrame, keys: Sequence[str], block: Column, crowded_above: int = 100_000
+) -> Column | None:
+    """``block`` if some key has too many rows for one task, else None. This runs a count."""
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > crowded_above)
+    return block if crowded.count() else None
+
+
 def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    block: Column,
+    block: Column | None,
     value: Column | None = None,
     weight: Column | None = None,
 ) -> DataFrame:
-    """Add what a window over ``keys``, sorted by ``order``, would say about each row.
+    """Add what a window over ``keys``, sorted by ``order``, says about each row.
 
     * ``previous`` and ``following``: the ``value`` (by default ``order``) of its two neighbours.
     * ``position``: the running total of ``weight``; by default the row number.
 
-    ``order`` must be unique within a key, and ``block`` must never fall as ``order`` rises. Each
-    block is sorted by itself, and a second window over one summary row per block carries the
-    results across the edges. Spark prunes the work for whichever columns are not used.
+    ``order`` must be unique within a key. Without a ``block`` this is that plain window. A block
+    is a number that never falls as ``order`` rises: each block is then sorted by itself, and a
+    second window over one summary row per block carries the results across the edges. Spark prunes
+    the work for whichever columns are not used.
     """
-    rows = rows.withColumns(
-        {
-            "_block": F.struct(*keys, block.alias("_number")),
-            # Boxed, so that a null value differs from a missing neighbour.
-            "_value": F.struct((F.col(order) if value is None else value).alias("boxed")),
-            "_weight": F.lit(1) if weight is None else weight,
-        }
-    )
-    across = Window.partitionBy(*[f"_block.{key}" for key in keys]).orderBy("_block._number")
-    edges = (
-        rows.groupBy("_block")
-        .agg(
-            F.min_by("_value", order).alias("first"),
-            F.max_by("_value", order).alias("last"),
-            F.sum("_weight").alias("total"),
+    # Values are boxed, so that a null one differs from a missing neighbour.
+    value = F.struct((F.col(order) if value is None else value).alias("boxed"))
+    weight = F.lit(1) if weight is None else weight
+    within = Window.partitionBy(*(keys if block is None else ["_block"])).orderBy(order)
+    previous, following = F.lag(value).over(within), F.lead(value).over(within)
+    position = F.sum(weight).over(within)
+
+    columns = rows.columns
+    if block is not None:
+        rows = rows.withColumn("_block", F.struct(*keys, block.alias("_number")))
+        across = Window.partitionBy(*[f"_block.{key}" for key in keys]).orderBy("_block._number")
+        summaries = rows.groupBy("_block").agg(
+            F.min_by(value, order).alias("first"),
+            F.max_by(value, order).alias("last"),
+            F.sum(weight).alias("total"),
         )
-        .select(
+        edges = summaries.select(
             "_block",
             F.lag("last").over(across).alias("_before"),
             F.lead("first").over(across).alias("_after"),
             (F.sum("total").over(across) - F.col("total")).alias("_offset"),
         )
-    )
-    within = Window.partitionBy("_block").orderBy(order)
-    return (
-        rows.join(edges, "_block")
-        .withColumns(
-            {
-                "previous": F.coalesce(F.lag("_value").over(within), "_before")["boxed"],
-                "following": F.coalesce(F.lead("_value").over(within), "_after")["boxed"],
-                "position": F.sum("_weight").over(within) + F.col("_offset"),
-            }
-        )
-        .drop("_block", "_value", "_weight", "_before", "_after", "_offset")
+        rows = rows.join(edges, "_block")
+        previous, following = F.coalesce(previous, "_before"), F.coalesce(following, "_after")
+        position += F.col("_offset")
+    return rows.select(
+        *columns,
+        previous["boxed"].alias("previous"),
+        following["boxed"].alias("following"),
+        position.alias("position"),
     )
 
 

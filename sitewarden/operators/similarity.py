@@ -14,7 +14,7 @@ def close_pairs(
     texts: tuple[str, str],
     max_distance: int,
     block: Sequence[str] = (),
-    crowded_above: int = 64,
+    crowded_above: int = 1024,
 ) -> DataFrame:
     """All pairs of rows in the same ``block`` whose texts are within ``max_distance`` edits.
 
@@ -45,8 +45,8 @@ def close_pairs(
         )
         .drop("_remnant")
         .distinct()
-        .withColumn("edit_distance", F.levenshtein(left_text, right_text))
-        .where(F.col("edit_distance") <= max_distance)
+        .withColumn("edit_distance", F.levenshtein(left_text, right_text, max_distance))
+        .where(F.col("edit_distance") >= 0)
     )
 
 

@@ -15,8 +15,8 @@ def latest(
 ) -> DataFrame:
     """Each key's row with the greatest ``order``; ties go to the greatest row, nulls lowest.
 
-    With ``only_if``, keys whose latest row fails the condition are left out. That equals a filter
-    on the result, but rows that fail it cross the shuffle without their other columns.
+    With ``only_if``, keys whose latest row fails the condition are left out. Rows that fail it
+    cross the shuffle without their other columns, and lose ties.
     """
     return _choose(rows, keys, order, F.max, only_if)
 

@@ -165,22 +165,35 @@ def top_cited_sections(
 
 
 def citation_rollup(violations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Totals per section, subpart, part and source, and overall; ``depth`` tells them apart."""
+    """Totals per section, subpart, part and source, and overall; ``depth`` tells them apart.
+
+    A rollup with a distinct count would shuffle every row five times. Instead each inspection's
+    sections, no more than the catalog has, are put in order. The inspection is new to a group
+    exactly where a section parts ways with the one before, and those marks simply add up.
+    """
     levels = ["source", "part_number", "subpart", "standard_number"]
-    cited = with_rule_text(with_paragraph(violations), catalog, *levels).fillna(
-        {"source": "unmatched"}
-    )
-    # One row per inspection and section first, because a rollup copies each row five times.
-    per_inspection = cited.groupBy(*levels, "activity_nr").agg(
-        F.count("*").alias("violations"), F.sum("current_penalty").alias("penalty")
-    )
-    return (
-        per_inspection.rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("violations").alias("violations"),
-            F.count_distinct("activity_nr").alias("inspections"),
-            dollars(F.sum("penalty")).alias("penalty"),
-        )
-        .select("depth", *levels, "violations", "inspections", "penalty")
+    measures = [F.sum(name).alias(name) for name in ("violations", "penalty")]
+    cited = (
+        with_rule_text(with_paragraph(violations), catalog, *levels)
+        .fillna({"source": "unmatched"})
+        .groupBy(*levels, "activity_nr")
+        .agg(F.count("*").alias("violations"), F.sum("current_penalty").alias("penalty"))
+    )
+    before = F.lag(F.struct(*levels)).over(Window.partitionBy("activity_nr").orderBy(*levels))
+    new_from_depth = F.when(F.col("before").isNull(), 0)
+    for depth, level in enumerate(levels, start=1):
+        new_from_depth = new_from_depth.when(~F.col("before")[level].eqNullSafe(F.col(level)), depth)
+    marked = (
+        cited.withColumn("before", before)
+        .groupBy(*levels, new_from_depth.alias("new_from_depth"))
+        .agg(*measures, F.count("activity_nr").alias("inspections"))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
+    )
+    depth = F.col("depth")
+    shown = [F.when(depth > place, F.col(level)).alias(level) for place, level in enumerate(levels)]
+    counted = F.when(depth >= F.col("new_from_depth"), F.col("inspections")).otherwise(0)
+    return marked.groupBy(depth, *shown).agg(
+        F.sum("violations").alias("violations"),
+        F.sum(counted).alias("inspections"),
+        dollars(F.sum("penalty")).alias("penalty"),
     )

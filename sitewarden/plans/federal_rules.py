@@ -21,7 +21,8 @@ from sitewarden.functions.markup import (
     visible_markup,
 )
 from sitewarden.operators.columns import with_computed
-from sitewarden.operators.sequences import hour_number, in_sequence
+from sitewarden.operators.joins import lookup_join
+from sitewarden.operators.sequences import blocks_if_crowded, hour_number, in_sequence
 from sitewarden.operators.versions import latest
 from sitewarden.plans.catalog import RULE_KEY, in_catalog_order
 from sitewarden.plans.links import SAFETY_PARTS, listed_rule_urls, successful_fetches
@@ -110,22 +111,21 @@ def rule_blocks(pages: DataFrame) -> DataFrame:
 def rule_revisions(pages: DataFrame) -> DataFrame:
     """The paragraphs that were added, removed or reworded from one fetch of a page to the next.
 
-    A fetch without numbered blocks, such as an error page, is passed over.
+    A fetch without numbered blocks, such as an error page, is passed over. Pages that were fetched
+    only once are not even parsed.
     """
-    parsed = with_computed(
-        successful_fetches(pages), blocks=_numbered(_blocks(visible_markup("html")))
-    )
+    refetched = pages.groupBy("url").agg((F.min("fetched_at") < F.max("fetched_at")).alias("again"))
+    fetches = successful_fetches(lookup_join(pages, refetched.where("again"), "url", "left_semi"))
+    parsed = with_computed(fetches, blocks=_numbered(_blocks(visible_markup("html"))))
     editions = materialize(parsed.where(F.size("blocks") > 0).drop("html"))
     fetch = ["url", "fetched_at"]
-    neighbours = in_sequence(
-        editions.select(*fetch), ["url"], "fetched_at", hour_number("fetched_at")
-    ).where(F.col("previous").isNotNull() | F.col("following").isNotNull())
+    block = blocks_if_crowded(pages, ["url"], hour_number("fetched_at"), crowded_above=1000)
 
     # An edition is the new side of its own comparison and the old side of the next one.
     own_turn = F.when(F.col("previous").isNotNull(), F.col("fetched_at"))
     sides = F.stack(F.lit(2), own_turn, F.lit(True), F.col("following"), F.lit(False))
     paragraphs = (
-        editions.join(neighbours, fetch)
+        in_sequence(editions, ["url"], "fetched_at", block)
         .select("url", "blocks", sides.alias("fetched_at", "is_new"))
         .where(F.col("fetched_at").isNotNull())
         .select(*fetch, "is_new", F.posexplode("blocks").alias("pos", "block"))

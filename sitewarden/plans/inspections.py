@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.common import dollars, or_zero
-from sitewarden.operators.sequences import hour_number, in_sequence
+from sitewarden.operators.sequences import blocks_if_crowded, hour_number, in_sequence
 from sitewarden.operators.versions import latest
-from sitewarden.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -84,12 +83,13 @@ def version_history(inspections: DataFrame) -> DataFrame:
         F.when(~F.col("values")[name].eqNullSafe(F.col("previous")[name]), name) for name in tracked
     ]
     changed_columns = F.when(F.col("previous").isNotNull(), F.concat_ws(",", *changed))
+    block = blocks_if_crowded(inspections, key, hour_number("load_dt"))
     starts = (
-        in_sequence(sent, key, "load_dt", hour_number("load_dt"), value=F.col("values"))
+        in_sequence(sent, key, "load_dt", block, value=F.col("values"))
         .where(~F.col("values").eqNullSafe(F.col("previous")))
         .select(*key, "load_dt", "values", changed_columns.alias("changed_columns"))
     )
-    return in_sequence(materialize(starts), key, "load_dt", hour_number("load_dt")).select(
+    return in_sequence(starts, key, "load_dt", block).select(
         *key,
         F.col("position").cast("int").alias("version_nr"),
         F.col("load_dt").alias("valid_from"),

@@ -1,13 +1,15 @@
 """Patterns among citations: sections that are cited together, and sites that are cited again."""
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.operators.joins import lookup_join
 from sitewarden.plans.citations import cited_sections
 from sitewarden.plans.locations import inspected_sites
-from sitewarden.workspace import materialize
+from sitewarden.workspace import materialize, materialize_measuring
 
 FIVE_YEARS_IN_DAYS = 1826
 
@@ -65,36 +67,52 @@ def co_cited_sections(violations: DataFrame, tile_size: int = 512) -> DataFrame:
 def frequent_section_sets(
     violations: DataFrame, one_in: int = 1000, at_least: int = 5
 ) -> DataFrame:
-    """The sets of two or more sections that are cited together often, mined with FP-growth.
+    """The sets of two or more sections that are cited together often, of any size.
 
     Often means in one of every ``one_in`` inspections that cite anything, and in ``at_least``.
-    Rare sections are dropped before baskets are collected; that leaves at most ``one_in`` times
-    the mean basket size, however many sections a single inspection cites.
+
+    Sets grow by one section per pass. For each frequent set, a basket keeps only the later
+    sections that also make a frequent set with it, and equal remainders merge into one weighted
+    row. This is the pruning of FP-growth, but no task holds all the baskets of a popular section.
+    Rare sections go first, which bounds a basket by ``one_in`` times the mean size.
     """
-    spark = violations.sparkSession
     cited = materialize(cited_sections(violations))
-    needed = max(at_least, -(-cited.select("activity_nr").distinct().count() // one_in))
-    frequent = cited.groupBy("section").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        lookup_join(cited, frequent, "section", "left_semi")
+    needed = max(at_least, math.ceil(cited.select("activity_nr").distinct().count() / one_in))
+    common = cited.groupBy("section").count().where(F.col("count") >= needed)
+    remainders = (
+        lookup_join(cited, common, "section", "left_semi")
         .groupBy("activity_nr")
-        .agg(F.collect_list("section").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    # FP-growth takes a fraction and rounds its count up; half a basket absorbs float error.
-    miner = FPGrowth(
-        minSupport=min(1.0, (needed - 0.5) / max(baskets.count(), 1)),
-        numPartitions=spark.sparkContext.defaultParallelism,
+        .agg(F.sort_array(F.collect_list("section")).alias("rest"))
+        .select(F.array().cast("array<string>").alias("members"), "rest", F.lit(1).alias("weight"))
     )
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
-        .select(
-            F.array_join(F.sort_array("items"), "|").alias("sections"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("baskets"),
+    grown = F.array_append("members", F.col("section"))
+    found = []
+    while True:
+        remainders = materialize(
+            remainders.select("*", F.posexplode("rest").alias("place", "section"))
+            .where(F.col("place") + 1 < F.size("rest"))
+            .groupBy(
+                grown.alias("members"),
+                F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            )
+            .agg(F.sum("weight").alias("weight"))
+        )
+        frequent, size = materialize_measuring(
+            remainders.select("members", F.explode("rest").alias("section"), "weight")
+            .groupBy("members", "section")
+            .agg(F.sum("weight").alias("baskets"))
+            .where(F.col("baskets") >= needed),
+            F.count("*"),
+        )
+        found.append(frequent)
+        if not size:
+            break
+        extensions = frequent.groupBy("members").agg(F.collect_list("section").alias("useful"))
+        remainders = lookup_join(remainders, extensions, "members", "inner").select(
+            "members", F.array_intersect("rest", "useful").alias("rest"), "weight"
         )
+    return reduce(DataFrame.union, found).select(
+        F.array_join(grown, "|").alias("sections"), F.size(grown).alias("set_size"), "baskets"
     )
 
 

@@ -32,7 +32,8 @@ def violations_report(
     Both large inputs are cut down to the scope first, so no narrative is assembled and no code is
     rewritten for the rest of the country.
     """
-    in_scope = scope_inspections(inspections, scope)
+    deciding = inspections.select("activity_nr", "site_state", "open_date", "load_dt")
+    in_scope = scope_inspections(deciding, scope)
     narrated = with_narratives(restrict_to(violations, in_scope), restrict_to(lines, in_scope))
     return with_rule_text(with_paragraph(narrated), catalog)
 

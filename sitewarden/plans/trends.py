@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.sequences import in_sequence
+from sitewarden.operators.sequences import blocks_if_crowded, in_sequence
 from sitewarden.plans.inspections import current_inspections, with_violation_counts
 from sitewarden.plans.locations import inspected_sites
 from sitewarden.workspace import materialize
@@ -124,13 +124,9 @@ def sites_reached(sketches: DataFrame) -> DataFrame:
 
 
 def _median_penalties(tallies: DataFrame, totals: DataFrame) -> DataFrame:
-    ranked = in_sequence(
-        tallies.where(F.col("penalty").isNotNull()).select("group", "penalty", "inspections"),
-        ["group"],
-        "penalty",
-        block=F.floor(F.col("penalty") / 1000),
-        weight=F.col("inspections"),
-    )
+    block = blocks_if_crowded(tallies, ["group"], F.floor(F.col("penalty") / 1000))
+    values = tallies.where(F.col("penalty").isNotNull()).drop("violations")
+    ranked = in_sequence(values, ["group"], "penalty", block, weight=F.col("inspections"))
     half = F.col("cited") / 2
     in_the_middle = (F.col("position") >= half) & (F.col("position") - F.col("inspections") <= half)
     return (

@@ -11,6 +11,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages and archives shuffle small but are costly to parse, so keep all cores busy with them.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM's own case mappings are the same and save seconds of start-up in every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Sketches and quantile summaries fall back to sorting all rows beyond this many groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Loops and micro-batches repeat the same stages, which then need compiling only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

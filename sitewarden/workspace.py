@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sitewarden.sources.filesystem import hadoop_path
 
@@ -51,6 +51,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple:
+    """:func:`materialize`, followed by the values of ``aggregates`` as taken in the same pass."""
+    observation = Observation()
+    named = {f"value_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    observed = rows.observe(observation, *[value.alias(name) for name, value in named.items()])
+    return materialize(observed), *[observation.get[name] for name in named]
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent actions at once, so that a small one does not leave executors idle.
 

@@ -72,6 +72,14 @@ def test_graph_walks_accept_empty_graphs(spark):
     assert_same_rows(page_rank(nodes, edges), [("a", 0.5), ("b", 0.5)])
 
 
+def test_relaying_the_edges_of_a_hub_leaves_the_ranks_alone(spark):
+    leaves = range(1, 41)
+    star = [pair for leaf in leaves for pair in ((0, leaf), (leaf, 0))]
+    found = page_rank(spark.range(41), spark.createDataFrame(star, "src long, dst long"), fan_out=8)
+    hub = (0.15 / 41 + 0.85) / 1.85
+    assert_same_rows(found, [(0, hub), *((leaf, (1 - hub) / 40) for leaf in leaves)], 1e-6)
+
+
 def test_search_has_no_depth_limit(spark):
     ring = spark.createDataFrame([(n, (n + 1) % 20) for n in range(20)], "src long, dst long")
     expected = [(0, 0, None), *((n, n, n - 1) for n in range(1, 20))]

@@ -45,8 +45,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:34}{query.__doc__}")
         return
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master, settings)
     try:
-        arguments.handler(build_session(arguments.master), arguments)
+        arguments.handler(spark, arguments)
     except InputError as error:
         parser.exit(1, f"sitewarden: {error}\n")
 
@@ -159,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
         sub.add_argument("--master", help="such as local[*]; leave out under spark-submit")
+        sub.add_argument("--conf", action="append", default=[], help="a Spark setting, key=value")
         sub.add_argument("--data", default=".", help="folder of the input tables")
         sub.add_argument("--output", required=handler is not _query, help="folder to write below")
         return sub

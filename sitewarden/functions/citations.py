@@ -72,6 +72,21 @@ def cited_section(code: ColumnOrName) -> Column:
     )
 
 
+def code_shape(code: ColumnOrName) -> Column:
+    """Which kind of code this is, and so which rewrite it gets."""
+    code, unprefixed = as_column(code), normalize_state_citation(code)
+    from_state, federal = code.startswith(STATE_PREFIX), unprefixed.rlike(_WELL_FORMED)
+    return (
+        F.when(F.coalesce(code, F.lit("")) == "", "missing")
+        .when(federal & from_state, "federal_adopted_by_state")
+        .when(federal, "federal")
+        .when(unprefixed.rlike(_PACKED), "malformed_federal")
+        .when(from_state, "state")
+        .when(code == GENERAL_DUTY_CODE, "general_duty")
+        .otherwise("other")
+    )
+
+
 def enclosing_paragraphs(paragraph: ColumnOrName) -> Column:
     """A paragraph number and those above it: ``1910.34(c)(4)``, ``1910.34(c)``, ``1910.34``."""
     paragraph = as_column(paragraph)

@@ -22,7 +22,7 @@ _NUMERIC = "#[0-9]++;?|#[xX][0-9a-fA-F]++;?"
 _IN_TEXT = f"^&({_NUMERIC}|[A-Za-z0-9]++;|{_NAMES_WITHOUT_SEMICOLON})"
 _IN_ATTRIBUTE = f"^&({_NUMERIC}|[A-Za-z0-9]++;|(?:{_NAMES_WITHOUT_SEMICOLON})(?![A-Za-z0-9=]))"
 
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\ufffd"
 
 
 def decode_entities(text: Column, in_attribute: bool = False) -> Column:

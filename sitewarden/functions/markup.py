@@ -28,6 +28,7 @@ _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^">]*+"|'[^'>]*+'|[^\s>]*+))?"""
 _CAPTURED_VALUE = r"""(?:\s*+=\s*+["']?+((?<=")[^">]*+|(?<=')[^'>]*+|[^\s>]*+))?"""
 
 ANY_ELEMENT = r"[a-z][^\s/>]*+"
+NO_CONTENT = r"(?:\s|<!>)*+"
 
 
 def visible_markup(html: ColumnOrName) -> Column:

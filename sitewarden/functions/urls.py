@@ -29,7 +29,8 @@ def resolve_url(base: ColumnOrName, link: ColumnOrName) -> Column:
         .otherwise(folder)
     )
     resolved = let(F.concat(inherited, link), _without_dot_segments)
-    return F.when(base.rlike(f"^{_SCHEME}") & ~link.rlike(_MALFORMED_HOST), resolved).otherwise(link)
+    resolvable = base.rlike(f"^{_SCHEME}") & ~link.rlike(_MALFORMED_HOST)
+    return F.when(resolvable, resolved).otherwise(link)
 
 
 def without_fragment(url: ColumnOrName) -> Column:
@@ -45,8 +46,10 @@ def _without_dot_segments(url: Column) -> Column:
             .otherwise(F.array_append(kept, segment))
         )
 
-    origin, path, rest = (F.regexp_extract(url, f"(?s)({_ORIGIN})([^?#]*)(.*)", n) for n in (1, 2, 3))
+    pieces = f"(?s)({_ORIGIN})([^?#]*)(.*)"
+    origin, path, rest = (F.regexp_extract(url, pieces, group) for group in (1, 2, 3))
     # A final "." or ".." names a folder, so the result ends with a slash.
     segments = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
     kept = F.aggregate(segments, F.array().cast("array<string>"), step)
-    return F.when(url.contains("/."), F.concat(origin, F.array_join(kept, "/"), rest)).otherwise(url)
+    shortened = F.concat(origin, F.array_join(kept, "/"), rest)
+    return F.when(url.contains("/."), shortened).otherwise(url)

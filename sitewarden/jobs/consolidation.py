@@ -77,7 +77,8 @@ def loading(records: DataFrame, output_dir: str, commit: int) -> Iterator[DataFr
         def write_quarantine() -> None:
             quarantine_table(spark, output_dir).append(rejected_records(staged), commit)
 
-        run_together(spark, [write_quarantine, *[partial(write_dataset, name) for name in DATASETS]])
+        writes = [partial(write_dataset, dataset) for dataset in DATASETS]
+        run_together(spark, [*writes, write_quarantine])
         yield count_records(staged)
 
 
@@ -95,13 +96,22 @@ class ConsolidatedTables:
         return latest(loads.select(*SOURCE, "snapshot_date", COMMIT), SOURCE, COMMIT)
 
     def live_commits(self) -> dict[str, list[int]]:
-        """For each dataset, the commits that are still read. The others may be expired."""
+        """For each dataset, the commits that are still read."""
         finished = self.log.commits()
         if len(finished) < 2:
             return dict.fromkeys(DATASETS, finished)
         held = self.holdings().groupBy("dataset").agg(F.sort_array(F.collect_set(COMMIT)))
         return dict.fromkeys(DATASETS, []) | dict(held.collect())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no reader needs any more, for whoever manages storage to expire."""
+        return [
+            dataset_table(self.spark, self.output_dir, dataset).folder_of(commit)
+            for dataset, live in self.live_commits().items()
+            for commit in self.log.commits()
+            if commit not in live
+        ]
+
     def read(self, dataset: str) -> DataFrame:
         """One dataset's rows: for each office, those of the last snapshot that loaded."""
         return self.read_together([dataset])[dataset]
@@ -163,9 +173,9 @@ def consolidate(
     """
     log = ConsolidatedTables(files.sparkSession, output_dir).log
     commit = log.next_commit()
-    records = read_records(chosen_archives(files, run_date, layout=layout), full_history, layout)
+    records = read_records(chosen_archives(files, run_date, layout), full_history, layout)
     with loading(records, output_dir, commit) as counts:
-        expected = select_snapshots(files, run_date, layout=layout).select(*SOURCE)
+        expected = select_snapshots(files, run_date, layout).select(*SOURCE)
         outcome = expected.join(counts, SOURCE, "left").fillna({"status": "missing"}).fillna(0)
         log.append(outcome.select(LOAD_LOG.names), commit)
     return log.read_commits([commit]).drop(COMMIT)
@@ -174,9 +184,9 @@ def consolidate(
 def quarantine_records(
     files: DataFrame, output_dir: str, run_date: date, layout: ArchiveLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Check all shards of a run's snapshots without loading them; stores and returns bad records."""
+    """Check all shards of a run's snapshots without loading them; returns the quarantined."""
     quarantine = quarantine_table(files.sparkSession, output_dir)
     commit = quarantine.next_commit()
-    records = read_records(chosen_archives(files, run_date, layout=layout), True, layout)
+    records = read_records(chosen_archives(files, run_date, layout), True, layout)
     quarantine.append(rejected_records(records), commit)
     return quarantine.read_commits([commit]).drop(COMMIT)

@@ -38,7 +38,7 @@ def publish_national_report(
     """
     _check(inspections, violations, lines, catalog)
     report = national_violations_report(inspections, violations, lines, catalog, rules_state)
-    folders = {"state": F.col("site_state"), "year": F.col("open_year")}
+    folders = {"state": F.url_encode("site_state"), "year": F.col("open_year")}
     by_folder = report.withColumns(folders).hint("rebalance", *folders)
     return publish_table(by_folder, f"{output_dir}/national_report", list(folders)).drop(*folders)
 

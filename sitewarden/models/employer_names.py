@@ -68,11 +68,11 @@ def _alike_at_one_place(uses: DataFrame) -> DataFrame:
         .distinct()
     )
     others = aliases.toDF("place", "other_alias", "other_core")
-    pairs = close_pairs(aliases, others, ("alias", "other_alias"), max_distance=2, block=["place"])
+    pairs = close_pairs(aliases, others, ("alias", "other_alias"), block=["place"], max_distance=2)
     shorter = F.least(F.length("alias"), F.length("other_alias"))
-    same_numbers = F.regexp_replace("alias", r"\D", "") == F.regexp_replace("other_alias", r"\D", "")
+    digits, other_digits = (F.regexp_replace(name, r"\D", "") for name in ("alias", "other_alias"))
     return pairs.where(
         (F.col("core") < F.col("other_core"))
         & (F.col("edit_distance") * LETTERS_PER_EDIT <= shorter)
-        & same_numbers
+        & (digits == other_digits)
     ).select("core", "other_core")

@@ -1,75 +1,94 @@
 """Recurring hazard themes in accident stories."""
 
+import math
+
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.text import words
-from sitewarden.models.sections import VOCABULARY_SIZE, boilerplate_threshold
+from sitewarden.models.vocabulary import VOCABULARY_SIZE, boilerplate_threshold
 from sitewarden.operators.joins import lookup_join
 from sitewarden.plans.accidents import current_accidents
-from sitewarden.workspace import materialize
+from sitewarden.workspace import materialize, materialize_measuring
 
 ACCIDENTS_PER_TOPIC = 10
 TERMS_PER_TOPIC = 5
 
 
 def hazard_topics(
-    accidents: DataFrame, abstracts: DataFrame, topics: int = 24, seed: int = 1
+    accidents: DataFrame, abstracts: DataFrame, topics: int = 30, seed: int = 1
 ) -> DataFrame:
     """Each accident with its ``topic`` and the ``topic_terms`` that characterize it.
 
     Description, keywords and story are turned into TF-IDF vectors and clustered by k-means. A
     small table gets fewer topics, and an accident without any telling word gets none.
     """
-    current = materialize(current_accidents(accidents, "event_desc", "event_keyword"))
-    texts = current.select("summary_nr", F.concat_ws(" ", "event_desc", "event_keyword")).union(
-        lookup_join(abstracts.select("summary_nr", "abstract_text"), current, "summary_nr", "semi")
+    current, size = materialize_measuring(
+        current_accidents(accidents, "event_desc", "event_keyword"), F.count("*")
     )
-    documents = materialize(_telling_words(texts.toDF("summary_nr", "text"), current.count()))
-    topics = min(topics, documents.count() // ACCIDENTS_PER_TOPIC)
-    assigned = _cluster(documents, topics, seed).select("summary_nr", "topic", "topic_terms")
-    return current.select("summary_nr").join(assigned, "summary_nr", "left")
-
-
-def _telling_words(texts: DataFrame, accidents: int) -> DataFrame:
-    """Each accident's distinct ``words`` among those that recur but are no form language."""
-    used = (
-        texts.select("summary_nr", F.explode(words("text")).alias("word"))
+    numbers = current.select("summary_nr")
+    stories = lookup_join(abstracts, numbers, "summary_nr", "left_semi")
+    texts = (
+        current.select("summary_nr", F.col("event_keyword").alias("text"), F.lit(True).alias("key"))
+        .union(current.select("summary_nr", "event_desc", F.lit(False)))
+        .union(stories.select("summary_nr", "abstract_text", F.lit(False)))
+    )
+    used = materialize(
+        texts.withColumn("word", F.explode(words("text")))
         .where(F.col("word").rlike(r"\p{L}"))
-        .distinct()
+        .groupBy("summary_nr", "word")
+        .agg(F.bool_or("key").alias("key"))
+    )
+    weights = _telling_words(used, size)
+    if not weights:
+        unknown = {"topic": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")}
+        return numbers.withColumns(unknown)
+
+    vectors = materialize(_vectors(used, weights))
+    topics = max(2, min(topics, size // ACCIDENTS_PER_TOPIC))
+    clustering = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic")
+    model = clustering.fit(vectors)
+    vocabulary = np.array(list(weights))
+    terms = [
+        ", ".join(vocabulary[np.argsort(-centre, kind="stable")[:TERMS_PER_TOPIC]])
+        for centre in model.clusterCenters()
+    ]
+    assigned = model.transform(vectors).select(
+        "summary_nr", "topic", F.lit(terms)[F.col("topic")].alias("topic_terms")
     )
-    vocabulary = (
+    return numbers.join(assigned, "summary_nr", "left")
+
+
+def _telling_words(used: DataFrame, accidents: int) -> dict[str, float]:
+    """The model's vocabulary with each word's weight: words that recur but are no form language.
+
+    Words that are never used as keywords count half. They tend to tell the outcome, not the hazard.
+    """
+    commonest = (
         used.groupBy("word")
-        .count()
+        .agg(F.count("*").alias("count"), F.when(F.bool_or("key"), 1.0).otherwise(0.5))
         .where(F.col("count").between(2, boilerplate_threshold(accidents)))
         .orderBy(F.desc("count"), "word")
-        .limit(VOCABULARY_SIZE)
+        .take(VOCABULARY_SIZE)
     )
-    return (
-        lookup_join(used, vocabulary, "word", "inner")
+    return {word: factor * math.log1p(accidents / count) for word, count, factor in commonest}
+
+
+def _vectors(used: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Unit TF-IDF vectors, in a fixed order so that a seed always gives the same topics."""
+    documents = (
+        used.where(F.col("word").isin(list(weights)))
         .groupBy("summary_nr")
         .agg(F.collect_list("word").alias("words"))
+        .sortWithinPartitions("summary_nr")
     )
-
-
-def _cluster(documents: DataFrame, topics: int, seed: int) -> DataFrame:
-    if documents.isEmpty():
-        return documents.withColumns({"topic": F.lit(0), "topic_terms": F.lit("")})
-    counter = CountVectorizer(inputCol="words", outputCol="counts").fit(documents)
-    vocabulary = np.array(counter.vocabulary)
-    if topics < 2:
-        terms = ", ".join(vocabulary[:TERMS_PER_TOPIC])
-        return documents.withColumns({"topic": F.lit(0), "topic_terms": F.lit(terms)})
-
-    counts = counter.transform(documents)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    model = KMeans(k=topics, seed=seed, predictionCol="topic", tol=1e-2).fit(vectors)
-    labels = [
-        ", ".join(vocabulary[np.argsort(-centre, kind="stable")[:TERMS_PER_TOPIC]])
-        for centre in model.clusterCenters()
+    stages = [
+        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="counts"),
+        ElementwiseProduct(scalingVec=[*weights.values()], inputCol="counts", outputCol="scaled"),
+        Normalizer(inputCol="scaled", outputCol="features"),
     ]
-    return model.transform(vectors).withColumn("topic_terms", F.lit(labels)[F.col("topic")])
+    return PipelineModel(stages).transform(documents).select("summary_nr", "features")

@@ -20,6 +20,10 @@ from sitewarden.workspace import materialize
 HASHED_FEATURES = 1024
 REGULARIZATION = 1e-4
 
+# What is predicted when there is no past to learn from.
+UNTRAINED_PROBABILITY = 0.5
+UNTRAINED_PENALTY = 1000.0
+
 
 def predict_violation_found(
     inspections: DataFrame, violations: DataFrame, trained_through: date
@@ -44,7 +48,8 @@ def predict_violation_found(
             *[value.alias(name) for name, value in features.items()],
         )
     )
-    scored = _fit_and_score(examples, list(features), F.col("cited").cast("double"), "binomial", 0.5)
+    label = F.col("cited").cast("double")
+    scored = _fit_and_score(examples, list(features), label, "binomial", UNTRAINED_PROBABILITY)
     return scored.select("activity_nr", "cited", F.col("prediction").alias("probability"))
 
 
@@ -73,7 +78,7 @@ def predict_penalty(
         )
     )
     label = F.log("initial_penalty")
-    scored = _fit_and_score(examples, list(features), label, "gaussian", math.log(1000))
+    scored = _fit_and_score(examples, list(features), label, "gaussian", math.log(UNTRAINED_PENALTY))
     return scored.select(
         "activity_nr",
         "citation_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.citations import GENERAL_DUTY_CODE, cited_section
 from sitewarden.functions.text import words
+from sitewarden.models.vocabulary import VOCABULARY_SIZE, boilerplate_threshold
 from sitewarden.operators.columns import with_computed
 from sitewarden.operators.joins import lookup_join
 from sitewarden.plans.catalog import RULE_KEY, with_rule_text
@@ -17,14 +18,6 @@ from sitewarden.plans.narratives import reassemble_narratives
 from sitewarden.schemas import CITATION_KEY
 from sitewarden.workspace import materialize
 
-# The classifier holds one weight per word and section; the catalog bounds the sections.
-VOCABULARY_SIZE = 1 << 14
-
-
-def boilerplate_threshold(documents: int) -> float:
-    """In how many documents a word may occur before it is taken for form language."""
-    return float(max(documents // 10, 20))
-
 
 def predict_cited_section(
     violations: DataFrame, lines: DataFrame, catalog: DataFrame, trained_before: date
@@ -92,8 +85,9 @@ def suggest_rules(lines: DataFrame, catalog: DataFrame, places: int = 3) -> Data
         .where(F.col("place") <= places)
     )
     suggestion = [*CITATION_KEY, "place", "section", "similarity"]
+    candidates = closest.join(narratives, CITATION_KEY)
     best_paragraphs = (
-        lookup_join(closest.join(narratives, CITATION_KEY), paragraphs, ["section", "word"], "inner")
+        lookup_join(candidates, paragraphs, ["section", "word"], "inner")
         .groupBy(*suggestion, RULE_KEY)
         .agg(cosine.alias("fit"))
         .groupBy(*suggestion)
@@ -144,7 +138,9 @@ def _rarity(section_words: DataFrame) -> DataFrame:
     )
 
 
-def _unit_vectors(counts: DataFrame, document: list[str], rarity: DataFrame, name: str) -> DataFrame:
+def _unit_vectors(
+    counts: DataFrame, document: list[str], rarity: DataFrame, name: str
+) -> DataFrame:
     """Normalized TF-IDF weights. Only the catalog's words remain, which bounds each window."""
     weight = (1 + F.log("count")) * F.col("rarity")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*document)))

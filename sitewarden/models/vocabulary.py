@@ -1,0 +1,9 @@
+"""Which words the text models pay attention to."""
+
+# A model holds one weight per word and class, so its vocabulary must not grow with the data.
+VOCABULARY_SIZE = 1 << 14
+
+
+def boilerplate_threshold(documents: int) -> float:
+    """In how many documents a word may occur before it is taken for form language."""
+    return float(max(documents // 10, 20))

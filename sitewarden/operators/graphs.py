@@ -18,10 +18,10 @@ def breadth_first(edges: DataFrame, sources: DataFrame) -> DataFrame:
     no_node = F.lit(None).cast(sources.schema[0].dataType)
     visited = sources.toDF("node").withColumns({"depth": F.lit(0), "reached_from": no_node})
     for depth in itertools.count():
-        frontier = visited.where(F.col("depth") == depth).select(F.col("node").alias("src"), "depth")
-        steps = lookup_join(edges, frontier, "src", "inner").select("dst", F.col("depth") + 1, "src")
+        frontier = visited.where(F.col("depth") == depth).withColumnRenamed("node", "src")
+        steps = lookup_join(edges, frontier, "src", "inner")
         visited, deepest = materialize_measuring(
-            visited.union(steps)
+            visited.union(steps.select("dst", F.col("depth") + 1, "src"))
             .groupBy("node")
             .agg(F.min(F.struct("depth", "reached_from")).alias("way"))
             .select("node", "way.*"),

@@ -21,7 +21,7 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_types = rows.schema.toNullable()
-    route = F.xxhash64(*[F.col(key).try_cast(key_types[key].dataType) for key in keys])
+    route = F.xxhash64(F.lit(how), *[F.col(key).try_cast(key_types[key].dataType) for key in keys])
     joined = rows.withColumn(_ROUTE, route).join(
         lookup.withColumn(_ROUTE, route), [*keys, _ROUTE], how
     )

@@ -1,62 +1,100 @@
 """An exact join of texts by edit distance."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.operators.joins import lookup_join
+from sitewarden.workspace import materialize_measuring
+
+_LONG_TEXT = 64
 
 
 def close_pairs(
     left: DataFrame,
     right: DataFrame,
     texts: tuple[str, str],
+    block: Sequence[str],
     max_distance: int,
-    block: Sequence[str] = (),
     crowded_above: int = 1024,
 ) -> DataFrame:
     """All pairs of rows in the same ``block`` whose texts are within ``max_distance`` edits.
 
-    ``texts`` names the text column of each side. Both sides hold distinct rows and share no
-    columns but ``block``. The result has their columns and ``edit_distance``.
+    ``texts`` names the text column of each side, and the sides share no columns but ``block``.
+    The result has their columns and ``edit_distance``. Rows with a null in ``block`` match nothing.
 
-    In a block with few right rows, each left row is simply compared with those. In a crowded
-    block, and without blocks, texts meet only if deleting up to ``max_distance`` characters from
-    each can make them equal. Every close pair has such a common remnant, so none is missed.
+    In a block with few right rows, each left row is simply compared with those. In a crowded block
+    only texts that share a signature are, and every close pair is sure to share one.
     """
-    left_text, right_text = texts
-    is_crowded = F.lit(True)
-    if block:
-        sizes = right.groupBy(*block).agg(F.count("*").alias("_size"))
-        crowded = sizes.where(F.col("_size") > crowded_above)
-        left, right = (
-            lookup_join(side.dropna(subset=list(block)), crowded, block) for side in (left, right)
+    block = list(block)
+    left, right = left.dropna(subset=block), right.dropna(subset=block)
+    crowded, crowded_blocks = materialize_measuring(
+        right.groupBy(*block).count().where(F.col("count") > crowded_above).select(*block),
+        F.count("*"),
+    )
+    if crowded_blocks:
+        sparse = lookup_join(left, crowded, block, "left_anti")
+        sides = [lookup_join(side, crowded, block, "left_semi") for side in (left, right)]
+        candidates = lookup_join(sparse, right, block, "inner").unionByName(
+            _sharing_a_signature(*sides, texts, block, max_distance)
         )
-        is_crowded = F.col("_size").isNotNull()
+    else:
+        candidates = lookup_join(left, right, block, "inner")
+
+    length_difference = F.abs(F.length(texts[0]) - F.length(texts[1]))
+    return candidates.withColumn("edit_distance", F.levenshtein(*texts, max_distance)).where(
+        (length_difference <= max_distance) & (F.col("edit_distance") >= 0)
+    )
 
-    def signed(rows: DataFrame, text: str) -> DataFrame:
-        source = F.when(is_crowded, F.col(text)).otherwise("")
-        return _with_remnants(rows, source, max_distance).drop("_size")
 
-    return (
-        lookup_join(
-            signed(left, left_text), signed(right, right_text), [*block, "_remnant"], "inner"
-        )
-        .drop("_remnant")
-        .distinct()
-        .withColumn("edit_distance", F.levenshtein(left_text, right_text, max_distance))
-        .where(F.col("edit_distance") >= 0)
+def _sharing_a_signature(
+    left: DataFrame, right: DataFrame, texts: tuple[str, str], block: list[str], edits: int
+) -> DataFrame:
+    """Only hashes are shuffled with the many signatures; a collision just adds a candidate."""
+    left = left.withColumn("_left", F.xxhash64(*block, texts[0]))
+    right = right.withColumn("_right", F.xxhash64(*block, texts[1]))
+
+    def signatures(rows: DataFrame, name: str, text: str) -> DataFrame:
+        rows = rows.select(name, *block, F.col(text).alias("_rest"))
+        # The two ranges overlap, so that both texts of a close pair fall into the same one.
+        short = _without_some_places(rows.where(F.length("_rest") <= _LONG_TEXT + edits), edits)
+        long = _without_some_letters(rows.where(F.length("_rest") > _LONG_TEXT), edits)
+        return short.union(long).select(name, F.xxhash64(*block, "_rest").alias("_signature"))
+
+    matches = lookup_join(
+        signatures(left, "_left", texts[0]),
+        signatures(right, "_right", texts[1]),
+        "_signature",
+        "inner",
     )
+    with_left = lookup_join(left, matches.drop("_signature").distinct(), "_left", "inner")
+    return lookup_join(with_left, right, [*block, "_right"], "inner").drop("_left", "_right")
 
 
-def _with_remnants(rows: DataFrame, text: Column, deletions: int) -> DataFrame:
-    """One row per way to delete up to so many characters, with a hash of what remains."""
-    rows = rows.withColumns({"_remnant": text, "_cut": F.lit(1)})
-    for _ in range(deletions):
+def _without_some_places(rows: DataFrame, edits: int) -> DataFrame:
+    """Each way to delete up to so many characters. Deleting the edited ones makes texts equal."""
+    rows = rows.withColumn("_cut", F.lit(1))
+    for _ in range(edits):
         # Cuts go from left to right, and a cut past the end deletes nothing.
-        cuts = F.sequence("_cut", F.length("_remnant") + 1)
+        cuts = F.sequence("_cut", F.length("_rest") + 1)
         rows = rows.withColumn("_cut", F.explode(cuts)).withColumn(
-            "_remnant", F.overlay("_remnant", F.lit(""), F.col("_cut"), 1)
+            "_rest", F.overlay("_rest", F.lit(""), F.col("_cut"), 1)
         )
-    return rows.withColumn("_remnant", F.xxhash64("_remnant")).drop("_cut")
+    return rows.drop("_cut")
+
+
+def _without_some_letters(rows: DataFrame, edits: int) -> DataFrame:
+    """A fixed number of signatures for a text of any length.
+
+    The alphabet is dealt into classes. An edit touches at most two of them, so with two classes to
+    spare, two close texts are equal when only the letters of some two classes are kept.
+    """
+    classes = 2 * edits + 2
+    kept_letters = [
+        "".join(f"\\x{code:02x}" for code in range(128) if code % classes in kept)
+        for kept in combinations(range(classes), 2)
+    ]
+    reduced = [F.regexp_replace("_rest", f"[^{letters}]+", "") for letters in kept_letters]
+    return rows.withColumn("_rest", F.explode(F.array(*reduced)))

@@ -70,6 +70,23 @@ def accidents_report(
     )
 
 
+def keyword_fatalities(accidents: DataFrame) -> DataFrame:
+    """Each keyword, in capitals and trimmed, with its accidents and the share that were fatal."""
+    keywords = F.transform(F.split(F.upper("event_keyword"), ","), lambda each: F.trim(each))
+    fatal = F.count_if(F.col("fatality") == FATALITY_MARK)
+    return (
+        current_accidents(accidents, "event_date", "event_keyword", "fatality")
+        .withColumn("keyword", F.explode(F.array_distinct(F.array_remove(keywords, ""))))
+        .groupBy("keyword")
+        .agg(
+            F.count("*").alias("accidents"),
+            fatal.alias("fatal_accidents"),
+            (fatal / F.count("*")).alias("fatal_share"),
+            F.max("event_date").alias("last_event_date"),
+        )
+    )
+
+
 def sections_cited_after_deaths(
     violations: DataFrame, injuries: DataFrame, catalog: DataFrame
 ) -> DataFrame:

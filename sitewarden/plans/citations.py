@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.citations import (
     cited_section,
+    code_shape,
     enclosing_paragraphs,
     normalize_federal_citation,
     normalize_state_citation,
@@ -39,6 +40,23 @@ def cited_sections(violations: DataFrame) -> DataFrame:
     return with_section(known).select("activity_nr", "section").distinct()
 
 
+def code_shapes(violations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How well the catalog explains each way of writing a code: where cleaning would pay most."""
+    codes = with_paragraph(violations.groupBy("standard").agg(F.count("*").alias("rows")))
+    matched = F.sum(F.when(F.col("source").isNotNull(), F.col("rows")).otherwise(0))
+    return (
+        with_rule_text(codes, catalog, "source")
+        .groupBy(code_shape("standard").alias("shape"))
+        .agg(
+            F.sum("rows").alias("violations"),
+            F.count("standard").alias("spellings"),
+            matched.alias("matched_violations"),
+            (matched / F.sum("rows")).alias("matched_share"),
+            commonest("standard", "rows").alias("commonest_spelling"),
+        )
+    )
+
+
 def legacy_audit(violations: DataFrame, catalog: DataFrame) -> DataFrame:
     """The codes that stripping zeros from both ends garbled, and what that did to their lookup."""
     codes = violations.groupBy("standard").agg(F.count("*").alias("violations"))
@@ -182,7 +200,8 @@ def citation_rollup(violations: DataFrame, catalog: DataFrame) -> DataFrame:
     before = F.lag(F.struct(*levels)).over(Window.partitionBy("activity_nr").orderBy(*levels))
     new_from_depth = F.when(F.col("before").isNull(), 0)
     for depth, level in enumerate(levels, start=1):
-        new_from_depth = new_from_depth.when(~F.col("before")[level].eqNullSafe(F.col(level)), depth)
+        differs = ~F.col("before")[level].eqNullSafe(F.col(level))
+        new_from_depth = new_from_depth.when(differs, depth)
     marked = (
         cited.withColumn("before", before)
         .groupBy(*levels, new_from_depth.alias("new_from_depth"))

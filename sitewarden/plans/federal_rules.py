@@ -9,6 +9,7 @@ from sitewarden.functions.common import let, null_if_empty
 from sitewarden.functions.entities import decode_entities
 from sitewarden.functions.markup import (
     ANY_ELEMENT,
+    NO_CONTENT,
     all_matches,
     content_before,
     end_tag,
@@ -25,7 +26,7 @@ from sitewarden.operators.joins import lookup_join
 from sitewarden.operators.sequences import blocks_if_crowded, hour_number, in_sequence
 from sitewarden.operators.versions import latest
 from sitewarden.plans.catalog import RULE_KEY, in_catalog_order
-from sitewarden.plans.links import SAFETY_PARTS, listed_rule_urls, successful_fetches
+from sitewarden.plans.links import SAFETY_PARTS, is_rule_url, listed_rule_urls, successful_fetches
 from sitewarden.workspace import materialize
 
 # How the publisher marks up a rule page.
@@ -79,7 +80,8 @@ def listed_pages(
         F.when(reason.isNull(), F.get("values", place)).alias(name)
         for place, name in enumerate(HEADER_FIELDS)
     ]
-    return with_computed(current_pages(pages).join(listed, "url"), values=values).select(
+    current = current_pages(pages.where(is_rule_url("url")))
+    return with_computed(current.join(listed, "url"), values=values).select(
         "url", *fields, reason.alias("reject_reason"), "markup"
     )
 
@@ -152,7 +154,7 @@ def rule_revisions(pages: DataFrame) -> DataFrame:
 
 def paragraph_key(block: Column) -> Column:
     """A block's number: from the link that opens its number box, else the id of a span."""
-    opening_link = start_tag("div", NUMBER_CLASS) + r"(?:\s|<!>)*+" + tag_with_attribute("a", "href")
+    opening_link = start_tag("div", NUMBER_CLASS) + NO_CONTENT + tag_with_attribute("a", "href")
     links = F.filter(all_matches(block, opening_link), lambda href: href.contains(NUMBER_LINK))
     linked = F.regexp_extract(F.get(links, 0), f"(?s){NUMBER_LINK}(.*)", 1)
     written = F.coalesce(linked, first_match(block, tag_with_attribute("span", "id")))

@@ -25,7 +25,7 @@ def load_dataset(
     layout: ArchiveLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """One dataset's good records in the snapshots of a run, typed, with folder and shard."""
-    archives = chosen_archives(files, run_date, layout=layout).where(F.col("dataset") == dataset)
+    archives = chosen_archives(files, run_date, layout).where(F.col("dataset") == dataset)
     return typed_rows(read_records(archives, full_history, layout), dataset, "folder", "shard")
 
 
@@ -63,7 +63,7 @@ def snapshot_changes(
     )
     records = materialize(
         read_records(archives, True, layout).select(
-            "folder", "dataset", "snapshot_date", "readable", "verdict", "header", "fields"
+            "folder", "dataset", "snapshot_date", "readable", "verdict", "values", "extra_fields"
         )
     )
     comparable = records.where("readable").groupBy("folder").count().where(F.col("count") == 2)

@@ -1,4 +1,4 @@
-"""Patterns among citations: sections that are cited together, and sites that are cited again."""
+"""Patterns among citations: sections that are cited together, and what happens at a site later."""
 
 import math
 from functools import reduce
@@ -13,6 +13,9 @@ from sitewarden.workspace import materialize, materialize_measuring
 
 FIVE_YEARS_IN_DAYS = 1826
 
+# The violation types serious, repeat and willful.
+GRAVE_TYPES = ("S", "R", "W")
+
 
 def co_cited_sections(violations: DataFrame, tile_size: int = 512) -> DataFrame:
     """Every pair of sections cited in the same inspection, and its lift over chance.
@@ -138,3 +141,39 @@ def repeat_violations(
         .where(F.col("prior_inspections") > 0)
     )
     return lookup_join(cited, priors, day, "inner")
+
+
+def abatement_follow_ups(inspections: DataFrame, violations: DataFrame) -> DataFrame:
+    """Each inspection that found grave violations, and its site's first visit after the deadline.
+
+    ``abate_by`` is the last day by which one of them had to be fixed. ``next_activity_nr`` and
+    ``days_after`` are null where nobody has been back since. The as-of join runs over one row per
+    site and day, so the calendar bounds it.
+    """
+    sites = materialize(inspected_sites(inspections).dropna())
+    deadlines = (
+        violations.where(F.col("viol_type").isin(*GRAVE_TYPES) & F.col("abate_date").isNotNull())
+        .groupBy("activity_nr")
+        .agg(F.count("*").alias("grave_violations"), F.max("abate_date").alias("abate_by"))
+        .join(sites, "activity_nr")
+        .withColumn("day", F.greatest("abate_by", "open_date"))
+    )
+    moment = ["address_key", "day"]
+    visits = sites.select("address_key", "open_date", F.struct("open_date", "activity_nr"))
+    later_days = Window.partitionBy("address_key").orderBy(F.desc("day"))
+    next_visit = F.min("visit").over(later_days.rowsBetween(Window.unboundedPreceding, -1))
+    timeline = (
+        visits.toDF(*moment, "visit")
+        .unionByName(deadlines.select(*moment), allowMissingColumns=True)
+        .groupBy(*moment)
+        .agg(F.min("visit").alias("visit"))
+        .select(*moment, next_visit.alias("next"))
+    )
+    return lookup_join(deadlines, timeline, moment).select(
+        "activity_nr",
+        "address_key",
+        "grave_violations",
+        "abate_by",
+        F.col("next.activity_nr").alias("next_activity_nr"),
+        F.datediff("next.open_date", "abate_by").alias("days_after"),
+    )

@@ -35,6 +35,14 @@ LINKS = (
     Link("accident_injury", "inspection", {"rel_insp_nr": "activity_nr"}),
 )
 
+# The column that dates what a row describes.
+RECORD_DATES = {
+    "accident": "event_date",
+    "inspection": "open_date",
+    "violation": "issuance_date",
+    "violation_event": "hist_date",
+}
+
 
 def unlinked_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The child rows whose key is null or points at nothing, as JSON, with link and problem."""
@@ -69,6 +77,33 @@ def link_summary(tables: Mapping[str, DataFrame], unlinked: DataFrame) -> DataFr
     return reduce(DataFrame.union, sizes).join(problems, link, "left").select(*link, *counts)
 
 
+def publication_lag(tables: Mapping[str, DataFrame], late_after_days: int = 30) -> DataFrame:
+    """Per table and year, how long after the day that they describe rows were published.
+
+    This tells how far a report's newest weeks can be trusted, and how much a bookmark passes over.
+    Re-sent rows count like any others.
+    """
+    lags = [
+        tables[name].select(
+            F.lit(name).alias("table_name"),
+            F.year(day).alias("record_year"),
+            F.datediff(F.to_date("load_dt"), day).alias("days"),
+        )
+        for name, day in RECORD_DATES.items()
+    ]
+    return (
+        reduce(DataFrame.union, lags)
+        .dropna()
+        .groupBy("table_name", "record_year")
+        .agg(
+            F.count("*").alias("published_rows"),
+            F.count_if(F.col("days") > late_after_days).alias("late_rows"),
+            F.avg("days").alias("mean_lag_days"),
+            F.max("days").alias("max_lag_days"),
+        )
+    )
+
+
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, empty texts and estimated distinct values of every column, in one scan each."""
 

@@ -64,7 +64,9 @@ def national_violations_report(
     )
 
 
-def inspections_report(reported: DataFrame, violations: DataFrame, locations: DataFrame) -> DataFrame:
+def inspections_report(
+    reported: DataFrame, violations: DataFrame, locations: DataFrame
+) -> DataFrame:
     """One row per ``reported`` inspection with its violation count and, if known, its location."""
     counted = with_violation_counts(reported, violations).drop("penalty")
     return counted.join(locations, "activity_nr", "left")

@@ -55,7 +55,7 @@ def page_sections(pages: DataFrame, site: StateSite) -> DataFrame:
 
 
 def table_rows(sections: DataFrame) -> DataFrame:
-    """One ``row`` per table row of the sections, with its ``cells`` and those without attributes."""
+    """Each table ``row`` of the sections, with its ``cells`` and those without attributes."""
     rows = sections.withColumn("row", F.explode(flat_elements("section", "tr", "tr|table")))
     rows = with_computed(rows.drop("section"), cells=flat_elements("row", "td", "td|th"))
     return with_computed(rows, bare_cells=F.filter("cells", lambda cell: _is_bare(cell, "td")))

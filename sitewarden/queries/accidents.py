@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewarden.plans import accidents
 from sitewarden.queries.rules import combine_catalogs
 from sitewarden.sources.csv_files import publish_csv
-from sitewarden.sources.tables import read_tables
+from sitewarden.sources.tables import read_table, read_tables
 from sitewarden.workspace import new_folder
 
 
@@ -16,6 +16,11 @@ def accidents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_csv(report, new_folder(spark, "accidents"))
 
 
+def accident_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the accidents filed under each keyword end in death."""
+    return accidents.keyword_fatalities(read_table(spark, data_dir, "accident"))
+
+
 def sections_cited_after_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections that are cited after a worker's death, against all their citations."""
     records = read_tables(spark, data_dir, "violation", "accident_injury")

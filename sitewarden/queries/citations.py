@@ -15,6 +15,11 @@ def normalize_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.with_paragraph(codes)
 
 
+def citation_code_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each way of writing a citation code, how often the catalogs explain it."""
+    return citations.code_shapes(_violations(spark, data_dir), combine_catalogs(spark, data_dir))
+
+
 def legacy_citation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that older reports tied to the wrong rule, or to none, by dropping zeros."""
     return citations.legacy_audit(_violations(spark, data_dir), combine_catalogs(spark, data_dir))
@@ -69,6 +74,11 @@ def repeat_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.repeat_violations(*read_tables(spark, data_dir, "inspection", "violation"))
 
 
+def abatement_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and when inspectors came back to a site after grave hazards were due to be fixed."""
+    return patterns.abatement_follow_ups(*read_tables(spark, data_dir, "inspection", "violation"))
+
+
 def reassemble_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each citation's narrative, rebuilt from its numbered lines."""
     return narratives.reassemble_narratives(_lines(spark, data_dir))

@@ -75,6 +75,11 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.link_summary(tables, quarantine)
 
 
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the rows of each record table were published, year by year."""
+    return quality.publication_lag(_datasets(spark, data_dir))
+
+
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the record tables, to spot broken or emptied fields."""
     return quality.profile_tables(_datasets(spark, data_dir))

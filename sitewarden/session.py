@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -25,11 +26,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streaming state grows with the number of keys, so on a cluster it is kept off the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one.
+    """Start a session, or join the running one. ``settings`` override those of this module.
 
     Leave ``master`` unset under ``spark-submit``, which then decides the cluster and its size.
     The results of the library do not depend on these settings; any session will do.
@@ -37,6 +46,13 @@ def build_session(
     builder = SparkSession.builder.appName("sitewarden").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count())
+    if master and master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", _local_threads(master))
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def _local_threads(master: str) -> int:
+    number = re.match(r"local\[(\d+)", master)
+    return int(number[1]) if number else os.cpu_count()

@@ -50,70 +50,70 @@ def read_records(
 ) -> DataFrame:
     """Split and check every record of named snapshots; older shards only with ``full_history``.
 
-    ``verdict`` is ``good`` or ``bad`` for a record. Rows with the verdict ``none`` stand for an
-    archive itself and for members without records, so that these can be counted too. Chunks are
-    dealt out over the cluster before they are parsed, so a huge archive is only inflated by one
-    task; the rest of its work is shared.
+    A ``good`` record has its ``values`` in the declared order, and the filled fields of undeclared
+    columns in ``extra_fields``. A ``bad`` one has a ``reason``, its ``fields`` and its ``header``.
+    Rows with the ``verdict`` ``none`` stand for an archive itself and for members without records,
+    so that these can be counted too.
+
+    Chunks are dealt out over the cluster before they are parsed, so a huge archive is only
+    inflated by one task; the rest of its work is shared.
     """
     chunks = (
         _unpack(archives, "records", full_history, layout, chunk_characters)
         .where(F.col("wanted") | F.col("member_name").isNull())
         .hint("rebalance", "file_path", "member_name", "records_before")
     )
-    declared = declared_types()
-    records = chunks.withColumn(
-        "types", F.transform("header", lambda name: F.try_element_at(declared, name))
-    ).select("*", F.posexplode_outer("records").alias("place", "record"))
-
+    records = _with_column_places(chunks).select(
+        "*", F.posexplode_outer("records").alias("place", "record")
+    )
     records = with_computed(records, fields=split_fields("record"))
-    bad_place = F.array_position(F.zip_with("fields", "types", is_malformed), True).cast("int")
+    first_malformed = F.array_position(F.zip_with("fields", "types", is_malformed), True)
     records = with_computed(
-        records, bad_place=F.when(F.size("fields") == F.size("header"), bad_place)
-    )
-    is_record = F.col("record").isNotNull()
-    reason = F.when(is_record & F.col("bad_place").isNull(), "field_count").when(
-        F.col("bad_place") > 0, "bad_value"
+        records, bad_place=F.when(F.size("fields") == F.size("header"), first_malformed.cast("int"))
     )
-    verdict = F.when(~is_record, "none").when(reason.isNull(), "good").otherwise("bad")
+
+    def at(array: str, place: Column) -> Column:
+        return F.get(array, place - 1)
+
+    def extra_field(place: Column) -> Column:
+        return F.struct(at("header", place).alias("name"), at("fields", place).alias("value"))
+
+    bad_place = F.col("bad_place")
+    is_good, is_bad = bad_place == 0, F.col("record").isNotNull() & ~bad_place.eqNullSafe(0)
+    reason = F.when(bad_place.isNull(), "field_count").otherwise("bad_value")
+    values = F.transform("declared_places", lambda place: at("fields", place))
+    extras = F.filter(F.transform("extra_places", extra_field), lambda f: f["value"].isNotNull())
     return records.select(
         *ARCHIVE,
         "readable",
         "member_name",
         "shard",
         (F.col("records_before") + F.col("place") + 1).alias("record_nr"),
-        "header",
-        "fields",
-        verdict.alias("verdict"),
-        reason.alias("reason"),
-        F.get("header", F.col("bad_place") - 1).alias("bad_column"),
-        F.get("fields", F.col("bad_place") - 1).alias("bad_value"),
+        F.when(is_good, "good").when(is_bad, "bad").otherwise("none").alias("verdict"),
+        F.when(is_good, values).alias("values"),
+        F.when(is_good, F.sort_array(extras)).cast(EXTRA_FIELDS).alias("extra_fields"),
+        F.when(is_bad, reason).alias("reason"),
+        at("header", bad_place).alias("bad_column"),
+        at("fields", bad_place).alias("bad_value"),
+        F.when(is_bad, F.col("header")).alias("header"),
+        F.when(is_bad, F.col("fields")).alias("fields"),
     )
 
 
 def typed_rows(records: DataFrame, dataset: str, *origin: str) -> DataFrame:
-    """One dataset's good records under its declared columns, matched by header name.
-
-    The ``origin`` columns come first. Filled fields of undeclared columns go to ``extra_fields``.
-    """
-    schema = DATASETS[dataset]
-
-    def field(name: str) -> Column:
-        return F.get("fields", F.array_position("header", name).cast("int") - 1)
-
-    named = F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value"))
-    extras = F.filter(
-        named, lambda each: each["value"].isNotNull() & ~each["name"].isin(schema.names)
-    )
-    return records.where((F.col("dataset") == dataset) & (F.col("verdict") == "good")).select(
-        *origin,
-        *[field(column.name).try_cast(column.dataType).alias(column.name) for column in schema],
-        F.sort_array(extras).cast(EXTRA_FIELDS).alias("extra_fields"),
-    )
+    """One dataset's good records: ``origin``, the declared columns and ``extra_fields``."""
+    declared = [
+        F.get("values", place).try_cast(column.dataType).alias(column.name)
+        for place, column in enumerate(DATASETS[dataset])
+    ]
+    good = records.where((F.col("dataset") == dataset) & (F.col("verdict") == "good"))
+    return good.select(*origin, *declared, "extra_fields")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The bad records, each with its origin, the reason and its fields."""
-    return records.where(F.col("verdict") == "bad").drop("readable", "verdict")
+    bad = records.where(F.col("verdict") == "bad")
+    return bad.drop("readable", "verdict", "values", "extra_fields")
 
 
 def count_records(records: DataFrame) -> DataFrame:
@@ -141,6 +141,20 @@ def declared_types() -> Column:
     return F.try_element_at(by_dataset, F.col("dataset"))
 
 
+def _with_column_places(chunks: DataFrame) -> DataFrame:
+    """Match each chunk's header with the declared columns once, rather than for every record."""
+    declared = declared_types()
+    types = F.transform("header", lambda name: F.try_element_at(declared, name))
+    undeclared = F.transform(types, lambda kind, index: F.when(kind.isNull(), index + 1))
+    places = F.transform(F.map_keys(declared), lambda name: F.array_position("header", name))
+    return with_computed(
+        chunks,
+        types=types,
+        declared_places=places.cast("array<int>"),
+        extra_places=F.array_compact(undeclared),
+    )
+
+
 def _unpack(
     archives: DataFrame,
     depth: unzip.Depth,

@@ -21,10 +21,12 @@ class ArchiveLayout:
     """How a publisher names its archives and their members.
 
     Shards are numbered from the oldest; ``first_recent_shard`` is where a short history begins.
-    The datasets in ``unsharded`` have a single member without a number.
+    The datasets in ``unsharded`` have a single member without a number. A run falls back on a
+    snapshot that is up to ``lookback_days`` old.
     """
 
     prefix: str = "enf"
+    lookback_days: int = 1
     first_recent_shard: Mapping[str, int] = field(
         default_factory=lambda: {"inspection": 3, "violation_event": 8, "violation": 11}
     )
@@ -77,7 +79,7 @@ def name_snapshots(files: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOUT) ->
 
 
 def select_snapshots(
-    files: DataFrame, run_date: date, lookback_days: int = 1, layout: ArchiveLayout = DEFAULT_LAYOUT
+    files: DataFrame, run_date: date, layout: ArchiveLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """For each folder and dataset, the newest snapshot of the run date or the days just before.
 
@@ -86,7 +88,7 @@ def select_snapshots(
     expected = files.select(
         folder_of().alias("folder"), F.explode(F.lit(list(DATASETS))).alias("dataset")
     )
-    candidates = _candidates(files.select("file_path"), run_date, lookback_days, layout)
+    candidates = _candidates(files.select("file_path"), run_date, layout)
     return (
         expected.unionByName(candidates, allowMissingColumns=True)
         .groupBy("folder", "dataset")
@@ -96,17 +98,16 @@ def select_snapshots(
 
 
 def chosen_archives(
-    files: DataFrame, run_date: date, lookback_days: int = 1, layout: ArchiveLayout = DEFAULT_LAYOUT
+    files: DataFrame, run_date: date, layout: ArchiveLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """The rows of ``files`` that :func:`select_snapshots` chooses, named as snapshots."""
-    key = ["folder", "dataset", "snapshot_date"]
-    candidates = _candidates(files, run_date, lookback_days, layout)
-    newest = candidates.groupBy("folder", "dataset").agg(F.max("snapshot_date").alias(key[-1]))
-    return candidates.join(newest, key, "left_semi")
+    candidates = _candidates(files, run_date, layout)
+    newest = candidates.groupBy("folder", "dataset").agg(
+        F.max(F.struct("snapshot_date", "file_path"))["file_path"].alias("file_path")
+    )
+    return candidates.join(newest, ["dataset", "file_path"], "left_semi")
 
 
-def _candidates(
-    files: DataFrame, run_date: date, lookback_days: int, layout: ArchiveLayout
-) -> DataFrame:
-    oldest = run_date - timedelta(days=lookback_days)
+def _candidates(files: DataFrame, run_date: date, layout: ArchiveLayout) -> DataFrame:
+    oldest = run_date - timedelta(days=layout.lookback_days)
     return name_snapshots(files, layout).where(F.col("snapshot_date").between(oldest, run_date))

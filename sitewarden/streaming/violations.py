@@ -86,7 +86,9 @@ def late_table(spark: SparkSession, output_dir: str) -> AppendTable:
     return AppendTable(spark, f"{output_dir}/late_violations")
 
 
-def keep_weekly_totals(violations: DataFrame, output_dir: str, late_after_days: int = 30) -> Writers:
+def keep_weekly_totals(
+    violations: DataFrame, output_dir: str, late_after_days: int = 30
+) -> Writers:
     """Keep totals per week of issue and type, with late reports counted apart and set aside.
 
     Lateness is judged from each row's own dates, so it does not depend on the batches.

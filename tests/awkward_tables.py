@@ -137,12 +137,14 @@ def _member(chance, dataset):
     writer.writerow(header)
     for _ in range(chance.choice([0, 12, 12, 25])):
         row = _record(chance, dataset)
-        row["load_dt"] = row["load_dt"].replace(microsecond=0) + timedelta(0, chance.randrange(9999))
+        delay = timedelta(seconds=chance.randrange(9999))
+        row["load_dt"] = row["load_dt"].replace(microsecond=0) + delay
         fields = [row.get(name, chance.choice(TEXTS)) for name in header]
         if chance.random() < 0.2:
             fields[chance.randrange(len(fields))] = chance.choice(BAD_FIELDS)
-        writer.writerows(chance.choice([[fields]] * 8 + [[fields[1:]], [[*fields, ""]], [[], fields]]))
-    return chance.choice(["", "﻿"]) + chance.choice([str, str.rstrip])(text.getvalue())
+        short, long, after_blank_line = [fields[1:]], [[*fields, ""]], [[], fields]
+        writer.writerows(chance.choice([[fields]] * 8 + [short, long, after_blank_line]))
+    return chance.choice(["", "\ufeff"]) + chance.choice([str, str.rstrip])(text.getvalue())
 
 
 def _archives(chance):
@@ -151,7 +153,7 @@ def _archives(chance):
         for dataset in DATASETS:
             shards = [""] if dataset.startswith("accident") else ["2", "03", "10", "11"]
             for day in chance.sample(["20200228", "20200229", "20200230", "20200301"], 3):
-                members = {f"enf_{dataset}{shard}.csv": _member(chance, dataset) for shard in shards}
+                members = {f"enf_{dataset}{nr}.csv": _member(chance, dataset) for nr in shards}
                 content = zipped({**members, f"old/enf_{dataset}12.csv": "x"})
                 yield {
                     "file_path": f"{folder}enf_{dataset}_{day}.csv.zip",
@@ -214,14 +216,17 @@ def _division_page(chance):
         classes = chance.choice(["anchor rule-section"] * 4 + ["anchor rule-section x"])
         title = chance.choice(['<h4 class="text-green">Duties <BR>new</h4>', "<h4>Other</h4>"])
         title = chance.choice([title, title, "<h4 class='text-green'>No break</h4>"])
-        return f'<div class="{classes}">{title}<div><table>{row()}{row()}</table></div>{row()}</div>'
+        wrapped = f"<div><table>{row()}{row()}</table></div>"
+        return f'<div class="{classes}">{title}{wrapped}{row()}</div>'
 
-    return chance.choice(["", "<h2>One <em>&amp;</em></h2><h2>Two</h2>"]) + section() + row() + section()
+    headings = chance.choice(["", "<h2>One <em>&amp;</em></h2><h2>Two</h2>"])
+    return headings + section() + row() + section()
 
 
 def _links(chance, count):
     def link():
-        page = f"1910.{chance.randrange(1, 24)}" + chance.choice([*[""] * 8, "#a", "AppA", "?a&amp;b"])
+        page = f"1910.{chance.randrange(1, 24)}"
+        page += chance.choice([*[""] * 8, "#a", "AppA", "?a&amp;b"])
         start = chance.choice(["/rules/1910/", " //example.org/rules/1910/", "./", "x/../1910/"])
         return f'<A HREF="{start}{page}">link</a><!-- <a href="/no"> -->'
 

@@ -160,7 +160,8 @@ class Landing:
 
     def snapshot_changes(self):
         for folder in self.folders:
-            dumps = [self.archives.get((folder, "inspection", d)) for d in (RUN_DATE - DAY, RUN_DATE)]
+            days = RUN_DATE - DAY, RUN_DATE
+            dumps = [self.archives.get((folder, "inspection", day)) for day in days]
             records = defaultdict(lambda: (set(), set()))
             for side, members in enumerate(() if None in dumps else dumps):
                 for row in (row for member in members for row in member.good):
@@ -173,4 +174,5 @@ class Landing:
     def stream_archive_ingest(self):
         for key, members in self.archives.items():
             status = "unreadable" if members is None else "loaded"
-            yield self.paths[key], *key[1:], status, *counts([m for m in members or () if m.is_data])
+            data = [member for member in members or () if member.is_data]
+            yield self.paths[key], *key[1:], status, *counts(data)

@@ -216,8 +216,8 @@ class Site:
                 for start, section in elements(tokens, "div"):
                     if start.attributes.get("class") == "anchor rule-section":
                         for row, inner in elements(section, "tr"):
-                            cells = list(elements(inner, "td"))
-                            yield url, heading, section_title(section), row, cells, rule_of(row, cells)
+                            cells, title = list(elements(inner, "td")), section_title(section)
+                            yield url, heading, title, row, cells, rule_of(row, cells)
 
 
 def rule_of(row, cells):

@@ -56,7 +56,7 @@ def test_nightly_job_reads_a_folder_of_zip_files(run_command, data_root, tmp_pat
 
 def test_stream_gets_its_static_inputs(run_command, data_root, tmp_path):
     (tmp_path / "violation").mkdir()
-    shutil.copyfile(data_root / "sf0.001" / "violation.parquet", tmp_path / "violation" / "1.parquet")
+    shutil.copy(data_root / "sf0.001" / "violation.parquet", tmp_path / "violation")
     written = run_command(f"stream citation-feed --landing {tmp_path}")
     assert written == "checkpoints citation_feed keyless_violations"
 

@@ -78,7 +78,8 @@ def lines(table):
 @pytest.fixture
 def catalogs(table):
     columns = ("standard_paragraph", "paragraph_text")
-    federal = [*[("1910.147(c)(4)(i)", "Procedures")] * 2, ("1910.1200", "Labels"), ("1910.12", "No")]
+    federal = [("1910.147(c)(4)(i)", "Procedures")] * 2
+    federal += [("1910.1200", "Labels"), ("1910.12", "Construction")]
     state = [("437-001-0760", "All workplaces")]
     return [table("standards", *named(columns, rules)) for rules in (federal, state)]
 
@@ -121,7 +122,8 @@ def test_append_runs_report_only_above_the_bookmark(spark, table, violations, ga
 
     state, point = ReportState(spark, str(tmp_path)), "POINT (-122.5 45.5)"
     assert (run([]), state.bookmark()) == ([], None)
-    assert (run(SITES), state.bookmark()) == ([(101, 2, point), (102, 0, None), (105, 1, None)], 105)
+    assert run(SITES) == [(101, 2, point), (102, 0, None), (105, 1, None)]
+    assert state.bookmark() == 105
 
     for step in ("write_report", "advance_bookmark"):
         with stopping_at(InspectionsRun, step):
@@ -169,7 +171,8 @@ def test_only_snapshots_that_load_replace_rows(spark, table, tmp_path):
         ("c", "unreadable"),
         ("d", "missing"),
     ]
-    assert tables.live_commits()["accident"] == [1, 3]
+    superseded = [folder for folder in tables.superseded_folders() if "/accident/" in folder]
+    assert superseded == [f"{tmp_path}/tables/accident/commit=2"]
 
 
 def test_merging_the_same_inspections_again_changes_nothing(table, tmp_path):

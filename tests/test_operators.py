@@ -29,12 +29,13 @@ def test_versions_are_chosen_whole_and_ties_are_settled(spark):
     )
     assert rows_of(latest(rows, ["key"])) == [(None, 1, "x"), (1, 2, None), (2, 1, "b")]
     assert rows_of(earliest(rows, ["key"])) == [(None, 1, "x"), (1, 1, "old"), (2, 1, "a")]
-    assert rows_of(latest(rows, ["key"], only_if=F.col("text").isin("old", "x"))) == [(None, 1, "x")]
+    wanted = F.col("text").isin("old", "x")
+    assert rows_of(latest(rows, ["key"], only_if=wanted)) == [(None, 1, "x")]
 
 
 def test_lookup_matches_across_integer_widths_but_never_on_null(spark):
     rows = spark.createDataFrame([("a", 1), ("b", None)], "name string, key int")
-    lookup = spark.createDataFrame([(1, "one"), (None, "no"), (2**40, "wide")], "key long, v string")
+    lookup = spark.createDataFrame([(1, "one"), (None, "no"), (2**40, "no")], "key long, v string")
     assert rows_of(lookup_join(rows, lookup, "key")) == [("a", 1, "one"), ("b", None, None)]
 
 
@@ -44,7 +45,8 @@ def test_blocked_sequence_equals_a_plain_window(spark):
         (F.col("id") * F.col("id")).alias("at"),
         F.nullif(F.col("id") % 4, F.lit(0)).alias("value"),
     )
-    found = in_sequence(rows, ["key"], "at", F.floor(F.col("at") / 2500), F.col("value"), F.col("at"))
+    block = F.floor(F.col("at") / 2500)
+    found = in_sequence(rows, ["key"], "at", block, value=F.col("value"), weight=F.col("at"))
     whole = Window.partitionBy("key").orderBy("at")
     expected = rows.select(
         "*", F.lag("value").over(whole), F.lead("value").over(whole), F.sum("at").over(whole)
@@ -90,20 +92,21 @@ def test_search_has_no_depth_limit(spark):
 def edit_distance(a, b):
     if not a or not b:
         return len(a + b)
-    changed = edit_distance(a[1:], b[1:]) + (a[0] != b[0])
-    return min(changed, edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
+    if a[0] == b[0]:
+        return edit_distance(a[1:], b[1:])
+    return 1 + min(edit_distance(a[1:], b[1:]), edit_distance(a[1:], b), edit_distance(a, b[1:]))
 
 
 @pytest.mark.parametrize("crowded_above", [0, 60, 1000])
 def test_close_pairs_misses_none_however_blocks_are_searched(spark, crowded_above):
     chance = random.Random(1)
-    left, right = (
-        {
-            (chance.choice([1, 1, 1, 2, None]), "".join(chance.choices("abé𝒳", k=chance.randrange(7))))
-            for _ in range(200)
-        }
-        for _ in range(2)
-    )
+    middles = ["", "", "", "the quick brown fox jumps over the lazy dog and runs far away"]
+
+    def row():
+        start, end = ("".join(chance.choices("abé𝒳", k=chance.randrange(4))) for _ in range(2))
+        return chance.choice([1, 1, 1, 2, None]), start + chance.choice(middles) + end
+
+    left, right = ({row() for _ in range(200)} for _ in range(2))
     found = close_pairs(
         spark.createDataFrame(list(left), "block int, a string"),
         spark.createDataFrame(list(right), "block int, b string"),

@@ -64,4 +64,5 @@ def test_refresh_lays_fresh_rules_over_stored_ones(spark, data_dir):
 
 def test_report_from_pages_uses_the_extracted_catalogs(spark, data_dir):
     expected = database_with_extracted_catalogs(data_dir).execute(statement("violations_report"))
-    assert_same_rows(reports.violations_report_from_pages(spark, str(data_dir)), expected.fetchall())
+    found = reports.violations_report_from_pages(spark, str(data_dir))
+    assert_same_rows(found, expected.fetchall())

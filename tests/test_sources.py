@@ -9,7 +9,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from sitewarden.sources.archives import count_records, read_records, typed_rows
+from sitewarden.sources.archives import count_records, read_records, rejected_records, typed_rows
 from sitewarden.sources.commits import AppendTable, KeyedTable
 from sitewarden.sources.csv_files import publish_csv
 from sitewarden.sources.snapshots import (
@@ -30,7 +30,7 @@ def failing(rows):
 
 
 def test_csv_round_trip_keeps_every_text(spark, tmp_path):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\r\n", "#", "é", "\t", "﻿", "\0", "0"]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\r\n", "#", "é", "\t", "\ufeff", "\0", "0"]
     texts = [None, *map("".join, itertools.product(pieces, repeat=3))]
     rows = [(text, datetime(2020, 1, 1, 0, 0, 0, 7), 0.1 + 0.2, text) for text in texts]
     frame = spark.createDataFrame(rows, "first string, at timestamp_ntz, x double, last string")
@@ -65,17 +65,14 @@ def test_absent_tables_and_columns_are_named(spark, tmp_path):
 
 @pytest.mark.parametrize("chunk_characters", [1, 23, 10_000])
 def test_records_and_their_numbers_do_not_depend_on_chunking(table, chunk_characters):
-    content = '﻿\r\nsummary_nr,event_desc\r\n1,"a\r\n""b"",\n"\n\n2,5" pipe\r\nx,\n3\n4,"é"'
+    content = '\ufeff\r\nsummary_nr,event_desc\r\n1,"a\r\n""b"",\n"\n\n2,5" pipe\r\nx,\n3\n4,"é"'
     archive = {"file_path": ARCHIVE_NAME, "file_bytes": zipped({"enf_accident.csv": content})}
     snapshots = name_snapshots(table("landed_archives", archive))
     records = read_records(snapshots, True, chunk_characters=chunk_characters)
-    assert rows_of(records.dropna(subset="record_nr"), "record_nr", "reason", "fields") == [
-        (1, None, ["1", 'a\r\n"b",\n']),
-        (2, None, ["2", '5" pipe']),
-        (3, "bad_value", ["x", None]),
-        (4, "field_count", ["3"]),
-        (5, None, ["4", "é"]),
-    ]
+    good = rows_of(typed_rows(records, "accident", "record_nr"), "record_nr", "event_desc")
+    assert good == [(1, 'a\r\n"b",\n'), (2, '5" pipe'), (5, "é")]
+    bad = rows_of(rejected_records(records), "record_nr", "reason", "fields")
+    assert bad == [(3, "bad_value", ["x", None]), (4, "field_count", ["3"])]
 
 
 def test_an_archive_with_a_wrong_checksum_gives_no_records(table):
@@ -96,7 +93,7 @@ def test_archives_can_be_opened_where_they_landed_under_another_prefix(spark, tm
     (office / "dump_accident_injury_20200229.csv.zip").write_bytes(b"PK")
     (office / "dump_violation_20200301.csv.zip").write_bytes(b"")
     layout = ArchiveLayout(prefix="dump")
-    chosen = chosen_archives(list_landed_files(spark, str(tmp_path)), date(2020, 3, 1), 1, layout)
+    chosen = chosen_archives(list_landed_files(spark, str(tmp_path)), date(2020, 3, 1), layout)
     records = read_records(chosen, False, layout)
     assert rows_of(count_records(records), "dataset", "status") == [
         ("accident", "loaded"),

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from sitewarden.jobs.consolidation import dataset_table, quarantine_table
 from sitewarden.plans.inspections import Scope
+from sitewarden.session import CLUSTER_SETTINGS
 from sitewarden.sources.commits import AppendTable
 from sitewarden.streaming import archives, inspections, matching, violations
 from sitewarden.streaming.runner import read_landing, run
@@ -51,7 +52,8 @@ def deliver(spark, table, tmp_path, output_dir):
     return deliver
 
 
-def test_a_replayed_batch_is_not_counted_twice(spark, deliver, output_dir):
+def test_a_replayed_batch_is_not_counted_twice(spark, configure, deliver, output_dir):
+    configure(CLUSTER_SETTINGS)
     row = {**CITATION, "current_penalty": Decimal(5)}
     deliver(violations.keep_violation_counts, violation=[row, row])
     deliver(violations.keep_violation_counts, crash=True, violation=[{**row, "load_dt": day(-900)}])
@@ -128,6 +130,6 @@ def test_each_archive_is_ingested_once(spark, deliver, output_dir):
     deliver(archives.ingest_archives, crash=True, landed_archives=files)
     history = archives.history_folder(output_dir)
     accidents = dataset_table(spark, history, "accident").read()
-    assert rows_of(accidents, "folder", "snapshot_date", "summary_nr") == [("a", date(2020, 3, 1), 1)]
+    assert [row[:4] for row in rows_of(accidents)] == [("a", date(2020, 3, 1), None, 1)]
     assert rows_of(quarantine_table(spark, history).read(), "bad_value") == [("bad",)]
     assert rows_of(archives.ingest_log(spark, output_dir).read(), "status") == [("loaded",)]

@@ -26,7 +26,7 @@ Arguments = argparse.Namespace
 
 # Each streaming job with the tables that it reads as streams.
 STREAMING_JOBS = {
-    "archives": (archives.ingest_archives, ["landed_archives"]),
+    "archives": (archives.ingest_archives, []),
     "new-inspections": (inspections.report_new_inspections, ["inspection"]),
     "latest-versions": (inspections.keep_latest_versions, ["inspection"]),
     "citation-feed": (violations.feed_new_citations, ["violation"]),
@@ -105,7 +105,7 @@ def _inspections_report(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a streaming job over the Parquet files that land in <landing>/<table>."""
+    """Run a streaming job over ZIP files below <landing>, or Parquet in <landing>/<table>."""
     job, tables = STREAMING_JOBS[arguments.job]
     static = {}
     if job is inspections.report_new_inspections:
@@ -114,6 +114,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     elif job is violations.feed_new_citations:
         static = {"catalog": _catalog_on_file(spark, arguments)}
     streams = [read_landing(spark, arguments.landing, table) for table in tables]
+    if job is archives.ingest_archives:
+        streams = [archives.watch_landed_files(spark, arguments.landing)]
     run(job(*streams, output_dir=arguments.output, **static), arguments.every)
 
 

@@ -5,10 +5,10 @@ to each and writes the log last. Readers take each office's rows from the commit
 for it, so a run takes effect in all seven tables at once, or not at all.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,11 @@ def quarantine_table(spark: SparkSession, output_dir: str) -> AppendTable:
     return AppendTable(spark, f"{output_dir}/quarantine")
 
 
+def load_log(spark: SparkSession, output_dir: str) -> AppendTable:
+    """Where each run says what became of every office's snapshot of every dataset."""
+    return AppendTable(spark, f"{output_dir}/load_log", LOAD_LOG)
+
+
 @contextmanager
 def loading(records: DataFrame, output_dir: str, commit: int) -> Iterator[DataFrame]:
     """Write checked records to their tables and the quarantine; yields each archive's counts.
@@ -83,80 +88,69 @@ def loading(records: DataFrame, output_dir: str, commit: int) -> Iterator[DataFr
 
 
 class ConsolidatedTables:
-    """The current content of an output folder of :func:`consolidate`."""
+    """An output folder of :func:`consolidate`, as the last run before it was opened left it."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self.log = AppendTable(spark, f"{output_dir}/load_log", LOAD_LOG)
-
-    def holdings(self) -> DataFrame:
-        """For each folder and dataset ever loaded, the snapshot now held and its commit."""
-        loads = self.log.read_commits(self.log.commits()).where(F.col("status") == "loaded")
-        return latest(loads.select(*SOURCE, "snapshot_date", COMMIT), SOURCE, COMMIT)
-
-    def live_commits(self) -> dict[str, list[int]]:
-        """For each dataset, the commits that are still read."""
-        finished = self.log.commits()
-        if len(finished) < 2:
-            return dict.fromkeys(DATASETS, finished)
-        held = self.holdings().groupBy("dataset").agg(F.sort_array(F.collect_set(COMMIT)))
-        return dict.fromkeys(DATASETS, []) | dict(held.collect())
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that no reader needs any more, for whoever manages storage to expire."""
-        return [
-            dataset_table(self.spark, self.output_dir, dataset).folder_of(commit)
-            for dataset, live in self.live_commits().items()
-            for commit in self.log.commits()
-            if commit not in live
-        ]
+        log = load_log(spark, output_dir)
+        self.commits = log.commits()
+        self.log = log.read_commits(self.commits)
 
     def read(self, dataset: str) -> DataFrame:
         """One dataset's rows: for each office, those of the last snapshot that loaded."""
-        return self.read_together([dataset])[dataset]
+        table = dataset_table(self.spark, self.output_dir, dataset)
+        commits = self._live_commits[dataset]
+        rows = table.read_commits(commits[-1:])
+        if len(commits) > 1:
+            held = self.holdings().where(F.col("dataset") == dataset)
+            older = table.read_commits(commits[:-1])
+            rows = rows.union(lookup_join(older, held, ["folder", COMMIT], "left_semi"))
+        return rows.drop(COMMIT)
 
-    def read_together(self, datasets: Iterable[str]) -> dict[str, DataFrame]:
-        """The rows of several datasets, as one and the same run left them."""
-        live = self.live_commits()
-
-        def held_rows(dataset: str, commits: list[int]) -> DataFrame:
-            table = dataset_table(self.spark, self.output_dir, dataset)
-            rows = table.read_commits(commits[-1:])
-            if len(commits) > 1:
-                held = self.holdings().where(F.col("dataset") == dataset)
-                older = table.read_commits(commits[:-1])
-                rows = rows.union(lookup_join(older, held, ["folder", COMMIT], "left_semi"))
-            return rows.drop(COMMIT)
-
-        return {name: held_rows(name, live[name]) for name in datasets}
+    def holdings(self) -> DataFrame:
+        """For each folder and dataset ever loaded, the snapshot now held and its commit."""
+        loads = self.log.where(F.col("status") == "loaded")
+        return latest(loads.select(*SOURCE, "snapshot_date", COMMIT), SOURCE, COMMIT)
 
     def quarantine(self) -> DataFrame:
         """The bad records of the snapshots that are now held."""
-        rejected = quarantine_table(self.spark, self.output_dir).read_commits(self.log.commits())
+        rejected = quarantine_table(self.spark, self.output_dir).read_commits(self.commits)
         return lookup_join(rejected, self.holdings(), [*SOURCE, COMMIT], "left_semi").drop(COMMIT)
 
     def freshness(self) -> DataFrame:
         """Per folder and dataset: ``refreshed`` by the last run, ``stale`` or ``absent``."""
-        keys = [
-            rows.select("folder", F.lit(name).alias("dataset"))
-            for name, rows in self.read_together(DATASETS).items()
-        ]
+        keys = [self.read(name).select("folder", F.lit(name).alias("dataset")) for name in DATASETS]
         sizes = reduce(DataFrame.union, keys).groupBy(*SOURCE).agg(F.count("*").alias("rows_held"))
         status = (
             F.when(F.col(COMMIT).isNull(), "absent")
-            .when(F.col(COMMIT) == self.log.next_commit() - 1, "refreshed")
+            .when(F.col(COMMIT).isin(self.commits[-1:]), "refreshed")
             .otherwise("stale")
         )
         return (
-            self.log.read()
-            .select(*SOURCE)
+            self.log.select(*SOURCE)
             .distinct()
             .join(self.holdings(), SOURCE, "left")
             .join(sizes, SOURCE, "left")
             .select(*SOURCE, status.alias("status"), "snapshot_date", or_zero("rows_held"))
         )
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that are no longer read, for whoever manages storage to expire."""
+        return [
+            dataset_table(self.spark, self.output_dir, dataset).folder_of(commit)
+            for dataset, live in self._live_commits.items()
+            for commit in self.commits
+            if commit not in live
+        ]
+
+    @cached_property
+    def _live_commits(self) -> dict[str, list[int]]:
+        if len(self.commits) < 2:
+            return dict.fromkeys(DATASETS, self.commits)
+        held = self.holdings().groupBy("dataset").agg(F.sort_array(F.collect_set(COMMIT)))
+        return dict.fromkeys(DATASETS, []) | dict(held.collect())
+
 
 def consolidate(
     files: DataFrame,
@@ -171,7 +165,7 @@ def consolidate(
     replaces all of its office's rows in that dataset, even if it has none. A ``missing`` or
     ``unreadable`` one is logged, and leaves those rows as they were.
     """
-    log = ConsolidatedTables(files.sparkSession, output_dir).log
+    log = load_log(files.sparkSession, output_dir)
     commit = log.next_commit()
     records = read_records(chosen_archives(files, run_date, layout), full_history, layout)
     with loading(records, output_dir, commit) as counts:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.plans.inspections import Scope, scope_inspections, since_bookmark
-from sitewarden.plans.locations import locate
+from sitewarden.plans.locations import found_locations, with_locations
 from sitewarden.plans.reports import inspections_report
 from sitewarden.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
 from sitewarden.sources.commits import AppendTable
@@ -38,24 +38,35 @@ class ReportState:
 class InspectionsRun:
     """One run, as its three steps. :func:`publish_inspections_report` takes them in order."""
 
-    def __init__(self, inspections: DataFrame, output_dir: str, scope: Scope, append: bool = True):
+    def __init__(
+        self,
+        inspections: DataFrame,
+        violations: DataFrame,
+        gazetteer: DataFrame,
+        output_dir: str,
+        scope: Scope,
+        append: bool = True,
+    ):
+        check_inputs(inspection=inspections, violation=violations, gazetteer=gazetteer)
         self.output_dir = output_dir
         self.state = ReportState(inspections.sparkSession, output_dir)
         self.run_nr = self.state.bookmarks.next_commit()
-        self.bookmark = self.state.bookmark() if append else None
-        self.reported = materialize(scope_inspections(self._new(inspections), scope))
-
-    def store_locations(self, gazetteer: DataFrame) -> None:
-        """Geocode the run's inspections that have no stored location, and store what is found."""
+        self.bookmark = self.state.bookmark()
+        self.floor = self.bookmark if append else None
+        self.violations = since_bookmark(violations, self.floor)
+        in_scope = scope_inspections(since_bookmark(inspections, self.floor), scope)
+        self.reported = materialize(with_locations(in_scope, gazetteer))
+
+    def store_locations(self) -> None:
+        """Store the locations that were found, unless the inspection already has one there."""
         store = self.state.locations
-        unlocated = self.reported.join(self._new(store.read()), "activity_nr", "left_anti")
-        found = locate(unlocated, gazetteer).withColumn("run_nr", F.lit(self.run_nr))
-        store.append(found.select(LOCATIONS.names))
+        stored = since_bookmark(store.read(), self.floor)
+        new = found_locations(self.reported).join(stored, "activity_nr", "left_anti")
+        store.append(new.withColumn("run_nr", F.lit(self.run_nr)).select(LOCATIONS.names))
 
-    def write_report(self, violations: DataFrame) -> DataFrame:
+    def write_report(self) -> DataFrame:
         """Replace the CSV export ``inspections_report`` and return its rows."""
-        locations = self._new(self.state.locations.read()).drop("run_nr")
-        report = inspections_report(self.reported, self._new(violations), locations)
+        report = inspections_report(self.reported, self.violations)
         return publish_csv(report, f"{self.output_dir}/inspections_report")
 
     def advance_bookmark(self) -> None:
@@ -63,9 +74,6 @@ class InspectionsRun:
         top = F.greatest(F.max("activity_nr"), F.lit(self.bookmark).cast("long"))
         self.state.bookmarks.append(self.reported.agg(top.alias("top")), self.run_nr)
 
-    def _new(self, rows: DataFrame) -> DataFrame:
-        return since_bookmark(rows, self.bookmark)
-
 
 def publish_inspections_report(
     inspections: DataFrame,
@@ -75,10 +83,9 @@ def publish_inspections_report(
     scope: Scope,
     append: bool = True,
 ) -> DataFrame:
-    """Make one whole run and return its report. Without ``append`` the bookmark is ignored."""
-    check_inputs(inspection=inspections, violation=violations, gazetteer=gazetteer)
-    run = InspectionsRun(inspections, output_dir, scope, append)
-    run.store_locations(gazetteer)
-    report = run.write_report(violations)
+    """Make one whole run and return its report. Without ``append`` it covers the whole scope."""
+    run = InspectionsRun(inspections, violations, gazetteer, output_dir, scope, append)
+    run.store_locations()
+    report = run.write_report()
     run.advance_bookmark()
     return report

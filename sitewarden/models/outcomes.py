@@ -77,8 +77,8 @@ def predict_penalty(
             *[value.alias(name) for name, value in features.items()],
         )
     )
-    label = F.log("initial_penalty")
-    scored = _fit_and_score(examples, list(features), label, "gaussian", math.log(UNTRAINED_PENALTY))
+    label, untrained = F.log("initial_penalty"), math.log(UNTRAINED_PENALTY)
+    scored = _fit_and_score(examples, list(features), label, "gaussian", untrained)
     return scored.select(
         "activity_nr",
         "citation_id",

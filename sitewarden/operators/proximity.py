@@ -49,6 +49,7 @@ def totals_within(
         candidates = candidates.withColumn(f"_{axis}", F.explode(F.sequence(low, high)))
     parent = F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES])
 
+    tasks = centres.sparkSession.sparkContext.defaultParallelism
     found = []
     for boxes in levels:
         probes = candidates.select(*centres.columns, *AXES, parent.alias("_parent"))
@@ -57,7 +58,9 @@ def totals_within(
             touching = materialize(touching)
         inside = _farthest() <= reach**2
         found.append(touching.where(inside).select(*centres.columns, *by, *measures))
-        candidates, parent = touching.where(~inside), F.col("_cell")
+        # Few rows lead to much work here, which Spark cannot tell from their size.
+        candidates = touching.where(~inside).repartition(tasks, *centres.columns)
+        parent = F.col("_cell")
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy(*centres.columns, *by)

@@ -19,6 +19,7 @@ from sitewarden.plans.inspections import current_inspections
 from sitewarden.workspace import materialize
 
 SITE_COLUMNS = ["site_address", "site_city", "site_state", "site_zip"]
+LOCATION_COLUMNS = ["address", "lon", "lat", "geometry"]
 
 
 def site_addresses(inspections: DataFrame, *columns: str) -> DataFrame:
@@ -28,11 +29,11 @@ def site_addresses(inspections: DataFrame, *columns: str) -> DataFrame:
     return with_computed(addressed, address_key=address_key("address"))
 
 
-def inspected_sites(inspections: DataFrame, *columns: str) -> DataFrame:
+def inspected_sites(inspections: DataFrame, *site_columns: str) -> DataFrame:
     """Each inspection's ``open_date`` and site; without a street, its ``address_key`` is null."""
     sites = current_inspections(inspections, *SITE_COLUMNS, "open_date")
     return with_computed(sites, address_key=site_key()).select(
-        "activity_nr", "address_key", "open_date", *columns
+        "activity_nr", "address_key", "open_date", *site_columns
     )
 
 
@@ -49,17 +50,22 @@ def known_points(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def locate(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The location of each row of ``sites`` whose address the gazetteer knows."""
-    keys = with_computed(sites, address_key=address_key(assemble_address()))
-    return lookup_join(
-        keys.select("activity_nr", "address_key"), known_points(gazetteer), "address_key", "inner"
-    ).select("activity_nr", "address", "lon", "lat", point_text().alias("geometry"))
+def with_locations(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Add the ``LOCATION_COLUMNS`` of each row's address, null if the gazetteer lacks it."""
+    keyed = with_computed(sites, address_key=address_key(assemble_address()))
+    located = lookup_join(keyed, known_points(gazetteer), "address_key")
+    return located.drop("address_key").withColumn("geometry", point_text())
+
+
+def found_locations(located: DataFrame) -> DataFrame:
+    """Number and location of those rows of :func:`with_locations` that have one."""
+    return located.where(F.col("address").isNotNull()).select("activity_nr", *LOCATION_COLUMNS)
 
 
 def geocode_inspections(inspections: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The location of each inspection whose current address the gazetteer knows."""
-    return locate(current_inspections(inspections, *SITE_COLUMNS), gazetteer)
+    sites = current_inspections(inspections, *SITE_COLUMNS)
+    return found_locations(with_locations(sites, gazetteer))
 
 
 def geocode_backlog(inspections: DataFrame, gazetteer: DataFrame) -> DataFrame:

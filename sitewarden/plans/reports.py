@@ -12,6 +12,7 @@ from sitewarden.plans.inspections import (
     scope_inspections,
     with_violation_counts,
 )
+from sitewarden.plans.locations import LOCATION_COLUMNS
 from sitewarden.plans.narratives import with_narratives
 
 
@@ -64,9 +65,7 @@ def national_violations_report(
     )
 
 
-def inspections_report(
-    reported: DataFrame, violations: DataFrame, locations: DataFrame
-) -> DataFrame:
-    """One row per ``reported`` inspection with its violation count and, if known, its location."""
-    counted = with_violation_counts(reported, violations).drop("penalty")
-    return counted.join(locations, "activity_nr", "left")
+def inspections_report(located: DataFrame, violations: DataFrame) -> DataFrame:
+    """Inspections that went through ``with_locations``, each with its violation count."""
+    own = [name for name in located.columns if name not in LOCATION_COLUMNS]
+    return with_violation_counts(located, violations).select(*own, "violations", *LOCATION_COLUMNS)

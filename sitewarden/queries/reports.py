@@ -83,8 +83,7 @@ def inspections_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = (_as_of(day, *inputs) for day in RECOVERY_DRILL_DAYS)
 
     publish_inspections_report(*first, output_dir, SCOPE)
-    inspections, _, gazetteer = second
-    InspectionsRun(inspections, output_dir, SCOPE).store_locations(gazetteer)
+    InspectionsRun(*second, output_dir, SCOPE).store_locations()
     publish_inspections_report(*second, output_dir, SCOPE)
     publish_inspections_report(*inputs, output_dir, SCOPE)
     return ReportState(spark, output_dir).locations.read().drop("geometry")

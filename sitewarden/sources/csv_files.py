@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sitewarden.sources.filesystem import replacing
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -25,7 +27,7 @@ RECORDS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the export at ``path``. Nulls are written blank and empty text as ``""``."""
-    rows.write.mode("overwrite").options(
+    replacing(rows, path).options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=RECORDS_PER_FILE,

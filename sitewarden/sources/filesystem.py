@@ -1,7 +1,15 @@
-"""Folder listings through the file systems that Spark itself is configured with."""
+"""Looking at folders through the file systems that Spark itself is configured with."""
+
+import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary)|\w+=")
+_WHOLE_AND_MARKED = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -20,3 +28,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     filesystem, path = hadoop_path(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+
+
+def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer that replaces what an earlier Spark write, finished or not, left at ``location``.
+
+    Anything else there is somebody's data, so it raises instead.
+    """
+    spark = rows.sparkSession
+    filesystem, path = hadoop_path(spark, location)
+    if filesystem.exists(path) and not exists(spark, f"{location}/_SUCCESS"):
+        names = [status.getPath().getName() for status in filesystem.listStatus(path)]
+        if not all(map(_WRITTEN_BY_SPARK.match, names)):
+            raise FileExistsError(f"{location} holds files that are no earlier output")
+    return rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED)

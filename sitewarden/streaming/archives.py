@@ -1,6 +1,7 @@
 """Unpacking snapshot archives as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitewarden.jobs.consolidation import loading
 from sitewarden.sources.archives import read_records
@@ -19,6 +20,22 @@ def history_folder(output_dir: str) -> str:
     return f"{output_dir}/all_snapshots"
 
 
+def watch_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The files that appear below a landing folder, as a stream of their addresses.
+
+    A download must be given its final name only when it is complete. Spark skips empty files.
+    """
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", True)
+        .load(landing_dir)
+    )
+    return files.select(
+        F.col("path").alias("file_path"), F.col("_metadata.file_path").alias("file_uri")
+    )
+
+
 def ingest_archives(
     files: DataFrame, output_dir: str, layout: ArchiveLayout = DEFAULT_LAYOUT
 ) -> Writers:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.plans.inspections import Scope
-from sitewarden.plans.locations import SITE_COLUMNS, locate
+from sitewarden.plans.locations import SITE_COLUMNS, with_locations
 from sitewarden.plans.reports import inspections_report, restrict_to
 from sitewarden.sources.commits import AppendTable, KeyedTable
 from sitewarden.streaming.runner import Writers, each_batch, first_sightings, staged
@@ -35,7 +35,8 @@ def report_new_inspections(
 
     def write(batch: DataFrame, number: int) -> None:
         with staged(spark, batch) as new:
-            report = inspections_report(new, restrict_to(violations, new), locate(new, gazetteer))
+            located = with_locations(new, gazetteer)
+            report = inspections_report(located, restrict_to(violations, new))
             columns = ["estab_name", "open_date", "load_dt", "violations", "lon", "lat"]
             table = new_inspections_table(spark, output_dir)
             table.append(report.select("activity_nr", *columns), number)

@@ -1,12 +1,15 @@
 import os
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from sitewarden.queries import named_queries
 from sitewarden.schemas import TABLES
 from sitewarden.session import build_session
+from sitewarden.workspace import materialize, shared_folder
 from tests.awkward_tables import write_awkward_tables
 from tests.support import complete_rows
 
@@ -17,6 +20,7 @@ def spark():
         "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     )
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)
     return session
 
 
@@ -32,12 +36,34 @@ def awkward_dir(tmp_path_factory) -> Path:
     return folder
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request, data_root, awkward_dir) -> Path:
     """Both a realistic data folder and one that is made of edge cases."""
     return data_root / "sf0.01" if request.param == "sample" else awkward_dir
 
 
+@pytest.fixture(scope="module")
+def query_results(request, spark, data_dir) -> dict[str, Future]:
+    """Runs side by side the queries that a module's selected tests name: alone they mostly wait."""
+
+    def compute(name):
+        return materialize(named_queries()[name](spark, str(data_dir)))
+
+    names = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    }
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compute, name) for name in sorted(names)}
+
+
+@pytest.fixture
+def result(query_results, name) -> DataFrame:
+    """The result of the query that the test's ``name`` parameter names."""
+    return query_results[name].result()
+
+
 @pytest.fixture
 def table(spark) -> Callable[..., DataFrame]:
     """Builds a declared table from rows that name only the columns that matter."""

@@ -36,10 +36,10 @@ def loaded_rows(data_dir, dataset):
         "stream_archive_ingest",
     ],
 )
-def test_query_matches_brute_force(spark, data_dir, name):
+def test_query_matches_brute_force(data_dir, name, result):
     expected = list(getattr(landing_in(data_dir), name)())
     assert expected
-    assert_same_rows(named_queries()[name](spark, str(data_dir)), expected)
+    assert_same_rows(result, expected)
 
 
 def test_upsert_keeps_the_newest_version(spark, data_dir):

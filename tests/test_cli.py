@@ -5,7 +5,9 @@ import shutil
 import pytest
 
 from sitewarden.cli import main
-from tests.support import stored_rows
+from sitewarden.streaming.archives import ingest_log
+from tests.brute_force.archives import Landing
+from tests.support import assert_same_rows, stored_rows
 
 SCOPE = "--state OR --opened-after 2019-01-01"
 SITES = (
@@ -44,16 +46,28 @@ def test_command_writes_its_outputs(run_command, command, written):
     assert run_command(command) == written
 
 
-def test_nightly_job_reads_a_folder_of_zip_files(run_command, data_root, tmp_path):
+@pytest.fixture
+def landing(data_root, tmp_path):
     for row in stored_rows(data_root / "sf0.001", "landed_archives"):
         file = tmp_path / "in" / row["file_path"]
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(row["file_bytes"])
-    assert run_command(f"nightly {SCOPE} --run-date 2020-03-01 --landing {tmp_path / 'in'}") == (
+    return tmp_path / "in"
+
+
+def test_nightly_job_reads_a_folder_of_zip_files(run_command, landing):
+    assert run_command(f"nightly {SCOPE} --run-date 2020-03-01 --landing {landing}") == (
         "bookmark inspections_report load_log locations quarantine tables violations_report"
     )
 
 
+def test_stream_watches_a_folder_of_zip_files(spark, run_command, landing, data_root, tmp_path):
+    run_command(f"stream archives --landing {landing}")
+    log = ingest_log(spark, str(tmp_path / "output")).read().drop("file_path")
+    files = Landing(stored_rows(data_root / "sf0.001", "landed_archives"))
+    assert_same_rows(log, [row[1:] for row in files.stream_archive_ingest()])
+
+
 def test_stream_gets_its_static_inputs(run_command, data_root, tmp_path):
     (tmp_path / "violation").mkdir()
     shutil.copy(data_root / "sf0.001" / "violation.parquet", tmp_path / "violation")

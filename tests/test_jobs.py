@@ -137,6 +137,14 @@ def test_append_runs_report_only_above_the_bookmark(spark, table, violations, ga
     assert rows_of(state.locations.read(), "activity_nr", "run_nr") == [(99, 5), (101, 2), (106, 3)]
 
 
+def test_a_full_report_follows_a_corrected_address(table, violations, gazetteer, tmp_path):
+    [first] = named(SITE, SITES[1:2])
+    for version, lon in ((first, -122.5), ({**first, "site_address": "9 Other St"}, None)):
+        inputs = table("inspection", version), violations, gazetteer
+        report = publish_inspections_report(*inputs, str(tmp_path), SCOPE, append=False)
+        assert rows_of(report, "lon") == [(lon,)]
+
+
 def snapshot(office, dataset, day, content):
     shard = "" if dataset.startswith("accident") else "12"
     return {
@@ -153,15 +161,16 @@ def test_only_snapshots_that_load_replace_rows(spark, table, tmp_path):
         snapshot("b", "accident", 5, "summary_nr\n"),
         snapshot("c", "accident", 5, None),
     )
-    tables = ConsolidatedTables(spark, str(tmp_path))
     consolidate(files, str(tmp_path), date(2020, 3, 1))
 
     with stopping_at(AppendTable, "append", lambda target, *_: target.path.endswith("load_log")):
         consolidate(files, str(tmp_path), date(2020, 3, 5))
-    assert rows_of(tables.read("accident"), "summary_nr") == [(1,)] * 4
+    opened_earlier = ConsolidatedTables(spark, str(tmp_path))
+    assert rows_of(opened_earlier.read("accident"), "summary_nr") == [(1,)] * 4
 
     for _ in range(2):
         log = consolidate(files, str(tmp_path), date(2020, 3, 5))
+        tables = ConsolidatedTables(spark, str(tmp_path))
         held = rows_of(tables.read("accident"), "folder", "summary_nr")
         assert held == [("a", 2), ("a", 2), ("c", 1), ("d", 1)]
         assert rows_of(tables.quarantine(), "folder", "record_nr", "fields") == [("a", 3, ["bad"])]
@@ -171,6 +180,7 @@ def test_only_snapshots_that_load_replace_rows(spark, table, tmp_path):
         ("c", "unreadable"),
         ("d", "missing"),
     ]
+    assert rows_of(opened_earlier.read("accident"), "summary_nr") == [(1,)] * 4
     superseded = [folder for folder in tables.superseded_folders() if "/accident/" in folder]
     assert superseded == [f"{tmp_path}/tables/accident/commit=2"]
 

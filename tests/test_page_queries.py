@@ -41,10 +41,10 @@ def database_with_extracted_catalogs(data_dir):
         "skipped_state_rules",
     ],
 )
-def test_query_matches_brute_force(spark, data_dir, name):
+def test_query_matches_brute_force(data_dir, name, result):
     expected = list(getattr(site_in(data_dir), name)())
     assert expected
-    assert_same_rows(getattr(rules, name)(spark, str(data_dir)), expected)
+    assert_same_rows(result, expected)
 
 
 def test_rank_is_the_solution_of_the_linear_system(spark, data_dir):

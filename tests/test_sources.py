@@ -49,6 +49,14 @@ def test_an_export_replaces_the_last_one_even_with_nothing(spark, tmp_path):
     assert [file.read_text() for file in (tmp_path / "export").glob("*.csv")] == ["id\n"]
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            publish_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_csv_inputs_are_matched_by_name_and_keep_their_other_columns(spark, tmp_path):
     (tmp_path / "gazetteer.csv").write_bytes(b'lat,code,address,lon\r\n1.5,007,"A, ""B""",2\r\n')
     assert rows_of(read_table(spark, str(tmp_path), "gazetteer")) == [('A, "B"', 2.0, 1.5)]

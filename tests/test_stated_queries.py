@@ -2,14 +2,12 @@
 
 import pytest
 
-from sitewarden.queries import named_queries
 from sitewarden.queries.statements import stated_queries, statement
 from tests.support import assert_same_rows, database
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
+def test_query_returns_what_its_sql_states(data_dir, name, result):
     expected = database(data_dir).execute(statement(name))
-    found = named_queries()[name](spark, str(data_dir))
-    assert found.columns == [column[0] for column in expected.description]
-    assert_same_rows(found, expected.fetchall())
+    assert result.columns == [column[0] for column in expected.description]
+    assert_same_rows(result, expected.fetchall())

@@ -1,10 +1,12 @@
 """The command line: one subcommand per job, and one that runs any named query."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitewarden.jobs.catalogs import lookup_table, refresh_catalog
 from sitewarden.jobs.consolidation import consolidate
@@ -45,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:34}{query.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
     spark = SparkSession.getActiveSession() or build_session(arguments.master, settings)
     try:
@@ -150,8 +154,9 @@ def _scope(arguments: Arguments) -> Scope:
 
 
 def _show_loads(log: DataFrame) -> None:
-    totals = {"folder": "count", "rows_loaded": "sum", "rows_rejected": "sum"}
-    log.groupBy("dataset", "status").agg(totals).orderBy("dataset", "status").show(30, False)
+    totals = [F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected")]
+    summary = log.groupBy("dataset", "status").agg(F.count("*").alias("offices"), *totals)
+    summary.orderBy("dataset", "status").show(30, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,6 +5,7 @@ to each and writes the log last. Readers take each office's rows from the commit
 for it, so a run takes effect in all seven tables at once, or not at all.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -34,6 +35,8 @@ from sitewarden.sources.snapshots import (
 )
 from sitewarden.workspace import run_together, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 SOURCE = ["folder", "dataset"]
 ORIGIN = schema_of(folder=TEXT, snapshot_date=DATE, shard=INT)
 LOAD_LOG = schema_of(
@@ -172,6 +175,7 @@ def consolidate(
         expected = select_snapshots(files, run_date, layout).select(*SOURCE)
         outcome = expected.join(counts, SOURCE, "left").fillna({"status": "missing"}).fillna(0)
         log.append(outcome.select(LOAD_LOG.names), commit)
+    logger.info("consolidated the snapshots of %s as commit %d in %s", run_date, commit, output_dir)
     return log.read_commits([commit]).drop(COMMIT)
 
 

@@ -5,6 +5,8 @@ report, then the bookmark, and counts as done only with that last step. A run th
 is simply started again: it finds the same bookmark, and stores no location twice.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from sitewarden.sources.csv_files import publish_csv
 from sitewarden.sources.tables import check_inputs
 from sitewarden.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 LOCATIONS = schema_of(
     activity_nr=BIGINT, run_nr=INT, address=TEXT, lon=DOUBLE, lat=DOUBLE, geometry=TEXT
 )
@@ -52,15 +56,18 @@ class InspectionsRun:
         self.state = ReportState(inspections.sparkSession, output_dir)
         self.run_nr = self.state.bookmarks.next_commit()
         self.bookmark = self.state.bookmark()
-        self.floor = self.bookmark if append else None
-        self.violations = since_bookmark(violations, self.floor)
-        in_scope = scope_inspections(since_bookmark(inspections, self.floor), scope)
+        logger.info("run %d in %s finds the bookmark at %s", self.run_nr, output_dir, self.bookmark)
+
+        unseen = since_bookmark(inspections, self.bookmark) if append else inspections
+        self.in_range = scope.number_range(unseen)
+        self.violations = violations.where(self.in_range)
+        in_scope = scope_inspections(inspections.where(self.in_range), scope)
         self.reported = materialize(with_locations(in_scope, gazetteer))
 
     def store_locations(self) -> None:
         """Store the locations that were found, unless the inspection already has one there."""
         store = self.state.locations
-        stored = since_bookmark(store.read(), self.floor)
+        stored = store.read().where(self.in_range)
         new = found_locations(self.reported).join(stored, "activity_nr", "left_anti")
         store.append(new.withColumn("run_nr", F.lit(self.run_nr)).select(LOCATIONS.names))
 

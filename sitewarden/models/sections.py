@@ -28,8 +28,9 @@ def predict_cited_section(
     inspector cited; where the two differ, the citation may deserve a second look.
     """
     known = catalog.select(F.col(RULE_KEY).alias("cited"), F.col(RULE_KEY).alias("section"))
+    narrated = lookup_join(violations, lines.select(CITATION_KEY).distinct(), CITATION_KEY, "inner")
     labels = (
-        lookup_join(with_computed(violations, cited=cited_section("standard")), known, "cited")
+        lookup_join(with_computed(narrated, cited=cited_section("standard")), known, "cited")
         .groupBy(*CITATION_KEY)
         .agg(
             F.min("section").alias("section"),

@@ -5,13 +5,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from sitewarden.operators.joins import lookup_join
 from sitewarden.schemas import schema_of
-from sitewarden.workspace import materialize
+from sitewarden.workspace import materialize, materialize_measuring
 
 Batches = Iterator[pd.DataFrame]
 
@@ -37,18 +37,20 @@ def connected_components(edges: DataFrame, batches_per_merge: int = 200) -> Data
                 _merger(seed, batches_per_merge), memberships
             )
         )
-        home = F.max(F.struct("at_home", "root"))["root"]
-        labels.append(merged.groupBy("node").agg(home.alias("component")))
-        edges = materialize(
-            merged.join(labels[-1], "node")
+        # A node has one row for each task that saw it. The task that held its own edges names it.
+        home = F.max(F.struct("at_home", "root"))
+        labels.append(merged.groupBy("node").agg(home["root"].alias("component")))
+        edges, remaining = materialize_measuring(
+            merged.withColumn("component", home.over(Window.partitionBy("node"))["root"])
             .where(F.col("root") != F.col("component"))
             .select(
                 F.least("root", "component").alias("node"),
                 F.greatest("root", "component").alias("other"),
             )
-            .distinct()
+            .distinct(),
+            F.count("*"),
         )
-        if edges.isEmpty():
+        if not remaining:
             break
 
     components = labels.pop()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from sitewarden.operators.joins import lookup_join
 from sitewarden.workspace import materialize, materialize_measuring
 
+_EXTRAPOLATED_CYCLES = 8
+
 
 def breadth_first(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that one-column ``sources`` lead to, with its ``depth``.
@@ -35,32 +37,35 @@ def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-8,
     steps_per_cycle: int = 12,
-    max_cycles: int = 50,
     fan_out: int = 10_000,
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node``; nodes without edges give theirs to all alike.
 
-    Scaled to sum to 1, the scores solve ``score = 1 + damped inflow``. That form needs no total
-    between steps, so a cycle of steps is one job. The iterates of a cycle are then blended by
-    reduced-rank extrapolation, which removes the slow convergence that closed loops of links
-    cause: about 35 steps do instead of over 100. The loop ends when a further step would change
-    no score by more than the fraction ``tolerance``.
+    Before they are scaled to sum to 1, the scores solve ``score = 1 + damped inflow``. That form
+    needs no total between steps, so a cycle of steps is one job. The iterates of a cycle are then
+    blended by reduced-rank extrapolation, which removes the slow convergence that closed loops of
+    links cause. The loop ends when a further step would change no score by more than the fraction
+    ``tolerance``.
     """
     vertices, size = materialize_measuring(_vertices(nodes, edges, damping, fan_out), F.count("*"))
     if not size:
         return vertices.select("id.node", "score")
-    for _ in range(max_cycles):
+    for cycle in itertools.count():
+        iterated = materialize(_iterated(vertices, steps_per_cycle))
+        # Extrapolation can stall on rare graphs, whereas plain steps are sure to converge.
+        weights = np.eye(steps_per_cycle)[-1]
+        if cycle < _EXTRAPOLATED_CYCLES:
+            weights = _least_norm_weights(iterated, steps_per_cycle)
         vertices, residual, total = materialize_measuring(
-            _extrapolated(materialize(_iterated(vertices, steps_per_cycle)), steps_per_cycle),
+            _blended(iterated, weights),
             F.max(F.abs("move")),
             F.sum(F.when(F.col("id.relay") == 0, F.col("score"))),
         )
         if residual < tolerance:
             real = vertices.where(F.col("id.relay") == 0)
             return real.select("id.node", (F.col("score") / total).alias("score"))
-    raise RuntimeError(f"PageRank has not converged after {max_cycles} cycles")
 
 
 def _vertices(nodes: DataFrame, edges: DataFrame, damping: float, fan_out: int) -> DataFrame:
@@ -93,7 +98,7 @@ def _vertices(nodes: DataFrame, edges: DataFrame, damping: float, fan_out: int)
 
 
 def _iterated(vertices: DataFrame, steps: int) -> DataFrame:
-    """Replace ``score`` by ``scores``: its value now and after each step.
+    """Replace ``score`` by its values after each step, ``scores``, and the ``moves`` between.
 
     A step is one shuffle, in which a vertex sends its flows to its targets and its row to itself.
     """
@@ -111,34 +116,32 @@ def _iterated(vertices: DataFrame, steps: int) -> DataFrame:
     vertices = vertices.withColumn("scores", F.array("score"))
     for _ in range(steps):
         vertices = vertices.select("*", target).groupBy(receiver).agg(*received)
-    return vertices
-
-
-def _extrapolated(vertices: DataFrame, steps: int) -> DataFrame:
-    """Add the blend of the iterates that a step would change least, and its relative ``move``."""
     later = F.slice("scores", 2, steps)
     moves = F.zip_with(later, F.slice("scores", 1, steps), lambda after, before: after - before)
-    vertices = vertices.withColumns({"scores": later, "moves": moves})
+    return vertices.withColumns({"scores": later, "moves": moves})
 
+
+def _least_norm_weights(iterated: DataFrame, steps: int) -> np.ndarray:
+    """The weights, summing to 1, under which the steps' moves cancel out best."""
     products = F.flatten(F.transform("moves", lambda a: F.transform("moves", lambda b: a * b)))
-    gram = vertices.select(F.posexplode(products)).groupBy("pos").sum("col").collect()
-    weights = _least_norm_blend(np.reshape([total for _, total in sorted(gram)], (steps, steps)))
+    sums = iterated.select(F.posexplode(products)).groupBy("pos").sum("col").collect()
+    gram = np.reshape([total for _, total in sorted(sums)], (steps, steps))
+
+    lengths = np.sqrt(np.diag(gram))
+    if not lengths.all():
+        return np.eye(steps)[-1]
+    scaled = gram / np.outer(lengths, lengths) + 1e-12 * np.eye(steps)
+    weights = np.linalg.solve(scaled, 1 / lengths) / lengths
+    return weights / weights.sum()
+
+
+def _blended(iterated: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The weighted ``score`` of each vertex, and how far a step would ``move`` it, relatively."""
 
     def blend(name: str) -> Column:
         terms = F.zip_with(name, F.lit(weights.tolist()), lambda value, weight: value * weight)
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-    blended = vertices.withColumn("score", blend("scores"))
+    blended = iterated.withColumn("score", blend("scores"))
     move = blend("moves") / F.greatest("score", F.lit(1.0))
     return blended.withColumn("move", move).drop("scores", "moves")
-
-
-def _least_norm_blend(gram: np.ndarray) -> np.ndarray:
-    """Weights that sum to 1 and minimise the length of a blend of vectors with this Gram matrix."""
-    identity = np.eye(len(gram))
-    lengths = np.sqrt(np.diag(gram))
-    if not lengths.all():
-        return identity[np.argmin(lengths)]
-    scaled = gram / np.outer(lengths, lengths) + 1e-12 * identity
-    weights = np.linalg.solve(scaled, 1 / lengths) / lengths
-    return weights / weights.sum()

@@ -63,9 +63,10 @@ def _sharing_a_signature(
         long = _without_some_letters(rows.where(F.length("_rest") > _LONG_TEXT), edits)
         return short.union(long).select(name, F.xxhash64(*block, "_rest").alias("_signature"))
 
+    # Spark's size estimates ignore how many signatures a text has, so it must not broadcast them.
     matches = lookup_join(
         signatures(left, "_left", texts[0]),
-        signatures(right, "_right", texts[1]),
+        signatures(right, "_right", texts[1]).hint("merge"),
         "_signature",
         "inner",
     )

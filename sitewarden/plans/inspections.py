@@ -20,8 +20,18 @@ class Scope:
 
     def holds(self) -> Column:
         """Whether an inspection row is in scope; false, not null, if a value is missing."""
-        inside = (F.col("site_state") == self.state) & (F.col("open_date") > self.opened_after)
-        return F.coalesce(inside, F.lit(False))
+        state, opened = F.col("site_state"), F.col("open_date")
+        return state.eqNullSafe(self.state) & opened.isNotNull() & (opened > self.opened_after)
+
+    def number_range(self, inspections: DataFrame) -> Column:
+        """A filter on ``activity_nr`` that every inspection in scope passes. This runs a scan.
+
+        Numbers rise with time, so in any table the filter lets Parquet skip most of the history.
+        """
+        lowest, highest = (
+            inspections.where(self.holds()).agg(F.min("activity_nr"), F.max("activity_nr")).first()
+        )
+        return F.col("activity_nr").between(lowest, highest)
 
 
 def loaded_before(day: date) -> Column:

@@ -97,24 +97,7 @@ def violation_hotspots(mapped: DataFrame, metres: float = 500.0, min_points: int
         .agg(F.count("*").alias("inspections"), F.min("activity_nr").alias("point_id"))
     )
     points = materialize(_with_groups(points, metres, min_points))
-    near = totals_within(
-        points.select(*POINT, "group"),
-        points.select(*POINT, F.col("group").alias("near_group"), F.lit(1).alias("near_points")),
-        metres,
-        ["near_points"],
-        by=["near_group"],
-    )
-    near = materialize(
-        near.groupBy("group", "near_group").agg(F.max("near_points").alias("near_points"))
-    )
-    core = (
-        near.groupBy("group")
-        .agg(F.sum("near_points").alias("near_points"))
-        .where(F.col("near_points") >= min_points)
-        .select("group", F.lit(True).alias("is_core"))
-    )
-    near_core = lookup_join(near, core.select("group").toDF("near_group"), "near_group", "inner")
-    near_core = materialize(near_core.join(core, "group", "left"))
+    near_core = materialize(_near_core_groups(points, metres, min_points))
     clusters = connected_components(near_core.where("is_core").select("group", "near_group"))
 
     names = (
@@ -157,3 +140,21 @@ def _with_groups(points: DataFrame, metres: float, min_points: int) -> DataFrame
     return lookup_join(points, full_cells, "cell").select(
         *POINT, "inspections", F.coalesce("group", "point_id").alias("group")
     )
+
+
+def _near_core_groups(points: DataFrame, metres: float, min_points: int) -> DataFrame:
+    """Each ``group`` with each ``near_group`` of core points, and whether it ``is_core`` itself."""
+    near = totals_within(
+        points.select(*POINT, "group"),
+        points.select(*POINT, F.col("group").alias("near_group"), F.lit(1).alias("near_points")),
+        metres,
+        ["near_points"],
+        by=["near_group"],
+    )
+    # The maximum is exact for a single point, and a full cell has enough points of its own.
+    near = materialize(
+        near.groupBy("group", "near_group").agg(F.max("near_points").alias("near_points"))
+    )
+    roles = near.groupBy("group").agg((F.sum("near_points") >= min_points).alias("is_core"))
+    core = roles.where("is_core").select(F.col("group").alias("near_group"))
+    return near.join(core, "near_group").join(roles, "group")

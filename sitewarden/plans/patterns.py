@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sitewarden.operators.joins import lookup_join
 from sitewarden.plans.citations import cited_sections
 from sitewarden.plans.locations import inspected_sites
-from sitewarden.workspace import materialize, materialize_measuring
+from sitewarden.workspace import materialize, materialize_as_table
 
 FIVE_YEARS_IN_DAYS = 1826
 
@@ -100,15 +100,14 @@ def frequent_section_sets(
             )
             .agg(F.sum("weight").alias("weight"))
         )
-        frequent, size = materialize_measuring(
+        frequent = materialize_as_table(
             remainders.select("members", F.explode("rest").alias("section"), "weight")
             .groupBy("members", "section")
             .agg(F.sum("weight").alias("baskets"))
-            .where(F.col("baskets") >= needed),
-            F.count("*"),
+            .where(F.col("baskets") >= needed)
         )
         found.append(frequent)
-        if not size:
+        if frequent.isEmpty():
             break
         extensions = frequent.groupBy("members").agg(F.collect_list("section").alias("useful"))
         remainders = lookup_join(remainders, extensions, "members", "inner").select(

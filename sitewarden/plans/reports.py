@@ -30,12 +30,16 @@ def violations_report(
 ) -> DataFrame:
     """The violations in scope, each with its narrative, normalized code and rule.
 
-    Both large inputs are cut down to the scope first, so no narrative is assembled and no code is
-    rewritten for the rest of the country.
+    Both large inputs are cut down to the scope first, by a range of numbers in the scan and then
+    exactly, so no narrative is assembled and no code is rewritten for the rest of the country.
     """
+    in_range = scope.number_range(inspections)
     deciding = inspections.select("activity_nr", "site_state", "open_date", "load_dt")
-    in_scope = scope_inspections(deciding, scope)
-    narrated = with_narratives(restrict_to(violations, in_scope), restrict_to(lines, in_scope))
+    in_scope = scope_inspections(deciding.where(in_range), scope)
+    narrated = with_narratives(
+        restrict_to(violations.where(in_range), in_scope),
+        restrict_to(lines.where(in_range), in_scope),
+    )
     return with_rule_text(with_paragraph(narrated), catalog)
 
 

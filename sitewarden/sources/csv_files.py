@@ -4,6 +4,7 @@ Spark's defaults escape quotes with a backslash, trim values, swallow NUL charac
 records at quoted line breaks. The options here give RFC 4180 files instead.
 """
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from sitewarden.sources.filesystem import replacing
 
+logger = logging.getLogger(__name__)
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -32,6 +35,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=RECORDS_PER_FILE,
     ).csv(path)
+    logger.info("published %s", path)
 
 
 def read_csv(

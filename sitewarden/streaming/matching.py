@@ -1,6 +1,7 @@
 """Pairing the violation stream with the inspection stream, whichever is published first."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,39 +51,40 @@ def match_violations(
         .unionByName(violations.select(WAITING.names), allowMissingColumns=True)
         .where(F.col("activity_nr").isNotNull())
     )
-    published, loaded = F.col("published"), F.col("load_dt")
 
     def write(batch: DataFrame, number: int) -> None:
+        # Only the commits of earlier batches are read, so a replay starts from the same state.
+        earlier = range(number)
         with staged(spark, batch) as arrived:
-            known = publications.read_commits(range(number)).join(
-                arrived.select("activity_nr").distinct(), "activity_nr", "left_semi"
-            )
-            sent = arrived.where(published.isNotNull()).withColumn(COMMIT, F.lit(number))
-            firsts = materialize(
-                earliest(known.union(sent.select(known.columns)), ["activity_nr"], "published")
-            )
-            earlier = waiting.read_commits(range(number)[-1:]).drop(COMMIT)
-            open_rows = arrived.where(published.isNull()).select(WAITING.names).union(earlier)
-            paired = lookup_join(open_rows, firsts, "activity_nr")
-
-            matched = paired.where(loaded.between(published - lead, published + lag)).select(
-                "activity_nr",
-                "citation_id",
-                "standard",
-                "estab_name",
-                "site_state",
-                F.datediff(F.to_date(loaded), F.to_date(published)).alias("lag_days"),
-            )
-            expired = loaded + lead < sent.agg(F.max("published")).scalar()
-            unpaired = paired.where(published.isNull() & ~expired.eqNullSafe(True))
-            fresh = firsts.where(F.col(COMMIT) == number).drop(COMMIT)
-            run_together(
-                spark,
-                [
-                    lambda: matches.append(matched, number),
-                    lambda: waiting.append(unpaired.select(WAITING.names), number),
-                    lambda: publications.append(fresh, number),
-                ],
-            )
+            sent = arrived.where(F.col("published").isNotNull()).select(PUBLICATIONS.names)
+            cited = arrived.where(F.col("published").isNull()).select(WAITING.names)
+            numbers = arrived.select("activity_nr").distinct()
+            known = publications.read_commits(earlier).join(numbers, "activity_nr", "left_semi")
+            versions = known.unionByName(sent.withColumn(COMMIT, F.lit(number)))
+            firsts = materialize(earliest(versions, ["activity_nr"], "published"))
+
+            unmatched = cited.union(waiting.read_commits(earlier[-1:]).drop(COMMIT))
+            paired = lookup_join(unmatched, firsts, "activity_nr")
+            additions = [
+                (matches, _in_time(paired, lead, lag)),
+                (waiting, _still_waiting(paired, sent, lead)),
+                (publications, firsts.where(F.col(COMMIT) == number).drop(COMMIT)),
+            ]
+            run_together(spark, [partial(table.append, rows, number) for table, rows in additions])
 
     return [each_batch(both, output_dir, "matched_violations", write)]
+
+
+def _in_time(paired: DataFrame, lead: timedelta, lag: timedelta) -> DataFrame:
+    published, loaded = F.col("published"), F.col("load_dt")
+    lag_days = F.datediff(F.to_date(loaded), F.to_date(published)).alias("lag_days")
+    return paired.where(loaded.between(published - lead, published + lag)).select(
+        "activity_nr", "citation_id", "standard", "estab_name", "site_state", lag_days
+    )
+
+
+def _still_waiting(paired: DataFrame, sent: DataFrame, lead: timedelta) -> DataFrame:
+    """The violations without an inspection that one published after ``sent`` could still match."""
+    expired = F.col("load_dt") + lead < sent.agg(F.max("published")).scalar()
+    unpaired = paired.where(F.col("published").isNull())
+    return unpaired.where(~expired.eqNullSafe(True)).select(WAITING.names)

@@ -59,6 +59,17 @@ def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple:
     return materialize(observed), *[observation.get[name] for name in named]
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, and keep them as Parquet in the shared folder.
+
+    Unlike a checkpoint, which inherits the planner's guess, a table has a true size. So a small
+    result of a large input is broadcast, and guesses do not compound from pass to pass of a loop.
+    """
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent actions at once, so that a small one does not leave executors idle.
 

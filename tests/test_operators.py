@@ -18,7 +18,7 @@ from sitewarden.operators.proximity import totals_within
 from sitewarden.operators.sequences import in_sequence
 from sitewarden.operators.similarity import close_pairs
 from sitewarden.operators.versions import earliest, latest
-from sitewarden.plans.patterns import co_cited_sections
+from sitewarden.plans.patterns import co_cited_sections, frequent_section_sets
 from tests.support import assert_same_rows, rows_of
 
 
@@ -149,3 +149,10 @@ def test_tiling_large_inspections_changes_no_pair(table):
     tiled = rows_of(co_cited_sections(violations, tile_size=4))
     assert len(tiled) == 30 * 29 // 2
     assert tiled == rows_of(co_cited_sections(violations))
+
+
+def test_frequent_sets_have_no_size_limit(table):
+    rows = [{"activity_nr": nr, "standard": name} for nr in range(5) for name in "abcdefghij"]
+    found = frequent_section_sets(table("violation", *rows, {"activity_nr": 0, "standard": "z"}))
+    sets = [each for size in range(2, 11) for each in itertools.combinations("abcdefghij", size)]
+    assert_same_rows(found, [("|".join(members), len(members), 5) for members in sets])

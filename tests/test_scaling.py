@@ -88,6 +88,14 @@ def test_the_bookmark_reaches_the_scan(stored):
     assert re.search(r"PushedFilters: .*GreaterThan\(activity_nr,17\)", plan)
 
 
+def test_the_scope_reaches_the_scans_of_all_three_record_tables(stored):
+    records = map(stored, ("inspection", "violation", "violation_gen_duty_std", "standards"))
+    plan = plan_of(reports.violations_report(*records, SCOPE))
+    pruned = re.findall(r"/(\w+)\.parquet\]\nPushedFilters: .*LessThanOrEqual\(activity_nr", plan)
+    assert set(pruned) == {"inspection", "violation", "violation_gen_duty_std"}
+    assert "EqualNullSafe(site_state,OR)" in plan_of(stored("inspection").where(SCOPE.holds()))
+
+
 def test_choosing_snapshots_reads_no_archive(stored):
     plan = plan_of(select_snapshots(stored("landed_archives"), date(2020, 3, 1)))
     assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<file_path:string>"}

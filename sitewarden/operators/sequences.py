@@ -6,14 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def blocks_if_crowded(
-    rows: DataFrame, keys: Sequence[str], block: Column, crowded_above: int = 100_000
-) -> Column | None:
-    """``block`` if some key has too many rows for one task, else None. This runs a count."""
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > crowded_above)
-    return block if crowded.count() else None
-
-
 def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],

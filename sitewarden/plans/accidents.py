@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.common import dollars, or_zero
-from sitewarden.functions.text import joined_lines
 from sitewarden.operators.joins import lookup_join
+from sitewarden.operators.lines import reassemble_text
 from sitewarden.operators.versions import latest
 from sitewarden.plans.catalog import with_section_title
 from sitewarden.plans.citations import with_section
@@ -36,11 +36,7 @@ def accidents_report(
     accidents: DataFrame, abstracts: DataFrame, injuries: DataFrame, violations: DataFrame
 ) -> DataFrame:
     """One row per accident with its story, its victims and what the inspections then found."""
-    stories = (
-        abstracts.where(F.col("summary_nr").isNotNull())
-        .groupBy("summary_nr")
-        .agg(joined_lines("line_nr", "abstract_text").alias("abstract_text"))
-    )
+    stories = reassemble_text(abstracts, ["summary_nr"], "line_nr", "abstract_text")
     victims = (
         injuries.where(F.col("injury_line_nr").isNotNull())
         .groupBy("summary_nr", "injury_line_nr")

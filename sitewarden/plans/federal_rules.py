@@ -23,7 +23,8 @@ from sitewarden.functions.markup import (
 )
 from sitewarden.operators.columns import with_computed
 from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.sequences import blocks_if_crowded, hour_number, in_sequence
+from sitewarden.operators.keys import has_crowded_key
+from sitewarden.operators.sequences import hour_number, in_sequence
 from sitewarden.operators.versions import latest
 from sitewarden.plans.catalog import RULE_KEY, in_catalog_order
 from sitewarden.plans.links import SAFETY_PARTS, is_rule_url, listed_rule_urls, successful_fetches
@@ -121,7 +122,7 @@ def rule_revisions(pages: DataFrame) -> DataFrame:
     parsed = with_computed(fetches, blocks=_numbered(_blocks(visible_markup("html"))))
     editions = materialize(parsed.where(F.size("blocks") > 0).drop("html"))
     fetch = ["url", "fetched_at"]
-    block = blocks_if_crowded(pages, ["url"], hour_number("fetched_at"), crowded_above=1000)
+    block = hour_number("fetched_at") if has_crowded_key(pages, ["url"], 1000) else None
 
     # An edition is the new side of its own comparison and the old side of the next one.
     own_turn = F.when(F.col("previous").isNotNull(), F.col("fetched_at"))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.common import dollars, or_zero
-from sitewarden.operators.sequences import blocks_if_crowded, hour_number, in_sequence
+from sitewarden.operators.keys import has_crowded_key
+from sitewarden.operators.sequences import hour_number, in_sequence
 from sitewarden.operators.versions import latest
 
 
@@ -93,7 +94,7 @@ def version_history(inspections: DataFrame) -> DataFrame:
         F.when(~F.col("values")[name].eqNullSafe(F.col("previous")[name]), name) for name in tracked
     ]
     changed_columns = F.when(F.col("previous").isNotNull(), F.concat_ws(",", *changed))
-    block = blocks_if_crowded(inspections, key, hour_number("load_dt"))
+    block = hour_number("load_dt") if has_crowded_key(inspections, key) else None
     starts = (
         in_sequence(sent, key, "load_dt", block, value=F.col("values"))
         .where(~F.col("values").eqNullSafe(F.col("previous")))

@@ -7,30 +7,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewarden.functions.text import joined_lines, words
+from sitewarden.functions.text import words
 from sitewarden.operators.columns import with_computed
 from sitewarden.operators.joins import lookup_join
+from sitewarden.operators.lines import reassemble_text
 from sitewarden.schemas import CITATION_KEY
 
 BM25_SATURATION = 1.2
 BM25_LENGTH_WEIGHT = 0.75
 
 
-def reassemble_narratives(lines: DataFrame, *more: Column) -> DataFrame:
-    """One row per citation with its whole ``line_text``, ``line_count`` and any ``more`` totals.
-
-    The result is one value per citation, so its lines have to meet in one task. The key includes
-    the citation, which spreads even the largest inspection. ``lines`` may be a stream.
-    """
-    return (
-        lines.dropna(subset=CITATION_KEY)
-        .groupBy(*CITATION_KEY)
-        .agg(
-            joined_lines("line_nr", "line_text").alias("line_text"),
-            F.count("line_text").alias("line_count"),
-            *more,
-        )
-    )
+def reassemble_narratives(lines: DataFrame) -> DataFrame:
+    """One row per citation with its whole narrative as ``line_text``, and its ``line_count``."""
+    return reassemble_text(lines, CITATION_KEY, "line_nr", "line_text")
 
 
 def with_narratives(violations: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.sequences import blocks_if_crowded, in_sequence
+from sitewarden.operators.keys import has_crowded_key
+from sitewarden.operators.sequences import in_sequence
 from sitewarden.plans.inspections import current_inspections, with_violation_counts
 from sitewarden.plans.locations import inspected_sites
 from sitewarden.workspace import materialize
@@ -124,7 +125,9 @@ def sites_reached(sketches: DataFrame) -> DataFrame:
 
 
 def _median_penalties(tallies: DataFrame, totals: DataFrame) -> DataFrame:
-    block = blocks_if_crowded(tallies, ["group"], F.floor(F.col("penalty") / 1000))
+    # A block of a thousand dollars has at most 100,000 different amounts.
+    is_crowded = has_crowded_key(tallies, ["group"], crowded_above=100_000)
+    block = F.floor(F.col("penalty") / 1000) if is_crowded else None
     values = tallies.where(F.col("penalty").isNotNull()).drop("violations")
     ranked = in_sequence(values, ["group"], "penalty", block, weight=F.col("inspections"))
     half = F.col("cited") / 2

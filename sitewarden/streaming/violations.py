@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.common import dollars
+from sitewarden.functions.text import joined_lines
 from sitewarden.plans.catalog import with_rule_text
 from sitewarden.plans.citations import with_paragraph
-from sitewarden.plans.narratives import reassemble_narratives
 from sitewarden.schemas import CITATION_KEY
 from sitewarden.sources.commits import AppendTable, KeyedTable
 from sitewarden.streaming.runner import Writers, each_batch, first_sightings, staged
@@ -71,7 +71,15 @@ def narratives_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def keep_narratives(lines: DataFrame, output_dir: str) -> Writers:
     """Keep narratives assembled; a late line takes its place by number, not at the end."""
-    narratives = reassemble_narratives(lines, F.max("load_dt").alias("last_load_dt"))
+    narratives = (
+        lines.dropna(subset=CITATION_KEY)
+        .groupBy(*CITATION_KEY)
+        .agg(
+            joined_lines("line_nr", "line_text").alias("line_text"),
+            F.count("line_text").alias("line_count"),
+            F.max("load_dt").alias("last_load_dt"),
+        )
+    )
     table = narratives_table(lines.sparkSession, output_dir)
     return [each_batch(narratives, output_dir, "narratives", table.upsert)]
 

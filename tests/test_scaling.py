@@ -1,6 +1,7 @@
 """Properties of the plans that matter on a cluster but do not show in small results."""
 
 import io
+import random
 import re
 from contextlib import redirect_stdout
 from datetime import date
@@ -12,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.sequences import blocks_if_crowded
+from sitewarden.operators.keys import has_crowded_key
+from sitewarden.operators.lines import reassemble_text
 from sitewarden.plans import federal_rules, inspections, reports, trends
 from sitewarden.queries import named_queries
 from sitewarden.queries.parameters import INDEX_URL, SCOPE
@@ -62,14 +64,33 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_that_key(spark, con
 def test_the_path_for_crowded_keys_changes_no_row(spark, awkward_dir, monkeypatch, module, name):
     query = partial(named_queries()[name], spark, str(awkward_dir))
     expected = rows_of(query())
-    monkeypatch.setattr(module, "blocks_if_crowded", lambda rows, keys, block, **_: block)
+    monkeypatch.setattr(module, "has_crowded_key", lambda *_, **__: True)
     assert rows_of(query()) == expected
 
 
-def test_blocks_are_used_only_when_a_key_is_crowded(spark):
-    rows, block = spark.range(10).withColumn("key", F.lit(1)), F.col("id")
-    assert blocks_if_crowded(rows, ["key"], block, crowded_above=9) is block
-    assert blocks_if_crowded(rows, ["key"], block, crowded_above=10) is None
+def test_a_key_is_crowded_only_above_the_limit(spark):
+    rows = spark.range(10).withColumn("key", F.lit(1))
+    assert has_crowded_key(rows, ["key"], crowded_above=9)
+    assert not has_crowded_key(rows, ["key"], crowded_above=10)
+
+
+def test_a_huge_narrative_is_joined_in_pieces_and_stays_whole(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    chance = random.Random(3)
+    texts = [None, "", "a\r", "\nb", "é", "𝒳", "ｚ", *map(str, range(50))]
+    rows = [
+        (chance.choice([1, 1, 1, 2]), chance.choice([None, 1, 2, 10]), chance.choice(texts))
+        for _ in range(20_000)
+    ]
+    lines = spark.createDataFrame([*rows, (3, 1, None)], "key int, nr int, text string")
+    found = reassemble_text(lines, ["key"], "nr", "text")
+    assert "rangepartitioning" in plan_of(found)
+
+    def whole(key):
+        kept = sorted((nr or 99, text) for k, nr, text in rows if k == key and text is not None)
+        return key, " ".join(re.sub("[\r\n]", " ", text) for _, text in kept), len(kept)
+
+    assert rows_of(found) == [whole(1), whole(2), (3, None, 0)]
 
 
 def test_reports_and_catalogs_stay_in_the_jvm_and_force_no_broadcast(stored, configure):

@@ -21,7 +21,7 @@ from sitewarden.queries import named_queries
 from sitewarden.session import build_session
 from sitewarden.sources.snapshots import DEFAULT_LAYOUT, ArchiveLayout, list_landed_files
 from sitewarden.sources.tables import InputError, publish_table, read_checked
-from sitewarden.streaming import archives, inspections, matching, violations
+from sitewarden.streaming import archives, inspections, matching, narratives, violations
 from sitewarden.streaming.runner import read_landing, run
 
 Arguments = argparse.Namespace
@@ -34,7 +34,7 @@ STREAMING_JOBS = {
     "citation-feed": (violations.feed_new_citations, ["violation"]),
     "violation-counts": (violations.keep_violation_counts, ["violation"]),
     "weekly-citations": (violations.keep_weekly_totals, ["violation"]),
-    "narratives": (violations.keep_narratives, ["violation_gen_duty_std"]),
+    "narratives": (narratives.keep_narratives, ["violation_gen_duty_std"]),
     "matched-violations": (matching.match_violations, ["inspection", "violation"]),
 }
 

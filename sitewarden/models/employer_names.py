@@ -31,23 +31,15 @@ def resolve_employer_names(inspections: DataFrame) -> DataFrame:
     spelling, and ``inspections`` counts those under this spelling.
     """
     current = current_inspections(inspections, "estab_name", "mail_address", *SITE_COLUMNS)
-    uses = materialize(
-        with_computed(current.dropna(subset="estab_name"), legal=legal_name("estab_name")).select(
-            "activity_nr",
-            "estab_name",
-            F.coalesce(core_key(F.col("legal")), "estab_name").alias("core"),
-            F.array(name_key("legal"), core_key(trade_name("estab_name"))).alias("aliases"),
-            F.array(name_key("mail_address"), name_key(site_key())).alias("places"),
-        )
-    )
-    businesses = connected_components(_alike_at_one_place(uses)).toDF("core", "component")
-    spellings = uses.groupBy("estab_name", "core").agg(
-        F.count("*").alias("inspections"), F.min("activity_nr").alias("first_nr")
-    )
+    named = current.dropna(subset="estab_name")
+    places = F.array(name_key("mail_address"), site_key()).alias("places")
+    uses = materialize(named.select("activity_nr", "estab_name", places))
+    spellings = materialize(_spellings(uses))
+    businesses = connected_components(_alike_at_one_place(uses, spellings))
     spellings = materialize(
-        lookup_join(spellings, businesses, "core").withColumn(
-            "business", F.coalesce("component", "core")
-        )
+        lookup_join(spellings, businesses.toDF("core", "component"), "core")
+        .withColumn("business", F.coalesce("component", "core"))
+        .select("estab_name", "inspections", "first_nr", "business")
     )
     names = spellings.groupBy("business").agg(
         F.min("first_nr").alias("employer_id"),
@@ -59,20 +51,34 @@ def resolve_employer_names(inspections: DataFrame) -> DataFrame:
     )
 
 
-def _alike_at_one_place(uses: DataFrame) -> DataFrame:
-    """Pairs of core names that have nearly equal aliases at the same address."""
+def _spellings(uses: DataFrame) -> DataFrame:
+    """Each distinct name with its use, its ``core`` and all ``aliases`` that it may go by."""
+    counted = uses.groupBy("estab_name").agg(
+        F.count("*").alias("inspections"), F.min("activity_nr").alias("first_nr")
+    )
+    legal = with_computed(counted, legal=legal_name("estab_name"))
+    keyed = with_computed(legal, core=F.coalesce(core_key(F.col("legal")), "estab_name"))
+    aliases = F.array("core", name_key("legal"), core_key(trade_name("estab_name")))
+    return keyed.withColumn("aliases", F.array_distinct(F.array_compact(aliases))).drop("legal")
+
+
+def _alike_at_one_place(uses: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Pairs of core names that have nearly equal aliases, with equal digits, at one address."""
+    places = uses.select("estab_name", F.explode("places").alias("place")).dropna().distinct()
     aliases = materialize(
-        uses.withColumn("alias", F.explode(F.array_append("aliases", F.col("core"))))
-        .select(F.explode("places").alias("place"), "alias", "core")
-        .dropna()
+        lookup_join(places, spellings, "estab_name", "inner")
+        .select("place", F.explode("aliases").alias("alias"), "core")
         .distinct()
+        .withColumn("digits", F.regexp_replace("alias", r"\D+", ""))
+    )
+    pairs = close_pairs(
+        aliases,
+        aliases.toDF("place", "other_alias", "other_core", "digits"),
+        texts=("alias", "other_alias"),
+        block=["place", "digits"],
+        max_distance=2,
+        only_if=F.col("core") < F.col("other_core"),
     )
-    others = aliases.toDF("place", "other_alias", "other_core")
-    pairs = close_pairs(aliases, others, ("alias", "other_alias"), block=["place"], max_distance=2)
     shorter = F.least(F.length("alias"), F.length("other_alias"))
-    digits, other_digits = (F.regexp_replace(name, r"\D", "") for name in ("alias", "other_alias"))
-    return pairs.where(
-        (F.col("core") < F.col("other_core"))
-        & (F.col("edit_distance") * LETTERS_PER_EDIT <= shorter)
-        & (digits == other_digits)
-    ).select("core", "other_core")
+    alike = F.col("edit_distance") * LETTERS_PER_EDIT <= shorter
+    return pairs.where(alike).select("core", "other_core")

@@ -1,11 +1,17 @@
-"""Finding out whether an operator has to take its costlier path for hot keys."""
+"""Quick looks at the keys of a table, to choose a cheaper or a safer plan. Each runs a job."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def has_crowded_key(rows: DataFrame, keys: Sequence[str], crowded_above: int = 10_000) -> bool:
-    """Whether some key has more rows than one task should get. This runs a count of the keys."""
+    """Whether some key has more rows than one task should get."""
     return rows.groupBy(*keys).count().where(F.col("count") > crowded_above).count() > 0
+
+
+def within_range_of(rows: DataFrame, key: str) -> Column:
+    """A filter that every ``key`` of ``rows`` passes. Its literal bounds reach a Parquet scan."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(lowest, highest)

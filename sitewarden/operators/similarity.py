@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitewarden.operators.columns import with_computed
 from sitewarden.operators.joins import lookup_join
 from sitewarden.workspace import materialize_measuring
 
@@ -18,12 +19,14 @@ def close_pairs(
     texts: tuple[str, str],
     block: Sequence[str],
     max_distance: int,
+    only_if: Column | None = None,
     crowded_above: int = 1024,
 ) -> DataFrame:
     """All pairs of rows in the same ``block`` whose texts are within ``max_distance`` edits.
 
     ``texts`` names the text column of each side, and the sides share no columns but ``block``.
     The result has their columns and ``edit_distance``. Rows with a null in ``block`` match nothing.
+    ``only_if`` is a further condition on pairs, tested before the costly distance.
 
     In a block with few right rows, each left row is simply compared with those. In a crowded block
     only texts that share a signature are, and every close pair is sure to share one.
@@ -43,10 +46,11 @@ def close_pairs(
     else:
         candidates = lookup_join(left, right, block, "inner")
 
-    length_difference = F.abs(F.length(texts[0]) - F.length(texts[1]))
-    return candidates.withColumn("edit_distance", F.levenshtein(*texts, max_distance)).where(
-        (length_difference <= max_distance) & (F.col("edit_distance") >= 0)
-    )
+    if only_if is not None:
+        candidates = candidates.where(only_if)
+    candidates = candidates.where(F.abs(F.length(texts[0]) - F.length(texts[1])) <= max_distance)
+    measured = with_computed(candidates, edit_distance=F.levenshtein(*texts, max_distance))
+    return measured.where(F.col("edit_distance") >= 0)
 
 
 def _sharing_a_signature(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.common import dollars, or_zero
-from sitewarden.operators.keys import has_crowded_key
+from sitewarden.operators.keys import has_crowded_key, within_range_of
 from sitewarden.operators.sequences import hour_number, in_sequence
 from sitewarden.operators.versions import latest
 
@@ -29,10 +29,7 @@ class Scope:
 
         Numbers rise with time, so in any table the filter lets Parquet skip most of the history.
         """
-        lowest, highest = (
-            inspections.where(self.holds()).agg(F.min("activity_nr"), F.max("activity_nr")).first()
-        )
-        return F.col("activity_nr").between(lowest, highest)
+        return within_range_of(inspections.where(self.holds()), "activity_nr")
 
 
 def loaded_before(day: date) -> Column:

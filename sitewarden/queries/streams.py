@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewarden.queries.parameters import SCOPE
 from sitewarden.queries.rules import combine_catalogs
 from sitewarden.sources.tables import read_table, read_tables
-from sitewarden.streaming import archives, inspections, matching, violations
+from sitewarden.streaming import archives, inspections, matching, narratives, violations
 from sitewarden.streaming.replay import replay
 from sitewarden.streaming.runner import Writers
 from sitewarden.workspace import new_folder
@@ -55,8 +55,8 @@ def stream_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narratives kept assembled while their lines arrive out of order."""
-    output_dir = _replayed(spark, data_dir, ["violation_gen_duty_std"], violations.keep_narratives)
-    return violations.narratives_table(spark, output_dir).read()
+    output_dir = _replayed(spark, data_dir, ["violation_gen_duty_std"], narratives.keep_narratives)
+    return narratives.narratives_table(spark, output_dir).read()
 
 
 def stream_weekly_citations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,15 @@ class KeyedTable:
         """The current rows."""
         return self.read_with_commit().drop(COMMIT)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that are no longer read, for whoever manages storage to expire."""
+        return [
+            table.folder_of(commit)
+            for table, live in zip((self._bases, self._changes), self._live_commits(), strict=True)
+            for commit in table.commits()
+            if commit not in live
+        ]
+
     def _next_commit(self) -> int:
         return (self.last_commit() or 0) + 1
 

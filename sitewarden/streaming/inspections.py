@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewarden.operators.keys import within_range_of
 from sitewarden.plans.inspections import Scope
 from sitewarden.plans.locations import SITE_COLUMNS, with_locations
 from sitewarden.plans.reports import inspections_report, restrict_to
@@ -35,8 +36,8 @@ def report_new_inspections(
 
     def write(batch: DataFrame, number: int) -> None:
         with staged(spark, batch) as new:
-            located = with_locations(new, gazetteer)
-            report = inspections_report(located, restrict_to(violations, new))
+            cited = restrict_to(violations.where(within_range_of(new, "activity_nr")), new)
+            report = inspections_report(with_locations(new, gazetteer), cited)
             columns = ["estab_name", "open_date", "load_dt", "violations", "lon", "lat"]
             table = new_inspections_table(spark, output_dir)
             table.append(report.select("activity_nr", *columns), number)

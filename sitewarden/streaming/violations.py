@@ -1,4 +1,4 @@
-"""Streaming jobs over violations and their narratives.
+"""Streaming jobs over violations.
 
 None of them sets a watermark: rows are published months late, and every one has to count.
 """
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.functions.common import dollars
-from sitewarden.functions.text import joined_lines
 from sitewarden.plans.catalog import with_rule_text
 from sitewarden.plans.citations import with_paragraph
 from sitewarden.schemas import CITATION_KEY
@@ -64,26 +63,6 @@ def keep_violation_counts(violations: DataFrame, output_dir: str) -> Writers:
     return [each_batch(counts, output_dir, "violation_counts", table.upsert)]
 
 
-def narratives_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The output of :func:`keep_narratives`."""
-    return KeyedTable(spark, f"{output_dir}/narratives", CITATION_KEY)
-
-
-def keep_narratives(lines: DataFrame, output_dir: str) -> Writers:
-    """Keep narratives assembled; a late line takes its place by number, not at the end."""
-    narratives = (
-        lines.dropna(subset=CITATION_KEY)
-        .groupBy(*CITATION_KEY)
-        .agg(
-            joined_lines("line_nr", "line_text").alias("line_text"),
-            F.count("line_text").alias("line_count"),
-            F.max("load_dt").alias("last_load_dt"),
-        )
-    )
-    table = narratives_table(lines.sparkSession, output_dir)
-    return [each_batch(narratives, output_dir, "narratives", table.upsert)]
-
-
 def weekly_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The output of :func:`keep_weekly_totals`."""
     return KeyedTable(spark, f"{output_dir}/weekly_citations", ["week_start", "viol_type"])

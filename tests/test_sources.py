@@ -140,3 +140,5 @@ def test_upserts_survive_failures_replays_and_compaction(spark, tmp_path):
         stored.upsert(rows((2, "c")), commit=4)
         assert rows_of(stored.read()) == [(None, "b"), (1, "a"), (2, "c"), (3, None)]
         assert all("/base/commit=4/" in file for file in stored.read().inputFiles())
+    superseded = [folder.split("/table/")[1] for folder in stored.superseded_folders()]
+    assert superseded == ["base/commit=1", *(f"changes/commit={n}" for n in (2, 3, 4))]

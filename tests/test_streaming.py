@@ -12,7 +12,7 @@ from sitewarden.jobs.consolidation import dataset_table, quarantine_table
 from sitewarden.plans.inspections import Scope
 from sitewarden.session import CLUSTER_SETTINGS
 from sitewarden.sources.commits import AppendTable
-from sitewarden.streaming import archives, inspections, matching, violations
+from sitewarden.streaming import archives, inspections, matching, narratives, violations
 from sitewarden.streaming.runner import read_landing, run
 from tests.support import LOADED, rows_of, zipped
 
@@ -88,9 +88,9 @@ def test_an_older_version_never_replaces_a_newer_one(spark, deliver, output_dir)
 def test_a_late_line_takes_its_place(spark, deliver, output_dir):
     for numbers in ([10, 1], [2]):
         lines = [{**CITATION, "line_nr": number, "line_text": str(number)} for number in numbers]
-        deliver(violations.keep_narratives, violation_gen_duty_std=lines)
-    narratives = violations.narratives_table(spark, output_dir).read()
-    assert rows_of(narratives, "line_text", "line_count") == [("1 2 10", 3)]
+        deliver(narratives.keep_narratives, crash=numbers == [2], violation_gen_duty_std=lines)
+    stored = narratives.narratives_table(spark, output_dir).read()
+    assert rows_of(stored, "line_text", "line_count") == [("1 2 10", 3)]
 
 
 def test_the_feed_sets_keyless_rows_aside(spark, table, deliver, output_dir):

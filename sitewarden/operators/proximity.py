@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.functions.geometry import cartesian, chord_length
 from sitewarden.operators.joins import lookup_join
+from sitewarden.operators.partitions import spread
 from sitewarden.workspace import materialize
 
 AXES = ("x", "y", "z")
@@ -49,7 +50,6 @@ def totals_within(
         candidates = candidates.withColumn(f"_{axis}", F.explode(F.sequence(low, high)))
     parent = F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES])
 
-    tasks = centres.sparkSession.sparkContext.defaultParallelism
     found = []
     for boxes in levels:
         probes = candidates.select(*centres.columns, *AXES, parent.alias("_parent"))
@@ -58,9 +58,7 @@ def totals_within(
             touching = materialize(touching)
         inside = _farthest() <= reach**2
         found.append(touching.where(inside).select(*centres.columns, *by, *measures))
-        # Few rows lead to much work here, which Spark cannot tell from their size.
-        candidates = touching.where(~inside).repartition(tasks, *centres.columns)
-        parent = F.col("_cell")
+        candidates, parent = spread(touching.where(~inside), *centres.columns), F.col("_cell")
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy(*centres.columns, *by)

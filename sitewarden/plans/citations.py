@@ -15,6 +15,7 @@ from sitewarden.operators.columns import with_computed
 from sitewarden.operators.joins import lookup_join
 from sitewarden.plans.catalog import RULE_KEY, with_rule_text, with_section_title
 from sitewarden.plans.inspections import current_inspections
+from sitewarden.workspace import materialize_as_table
 
 
 def with_paragraph(
@@ -97,7 +98,7 @@ def nearest_rule(violations: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col(RULE_KEY).alias("matched_paragraph"), "paragraph_text", F.lit(True).alias("known")
     )
     match = F.when(F.col("known"), F.struct("levels_up", "matched_paragraph", "paragraph_text"))
-    nearest = (
+    nearest = materialize_as_table(
         lookup_join(candidates, rules, "matched_paragraph")
         .groupBy("standard", RULE_KEY)
         .agg(F.min(match).alias("match"))

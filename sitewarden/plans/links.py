@@ -16,7 +16,7 @@ from sitewarden.functions.urls import resolve_url, without_fragment
 from sitewarden.operators.columns import with_computed
 from sitewarden.operators.graphs import breadth_first, page_rank
 from sitewarden.operators.joins import lookup_join
-from sitewarden.workspace import materialize
+from sitewarden.workspace import materialize, materialize_as_table
 
 # The parts of the federal regulations that hold workplace-safety rules.
 SAFETY_PARTS = ("1904", "1910", "1915", "1917", "1918", "1926", "1928")
@@ -68,7 +68,7 @@ def discover_rule_pages(
 def listed_rule_urls(pages: DataFrame, index_url: str, parts: Sequence[str]) -> DataFrame:
     """The rule addresses on the index's listings of ``parts``. Only those few pages are parsed."""
     names_a_part = "|".join(map(re.escape, parts)) or "(?!)"
-    listings = (
+    listings = materialize_as_table(
         page_links(pages.where(F.col("url") == index_url))
         .where(F.col("dst").rlike(names_a_part))
         .select(F.col("dst").alias("url"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.operators.joins import lookup_join
+from sitewarden.operators.partitions import spread
 from sitewarden.plans.citations import cited_sections
 from sitewarden.plans.locations import inspected_sites
 from sitewarden.workspace import materialize, materialize_as_table
@@ -44,12 +45,9 @@ def co_cited_sections(violations: DataFrame, tile_size: int = 512) -> DataFrame:
     )
     cut = tiles.where(F.col("tile").isNotNull())
     other_tiles = cut.withColumnsRenamed({"tile": "other_tile", "firsts": "seconds"})
-    tasks = violations.sparkSession.sparkContext.defaultParallelism
-    tile_pairs = (
-        lookup_join(cut, other_tiles, "activity_nr", "inner")
-        .repartition(tasks, "activity_nr", "tile", "other_tile")
-        .select("firsts", "seconds", F.lit(1).alias("weight"))
-    )
+    tile_pairs = spread(
+        lookup_join(cut, other_tiles, "activity_nr", "inner"), "activity_nr", "tile", "other_tile"
+    ).select("firsts", "seconds", F.lit(1).alias("weight"))
     pairs = (
         whole.unionByName(tile_pairs)
         .select(F.explode("firsts").alias("section_a"), "seconds", "weight")
@@ -81,7 +79,7 @@ def frequent_section_sets(
     """
     cited = materialize(cited_sections(violations))
     needed = max(at_least, math.ceil(cited.select("activity_nr").distinct().count() / one_in))
-    common = cited.groupBy("section").count().where(F.col("count") >= needed)
+    common = materialize_as_table(cited.groupBy("section").count().where(F.col("count") >= needed))
     remainders = (
         lookup_join(cited, common, "section", "left_semi")
         .groupBy("activity_nr")

@@ -14,6 +14,7 @@ from sitewarden.plans.inspections import (
 )
 from sitewarden.plans.locations import LOCATION_COLUMNS
 from sitewarden.plans.narratives import with_narratives
+from sitewarden.workspace import materialize_as_table
 
 
 def restrict_to(rows: DataFrame, inspections: DataFrame) -> DataFrame:
@@ -35,7 +36,9 @@ def violations_report(
     """
     in_range = scope.number_range(inspections)
     deciding = inspections.select("activity_nr", "site_state", "open_date", "load_dt")
-    in_scope = scope_inspections(deciding.where(in_range), scope)
+    in_scope = materialize_as_table(
+        scope_inspections(deciding.where(in_range), scope).select("activity_nr")
+    )
     narrated = with_narratives(
         restrict_to(violations.where(in_range), in_scope),
         restrict_to(lines.where(in_range), in_scope),

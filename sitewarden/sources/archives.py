@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from sitewarden.functions.csv_fields import is_malformed, split_fields
 from sitewarden.operators.columns import with_computed
+from sitewarden.operators.partitions import spread
 from sitewarden.schemas import DATASETS, TEXT, schema_of
 from sitewarden.sources import unzip
 from sitewarden.sources.snapshots import DEFAULT_LAYOUT, ArchiveLayout, name_snapshots
@@ -170,9 +171,7 @@ def _unpack(
         layout.first_shard(full_history).alias("first_shard"),
     )
     if content == "file_uri":
-        # A list of addresses looks tiny, so Spark would give all the archives to one task.
-        tasks = archives.sparkSession.sparkContext.defaultParallelism
-        requests = requests.repartition(tasks, "file_path")
+        requests = spread(requests, "file_path")
     chunks = requests.mapInArrow(
         partial(unzip.unpack_batches, depth=depth, chunk_characters=chunk_characters),
         from_arrow_schema(unzip.CHUNKS),

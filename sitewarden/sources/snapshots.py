@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.schemas import DATASETS
+from sitewarden.workspace import materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -100,12 +101,15 @@ def select_snapshots(
 def chosen_archives(
     files: DataFrame, run_date: date, layout: ArchiveLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """The rows of ``files`` that :func:`select_snapshots` chooses, named as snapshots."""
+    """The rows of ``files`` that :func:`select_snapshots` chooses, named as snapshots.
+
+    The choice is made first, from paths alone, so that the archives' bytes need not be shuffled.
+    """
     candidates = _candidates(files, run_date, layout)
     newest = candidates.groupBy("folder", "dataset").agg(
         F.max(F.struct("snapshot_date", "file_path"))["file_path"].alias("file_path")
     )
-    return candidates.join(newest, ["dataset", "file_path"], "left_semi")
+    return candidates.join(materialize_as_table(newest), ["dataset", "file_path"], "left_semi")
 
 
 def _candidates(files: DataFrame, run_date: date, layout: ArchiveLayout) -> DataFrame:

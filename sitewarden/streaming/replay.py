@@ -1,6 +1,7 @@
 """Backfilling a streaming job from stored tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -34,4 +35,19 @@ def replay(
             if until is not None:
                 rows = rows.where(F.col(arrival) < until)
             rows.write.mode("append").parquet(f"{landing_dir}/{name}")
-        run(job(*[read_landing(spark, landing_dir, name) for name in tables]))
+        with _state_sized_for_one_machine(spark):
+            run(job(*[read_landing(spark, landing_dir, name) for name in tables]))
+
+
+@contextmanager
+def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Spare a local session that chose no partition count 200 state stores in every batch."""
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    applies = context.master.startswith("local") and spark.conf.get(setting, None) is None
+    if applies:
+        spark.conf.set(setting, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        if applies:
+            spark.conf.unset(setting)

@@ -109,7 +109,9 @@ def test_the_bookmark_reaches_the_scan(stored):
     assert re.search(r"PushedFilters: .*GreaterThan\(activity_nr,17\)", plan)
 
 
-def test_the_scope_reaches_the_scans_of_all_three_record_tables(stored):
+def test_the_scope_reaches_the_scans_of_all_three_record_tables(stored, monkeypatch):
+    # Without staging, the scan of the inspections shows in the same plan as the other two.
+    monkeypatch.setattr(reports, "materialize_as_table", lambda rows: rows)
     records = map(stored, ("inspection", "violation", "violation_gen_duty_std", "standards"))
     plan = plan_of(reports.violations_report(*records, SCOPE))
     pruned = re.findall(r"/(\w+)\.parquet\]\nPushedFilters: .*LessThanOrEqual\(activity_nr", plan)

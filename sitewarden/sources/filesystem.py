@@ -30,6 +30,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. It is an error if there is one already."""
+    filesystem, path = hadoop_path(spark, location)
+    stream = filesystem.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer that replaces what an earlier Spark write, finished or not, left at ``location``.
 

@@ -3,7 +3,8 @@
 Everything goes below the folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
-import tempfile
+import itertools
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -14,15 +15,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sitewarden.sources.filesystem import hadoop_path
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results. Only a local session may leave it unset."""
+    """The folder for intermediate results.
+
+    A cluster must name it. A session on one machine that does not gets the folder in the
+    environment variable ``SITEWARDEN_WORK_DIR``, or else one in its SQL warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="sitewarden-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get("SITEWARDEN_WORK_DIR", f"{warehouse}/sitewarden-work")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -33,6 +41,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that is removed, with what was written to it, when the application ends."""
+    folder = new_folder(spark, purpose)
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder that is removed, with what was written to it, when the block ends."""
@@ -51,22 +68,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
-def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple:
-    """:func:`materialize`, followed by the values of ``aggregates`` as taken in the same pass."""
+def materialize_measuring(
+    rows: DataFrame, *aggregates: Column, keep: Stage = materialize
+) -> tuple:
+    """``keep(rows)``, followed by the values of ``aggregates`` as taken in the same pass."""
     observation = Observation()
     named = {f"value_{place}": aggregate for place, aggregate in enumerate(aggregates)}
     observed = rows.observe(observation, *[value.alias(name) for name, value in named.items()])
-    return materialize(observed), *[observation.get[name] for name in named]
+    return keep(observed), *[observation.get[name] for name in named]
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, and keep them as Parquet in the shared folder.
+    """Compute ``rows`` now, and keep them as Parquet until the application ends.
 
     Unlike a checkpoint, which inherits the planner's guess, a table has a true size. So a small
     result of a large input is broadcast, and guesses do not compound from pass to pass of a loop.
     """
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    return _written(rows, session_folder(rows.sparkSession, "table") + "/rows")
+
+
+@contextmanager
+def staging_area(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """A function like :func:`materialize_as_table` whose tables last only until the block ends."""
+    with scratch_folder(spark, purpose) as folder:
+        numbers = itertools.count()
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

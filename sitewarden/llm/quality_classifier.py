@@ -23,7 +23,7 @@ from sitewarden.llm.tasks import Columns, map_chunks, map_groups, with_computed
 from sitewarden.llm.words import Kind, Words, character_kinds, characters, kind_counts
 from sitewarden.workspace import materialize_measuring, staging_area
 
-BAD, ABSTAIN, GOOD = 0, 1, 2
+BAD, GOOD, ABSTAIN = 0, 1, 2
 
 
 class Labeller(NamedTuple):
@@ -44,6 +44,7 @@ LABELLERS = {
     "small_letter_share": Labeller(good=0.88, bad=0.8),
     "plain_word_share": Labeller(good=0.85, bad=0.65),
     "repeated_word_share": Labeller(good=0.2, bad=0.6),
+    "echoed_word_share": Labeller(good=0.1, bad=0.35),
     "top_word_share": Labeller(good=0.2, bad=0.35),
     "word_variety": Labeller(good=0.75, bad=0.6),
     "punctuated_word_share": Labeller(good=0.05, bad=0.02),
@@ -52,11 +53,15 @@ LABELLERS = {
 _SLOT_BITS = 18
 _SLOTS = 1 << _SLOT_BITS
 _SHARD_BYTES = 1 << 22
+_FILLER_WORDS = 16
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and ``votes[is_good, labeller, vote]`` as probabilities."""
+    """The share of good documents, and the chance ``votes[is_good, labeller, vote]`` of a vote.
+
+    Abstaining says nothing about a document.
+    """
 
     prior: float
     votes: np.ndarray
@@ -64,9 +69,9 @@ class LabelModel:
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray, iterations: int = 100) -> "LabelModel":
         """Expectation-maximisation over distinct rows of votes, each seen ``counts`` times."""
-        cast = np.eye(3)[patterns]
+        cast = np.eye(3, 2)[patterns]
         # A few imagined right votes name the classes, and decide where there is no other evidence.
-        imagined = np.array([[2.0, 1.0, 1.0], [0.2, 1.0, 4.0]])[:, None, :]
+        imagined = np.array([[2.0, 1.0], [0.2, 4.0]])[:, None, :]
         good = 1 - np.clip((patterns == BAD).sum(axis=1) / 2, 0, 1)
         for _ in range(iterations):
             members = np.array([1 - good, good]) * counts
@@ -78,8 +83,8 @@ class LabelModel:
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that its document is good."""
-        evidence = np.log(self.votes[1] / self.votes[0])[np.arange(patterns.shape[1]), patterns]
-        return _sigmoid(evidence.sum(axis=1) + np.log(self.prior / (1 - self.prior)))
+        evidence = np.log(self.votes[1] / self.votes[0]) * np.eye(3, 2)[patterns]
+        return _sigmoid(evidence.sum(axis=(1, 2)) + np.log(self.prior / (1 - self.prior)))
 
     def accuracies(self) -> np.ndarray:
         """For each labeller, how often it is right when it votes."""
@@ -177,17 +182,25 @@ def _measures(texts: pa.Array, words: Words) -> Mapping[str, np.ndarray]:
         "small_letter_share": share(small, visible, 400),
         "plain_word_share": share_of_words(plain, 8),
         "repeated_word_share": share(repeated_words(words), total, 16),
+        "echoed_word_share": share(np.bincount(words.owners, _echoes(words), len(texts)), total, 8),
         "top_word_share": share(top, total, 16),
         "word_variety": share(np.log1p(distinct), np.log1p(total), np.log1p(16)),
         "punctuated_word_share": share_of_words(marks > 0, 60),
     }
 
 
+def _echoes(words: Words) -> np.ndarray:
+    """Whether each word is the same as the one before it in its text."""
+    return (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.owners, prepend=-1) == 0)
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix of texts by slots, as its rows, columns and values.
 
-    A text is described by its words, by their shapes (the kinds of their characters) and by how
-    often its word triples recur. Each value is the square root of a share of its words.
+    A text is described by its words, by their shapes (the kinds of their characters, and whether
+    they are echoes) and by how often its word triples recur. Each value is the square root of a
+    share of its words. Every text counts as having some filler words too, in slot 0, so that a few
+    real ones prove little.
     """
     points, lengths = characters(words.vocabulary)
     kinds, bounds = character_kinds()[points], bounds_of(lengths)
@@ -199,9 +212,11 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     families = [
         (words.owners, words.hashes),
-        (words.owners, scramble(shapes)[words.codes]),
+        (words.owners, scramble(2 * shapes[words.codes] + _echoes(words))),
         (words.owners[starts], scramble(np.minimum(np.log2(copies), 4).astype(np.uint64))),
     ]
+    fillers = np.repeat(np.arange(len(words.counts)), _FILLER_WORDS)
+    families.append((fillers, np.zeros(len(fillers), np.uint64)))
     keys = np.concatenate(
         [
             owners << _SLOT_BITS | (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
@@ -211,7 +226,7 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys.sort()
     firsts, uses = runs(keys)
     owners, slots = np.divmod(keys[firsts], _SLOTS)
-    return owners, slots, np.sqrt(uses / words.counts[owners])
+    return owners, slots, np.sqrt(uses / (words.counts[owners] + _FILLER_WORDS))
 
 
 def _fit_shard(labels: LabelModel, shard: pa.Table, steps: int = 120) -> Columns:
@@ -220,7 +235,7 @@ def _fit_shard(labels: LabelModel, shard: pa.Table, steps: int = 120) -> Columns
     words = Words.of(texts)
     targets = labels.posterior(_votes(texts, words))
     owners, slots, values = _features(words)
-    # Each of the three families of features has unit length, which bounds the curvature by 3 / 4.
+    # Each of the three families of features has length 1 at most, so the curvature is below 3/4.
     rate = 4 / 3 / len(texts)
     weights = ahead = np.zeros(_SLOTS)
     for step in range(steps):

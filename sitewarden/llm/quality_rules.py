@@ -54,9 +54,9 @@ class Limits:
     max_repeat_percent: int = 30
     max_char_distance: float = 0.2
     min_chars_to_compare: int = 100
-    max_word_distance: float = 0.35
+    max_word_distance: float = 0.25
     min_words_to_compare: int = 50
-    noise_allowance: float = 2.0
+    noise_allowance: float = 1.5
 
 
 def fit_references(docs: DataFrame, common_share: float = 0.003) -> list[Reference]:

@@ -11,7 +11,7 @@ from sitewarden.llm.packing import pack_documents
 from sitewarden.llm.passage_dedup import remove_repeated_passages
 from sitewarden.llm.quality_classifier import fit_quality, score_quality
 from sitewarden.llm.quality_rules import fit_references, judge_quality
-from sitewarden.llm.sentencepiece_codec import decode_pieces, encode_pieces
+from sitewarden.llm.sentencepiece_codec import encode_pieces
 from sitewarden.llm.url_filter import Rule, filter_urls
 
 URL_RULES = (
@@ -51,14 +51,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them restores its text."""
-    model = tokenizer_file(PIECE_MODEL)
-    coded = decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model)
-    return coded.select(
-        "doc_id",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        "ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    coded = encode_pieces(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL), verify=True)
+    n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long")
+    return coded.select("doc_id", n_tokens.alias("n_tokens"), "ids", "round_trip")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,17 +35,21 @@ _CHUNK_BYTES = 1 << 21
 _TRAINER_SPEC, _MODEL_TYPE, _USER_SYMBOLS, _UNIGRAM, _BPE = 2, 3, 31, 1, 2
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
     """Add ``ids``, the pieces of the whole ``text``, replacing any column of that name.
 
     Each row gives one row and nothing is shuffled. A null text has null ids and an empty one has
-    none. Characters that the model lacks become byte pieces.
+    none. Characters that the model lacks become byte pieces. With ``verify`` the ids are decoded
+    again in the same pass, and ``round_trip`` tells whether that restores the text.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
-    text = F.col("text").cast("string")
-    return with_computed(
-        docs, [text], lambda texts: [model.value.encode(texts)], "ids array<int>", _CHUNK_BYTES
-    )
+
+    def encode(texts: pa.Array) -> Columns:
+        ids = model.value.encode(texts)
+        return [ids, pc.equal(model.value.decode(ids), texts).fill_null(True)] if verify else [ids]
+
+    schema = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
+    return with_computed(docs, [F.col("text").cast("string")], encode, schema, _CHUNK_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -57,7 +61,7 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """
     model = rows.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
     ids = F.col("ids").cast("array<int>")
-    return with_computed(rows, [ids], lambda ids: model.value.decode(ids), "decoded string")
+    return with_computed(rows, [ids], lambda ids: [model.value.decode(ids)], "decoded string")
 
 
 class PieceModel:
@@ -90,7 +94,7 @@ class PieceModel:
         ids = np.frombuffer(b"".join(encoded), "<i4")
         return pa.ListArray.from_arrays(bounds, ids, mask=texts.is_null())
 
-    def decode(self, lists: pa.Array) -> Columns:
+    def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         unknown = self._processor.unk_id()
         ids = lists.flatten().fill_null(unknown).to_numpy()
@@ -98,12 +102,11 @@ class PieceModel:
         bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy()).astype(np.int32)
         pieces = pa.ListArray.from_arrays(bounds, self._spellings.take(ids), mask=lists.is_null())
         added = b" " if self._processor.normalize("a").startswith(MARK) else b""
-        return [
-            [
-                data if data is None else data.removeprefix(added).decode(errors="replace")
-                for data in pc.binary_join(pieces, b"").to_pylist()
-            ]
+        texts = [
+            data if data is None else data.removeprefix(added).decode(errors="replace")
+            for data in pc.binary_join(pieces, b"").to_pylist()
         ]
+        return pa.array(texts, pa.string())
 
     def segment(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Each marked word with its ids, as little-endian 32-bit integers."""

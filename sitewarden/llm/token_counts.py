@@ -61,26 +61,28 @@ def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     return lookup_join(wrapped, by_document, "doc_id").select("document.*", "edits")
 
 
-def apply_edits(
-    counted: DataFrame, ranks_path: str, segment_chars: int = SEGMENT_CHARS
-) -> DataFrame:
+def apply_edits(docs: DataFrame, ranks_path: str, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
     """Apply the ``edits`` of each row to its ``text``, and bring its count and tree up to date.
 
-    ``counted`` comes from :func:`count_tokens` or from this function, with the same vocabulary. An
-    edit replaces ``length`` characters from ``start`` (counted from 0, in the text as the edits
-    before it left it) by ``replacement``. Positions are clipped to the text, null fields mean 0 or
-    nothing, null edits are skipped, and a null text becomes the empty one. The column ``edits`` is
-    used up, and ``reencoded_chars`` tells how little text had to be encoded.
+    Trees come from :func:`count_tokens` or from this function, with the same vocabulary; a row that
+    has none yet is counted first. An edit replaces ``length`` characters from ``start`` (counted
+    from 0, in the text as the edits before it left it) by ``replacement``. Positions are clipped to
+    the text, null fields mean 0 or nothing, null edits are skipped, and a null text becomes the
+    empty one. The column ``edits`` is used up. ``n_tokens_before`` is the earlier count, and
+    ``reencoded_chars`` how much text the edits made it necessary to encode.
     """
-    counter = counted.sparkSession.sparkContext.broadcast(_Counter(ranks_path, segment_chars))
+    counter = docs.sparkSession.sparkContext.broadcast(_Counter(ranks_path, segment_chars))
 
     def revise(*columns: pa.Array) -> Columns:
         rows = map(counter.value.revise, *[column.to_pylist() for column in columns])
         return list(zip(*rows, strict=True))
 
-    inputs = [text_or_empty(), "char_sums", "token_sums", "edits"]
-    schema = f"text string, {_TREE}, reencoded_chars long"
-    return with_computed(counted, inputs, revise, schema).drop("edits")
+    sums = [
+        F.col(name) if (name, "array<int>") in docs.dtypes else F.lit(None).cast("array<int>")
+        for name in ("char_sums", "token_sums")
+    ]
+    schema = f"text string, {_TREE}, n_tokens_before long, reencoded_chars long"
+    return with_computed(docs, [text_or_empty(), *sums, "edits"], revise, schema).drop("edits")
 
 
 class SegmentTree:
@@ -151,10 +153,11 @@ class _Counter:
         return leaves
 
     def revise(
-        self, text: str, chars: list[int], tokens: list[int], edits: Iterable[Mapping] | None
+        self, text: str, chars: list | None, tokens: list | None, edits: Iterable[Mapping] | None
     ) -> tuple:
-        """A document's new text, count and tree, and the number of characters encoded for them."""
-        tree, reencoded = SegmentTree(chars, tokens), 0
+        """A document's new text, count and tree, its old count, and the characters re-encoded."""
+        tree = SegmentTree(chars, tokens) if chars and tokens else SegmentTree.over(self.leaves(text))
+        before, reencoded = tree.tokens[1], 0
         for edit in filter(None, edits or ()):
             start = min(max(edit["start"] or 0, 0), len(text))
             stop = min(start + max(edit["length"] or 0, 0), len(text))
@@ -168,7 +171,7 @@ class _Counter:
             fitting = min(-(-len(region) // (last - first + 1)), 4 * self._segment_chars)
             tree = tree.replaced(first, last, self.leaves(region, fitting))
             reencoded += len(region)
-        return text, *tree.as_row(), reencoded
+        return text, *tree.as_row(), before, reencoded
 
     def _count(self, segment: str) -> int:
         if len(segment) < _LONG_SEGMENT:

@@ -64,9 +64,11 @@ class JaccardJoin:
         key, members = self._members(docs)
         chosen = members.where(F.col("key") == F.col("first_key"))
         wrapped = docs.select(key.alias("key"), F.struct("*").alias("document"))
-        kept = lookup_join(wrapped, chosen, "key", "left_semi")
-        if not chosen.where("copies > 1").isEmpty():
-            kept = kept.dropDuplicates(["key"])
+        repeated = (F.col("copies") > 1) & (F.col("size") > 0)
+        kept = lookup_join(wrapped, chosen.where(~repeated), "key", "left_semi")
+        if not chosen.where(repeated).isEmpty():
+            copies = lookup_join(wrapped, chosen.where(repeated), "key", "left_semi")
+            kept = kept.union(copies.dropDuplicates(["key"]))
         return kept.select("document.*")
 
     def _members(self, docs: DataFrame) -> tuple[Column, DataFrame]:
@@ -80,7 +82,7 @@ class JaccardJoin:
             groups = members.groupBy("component").agg(
                 first["doc_id"].alias("component_id"),
                 first["key"].alias("first_key"),
-                F.sum("copies").alias("component_size"),
+                F.sum(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("component_size"),
             )
             return key, materialize_as_table(lookup_join(members, groups, "component"))
 

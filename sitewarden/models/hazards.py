@@ -1,94 +1,138 @@
-"""Recurring hazard themes in accident stories."""
+"""Recurring hazard themes in accident stories.
 
-import math
+This is spherical k-means on TF-IDF vectors. Vectors and centres are both tables of (owner, word,
+weight) and meet in a join, so every word counts and no vocabulary has to fit anywhere.
+"""
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.text import words
-from sitewarden.models.vocabulary import VOCABULARY_SIZE, boilerplate_threshold
+from sitewarden.models.vectors import inverse_frequency, unit_length
 from sitewarden.operators.joins import lookup_join
 from sitewarden.plans.accidents import current_accidents
-from sitewarden.workspace import materialize, materialize_measuring
+from sitewarden.workspace import materialize_as_table, materialize_measuring, staging_area
 
-ACCIDENTS_PER_TOPIC = 10
+RESIDUAL_TOPIC, RESIDUAL_TERMS = 0, "(no recurring theme)"
 TERMS_PER_TOPIC = 5
+SEEDS_PER_TOPIC = 5
+# Cosines: below the first an accident belongs to no theme, above the second two themes are one.
+RELATED, SAME_THEME = 0.05, 0.6
 
 
 def hazard_topics(
-    accidents: DataFrame, abstracts: DataFrame, topics: int = 30, seed: int = 1
+    accidents: DataFrame, abstracts: DataFrame, topics: int = 30, passes: int = 2, seed: int = 1
 ) -> DataFrame:
     """Each accident with its ``topic`` and the ``topic_terms`` that characterize it.
 
-    Description, keywords and story are turned into TF-IDF vectors and clustered by k-means. A
-    small table gets fewer topics, and an accident without any telling word gets none.
+    Description, keywords and story are clustered around more seeds than needed. The closest
+    clusters are merged until ``topics`` are left, or fewer if those still repeat each other, and
+    refined in some ``passes``. Accidents that resemble no theme form the residual topic 0.
     """
-    current, size = materialize_measuring(
-        current_accidents(accidents, "event_desc", "event_keyword"), F.count("*")
-    )
-    numbers = current.select("summary_nr")
-    stories = lookup_join(abstracts, numbers, "summary_nr", "left_semi")
-    texts = (
+    with staging_area(accidents.sparkSession, "topics") as stage:
+        current, size = materialize_measuring(
+            current_accidents(accidents, "event_desc", "event_keyword"), F.count("*"), keep=stage
+        )
+        vectors = stage(_vectors(stage(_used_words(current, abstracts)), size))
+
+        seeds = _seeds(vectors, topics * SEEDS_PER_TOPIC, seed)
+        members = stage(_nearest(vectors, _centres(vectors, seeds)))
+        themes = _merged(stage(_centres(vectors, members)), topics)
+        members = members.join(F.broadcast(themes), "topic").select(
+            "summary_nr", F.col("theme").alias("topic")
+        )
+        for _ in range(passes):
+            members = stage(_nearest(vectors, stage(_centres(vectors, members))))
+
+        named = members.join(F.broadcast(_terms(_centres(vectors, members))), "topic")
+        return materialize_as_table(
+            current.select("summary_nr")
+            .join(named, "summary_nr", "left")
+            .fillna({"topic": RESIDUAL_TOPIC, "topic_terms": RESIDUAL_TERMS})
+        )
+
+
+def _used_words(current: DataFrame, abstracts: DataFrame) -> DataFrame:
+    stories = lookup_join(abstracts, current.select("summary_nr"), "summary_nr", "left_semi")
+    return (
         current.select("summary_nr", F.col("event_keyword").alias("text"), F.lit(True).alias("key"))
         .union(current.select("summary_nr", "event_desc", F.lit(False)))
         .union(stories.select("summary_nr", "abstract_text", F.lit(False)))
-    )
-    used = materialize(
-        texts.withColumn("word", F.explode(words("text")))
+        .withColumn("word", F.explode(words("text")))
         .where(F.col("word").rlike(r"\p{L}"))
         .groupBy("summary_nr", "word")
         .agg(F.bool_or("key").alias("key"))
     )
-    weights = _telling_words(used, size)
-    if not weights:
-        unknown = {"topic": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")}
-        return numbers.withColumns(unknown)
-
-    vectors = materialize(_vectors(used, weights))
-    topics = max(2, min(topics, size // ACCIDENTS_PER_TOPIC))
-    clustering = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic")
-    model = clustering.fit(vectors)
-    vocabulary = np.array(list(weights))
-    terms = [
-        ", ".join(vocabulary[np.argsort(-centre, kind="stable")[:TERMS_PER_TOPIC]])
-        for centre in model.clusterCenters()
-    ]
-    assigned = model.transform(vectors).select(
-        "summary_nr", "topic", F.lit(terms)[F.col("topic")].alias("topic_terms")
-    )
-    return numbers.join(assigned, "summary_nr", "left")
 
 
-def _telling_words(used: DataFrame, accidents: int) -> dict[str, float]:
-    """The model's vocabulary with each word's weight: words that recur but are no form language.
+def _vectors(used: DataFrame, accidents: int) -> DataFrame:
+    """Unit TF-IDF vectors in which form language and one-off words both weigh little.
 
-    Words that are never used as keywords count half. They tend to tell the outcome, not the hazard.
+    So do words that are never used as keywords. They tend to tell the outcome, not the hazard.
     """
-    commonest = (
-        used.groupBy("word")
-        .agg(F.count("*").alias("count"), F.when(F.bool_or("key"), 1.0).otherwise(0.5))
-        .where(F.col("count").between(2, boilerplate_threshold(accidents)))
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
+    count = F.count("*")
+    emphasis = F.when(F.bool_or("key"), 1.0).otherwise(0.3) * count / (count + 2)
+    weights = used.groupBy("word").agg(
+        (emphasis * inverse_frequency(count, accidents)).alias("weight")
     )
-    return {word: factor * math.log1p(accidents / count) for word, count, factor in commonest}
+    return unit_length(lookup_join(used.drop("key"), weights, "word"), ["summary_nr"])
+
+
+def _seeds(vectors: DataFrame, count: int, seed: int) -> DataFrame:
+    """Some accidents, chosen by hash, each as the one member of a topic."""
+    numbers = vectors.select("summary_nr").dropna().distinct()
+    chosen = numbers.orderBy(F.xxhash64("summary_nr", F.lit(seed))).take(count)
+    members = [(topic, number) for topic, (number,) in enumerate(sorted(chosen))]
+    return vectors.sparkSession.createDataFrame(members, "topic int, summary_nr long")
+
+
+def _centres(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    sums = vectors.join(members, "summary_nr").groupBy("topic", "word")
+    return unit_length(sums.agg(F.sum("weight").alias("weight")), ["topic"])
+
+
+def _nearest(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    cosines = _cosines(vectors, centres, "summary_nr").where(F.col("cosine") >= RELATED)
+    best = F.min(F.struct(-F.col("cosine"), "topic"))["topic"]
+    return cosines.groupBy("summary_nr").agg(best.alias("topic"))
+
+
+def _cosines(vectors: DataFrame, centres: DataFrame, owner: str) -> DataFrame:
+    """Rounded, so that ties do not depend on the order in which products were added."""
+    pairs = lookup_join(vectors, centres.withColumnRenamed("weight", "centre"), "word", "inner")
+    cosine = F.round(F.sum(F.col("weight") * F.col("centre")), 9)
+    return pairs.groupBy(owner, "topic").agg(cosine.alias("cosine"))
+
+
+def _merged(centres: DataFrame, topics: int) -> DataFrame:
+    """The ``theme``, from 1, of each seeded ``topic``. Only their cosines are collected."""
+    cells = _cosines(centres.withColumnRenamed("topic", "other"), centres, "other").collect()
+    size = max((topic + 1 for _, topic, _ in cells), default=0)
+    products = np.zeros((size, size))
+    for other, topic, cosine in cells:
+        products[other, topic] = cosine
+
+    groups = np.eye(size)[products.diagonal() > 0]
+    while len(groups) > 1:
+        between = groups @ products @ groups.T
+        lengths = np.sqrt(between.diagonal())
+        cosines = between / np.outer(lengths, lengths) - 2 * np.tri(len(groups))
+        first, second = np.unravel_index(cosines.argmax(), cosines.shape)
+        if len(groups) <= topics and cosines[first, second] < SAME_THEME:
+            break
+        groups[first] += groups[second]
+        groups = np.delete(groups, second, axis=0)
+    themes = [(int(topic), int(theme) + 1) for theme, topic in np.argwhere(groups)]
+    return centres.sparkSession.createDataFrame(themes, "topic int, theme int")
 
 
-def _vectors(used: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Unit TF-IDF vectors, in a fixed order so that a seed always gives the same topics."""
-    documents = (
-        used.where(F.col("word").isin(list(weights)))
-        .groupBy("summary_nr")
-        .agg(F.collect_list("word").alias("words"))
-        .sortWithinPartitions("summary_nr")
+def _terms(centres: DataFrame) -> DataFrame:
+    heaviest = Window.partitionBy("topic").orderBy(F.round("weight", 9).desc(), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        centres.withColumn("place", F.row_number().over(heaviest))
+        .where(F.col("place") <= TERMS_PER_TOPIC)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, ", ").alias("topic_terms"))
     )
-    stages = [
-        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="counts"),
-        ElementwiseProduct(scalingVec=[*weights.values()], inputCol="counts", outputCol="scaled"),
-        Normalizer(inputCol="scaled", outputCol="features"),
-    ]
-    return PipelineModel(stages).transform(documents).select("summary_nr", "features")

@@ -1,23 +1,24 @@
 """Predicting what an inspection will find, and what a citation should cost.
 
 Both models are linear. Training rows with equal features are merged into one weighted row first,
-which gives the same fit from a table that hardly grows with the data.
+which gives the same fit from a table that hardly grows with the data. A category such as an
+industry enters as its own past average, joined in from a table, so there may be any number of them.
 """
 
 import math
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.operators.joins import lookup_join
 from sitewarden.plans.inspections import current_inspections, loaded_before, with_violation_counts
-from sitewarden.workspace import materialize
+from sitewarden.workspace import materialize, materialize_as_table
 
-# Hashing needs no vocabulary, so values that training never saw need no special care.
-HASHED_FEATURES = 1024
+# A category's average is shrunk as if it had this many more rows at the overall average.
+PRIOR_ROWS = 20
 REGULARIZATION = 1e-4
 
 # What is predicted when there is no past to learn from.
@@ -101,18 +102,28 @@ def _fit_and_score(
     examples: DataFrame, features: list[str], label: Column, family: str, untrained: float
 ) -> DataFrame:
     """Fit on the examples that are ``is_past``, and add a ``prediction`` to all the others."""
-    cells = materialize(
+    cells = materialize_as_table(
         examples.where("is_past")
         .groupBy(*features)
         .agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
     )
     unseen = examples.where(~F.col("is_past"))
-    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
+    average = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
+    lowest, highest, overall = cells.agg(F.min("label"), F.max("label"), average).first()
     if lowest == highest:
         return unseen.withColumn("prediction", F.lit(untrained if lowest is None else lowest))
 
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
+    excess = F.sum((F.col("label") - overall) * F.col("weight")) / (F.sum("weight") + PRIOR_ROWS)
+    categories = [name for name, kind in cells.dtypes if kind == "string"]
+    effects = {name: cells.groupBy(name).agg(excess.alias("effect")) for name in categories}
+
+    def as_vectors(rows: DataFrame) -> DataFrame:
+        for name, known in effects.items():
+            rows = lookup_join(rows, known, name)
+            rows = rows.withColumn(name, F.coalesce("effect", F.lit(0.0))).drop("effect")
+        return VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+
     model = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=REGULARIZATION, tol=1e-3
-    ).fit(hasher.transform(cells))
-    return model.transform(hasher.transform(unseen))
+    ).fit(materialize(as_vectors(cells)))
+    return model.transform(as_vectors(unseen))

@@ -2,21 +2,23 @@
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.citations import GENERAL_DUTY_CODE, cited_section
 from sitewarden.functions.text import words
-from sitewarden.models.vocabulary import VOCABULARY_SIZE, boilerplate_threshold
+from sitewarden.models.vectors import inverse_frequency
 from sitewarden.operators.columns import with_computed
 from sitewarden.operators.joins import lookup_join
+from sitewarden.operators.partitions import spread
 from sitewarden.plans.catalog import RULE_KEY, with_rule_text
 from sitewarden.plans.inspections import loaded_before
 from sitewarden.plans.narratives import reassemble_narratives
 from sitewarden.schemas import CITATION_KEY
-from sitewarden.workspace import materialize
+from sitewarden.workspace import materialize, materialize_as_table
+
+# How much of a narrative is taken to be general language rather than that of its section.
+GENERAL_SHARE = 0.5
 
 
 def predict_cited_section(
@@ -60,8 +62,8 @@ def suggest_rules(lines: DataFrame, catalog: DataFrame, places: int = 3) -> Data
     """For each narrative, the closest rule sections, each with its best fitting paragraph.
 
     ``similarity`` is the cosine of TF-IDF vectors, found through an index of the catalog's words,
-    so the work per narrative depends on the catalog alone. A narrative that shares no telling word
-    with any rule gets no suggestion.
+    so the work per narrative depends on the catalog alone. A narrative that shares no word with
+    any rule gets one row whose suggestion is null.
     """
     paragraph_words = materialize(_paragraph_words(catalog))
     section_words = paragraph_words.groupBy("section", "word").agg(F.sum("count").alias("count"))
@@ -73,13 +75,15 @@ def suggest_rules(lines: DataFrame, catalog: DataFrame, places: int = 3) -> Data
         .count()
     )
     narratives = materialize(_unit_vectors(narrative_words, CITATION_KEY, rarity, "weight"))
-    sections = _unit_vectors(section_words, ["section"], rarity, "rule_weight")
+    sections = materialize_as_table(
+        _unit_vectors(section_words, ["section"], rarity, "rule_weight")
+    )
     paragraphs = _unit_vectors(paragraph_words, ["section", RULE_KEY], rarity, "rule_weight")
     cosine = F.round(F.sum(F.col("weight") * F.col("rule_weight")), 9)
 
     ranking = Window.partitionBy(*CITATION_KEY).orderBy(F.desc("similarity"), "section")
     closest = (
-        lookup_join(narratives, sections, "word", "inner")
+        lookup_join(spread(narratives, *CITATION_KEY), sections, "word", "inner")
         .groupBy(*CITATION_KEY, "section")
         .agg(cosine.alias("similarity"))
         .withColumn("place", F.row_number().over(ranking))
@@ -94,28 +98,53 @@ def suggest_rules(lines: DataFrame, catalog: DataFrame, places: int = 3) -> Data
         .groupBy(*suggestion)
         .agg(F.min(F.struct(-F.col("fit"), RULE_KEY))[RULE_KEY].alias(RULE_KEY))
     )
-    return with_rule_text(best_paragraphs, catalog, "standard_title", "paragraph_text")
+    narrated = lines.dropna(subset=[*CITATION_KEY, "line_text"]).select(*CITATION_KEY).distinct()
+    suggested = narrated.join(best_paragraphs, CITATION_KEY, "left")
+    return with_rule_text(suggested, catalog, "standard_title", "paragraph_text")
 
 
 def _classify(training: DataFrame, unseen: DataFrame) -> DataFrame:
-    size = training.count()
+    """Naive Bayes whose model is a table of (word, section, evidence), applied by a join.
+
+    A section's words are smoothed with the general language. A word that a section never used then
+    gives it no evidence at all, so only pairs that were seen need a row.
+    """
+    sizes = materialize_as_table(training.groupBy("section").agg(F.count("*").alias("examples")))
+    commonest = F.min(F.struct(-F.col("examples"), "section"))["section"]
+    size, fallback = sizes.agg(F.sum("examples"), commonest).first()
     if not size:
         return unseen.withColumn("predicted_section", F.lit(None).cast("string"))
-    sections = StringIndexer(inputCol="section", outputCol="label").fit(training)
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        maxDF=boilerplate_threshold(size),
-    ).fit(training)
-    if len(sections.labels) == 1 or not counter.vocabulary:
-        return unseen.withColumn("predicted_section", F.lit(sections.labels[0]))
-
-    model = NaiveBayes(smoothing=0.1).fit(sections.transform(counter.transform(training)))
-    name = IndexToString(
-        inputCol="prediction", outputCol="predicted_section", labels=sections.labels
+
+    used = spread(unseen, *CITATION_KEY).select(*CITATION_KEY, _each_word())
+    scores = (
+        lookup_join(used, materialize_as_table(_evidence(training, size)), "word", "inner")
+        .groupBy(*CITATION_KEY, "section")
+        .agg(F.sum("evidence").alias("evidence"))
+    )
+    score = F.round(F.col("evidence") + F.log("examples"), 6)
+    best = (
+        lookup_join(scores, sizes, "section")
+        .groupBy(*CITATION_KEY)
+        .agg(F.min(F.struct(-score, "section"))["section"].alias("predicted_section"))
     )
-    return name.transform(model.transform(counter.transform(unseen)))
+    return unseen.join(best, CITATION_KEY, "left").fillna({"predicted_section": fallback})
+
+
+def _evidence(training: DataFrame, size: int) -> DataFrame:
+    """What each word says for each section, played down by how many narratives use the word."""
+    pairs = materialize_as_table(training.select("section", _each_word()).groupBy(1, 2).count())
+    [total] = pairs.agg(F.sum("count")).first()
+    for name in ("section", "word"):
+        totals = pairs.groupBy(name).agg(F.sum("count").alias(f"of_{name}"))
+        pairs = materialize_as_table(lookup_join(pairs, totals, name))
+    lift = F.col("count") / F.col("of_section") / (F.col("of_word") / total)
+    odds = F.log1p(lift * (1 - GENERAL_SHARE) / GENERAL_SHARE)
+    weight = F.tanh(inverse_frequency(F.col("of_word"), size) / 4)
+    return pairs.select("word", "section", (weight * odds).alias("evidence"))
+
+
+def _each_word() -> Column:
+    return F.explode(F.array_distinct("words")).alias("word")
 
 
 def _paragraph_words(catalog: DataFrame) -> DataFrame:
@@ -129,14 +158,10 @@ def _paragraph_words(catalog: DataFrame) -> DataFrame:
 
 
 def _rarity(section_words: DataFrame) -> DataFrame:
-    """The catalog's words that are no form language, with their inverse section frequency."""
+    """Every word of the catalog, with its inverse section frequency."""
     sections = section_words.select("section").distinct().count()
-    return (
-        section_words.groupBy("word")
-        .count()
-        .where(F.col("count") <= boilerplate_threshold(sections))
-        .select("word", F.log1p(sections / F.col("count")).alias("rarity"))
-    )
+    rarity = inverse_frequency(F.count("*"), sections)
+    return section_words.groupBy("word").agg(rarity.alias("rarity"))
 
 
 def _unit_vectors(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewarden.models.employer_names import resolve_employer_names
-from sitewarden.models.hazards import hazard_topics
+from sitewarden.models.hazards import RESIDUAL_TERMS, hazard_topics
 from sitewarden.models.outcomes import predict_penalty, predict_violation_found
 from sitewarden.models.sections import (
     predict_cited_section,
@@ -90,17 +90,33 @@ def test_models_answer_even_with_nothing_to_learn_from(table):
 
 
 @pytest.mark.parametrize(
-    "query", [models.predict_violation_found, models.predict_penalty, models.predict_cited_section]
+    "name",
+    [
+        "predict_violation_found",
+        "predict_penalty",
+        "predict_cited_section",
+        "accident_hazard_topics",
+        "resolve_employer_names",
+    ],
 )
-def test_predictions_are_never_null_on_awkward_rows(spark, awkward_dir, query):
-    predictions = [row[-1] for row in query(spark, str(awkward_dir)).collect()]
+def test_predictions_are_never_null(name, result):
+    predictions = [row[-1] for row in result.collect()]
     assert predictions
     assert all(value is not None and value == value for value in predictions)
 
 
+@pytest.mark.parametrize("name", ["suggest_rules_for_general_duty"])
+def test_each_place_is_given_once(name, result):
+    places = rows_of(result, *CITATION_KEY, "place")
+    assert len(places) == len(set(places))
+
+
 def test_suggestions_often_include_the_section_that_was_really_cited(spark, sample):
     violations, lines = read_tables(spark, sample, "violation", "violation_gen_duty_std")
     suggested = suggest_rules(lines, combine_catalogs(spark, sample)).toPandas()
+    narrated = lines.dropna(subset=[*CITATION_KEY, "line_text"]).select(CITATION_KEY).distinct()
+    assert len(suggested.groupby(CITATION_KEY)) == narrated.count()
+    suggested = suggested.dropna(subset="place")
     cited = with_section(violations).select(*CITATION_KEY, "section").distinct().toPandas()
     both = suggested.merge(cited[cited.section.isin(suggested.section)], on=CITATION_KEY)
     hits = (both.section_x == both.section_y).groupby([both[key] for key in CITATION_KEY]).any()
@@ -124,24 +140,67 @@ def test_only_general_duty_citations_get_suggestions(table):
         ),
         table("standards", *rules),
     )
-    assert rows_of(found, "activity_nr", "place", "standard_paragraph") == [(1, 1, "1(b)")]
+    suggested = rows_of(found, "activity_nr", "place", "standard_paragraph")
+    assert suggested == [(1, 1, "1(b)"), (3, None, None)]
 
 
-def test_topics_separate_distinct_hazards(table):
+@pytest.mark.parametrize("size", [40, 42, 4000])
+def test_topics_separate_distinct_hazards_at_any_size(table, size):
     themes = ["LADDER, rung", "trench,SHORING"]
-    accidents = [{"summary_nr": n, "event_keyword": themes[n % 2]} for n in range(30)]
-    stories = [{"summary_nr": n, "abstract_text": "A worker was hurt"} for n in (*range(31), None)]
+    accidents = [{"summary_nr": n, "event_keyword": themes[n % 2]} for n in range(size)]
+    told = (*range(size + 1), None)
+    stories = [{"summary_nr": n, "abstract_text": "A worker was hurt"} for n in told]
     found = hazard_topics(
-        table("accident", *accidents, *accidents, {"summary_nr": 30}),
+        table("accident", *accidents, *accidents, {"summary_nr": size}),
         table("accident_abstract", *stories),
         topics=2,
     )
     groups = found.groupBy("topic", F.substring_index("topic_terms", ",", 2))
     assert rows_of(groups.agg(F.count("*"), F.min("summary_nr")).drop("topic")) == [
-        (None, 1, 30),
-        ("ladder, rung", 15, 0),
-        ("shoring, trench", 15, 1),
+        (RESIDUAL_TERMS, 1, size),
+        ("ladder, rung", size // 2, 0),
+        ("shoring, trench", size // 2, 1),
+    ]
+
+
+@pytest.mark.parametrize("size", [0, 40_000])
+def test_every_accident_gets_a_topic_however_many_words_recur(spark, table, size):
+    keyword = F.concat(F.lit("word"), F.col("id") % 20_000).alias("event_keyword")
+    numbered = spark.range(size).select(F.col("id").alias("summary_nr"), keyword)
+    accidents = table("accident").unionByName(numbered, allowMissingColumns=True)
+    assert hazard_topics(accidents, table("accident_abstract")).dropna().count() == size
+
+
+@pytest.mark.parametrize("size", [40, 42, 4000])
+def test_separable_sections_are_told_apart_at_any_size(table, size):
+    rows = [
+        {"activity_nr": n, "citation_id": "1", "load_dt": datetime(2019 + (n >= size), 1, 1)}
+        for n in range(size + 10)
     ]
+    texts = ["The employer left a ladder unsecured", "The employer left a trench unshored"]
+    predicted = predict_cited_section(
+        table("violation", *[{**row, "standard": "AB"[n % 2]} for n, row in enumerate(rows)]),
+        table(
+            "violation_gen_duty_std",
+            *[{**row, "line_text": texts[n % 2]} for n, row in enumerate(rows)],
+        ),
+        table("standards", {"standard_paragraph": "A"}, {"standard_paragraph": "B"}),
+        LOADED_CUTOFF,
+    )
+    assert rows_of(predicted, "section", "predicted_section") == [("A", "A")] * 5 + [("B", "B")] * 5
+
+
+def test_thousands_of_industries_each_keep_their_own_risk(table):
+    industries = 3000
+    opened = [
+        {"activity_nr": n, "naics_code": f"11{n % industries}", "open_date": date(year, 6, 1)}
+        for n, year in enumerate([2017] * industries + [2018] * industries + [2019] * industries)
+    ]
+    cited = [{"activity_nr": n, "citation_id": "1"} for n in range(0, len(opened), 2)]
+    risk = predict_violation_found(
+        table("inspection", *opened), table("violation", *cited), OPENED_CUTOFF
+    )
+    assert risk.where(F.col("cited") == (F.col("probability") > 0.5)).count() == industries
 
 
 def test_spellings_merge_but_similar_firms_elsewhere_do_not(table):

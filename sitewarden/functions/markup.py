@@ -16,7 +16,7 @@ from sitewarden.functions.entities import decode_entities
 _NAME_END = r"(?=[\s/>])"
 _RAW_TEXT_START = rf"<(?:script|style){_NAME_END}"
 _HIDDEN = (
-    r"<!--.*?(?:-->|\z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\z))"
     rf"|<(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*+>|\z)"
     r"|<[!?][^>]*+>?"
 )
@@ -139,6 +139,28 @@ def nested_elements(markup: ColumnOrName, name: str, **classes: str) -> Column:
     return let(all_matches(as_column(markup), f"({boundary}{content_before(boundary)})"), assemble)
 
 
+def list_items(markup: ColumnOrName) -> Column:
+    """Start tag and content of each ``li``, nested ones too. End tags may be left out."""
+    up_to_list_tag = content_before(f"</?(?i:li|[uo]l){_NAME_END}")
+    still_open = f"(?:{start_tag('li')}|{end_tag('[uo]l')}){up_to_list_tag}"
+    implied_end = f"({still_open})(?={start_tag('li')}|{end_tag('[uo]l')})"
+    return nested_elements(F.regexp_replace(markup, implied_end, "$1</li>"), "li")
+
+
+def without_elements(markup: ColumnOrName, name: str) -> Column:
+    """Markup without the elements of one kind. One that is never closed runs to the end."""
+
+    def step(state: Column, part: Column) -> Column:
+        opens, closes = (part.rlike(f"^{tag(name)}").cast("int") for tag in (start_tag, end_tag))
+        depth = F.greatest(state["depth"] + opens - closes, F.lit(0))
+        kept = F.concat(state["kept"], F.when(depth == 0, part).otherwise(""))
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    parts = F.split(markup, f"(?=</?(?i:{name}){_NAME_END})")
+    outside = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.aggregate(parts, outside, step)["kept"]
+
+
 def _spans(parts: Column) -> Column:
     """Pair the index of each part that starts an element with that of the part that ends it.
 

@@ -14,12 +14,13 @@ from sitewarden.functions.markup import (
     content_before,
     end_tag,
     first_match,
-    flat_elements,
+    list_items,
     nested_elements,
     plain_text,
     start_tag,
     tag_with_attribute,
     visible_markup,
+    without_elements,
 )
 from sitewarden.operators.columns import with_computed
 from sitewarden.operators.joins import lookup_join
@@ -63,16 +64,15 @@ def page_texts(pages: DataFrame) -> DataFrame:
 def listed_pages(
     pages: DataFrame, index_url: str, parts: Sequence[str] = SAFETY_PARTS
 ) -> DataFrame:
-    """The current rule pages that the index leads to, with their header fields.
+    """The current rule pages that the index leads to, with header fields and numbered ``blocks``.
 
     A page whose header is absent or short has a ``reject_reason`` and no fields.
     """
     listed = listed_rule_urls(pages, index_url, parts).select("url")
     header = F.get(nested_elements("markup", "ul", exact_class=HEADER_CLASS), 0)
-    label = start_tag("strong") + content_before(end_tag("strong"))
     values = F.transform(
-        F.slice(flat_elements(header, "li"), 1, len(HEADER_FIELDS)),
-        lambda item: plain_text(F.regexp_replace(item, label, "")),
+        F.slice(list_items(header), 1, len(HEADER_FIELDS)),
+        lambda item: plain_text(without_elements(item, "strong")),
     )
     reason = F.when(F.col("values").isNull(), "no_header").when(
         F.size("values") < len(HEADER_FIELDS), "short_header"
@@ -82,8 +82,9 @@ def listed_pages(
         for place, name in enumerate(HEADER_FIELDS)
     ]
     current = current_pages(pages.where(is_rule_url("url")))
+    blocks = F.when(reason.isNull(), _numbered(_blocks("markup")))
     return with_computed(current.join(listed, "url"), values=values).select(
-        "url", *fields, reason.alias("reject_reason"), "markup"
+        "url", *fields, reason.alias("reject_reason"), blocks.alias("blocks")
     )
 
 
@@ -95,7 +96,7 @@ def federal_catalog(listed: DataFrame) -> DataFrame:
     section = F.struct(
         F.col("standard_number").alias(RULE_KEY), F.col("standard_title").alias("paragraph_text")
     )
-    entries = F.array_append(_numbered(_blocks("markup")), section)
+    entries = F.array_append("blocks", section)
     sound = listed.where(F.col("reject_reason").isNull())
     return in_catalog_order(sound.select(*HEADER_FIELDS, F.inline(entries)))
 

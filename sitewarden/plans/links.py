@@ -42,10 +42,16 @@ def stored_urls(pages: DataFrame) -> DataFrame:
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
-    """Every link of every fetch, in page order and made absolute."""
+    """Every link of every fetch, in page order and made absolute.
+
+    Links are taken out before repeated fetches are dropped, so no page crosses a shuffle.
+    """
     written = all_matches(visible_markup("html"), tag_with_attribute("a", "href"))
-    links = successful_fetches(pages).select(
-        "url", "fetched_at", F.posexplode(written).alias("pos", "written")
+    fetches = pages.where(F.col("html").isNotNull()).select(
+        "url", "fetched_at", F.xxhash64("html"), written.alias("all_written")
+    )
+    links = fetches.distinct().select(
+        "url", "fetched_at", F.posexplode(F.concat("all_written")).alias("pos", "written")
     )
     decoded = decode_entities(F.col("written"), in_attribute=True)
     links = with_computed(links, link=F.btrim(decoded, F.lit(" \t\n\f\r")))

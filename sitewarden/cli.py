@@ -8,10 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.jobs.catalogs import lookup_table, refresh_catalog
+from sitewarden.functions.citations import STATE_PREFIX
+from sitewarden.jobs.catalogs import refresh_catalog
 from sitewarden.jobs.consolidation import consolidate
 from sitewarden.jobs.inspections_report import publish_inspections_report
 from sitewarden.jobs.nightly import run_nightly
+from sitewarden.jobs.retention import superseded_folders
 from sitewarden.jobs.violations_report import publish_national_report, publish_violations_report
 from sitewarden.plans.catalog import combine_catalogs, in_catalog_order
 from sitewarden.plans.inspections import Scope
@@ -20,7 +22,7 @@ from sitewarden.plans.state_rules import StateSite
 from sitewarden.queries import named_queries
 from sitewarden.session import build_session
 from sitewarden.sources.snapshots import DEFAULT_LAYOUT, ArchiveLayout, list_landed_files
-from sitewarden.sources.tables import InputError, publish_table, read_checked
+from sitewarden.sources.tables import InputError, lookup_table, publish_table, read_checked
 from sitewarden.streaming import archives, inspections, matching, narratives, violations
 from sitewarden.streaming.runner import read_landing, run
 
@@ -47,6 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:34}{query.__doc__}")
         return
+    arguments.data = arguments.data or ["."]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in arguments.conf)
@@ -85,7 +88,12 @@ def _catalog(spark: SparkSession, arguments: Arguments) -> None:
     lookup = lookup_table(spark, arguments.output)
     if arguments.start_from_catalogs and lookup.last_commit() is None:
         lookup.replace(in_catalog_order(_catalog_on_file(spark, arguments)))
-    site = StateSite(arguments.division_url, section_class=arguments.section_class)
+    site = StateSite(
+        arguments.division_url,
+        tuple(arguments.divisions),
+        arguments.rule_prefix,
+        arguments.section_class,
+    )
     merged = refresh_catalog(pages, arguments.output, arguments.index_url, site, arguments.parts)
     merged.groupBy("merge_action").count().show()
 
@@ -99,7 +107,7 @@ def _violations_report(spark: SparkSession, arguments: Arguments) -> None:
 def _national_report(spark: SparkSession, arguments: Arguments) -> None:
     """Publish the violations of all states and years."""
     inputs = _violation_inputs(spark, arguments)
-    publish_national_report(*inputs, arguments.output, arguments.rules_state)
+    publish_national_report(*inputs, arguments.output, arguments.rules_state, arguments.code_prefix)
 
 
 def _inspections_report(spark: SparkSession, arguments: Arguments) -> None:
@@ -113,13 +121,19 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     job, tables = STREAMING_JOBS[arguments.job]
     static = {}
     if job is inspections.report_new_inspections:
-        cited, gazetteer = read_checked(spark, arguments.data, "violation", "gazetteer")
-        static = {"violations": cited, "gazetteer": gazetteer, "scope": _scope(arguments)}
+        _, gazetteer = read_checked(spark, arguments.data, "violation", "gazetteer")
+        static = {
+            "violations": lambda: read_checked(spark, arguments.data, "violation")[0],
+            "points": inspections.fixed_points(gazetteer),
+            "scope": _scope(arguments),
+        }
     elif job is violations.feed_new_citations:
-        static = {"catalog": _catalog_on_file(spark, arguments)}
+        catalog = _catalog_on_file(spark, arguments)
+        static = {"catalog": catalog, "code_prefix": arguments.code_prefix}
     streams = [read_landing(spark, arguments.landing, table) for table in tables]
     if job is archives.ingest_archives:
         streams = [archives.watch_landed_files(spark, arguments.landing)]
+        static = {"layout": ArchiveLayout(arguments.prefix)}
     run(job(*streams, output_dir=arguments.output, **static), arguments.every)
 
 
@@ -132,6 +146,12 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
         result.show()
 
 
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """List the old commits and replaced exports below --output that may be deleted."""
+    for folder in superseded_folders(spark, arguments.output):
+        print(folder)
+
+
 def _landed_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.landing:
         return list_landed_files(spark, arguments.landing)
@@ -150,7 +170,7 @@ def _violation_inputs(spark: SparkSession, arguments: Arguments) -> list[DataFra
 def _scope(arguments: Arguments) -> Scope:
     if not (arguments.state and arguments.opened_after):
         raise InputError("this job needs --state and --opened-after")
-    return Scope(arguments.state, arguments.opened_after)
+    return Scope(arguments.state, arguments.opened_after, arguments.code_prefix)
 
 
 def _show_loads(log: DataFrame) -> None:
@@ -169,7 +189,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(handler=handler)
         sub.add_argument("--master", help="such as local[*]; leave out under spark-submit")
         sub.add_argument("--conf", action="append", default=[], help="a Spark setting, key=value")
-        sub.add_argument("--data", default=".", help="folder of the input tables")
+        sub.add_argument(
+            "--data",
+            action="append",
+            help="a folder of input tables, or the output of consolidate or catalog; may repeat",
+        )
         sub.add_argument("--output", required=handler is not _query, help="folder to write below")
         return sub
 
@@ -181,12 +205,16 @@ def _parser() -> argparse.ArgumentParser:
     inspections_report = command("inspections-report", _inspections_report)
     stream = command("stream", _stream)
     query = command("query", _query)
+    command("superseded", _superseded)
 
     for sub in (nightly, consolidation):
         sub.add_argument("--run-date", type=date.fromisoformat, required=True)
         sub.add_argument("--landing", help="folder of ZIP files, in place of landed_archives")
-        sub.add_argument("--prefix", default=DEFAULT_LAYOUT.prefix, help="of the archives' names")
         sub.add_argument("--full-history", action="store_true", help="read the old shards too")
+    for sub in (nightly, consolidation, stream):
+        sub.add_argument("--prefix", default=DEFAULT_LAYOUT.prefix, help="of the archives' names")
+    for sub in (nightly, violations_report, national_report, inspections_report, stream):
+        sub.add_argument("--code-prefix", default=STATE_PREFIX, help="of the state's rule codes")
     for sub in (nightly, violations_report, inspections_report, stream):
         sub.add_argument("--state", required=sub is not stream)
         sub.add_argument("--opened-after", type=date.fromisoformat, required=sub is not stream)
@@ -196,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--index-url", required=True)
     catalog.add_argument("--parts", nargs="+", default=SAFETY_PARTS)
     catalog.add_argument("--division-url", required=True, help="with {} for the division number")
+    catalog.add_argument("--divisions", nargs="+", type=int, default=StateSite.divisions)
+    catalog.add_argument("--rule-prefix", default=StateSite.rule_prefix, help="of state rules")
     catalog.add_argument("--section-class", default=StateSite.section_class)
     catalog.add_argument(
         "--start-from-catalogs",

@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from sitewarden.jobs.merges import merge_into
-from sitewarden.plans.catalog import RULE_KEY, combine_catalogs, in_catalog_order
+from sitewarden.plans.catalog import combine_catalogs, in_catalog_order
 from sitewarden.plans.federal_rules import federal_catalog, listed_pages, rejected_pages
 from sitewarden.plans.links import SAFETY_PARTS
 from sitewarden.plans.state_rules import StateSite, state_catalog
 from sitewarden.schemas import CATALOG
-from sitewarden.sources.commits import KeyedTable
 from sitewarden.sources.csv_files import read_csv, write_csv
-from sitewarden.sources.tables import check_inputs
+from sitewarden.sources.tables import check_inputs, lookup_table
 from sitewarden.workspace import materialize, run_together
 
 
@@ -56,11 +55,6 @@ def publish_catalogs(
     return combine_catalogs(federal, state)
 
 
-def lookup_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored lookup table, with one row per rule number."""
-    return KeyedTable(spark, f"{output_dir}/rule_lookup", [RULE_KEY])
-
-
 def refresh_catalog(
     pages: DataFrame,
     output_dir: str,

@@ -1,32 +1,24 @@
-"""Consolidating the offices' landed archives into one table per dataset.
-
-An output folder holds ``tables/<dataset>``, ``quarantine`` and ``load_log``. A run adds one commit
-to each and writes the log last. Readers take each office's rows from the commit that the log names
-for it, so a run takes effect in all seven tables at once, or not at all.
-"""
+"""Consolidating the offices' landed archives into one table per dataset."""
 
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
-from functools import cached_property, partial, reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from sitewarden.functions.common import or_zero
-from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.versions import latest
-from sitewarden.schemas import BIGINT, DATASETS, DATE, INT, TEXT, schema_of
-from sitewarden.sources.archives import (
-    EXTRA_FIELDS,
-    count_records,
-    read_records,
-    rejected_records,
-    typed_rows,
-)
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from sitewarden.schemas import DATASETS
+from sitewarden.sources.archives import count_records, read_records, rejected_records, typed_rows
 from sitewarden.sources.commits import COMMIT, AppendTable
+from sitewarden.sources.consolidated import (
+    LOAD_LOG,
+    ORIGIN,
+    SOURCE,
+    dataset_table,
+    load_log,
+    quarantine_table,
+)
 from sitewarden.sources.snapshots import (
     DEFAULT_LAYOUT,
     ArchiveLayout,
@@ -37,46 +29,19 @@ from sitewarden.workspace import run_together, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-SOURCE = ["folder", "dataset"]
-ORIGIN = schema_of(folder=TEXT, snapshot_date=DATE, shard=INT)
-LOAD_LOG = schema_of(
-    folder=TEXT,
-    dataset=TEXT,
-    status=TEXT,
-    snapshot_date=DATE,
-    members_read=BIGINT,
-    rows_loaded=BIGINT,
-    rows_rejected=BIGINT,
-)
-
-
-def dataset_table(spark: SparkSession, output_dir: str, dataset: str) -> AppendTable:
-    """Where one dataset's records go: their origin, the declared columns, then any others."""
-    schema = StructType([*ORIGIN, *DATASETS[dataset], *schema_of(extra_fields=EXTRA_FIELDS)])
-    return AppendTable(spark, f"{output_dir}/tables/{dataset}", schema)
-
-
-def quarantine_table(spark: SparkSession, output_dir: str) -> AppendTable:
-    """Where bad records go."""
-    return AppendTable(spark, f"{output_dir}/quarantine")
-
-
-def load_log(spark: SparkSession, output_dir: str) -> AppendTable:
-    """Where each run says what became of every office's snapshot of every dataset."""
-    return AppendTable(spark, f"{output_dir}/load_log", LOAD_LOG)
-
 
 @contextmanager
-def loading(records: DataFrame, output_dir: str, commit: int) -> Iterator[DataFrame]:
-    """Write checked records to their tables and the quarantine; yields each archive's counts.
+def loading(
+    archives: DataFrame, full_history: bool, layout: ArchiveLayout, output_dir: str, commit: int
+) -> Iterator[DataFrame]:
+    """Write the archives' records to their tables and the quarantine; yields each one's counts.
 
-    The records are staged by dataset and verdict, so every archive is inflated and checked once
+    The records are staged by dataset and verdict, so every member is inflated and checked once
     and each of the eight writes reads only its own share. The counts can be used within the block.
     """
-    spark = records.sparkSession
+    spark = archives.sparkSession
     with scratch_folder(spark, "records") as scratch:
-        records.write.partitionBy("dataset", "verdict").parquet(f"{scratch}/checked")
-        staged = spark.read.schema(records.schema).parquet(f"{scratch}/checked")
+        staged = read_records(archives, full_history, layout, staging_dir=scratch)
 
         def write_dataset(dataset: str) -> None:
             rows = typed_rows(staged, dataset, *ORIGIN.names)
@@ -90,71 +55,6 @@ def loading(records: DataFrame, output_dir: str, commit: int) -> Iterator[DataFr
         yield count_records(staged)
 
 
-class ConsolidatedTables:
-    """An output folder of :func:`consolidate`, as the last run before it was opened left it."""
-
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.spark = spark
-        self.output_dir = output_dir
-        log = load_log(spark, output_dir)
-        self.commits = log.commits()
-        self.log = log.read_commits(self.commits)
-
-    def read(self, dataset: str) -> DataFrame:
-        """One dataset's rows: for each office, those of the last snapshot that loaded."""
-        table = dataset_table(self.spark, self.output_dir, dataset)
-        commits = self._live_commits[dataset]
-        rows = table.read_commits(commits[-1:])
-        if len(commits) > 1:
-            held = self.holdings().where(F.col("dataset") == dataset)
-            older = table.read_commits(commits[:-1])
-            rows = rows.union(lookup_join(older, held, ["folder", COMMIT], "left_semi"))
-        return rows.drop(COMMIT)
-
-    def holdings(self) -> DataFrame:
-        """For each folder and dataset ever loaded, the snapshot now held and its commit."""
-        loads = self.log.where(F.col("status") == "loaded")
-        return latest(loads.select(*SOURCE, "snapshot_date", COMMIT), SOURCE, COMMIT)
-
-    def quarantine(self) -> DataFrame:
-        """The bad records of the snapshots that are now held."""
-        rejected = quarantine_table(self.spark, self.output_dir).read_commits(self.commits)
-        return lookup_join(rejected, self.holdings(), [*SOURCE, COMMIT], "left_semi").drop(COMMIT)
-
-    def freshness(self) -> DataFrame:
-        """Per folder and dataset: ``refreshed`` by the last run, ``stale`` or ``absent``."""
-        keys = [self.read(name).select("folder", F.lit(name).alias("dataset")) for name in DATASETS]
-        sizes = reduce(DataFrame.union, keys).groupBy(*SOURCE).agg(F.count("*").alias("rows_held"))
-        status = (
-            F.when(F.col(COMMIT).isNull(), "absent")
-            .when(F.col(COMMIT).isin(self.commits[-1:]), "refreshed")
-            .otherwise("stale")
-        )
-        return (
-            self.log.select(*SOURCE)
-            .distinct()
-            .join(self.holdings(), SOURCE, "left")
-            .join(sizes, SOURCE, "left")
-            .select(*SOURCE, status.alias("status"), "snapshot_date", or_zero("rows_held"))
-        )
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that are no longer read, for whoever manages storage to expire."""
-        return [
-            dataset_table(self.spark, self.output_dir, dataset).folder_of(commit)
-            for dataset, live in self._live_commits.items()
-            for commit in self.commits
-            if commit not in live
-        ]
-
-    @cached_property
-    def _live_commits(self) -> dict[str, list[int]]:
-        if len(self.commits) < 2:
-            return dict.fromkeys(DATASETS, self.commits)
-        held = self.holdings().groupBy("dataset").agg(F.sort_array(F.collect_set(COMMIT)))
-        return dict.fromkeys(DATASETS, []) | dict(held.collect())
-
-
 def consolidate(
     files: DataFrame,
     output_dir: str,
@@ -170,8 +70,8 @@ def consolidate(
     """
     log = load_log(files.sparkSession, output_dir)
     commit = log.next_commit()
-    records = read_records(chosen_archives(files, run_date, layout), full_history, layout)
-    with loading(records, output_dir, commit) as counts:
+    archives = chosen_archives(files, run_date, layout)
+    with loading(archives, full_history, layout, output_dir, commit) as counts:
         expected = select_snapshots(files, run_date, layout).select(*SOURCE)
         outcome = expected.join(counts, SOURCE, "left").fillna({"status": "missing"}).fillna(0)
         log.append(outcome.select(LOAD_LOG.names), commit)
@@ -182,9 +82,15 @@ def consolidate(
 def quarantine_records(
     files: DataFrame, output_dir: str, run_date: date, layout: ArchiveLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Check all shards of a run's snapshots without loading them; returns the quarantined."""
-    quarantine = quarantine_table(files.sparkSession, output_dir)
+    """Check all shards of a run's snapshots without loading them; returns the bad records.
+
+    They are kept in ``check_quarantine``, apart from those of the snapshots that were loaded.
+    """
+    spark = files.sparkSession
+    quarantine = AppendTable(spark, f"{output_dir}/check_quarantine")
     commit = quarantine.next_commit()
-    records = read_records(chosen_archives(files, run_date, layout), True, layout)
-    quarantine.append(rejected_records(records), commit)
+    archives = chosen_archives(files, run_date, layout)
+    with scratch_folder(spark, "records") as scratch:
+        records = read_records(archives, True, layout, staging_dir=scratch)
+        quarantine.append(rejected_records(records), commit)
     return quarantine.read_commits([commit]).drop(COMMIT)

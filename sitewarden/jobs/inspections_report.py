@@ -17,7 +17,7 @@ from sitewarden.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
 from sitewarden.sources.commits import AppendTable
 from sitewarden.sources.csv_files import publish_csv
 from sitewarden.sources.tables import check_inputs
-from sitewarden.workspace import materialize
+from sitewarden.workspace import materialize_as_table
 
 logger = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ class InspectionsRun:
         self.in_range = scope.number_range(unseen)
         self.violations = violations.where(self.in_range)
         in_scope = scope_inspections(inspections.where(self.in_range), scope)
-        self.reported = materialize(with_locations(in_scope, gazetteer))
+        self.reported = materialize_as_table(with_locations(in_scope, gazetteer))
 
     def store_locations(self) -> None:
         """Store the locations that were found, unless the inspection already has one there."""

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.common import or_zero
-from sitewarden.jobs.consolidation import ConsolidatedTables, consolidate
+from sitewarden.jobs.consolidation import consolidate
 from sitewarden.jobs.inspections_report import publish_inspections_report
-from sitewarden.jobs.merges import usable_inspections
 from sitewarden.jobs.violations_report import publish_violations_report
 from sitewarden.plans.catalog import combine_catalogs, with_rule_text
 from sitewarden.plans.inspections import Scope
-from sitewarden.schemas import DATASETS
+from sitewarden.sources.consolidated import ConsolidatedTables
 from sitewarden.sources.snapshots import DEFAULT_LAYOUT, ArchiveLayout
 from sitewarden.sources.tables import check_inputs
 
@@ -66,10 +65,8 @@ def run_nightly(
     load_log = consolidate(files, output_dir, run_date, full_history, layout)
 
     tables = ConsolidatedTables(files.sparkSession, output_dir)
-    inspections = usable_inspections(tables.read("inspection"))
-    violations, lines = (
-        tables.read(name).select(DATASETS[name].names)
-        for name in ("violation", "violation_gen_duty_std")
+    inspections, violations, lines = map(
+        tables.as_input, ("inspection", "violation", "violation_gen_duty_std")
     )
     catalog = combine_catalogs(standards, state_standards)
     return NightlyResult(

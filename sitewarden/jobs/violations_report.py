@@ -1,10 +1,10 @@
 """Publishing the violations report."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sitewarden.functions.citations import STATE_PREFIX
 from sitewarden.plans.inspections import Scope
-from sitewarden.plans.reports import national_violations_report, violations_report
+from sitewarden.plans.reports import NATIONAL_FOLDERS, national_violations_report, violations_report
 from sitewarden.sources.csv_files import publish_csv
 from sitewarden.sources.tables import check_inputs, publish_table
 
@@ -30,17 +30,14 @@ def publish_national_report(
     catalog: DataFrame,
     output_dir: str,
     rules_state: str,
+    code_prefix: str = STATE_PREFIX,
 ) -> DataFrame:
-    """Replace ``national_report``, with one folder per state and year, and return its rows.
-
-    Folders are named after copies of the two columns, because a folder name cannot tell empty
-    text from null. Rebalancing gives a small folder one file and a large one many.
-    """
-    _check(inspections, violations, lines, catalog)
-    report = national_violations_report(inspections, violations, lines, catalog, rules_state)
-    folders = {"state": F.url_encode("site_state"), "year": F.col("open_year")}
-    by_folder = report.withColumns(folders).hint("rebalance", *folders)
-    return publish_table(by_folder, f"{output_dir}/national_report", list(folders)).drop(*folders)
+    """Replace ``national_report``, with one folder per state and year, and return its rows."""
+    inputs = inspections, violations, lines, catalog
+    _check(*inputs)
+    report = national_violations_report(*inputs, rules_state, code_prefix)
+    published = publish_table(report, f"{output_dir}/national_report", NATIONAL_FOLDERS)
+    return published.drop(*NATIONAL_FOLDERS)
 
 
 def _check(

@@ -9,9 +9,9 @@ from sitewarden.operators.lines import reassemble_text
 from sitewarden.operators.versions import latest
 from sitewarden.plans.catalog import with_section_title
 from sitewarden.plans.citations import with_section
-from sitewarden.plans.inspections import count_violations
+from sitewarden.plans.inspections import count_violations, restrict_to
 from sitewarden.plans.locations import inspected_sites
-from sitewarden.workspace import materialize
+from sitewarden.workspace import materialize, materialize_as_table
 
 DIED = 1
 FATALITY_MARK = "X"
@@ -45,8 +45,9 @@ def accidents_report(
         .agg(F.count("*").alias("injured"), F.count_if("died").alias("deaths"))
     )
     links = injuries.select("summary_nr", F.col("rel_insp_nr").alias("activity_nr"))
+    counts = count_violations(restrict_to(violations, links.select("activity_nr").distinct()))
     findings = (
-        lookup_join(links.dropna().distinct(), count_violations(violations), "activity_nr")
+        lookup_join(links.dropna().distinct(), counts, "activity_nr")
         .groupBy("summary_nr")
         .agg(F.count("*").alias("inspections"), F.sum("violations").alias("violations"))
     )
@@ -128,7 +129,9 @@ def last_inspection_before_accident(
         F.col("second_last")
     )
     priors = lookup_join(links, earlier, moment).withColumn("prior", prior).select("*", "prior.*")
-    return lookup_join(priors, count_violations(violations), "activity_nr").select(
+    priors = materialize_as_table(priors)
+    counts = count_violations(restrict_to(violations, priors.select("activity_nr").distinct()))
+    return lookup_join(priors, counts, "activity_nr").select(
         "summary_nr",
         "rel_insp_nr",
         "event_date",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.citations import (
+    STATE_PREFIX,
     cited_section,
     code_shape,
     enclosing_paragraphs,
@@ -19,11 +20,14 @@ from sitewarden.workspace import materialize_as_table
 
 
 def with_paragraph(
-    violations: DataFrame, name: str = RULE_KEY, legacy_zeros: bool = False
+    violations: DataFrame,
+    name: str = RULE_KEY,
+    legacy_zeros: bool = False,
+    state_prefix: str = STATE_PREFIX,
 ) -> DataFrame:
     """Add each row's ``standard`` in the form that the catalogs use."""
     # A column of its own keeps the state rewrite out of every branch of the federal one.
-    unprefixed = violations.withColumn("_code", normalize_state_citation("standard"))
+    unprefixed = violations.withColumn("_code", normalize_state_citation("standard", state_prefix))
     paragraph = normalize_federal_citation("_code", legacy_zeros)
     return with_computed(unprefixed, **{name: paragraph}).drop("_code")
 
@@ -209,6 +213,9 @@ def citation_rollup(violations: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(*measures, F.count("activity_nr").alias("inspections"))
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
     )
+    # A row of zeros makes sure of a grand total, also where nothing was cited.
+    zeros = [F.lit(0).alias(name) for name in ("depth", "violations")]
+    marked = marked.unionByName(violations.sparkSession.range(1).select(zeros), True)
     depth = F.col("depth")
     shown = [F.when(depth > place, F.col(level)).alias(level) for place, level in enumerate(levels)]
     counted = F.when(depth >= F.col("new_from_depth"), F.col("inspections")).otherwise(0)

@@ -14,7 +14,6 @@ from sitewarden.sources.snapshots import (
     chosen_archives,
     name_snapshots,
 )
-from sitewarden.workspace import materialize
 
 
 def load_dataset(
@@ -29,12 +28,6 @@ def load_dataset(
     return typed_rows(read_records(archives, full_history, layout), dataset, "folder", "shard")
 
 
-def extra_fields_as_text() -> Column:
-    """The undeclared fields of a record as ``name=value|name=value``; null if it has none."""
-    pairs = F.transform("extra_fields", lambda each: F.concat_ws("=", each["name"], each["value"]))
-    return _listed(pairs, "|")
-
-
 def schema_drift(headers: DataFrame) -> DataFrame:
     """The members whose header is not their dataset's declared columns in the declared order."""
     found, declared = F.col("header"), F.map_keys(declared_types())
@@ -61,11 +54,7 @@ def snapshot_changes(
     archives = name_snapshots(files, layout).where(
         (F.col("dataset") == "inspection") & F.col("snapshot_date").isin(old_date, new_date)
     )
-    records = materialize(
-        read_records(archives, True, layout).select(
-            "folder", "dataset", "snapshot_date", "readable", "verdict", "values", "extra_fields"
-        )
-    )
+    records = read_records(archives, True, layout)
     comparable = records.where("readable").groupBy("folder").count().where(F.col("count") == 2)
 
     content = [name for name in DATASETS["inspection"].names if name != "load_dt"]

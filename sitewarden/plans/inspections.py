@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitewarden.functions.citations import STATE_PREFIX
 from sitewarden.functions.common import dollars, or_zero
+from sitewarden.operators.joins import lookup_join
 from sitewarden.operators.keys import has_crowded_key, within_range_of
 from sitewarden.operators.sequences import hour_number, in_sequence
 from sitewarden.operators.versions import latest
@@ -14,10 +16,14 @@ from sitewarden.operators.versions import latest
 
 @dataclass(frozen=True)
 class Scope:
-    """What a report covers: one state's inspections that were opened after a day."""
+    """What a report covers: one state's inspections that were opened after a day.
+
+    ``code_prefix`` is how that state's inspectors begin the codes of its own rules.
+    """
 
     state: str
     opened_after: date
+    code_prefix: str = STATE_PREFIX
 
     def holds(self) -> Column:
         """Whether an inspection row is in scope; false, not null, if a value is missing."""
@@ -54,6 +60,11 @@ def since_bookmark(rows: DataFrame, bookmark: int | None) -> DataFrame:
     return rows if bookmark is None else rows.where(F.col("activity_nr") > bookmark)
 
 
+def restrict_to(rows: DataFrame, inspections: DataFrame) -> DataFrame:
+    """The rows that belong to one of ``inspections``, each as often as before."""
+    return lookup_join(rows, inspections.select("activity_nr"), "activity_nr", "left_semi")
+
+
 def count_violations(violations: DataFrame, distinct_citations: bool = False) -> DataFrame:
     """Per inspection number, the ``violations`` that have a citation id and their ``penalty``."""
     citations = [F.count_distinct("citation_id").alias("citations")] if distinct_citations else []

@@ -52,8 +52,13 @@ def known_points(gazetteer: DataFrame) -> DataFrame:
 
 def with_locations(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add the ``LOCATION_COLUMNS`` of each row's address, null if the gazetteer lacks it."""
+    return with_points(sites, known_points(gazetteer))
+
+
+def with_points(sites: DataFrame, points: DataFrame) -> DataFrame:
+    """:func:`with_locations` from :func:`known_points` that were prepared for many lookups."""
     keyed = with_computed(sites, address_key=address_key(assemble_address()))
-    located = lookup_join(keyed, known_points(gazetteer), "address_key")
+    located = lookup_join(keyed, points, "address_key")
     return located.drop("address_key").withColumn("geometry", point_text())
 
 

@@ -13,6 +13,11 @@ from sitewarden.operators.joins import lookup_join
 from sitewarden.operators.lines import reassemble_text
 from sitewarden.schemas import CITATION_KEY
 
+# A narrative gets one more copy for each so many characters, up to a bound, and the rows that
+# cite it are dealt out among the copies.
+CHARACTERS_PER_COPY = 8192
+MAX_COPIES = 256
+
 BM25_SATURATION = 1.2
 BM25_LENGTH_WEIGHT = 0.75
 
@@ -23,8 +28,47 @@ def reassemble_narratives(lines: DataFrame) -> DataFrame:
 
 
 def with_narratives(violations: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each violation's narrative as ``line_text``, null if it has none."""
-    return lookup_join(violations, reassemble_narratives(lines).drop("line_count"), CITATION_KEY)
+    """Add each violation's narrative as ``line_text``, null if it has none.
+
+    Make this the last step. A long narrative that is cited many times makes the result far larger
+    than the inputs. Several tasks share that work, and their rows should not be shuffled again.
+    """
+    cited, copies = _dealt_among_copies(violations, lines)
+    return lookup_join(cited, copies, [*CITATION_KEY, "_copy"]).drop("_copy")
+
+
+def with_narratives_sorted(
+    violations: DataFrame, lines: DataFrame, inspections: DataFrame, order: Sequence[str]
+) -> DataFrame:
+    """:func:`with_narratives` in the ``order`` of columns that came from ``inspections``.
+
+    Narratives are sorted in among the violations, each just before those that cite it, and handed
+    down to them. So only narrow rows are sorted.
+    """
+    cited, copies = _dealt_among_copies(violations, lines)
+    placed = lookup_join(copies, inspections.select("activity_nr", *order), "activity_nr", "inner")
+    keys = [*order, *CITATION_KEY, "_copy"]
+    so_far = Window.partitionBy(*keys).orderBy("_cites").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        cited.withColumn("_cites", F.lit(True))
+        .unionByName(placed.withColumn("_cites", F.lit(False)), allowMissingColumns=True)
+        .repartitionByRange(*keys)
+        .withColumn("line_text", F.first("line_text").over(so_far))
+        .where("_cites")
+        .drop("_copy", "_cites")
+    )
+
+
+def _dealt_among_copies(violations: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The violations, and the copies of all narratives, both with the number of their ``_copy``."""
+    count = F.least(F.floor(F.length("line_text") / CHARACTERS_PER_COPY) + 1, F.lit(MAX_COPIES))
+    narratives = reassemble_narratives(lines).dropna(subset="line_text")
+    narratives = narratives.select(*CITATION_KEY, "line_text", count.alias("_copies"))
+    long_ones = narratives.where(F.col("_copies") > 1).drop("line_text")
+    own_copy = F.pmod(F.xxhash64(F.struct("*")), F.coalesce("_copies", F.lit(1)))
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+    cited = lookup_join(violations, long_ones, CITATION_KEY).withColumn("_copy", own_copy)
+    return cited.drop("_copies"), narratives.withColumn("_copy", every_copy).drop("_copies")
 
 
 def narrative_defects(lines: DataFrame) -> DataFrame:

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitewarden.functions.citations import STATE_PREFIX
+from sitewarden.functions.common import null_if_empty
 from sitewarden.operators.joins import lookup_join
-from sitewarden.plans.catalog import RULE_KEY, with_rule_text
+from sitewarden.plans.catalog import RULE_DETAILS, RULE_KEY, with_rule_text
 from sitewarden.plans.citations import with_paragraph
 from sitewarden.plans.inspections import (
     Scope,
     current_inspections,
+    restrict_to,
     scope_inspections,
     with_violation_counts,
 )
 from sitewarden.plans.locations import LOCATION_COLUMNS
-from sitewarden.plans.narratives import with_narratives
+from sitewarden.plans.narratives import with_narratives, with_narratives_sorted
 from sitewarden.workspace import materialize_as_table
 
-
-def restrict_to(rows: DataFrame, inspections: DataFrame) -> DataFrame:
-    """The rows that belong to one of ``inspections``, each as often as before."""
-    return lookup_join(rows, inspections.select("activity_nr"), "activity_nr", "left_semi")
+# Copies of two columns that name folders. A folder name cannot tell empty text from null.
+NATIONAL_FOLDERS = ("state", "year")
 
 
 def violations_report(
@@ -33,17 +34,17 @@ def violations_report(
 
     Both large inputs are cut down to the scope first, by a range of numbers in the scan and then
     exactly, so no narrative is assembled and no code is rewritten for the rest of the country.
+    Narratives come last, so that no row is shuffled with one.
     """
     in_range = scope.number_range(inspections)
     deciding = inspections.select("activity_nr", "site_state", "open_date", "load_dt")
     in_scope = materialize_as_table(
         scope_inspections(deciding.where(in_range), scope).select("activity_nr")
     )
-    narrated = with_narratives(
-        restrict_to(violations.where(in_range), in_scope),
-        restrict_to(lines.where(in_range), in_scope),
-    )
-    return with_rule_text(with_paragraph(narrated), catalog)
+    cited = restrict_to(violations.where(in_range), in_scope)
+    explained = with_rule_text(with_paragraph(cited, state_prefix=scope.code_prefix), catalog)
+    narrated = with_narratives(explained, restrict_to(lines.where(in_range), in_scope))
+    return narrated.select(*violations.columns, "line_text", RULE_KEY, *RULE_DETAILS)
 
 
 def national_violations_report(
@@ -52,27 +53,47 @@ def national_violations_report(
     lines: DataFrame,
     catalog: DataFrame,
     rules_state: str,
+    code_prefix: str = STATE_PREFIX,
 ) -> DataFrame:
-    """The violations of all states and years. The state rules apply in ``rules_state`` only."""
+    """The violations of all states and years. The state rules apply in ``rules_state`` only.
+
+    Rows come sorted by ``NATIONAL_FOLDERS``, ready to be written without moving them again.
+    """
     places = current_inspections(inspections, "site_state", "open_date").select(
-        "activity_nr", "site_state", F.year("open_date").alias("open_year")
+        "activity_nr",
+        "site_state",
+        null_if_empty(F.url_encode("site_state")).alias("state"),
+        F.year("open_date").alias("year"),
+    )
+    places = materialize_as_table(places)
+    # The hash stands in for the other columns, by which a hot citation's rows are told apart.
+    cited = with_paragraph(violations, state_prefix=code_prefix).select(
+        "activity_nr", "citation_id", RULE_KEY, F.hash(F.struct("*")).alias("rest")
     )
-    cited = with_paragraph(violations).select("activity_nr", "citation_id", RULE_KEY)
-    narrated = with_narratives(lookup_join(cited, places, "activity_nr", "inner"), lines)
     details = ("source", "standard_title", "paragraph_text")
+    placed = lookup_join(cited, places, "activity_nr", "inner")
+    explained = with_rule_text(placed, catalog, *details)
     applies = (F.col("source") == "federal") | (F.col("site_state") == rules_state)
-    return with_rule_text(narrated, catalog, *details).select(
+    return with_narratives_sorted(explained, lines, places, NATIONAL_FOLDERS).select(
         "site_state",
-        "open_year",
+        F.col("year").alias("open_year"),
         "activity_nr",
         "citation_id",
         RULE_KEY,
         "line_text",
         *[F.when(applies, F.col(name)).alias(name) for name in details],
+        *NATIONAL_FOLDERS,
     )
 
 
-def inspections_report(located: DataFrame, violations: DataFrame) -> DataFrame:
-    """Inspections that went through ``with_locations``, each with its violation count."""
+def inspections_report(
+    located: DataFrame, violations: DataFrame, numbers: DataFrame | None = None
+) -> DataFrame:
+    """Inspections that went through ``with_locations``, each with its violation count.
+
+    Only their own violations are counted. ``numbers`` may offer a cheaper table of the same
+    inspections to select those by.
+    """
     own = [name for name in located.columns if name not in LOCATION_COLUMNS]
-    return with_violation_counts(located, violations).select(*own, "violations", *LOCATION_COLUMNS)
+    counted = with_violation_counts(located, restrict_to(violations, numbers or located))
+    return counted.select(*own, "violations", *LOCATION_COLUMNS)

@@ -1,6 +1,7 @@
 """Named queries: functions of ``(spark, data_dir)`` that run a plan or job on a data folder.
 
-A query that has to write does so in a new folder below ``spark.checkpoint.dir``.
+A query that has to write does so in a new folder below ``spark.checkpoint.dir``, which lasts as
+long as the application.
 """
 
 import inspect

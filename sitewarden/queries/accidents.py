@@ -6,14 +6,14 @@ from sitewarden.plans import accidents
 from sitewarden.queries.rules import combine_catalogs
 from sitewarden.sources.csv_files import publish_csv
 from sitewarden.sources.tables import read_table, read_tables
-from sitewarden.workspace import new_folder
+from sitewarden.workspace import output_folder
 
 
 def accidents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable record per accident, published as CSV."""
     inputs = ("accident", "accident_abstract", "accident_injury", "violation")
     report = accidents.accidents_report(*read_tables(spark, data_dir, *inputs))
-    return publish_csv(report, new_folder(spark, "accidents"))
+    return publish_csv(report, output_folder(spark, "accidents"))
 
 
 def accident_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitewarden.jobs import merges
-from sitewarden.jobs.consolidation import ConsolidatedTables, consolidate, quarantine_records
+from sitewarden.jobs.consolidation import consolidate, quarantine_records
 from sitewarden.plans import ingest
 from sitewarden.plans.inspections import current_inspections
 from sitewarden.queries.parameters import PREVIOUS_RUN_DATE, RUN_DATE
 from sitewarden.sources import snapshots
-from sitewarden.sources.archives import list_members, read_headers
+from sitewarden.sources.archives import extra_fields_as_text, list_members, read_headers
+from sitewarden.sources.consolidated import ConsolidatedTables
 from sitewarden.sources.tables import publish_table, read_table
-from sitewarden.workspace import new_folder
+from sitewarden.workspace import output_folder
 
 
 def select_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad records in all shards of the run's archives, set aside with a reason."""
-    rejected = quarantine_records(_files(spark, data_dir), new_folder(spark, "checks"), RUN_DATE)
+    rejected = quarantine_records(_files(spark, data_dir), output_folder(spark, "checks"), RUN_DATE)
     return rejected.select(
         "folder", "dataset", "member_name", "record_nr", "reason", "bad_column", "bad_value"
     )
@@ -40,17 +41,17 @@ def quarantine_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_archive_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent inspection shards as one typed table, whatever their headers."""
     loaded = ingest.load_dataset(_files(spark, data_dir), "inspection", RUN_DATE)
-    return loaded.withColumn("extra_fields", ingest.extra_fields_as_text())
+    return loaded.withColumn("extra_fields", extra_fields_as_text())
 
 
 def consolidate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the recent shards of all seven datasets; returns what happened to each snapshot."""
-    return consolidate(_files(spark, data_dir), new_folder(spark, "consolidated"), RUN_DATE)
+    return consolidate(_files(spark, data_dir), output_folder(spark, "consolidated"), RUN_DATE)
 
 
 def consolidate_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every shard of all seven datasets; returns the written violation table."""
-    output_dir = new_folder(spark, "consolidated")
+    output_dir = output_folder(spark, "consolidated")
     consolidate(_files(spark, data_dir), output_dir, RUN_DATE, full_history=True)
     violations = ConsolidatedTables(spark, output_dir).read("violation")
     return violations.drop("snapshot_date", "extra_fields")
@@ -58,7 +59,7 @@ def consolidate_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load two days running into the same tables; returns how fresh each office's rows are."""
-    output_dir = new_folder(spark, "consolidated")
+    output_dir = output_folder(spark, "consolidated")
     for run_date in (PREVIOUS_RUN_DATE, RUN_DATE):
         consolidate(_files(spark, data_dir), output_dir, run_date)
     return ConsolidatedTables(spark, output_dir).freshness()
@@ -67,12 +68,12 @@ def consolidate_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed between yesterday's and today's inspection dumps."""
     changes = ingest.snapshot_changes(_files(spark, data_dir), PREVIOUS_RUN_DATE, RUN_DATE)
-    return publish_table(changes, new_folder(spark, "change-feed"))
+    return publish_table(changes, output_folder(spark, "change-feed"))
 
 
 def upsert_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current inspections after the day's archived ones are merged into it."""
-    output_dir = new_folder(spark, "inspections")
+    output_dir = output_folder(spark, "inspections")
     stored = current_inspections(read_table(spark, data_dir, "inspection"))
     merges.inspection_table(spark, output_dir).replace(stored)
     loaded = ingest.load_dataset(_files(spark, data_dir), "inspection", RUN_DATE)

@@ -8,7 +8,7 @@ from sitewarden.queries.parameters import EARLIER_REPORT_DAY, SCOPE
 from sitewarden.schemas import DATASETS
 from sitewarden.sources.csv_files import read_csv, write_csv
 from sitewarden.sources.tables import publish_table, read_table, read_tables
-from sitewarden.workspace import new_folder
+from sitewarden.workspace import output_folder
 
 
 def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +21,12 @@ def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspection_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history table of each inspection's versions and when they were valid."""
     history = inspections.version_history(read_table(spark, data_dir, "inspection"))
-    return publish_table(history, new_folder(spark, "history"))
+    return publish_table(history, output_folder(spark, "history"))
 
 
 def export_inspections_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All inspection rows as a consumer reads them from the CSV export."""
-    path = new_folder(spark, "export")
+    path = output_folder(spark, "export")
     write_csv(read_table(spark, data_dir, "inspection"), path)
     return read_csv(spark, path, DATASETS["inspection"])
 
@@ -54,7 +54,7 @@ def industry_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sites_reached(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different sites each state has inspected, from stored yearly sketches."""
     sketches = trends.site_sketches(read_table(spark, data_dir, "inspection"))
-    return trends.sites_reached(publish_table(sketches, new_folder(spark, "site-sketches")))
+    return trends.sites_reached(publish_table(sketches, output_folder(spark, "site-sketches")))
 
 
 def employer_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def employer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soundly the record tables refer to each other; offending rows go to a quarantine."""
     tables = _datasets(spark, data_dir)
-    quarantine = publish_table(quality.unlinked_rows(tables), new_folder(spark, "orphans"))
+    quarantine = publish_table(quality.unlinked_rows(tables), output_folder(spark, "orphans"))
     return quality.link_summary(tables, quarantine)
 
 

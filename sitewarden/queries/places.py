@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewarden.plans import locations, maps
 from sitewarden.sources.csv_files import publish_csv
 from sitewarden.sources.tables import read_table, read_tables
-from sitewarden.workspace import new_folder
+from sitewarden.workspace import output_folder
 
 
 def assemble_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def geocode_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that the gazetteer lacks, published as a CSV work list."""
     backlog = locations.geocode_backlog(*_sites(spark, data_dir))
-    return publish_csv(backlog, new_folder(spark, "backlog"))
+    return publish_csv(backlog, output_folder(spark, "backlog"))
 
 
 def geocode_misspelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from sitewarden.queries.parameters import (
     STATE_SITE,
 )
 from sitewarden.sources.tables import read_checked
-from sitewarden.workspace import new_folder
+from sitewarden.workspace import output_folder
 
 CATALOGS = ("standards", "state_standards")
 VIOLATION_INPUTS = ("inspection", "violation", "violation_gen_duty_std")
@@ -35,12 +35,12 @@ def violations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One state's recent violations, each with its narrative, normalized code and rule."""
     records = read_checked(spark, data_dir, *VIOLATION_INPUTS)
     catalog = combine_catalogs(*read_checked(spark, data_dir, *CATALOGS))
-    return publish_violations_report(*records, catalog, new_folder(spark, "reports"), SCOPE)
+    return publish_violations_report(*records, catalog, output_folder(spark, "reports"), SCOPE)
 
 
 def violations_report_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations report with rules from catalog files that are first made from the pages."""
-    output_dir = new_folder(spark, "reports")
+    output_dir = output_folder(spark, "reports")
     pages, *records = read_checked(spark, data_dir, "rule_pages", *VIOLATION_INPUTS)
     catalog = publish_catalogs(pages, output_dir, INDEX_URL, STATE_SITE)
     return publish_violations_report(*records, catalog, output_dir, SCOPE)
@@ -50,19 +50,19 @@ def violations_report_all_states(spark: SparkSession, data_dir: str) -> DataFram
     """The violations report for every state and year, written in one folder for each."""
     records = read_checked(spark, data_dir, *VIOLATION_INPUTS)
     catalog = combine_catalogs(*read_checked(spark, data_dir, *CATALOGS))
-    return publish_national_report(*records, catalog, new_folder(spark, "reports"), SCOPE.state)
+    return publish_national_report(*records, catalog, output_folder(spark, "reports"), SCOPE.state)
 
 
 def inspections_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first run: one state's recent inspections, each with its violation count and location."""
     inputs = read_checked(spark, data_dir, *INSPECTION_INPUTS)
-    return publish_inspections_report(*inputs, new_folder(spark, "reports"), SCOPE)
+    return publish_inspections_report(*inputs, output_folder(spark, "reports"), SCOPE)
 
 
 def inspections_report_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """What today's run adds to an earlier one, with the bookmark before and after it."""
     inputs = read_checked(spark, data_dir, *INSPECTION_INPUTS)
-    output_dir = new_folder(spark, "reports")
+    output_dir = output_folder(spark, "reports")
     state = ReportState(spark, output_dir)
 
     publish_inspections_report(*_as_of(EARLIER_REPORT_DAY, *inputs), output_dir, SCOPE)
@@ -79,7 +79,7 @@ def inspections_report_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspections_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the location store after three runs, of which the second broke off."""
     inputs = read_checked(spark, data_dir, *INSPECTION_INPUTS)
-    output_dir = new_folder(spark, "reports")
+    output_dir = output_folder(spark, "reports")
     first, second = (_as_of(day, *inputs) for day in RECOVERY_DRILL_DAYS)
 
     publish_inspections_report(*first, output_dir, SCOPE)
@@ -92,7 +92,7 @@ def inspections_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole nightly job; returns how well each reported inspection is explained."""
     inputs = read_checked(spark, data_dir, "landed_archives", *CATALOGS, "gazetteer")
-    return run_nightly(*inputs, new_folder(spark, "nightly"), RUN_DATE, SCOPE).coverage()
+    return run_nightly(*inputs, output_folder(spark, "nightly"), RUN_DATE, SCOPE).coverage()
 
 
 def _as_of(

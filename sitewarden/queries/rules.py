@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sitewarden.jobs import catalogs
 from sitewarden.plans import catalog, federal_rules, links, state_rules
 from sitewarden.queries.parameters import INDEX_URL, STATE_SITE
-from sitewarden.sources.tables import read_table, read_tables
-from sitewarden.workspace import new_folder
+from sitewarden.sources.tables import lookup_table, read_table, read_tables
+from sitewarden.workspace import output_folder
 
 
 def page_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def rule_reference_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six header fields of each discovered rule page, or why it is rejected."""
-    return federal_rules.listed_pages(_pages(spark, data_dir), INDEX_URL).drop("markup")
+    return federal_rules.listed_pages(_pages(spark, data_dir), INDEX_URL).drop("blocks")
 
 
 def rule_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +56,13 @@ def rule_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def federal_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and publish the federal rule catalog."""
-    output_dir = new_folder(spark, "catalogs")
+    output_dir = output_folder(spark, "catalogs")
     return catalogs.publish_federal_catalog(_pages(spark, data_dir), output_dir, INDEX_URL)
 
 
 def state_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and publish the state rule catalog."""
-    output_dir = new_folder(spark, "catalogs")
+    output_dir = output_folder(spark, "catalogs")
     return catalogs.publish_state_catalog(_pages(spark, data_dir), output_dir, STATE_SITE)
 
 
@@ -78,9 +78,9 @@ def combine_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup table on file after the rules on the stored pages are merged into it."""
-    output_dir = new_folder(spark, "catalogs")
+    output_dir = output_folder(spark, "catalogs")
     on_file = catalog.in_catalog_order(combine_catalogs(spark, data_dir))
-    catalogs.lookup_table(spark, output_dir).replace(on_file)
+    lookup_table(spark, output_dir).replace(on_file)
     return catalogs.refresh_catalog(_pages(spark, data_dir), output_dir, INDEX_URL, STATE_SITE)
 
 

@@ -15,14 +15,17 @@ from sitewarden.sources.tables import read_table, read_tables
 from sitewarden.streaming import archives, inspections, matching, narratives, violations
 from sitewarden.streaming.replay import replay
 from sitewarden.streaming.runner import Writers
-from sitewarden.workspace import new_folder
+from sitewarden.workspace import output_folder
 
 
 def stream_new_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inspection once as it comes into scope, late ones too, with count and location."""
     cited, gazetteer = read_tables(spark, data_dir, "violation", "gazetteer")
     job = partial(
-        inspections.report_new_inspections, violations=cited, gazetteer=gazetteer, scope=SCOPE
+        inspections.report_new_inspections,
+        violations=lambda: cited,
+        points=inspections.fixed_points(gazetteer),
+        scope=SCOPE,
     )
     output_dir = _replayed(spark, data_dir, ["inspection"], job)
     return inspections.new_inspections_table(spark, output_dir).read()
@@ -78,7 +81,7 @@ def _replayed(
     job: Callable[..., Writers],
     arrival: str = "load_dt",
 ) -> str:
-    output_dir = new_folder(spark, "stream")
+    output_dir = output_folder(spark, "stream")
     tables = {name: read_table(spark, data_dir, name) for name in names}
     replay(tables, f"{output_dir}/landing", partial(job, output_dir=output_dir), arrival)
     return output_dir

@@ -10,10 +10,12 @@ from pyspark.sql.types import ArrayType
 
 from sitewarden.functions.csv_fields import is_malformed, split_fields
 from sitewarden.operators.columns import with_computed
+from sitewarden.operators.joins import lookup_join
 from sitewarden.operators.partitions import spread
 from sitewarden.schemas import DATASETS, TEXT, schema_of
 from sitewarden.sources import unzip
 from sitewarden.sources.snapshots import DEFAULT_LAYOUT, ArchiveLayout, name_snapshots
+from sitewarden.workspace import materialize_measuring, session_folder
 
 EXTRA_FIELDS = ArrayType(schema_of(name=TEXT, value=TEXT))
 
@@ -23,7 +25,7 @@ ARCHIVE = ["file_path", "folder", "dataset", "snapshot_date"]
 def list_members(archives: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The members of named snapshots, marking the ``recent`` ones. Nothing is inflated."""
     return (
-        _unpack(archives, "names", False, layout)
+        _named(_members(archives, False, layout, with_content=False), layout)
         .where(F.col("member_name").isNotNull())
         .select(
             "folder",
@@ -38,8 +40,12 @@ def list_members(archives: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOUT) ->
 
 
 def read_headers(archives: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The column names in the ``header`` of every data member of named snapshots."""
-    members = _unpack(archives, "headers", True, layout).where("is_data")
+    """The column names in the ``header`` of every data member of named snapshots.
+
+    Only the start of each member is inflated, and a member is left out if that is damaged.
+    """
+    chunks = _inflated(archives, True, layout, headers_only=True)
+    members = chunks.where(F.col("is_data") & ~_is_damaged_member())
     return members.select("folder", "dataset", "member_name", "header")
 
 
@@ -48,6 +54,7 @@ def read_records(
     full_history: bool,
     layout: ArchiveLayout = DEFAULT_LAYOUT,
     chunk_characters: int = unzip.CHUNK_CHARACTERS,
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Split and check every record of named snapshots; older shards only with ``full_history``.
 
@@ -56,14 +63,40 @@ def read_records(
     Rows with the ``verdict`` ``none`` stand for an archive itself and for members without records,
     so that these can be counted too.
 
-    Chunks are dealt out over the cluster before they are parsed, so a huge archive is only
-    inflated by one task; the rest of its work is shared.
+    Members are inflated by different tasks, once each, and their chunks are dealt out again to be
+    parsed. The result is staged by dataset and verdict, in ``staging_dir`` or else until the
+    application ends. An archive with a damaged member is not ``readable`` and gives no records.
     """
-    chunks = (
-        _unpack(archives, "records", full_history, layout, chunk_characters)
-        .where(F.col("wanted") | F.col("member_name").isNull())
-        .hint("rebalance", "file_path", "member_name", "records_before")
+    spark = archives.sparkSession
+    path = f"{staging_dir or session_folder(spark, 'records')}/checked"
+
+    def stage(rows: DataFrame) -> DataFrame:
+        rows.write.partitionBy("dataset", "verdict").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+    chunks = _inflated(archives, full_history, layout, chunk_characters=chunk_characters)
+    checked = _checked(chunks.hint("rebalance", "file_path", "member_name", "records_before"))
+    records, damage = materialize_measuring(checked, F.count_if(_is_damaged_member()), keep=stage)
+    return _without_damaged(records) if damage else records
+
+
+def _is_damaged_member() -> Column:
+    return F.col("readable").eqNullSafe(False) & F.col("member_name").isNotNull()
+
+
+def _without_damaged(records: DataFrame) -> DataFrame:
+    """Of each archive with a damaged member, keep only the row that stands for the archive."""
+    marks = records.where((F.col("verdict") == "none") & _is_damaged_member())
+    damaged = marks.select("file_path", F.lit(True).alias("damaged")).distinct()
+    return (
+        lookup_join(records, damaged, "file_path")
+        .where(F.col("damaged").isNull() | F.col("member_name").isNull())
+        .withColumn("readable", F.when(F.col("damaged"), False).otherwise(F.col("readable")))
+        .drop("damaged")
     )
+
+
+def _checked(chunks: DataFrame) -> DataFrame:
     records = _with_column_places(chunks).select(
         "*", F.posexplode_outer("records").alias("place", "record")
     )
@@ -111,6 +144,12 @@ def typed_rows(records: DataFrame, dataset: str, *origin: str) -> DataFrame:
     return good.select(*origin, *declared, "extra_fields")
 
 
+def extra_fields_as_text() -> Column:
+    """The undeclared fields of a record as ``name=value|name=value``; null if it has none."""
+    pairs = F.transform("extra_fields", lambda each: F.concat_ws("=", each["name"], each["value"]))
+    return F.when(F.size("extra_fields") > 0, F.array_join(pairs, "|"))
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The bad records, each with its origin, the reason and its fields."""
     bad = records.where(F.col("verdict") == "bad")
@@ -156,12 +195,8 @@ def _with_column_places(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _unpack(
-    archives: DataFrame,
-    depth: unzip.Depth,
-    full_history: bool,
-    layout: ArchiveLayout,
-    chunk_characters: int = unzip.CHUNK_CHARACTERS,
+def _members(
+    archives: DataFrame, full_history: bool, layout: ArchiveLayout, with_content: bool
 ) -> DataFrame:
     content = "file_bytes" if "file_bytes" in archives.columns else "file_uri"
     requests = archives.select(
@@ -172,13 +207,28 @@ def _unpack(
     )
     if content == "file_uri":
         requests = spread(requests, "file_path")
-    chunks = requests.mapInArrow(
-        partial(unzip.unpack_batches, depth=depth, chunk_characters=chunk_characters),
-        from_arrow_schema(unzip.CHUNKS),
+    return requests.mapInArrow(
+        partial(unzip.list_batches, with_content=with_content), from_arrow_schema(unzip.MEMBERS)
     )
-    names = F.transform(split_fields("header_record"), lambda name: F.coalesce(name, F.lit("")))
-    return with_computed(
-        name_snapshots(chunks, layout),
-        shard=F.col("shard_digits").try_cast("int"),
-        header=F.coalesce(names, F.array()),
+
+
+def _inflated(
+    archives: DataFrame,
+    full_history: bool,
+    layout: ArchiveLayout,
+    headers_only: bool = False,
+    chunk_characters: int = unzip.CHUNK_CHARACTERS,
+) -> DataFrame:
+    members = _members(archives, full_history, layout, with_content=True)
+    wanted = members.where(F.col("wanted") | F.col("member_name").isNull())
+    inflate = partial(
+        unzip.inflate_batches, headers_only=headers_only, chunk_characters=chunk_characters
     )
+    by_member = spread(wanted, "file_path", "member_name")
+    chunks = by_member.mapInArrow(inflate, from_arrow_schema(unzip.CHUNKS))
+    names = F.transform(split_fields("header_record"), lambda name: F.coalesce(name, F.lit("")))
+    return with_computed(_named(chunks, layout), header=F.coalesce(names, F.array()))
+
+
+def _named(rows: DataFrame, layout: ArchiveLayout) -> DataFrame:
+    return name_snapshots(rows, layout).withColumn("shard", F.col("shard_digits").try_cast("int"))

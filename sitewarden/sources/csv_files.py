@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sitewarden.sources.filesystem import replacing
+from sitewarden.sources.filesystem import publishing
 
 logger = logging.getLogger(__name__)
 
@@ -29,12 +29,13 @@ RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the export at ``path``. Nulls are written blank and empty text as ``""``."""
-    replacing(rows, path).options(
-        **_DIALECT,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(path)
+    """Replace the export at ``path`` once this one is whole. Null is blank, empty text ``""``."""
+    with publishing(rows.sparkSession, path) as pending:
+        rows.write.options(
+            **_DIALECT,
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+            maxRecordsPerFile=RECORDS_PER_FILE,
+        ).csv(pending)
     logger.info("published %s", path)
 
 

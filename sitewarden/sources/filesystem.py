@@ -1,10 +1,17 @@
 """Looking at folders through the file systems that Spark itself is configured with."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# Beside an export, the folder that its earlier editions are moved to.
+REPLACED = "_replaced"
+
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary)|\w+=")
 _WHOLE_AND_MARKED = {
     "partitionOverwriteMode": "static",
@@ -18,6 +25,14 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The full, percent-encoded URI of a path."""
+    filesystem, path = hadoop_path(spark, location)
+    uri = filesystem.makeQualified(path).toUri()
+    encoded = re.sub(r"^[^:]+:(//[^/]*)?", "", uri.toASCIIString())
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{encoded}"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     filesystem, path = hadoop_path(spark, location)
@@ -45,10 +60,43 @@ def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
 
     Anything else there is somebody's data, so it raises instead.
     """
-    spark = rows.sparkSession
+    _refuse_foreign_files(rows.sparkSession, location)
+    return rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED)
+
+
+@contextmanager
+def publishing(spark: SparkSession, location: str) -> Iterator[str]:
+    """A new folder to write an export to, which takes the place of ``location`` on success.
+
+    If the block fails, the export at ``location`` stays as it is. Otherwise that edition is kept
+    in the folder ``REPLACED`` beside it. Anything there but an earlier export is an error.
+    """
+    _refuse_foreign_files(spark, location)
+    filesystem, target = hadoop_path(spark, location)
+    parent = filesystem.makeQualified(target).getParent().toString()
+    edition = f"{target.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    _, pending = hadoop_path(spark, f"{parent}/_pending-{edition}")
+    _, shelved = hadoop_path(spark, f"{parent}/{REPLACED}/{edition}")
+
+    def move(source: JavaObject, destination: JavaObject) -> None:
+        filesystem.mkdirs(destination.getParent())
+        if not filesystem.rename(source, destination):
+            raise OSError(f"could not move {source.toString()} to {destination.toString()}")
+
+    try:
+        yield pending.toString()
+        if filesystem.exists(target):
+            move(target, shelved)
+        move(pending, target)
+    finally:
+        if filesystem.exists(shelved) and not filesystem.exists(target):
+            move(shelved, target)
+        filesystem.delete(pending, True)
+
+
+def _refuse_foreign_files(spark: SparkSession, location: str) -> None:
     filesystem, path = hadoop_path(spark, location)
     if filesystem.exists(path) and not exists(spark, f"{location}/_SUCCESS"):
         names = [status.getPath().getName() for status in filesystem.listStatus(path)]
         if not all(map(_WRITTEN_BY_SPARK.match, names)):
             raise FileExistsError(f"{location} holds files that are no earlier output")
-    return rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED)

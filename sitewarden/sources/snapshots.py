@@ -5,15 +5,20 @@ Each office lands a full dump of each dataset in its own folder every day, named
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from urllib.parse import unquote
+from functools import partial
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewarden.operators.partitions import spread
 from sitewarden.schemas import DATASETS
+from sitewarden.sources.filesystem import qualified_uri
 from sitewarden.workspace import materialize_as_table
 
 
@@ -51,13 +56,29 @@ DEFAULT_LAYOUT = ArchiveLayout()
 def list_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The files below a landing folder, as an alternative to a table of their bytes.
 
-    No content is read here. Tasks later open ``file_uri`` themselves, so an archive may be larger
-    than the 2 GiB that fit into one Spark value.
+    Tasks list the offices' folders side by side, and no content is read. Tasks later open
+    ``file_uri`` themselves, so an archive may be larger than the 2 GiB that fit into one value.
+    Empty files are listed too; names that start with a dot or an underscore are not.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
-    # Spark's own listing is used, because a scan would skip empty downloads instead of naming them.
-    listing = [(unquote(uri), uri) for uri in files.inputFiles()]
-    return spark.createDataFrame(listing, "file_path string, file_uri string")
+    schema = "file_path string, file_uri string, is_folder boolean"
+
+    def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool):
+        for batch in batches:
+            yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
+            for uri in batch.filter(batch["is_folder"])["file_uri"].to_pylist():
+                filesystem, folder = pyarrow.fs.FileSystem.from_uri(uri)
+                selector, rows = pyarrow.fs.FileSelector(folder, recursive=recursive), []
+                for info in filesystem.get_file_info(selector):
+                    below = info.path.removeprefix(folder)
+                    if not re.search("/[._]", below):
+                        values = unquote(uri) + below, uri + quote(below), not info.is_file
+                        rows.append(dict(zip(batch.schema.names, values, strict=True)))
+                yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    root = spark.createDataFrame([("", qualified_uri(spark, landing_dir), True)], schema)
+    offices = spread(root.mapInArrow(partial(open_folders, recursive=False), schema), "file_path")
+    entries = offices.mapInArrow(partial(open_folders, recursive=True), schema)
+    return materialize_as_table(entries.where(~F.col("is_folder")).drop("is_folder"))
 
 
 def folder_of(file_path: str = "file_path") -> Column:

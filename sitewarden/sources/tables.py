@@ -1,47 +1,47 @@
-"""Plain tables. A data folder holds the inputs, each as ``<name>.parquet`` or ``<name>.csv``."""
+"""Finding the input tables.
+
+A data folder holds each as ``<name>.parquet`` or ``<name>.csv``. The output folder of consolidation
+serves as one for the seven record tables, and that of the catalog job for both catalogs. Wherever
+one data folder is asked for, several may be given; the first that has a table provides it.
+"""
 
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sitewarden.schemas import TABLES
+from sitewarden.schemas import DATASETS, TABLES
 from sitewarden.sources import filesystem
+from sitewarden.sources.commits import KeyedTable
+from sitewarden.sources.consolidated import ConsolidatedTables
 from sitewarden.sources.csv_files import read_csv_by_name
 from sitewarden.workspace import run_together
 
+Folders = str | Sequence[str]
+
 
 class InputError(ValueError):
     """An input table is absent or lacks a declared column."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     """The declared columns of one input table."""
-    path = _find(spark, data_dir, name)
-    if path.endswith(".csv"):
-        return read_csv_by_name(spark, path, TABLES[name]).select(TABLES[name].names)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return _find(spark, data_dir, name, as_declared=True).select(TABLES[name].names)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: Folders, *names: str) -> list[DataFrame]:
     """The declared columns of several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_checked(spark: SparkSession, data_dir: Folders, *names: str) -> list[DataFrame]:
     """Input tables with the columns that their files really have, after checking them.
 
     This is how jobs read: a lost column is noticed instead of being filled with nulls, and
     undeclared columns pass through to the reports.
     """
-
-    def as_stored(name: str) -> DataFrame:
-        path = _find(spark, data_dir, name)
-        if path.endswith(".csv"):
-            return read_csv_by_name(spark, path, TABLES[name])
-        return spark.read.parquet(path)
-
-    tables = run_together(spark, [partial(as_stored, name) for name in names])
+    tables = run_together(spark, [partial(_find, spark, data_dir, name) for name in names])
     check_inputs(**dict(zip(names, tables, strict=True)))
     return tables
 
@@ -65,13 +65,27 @@ def check_inputs(**tables: DataFrame | None) -> None:
 
 
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet table that can be derived again at any time, and return its rows."""
-    filesystem.replacing(rows, path).partitionBy(*partition_by).parquet(path)
+    """Replace a Parquet table once the new one is whole, and return its rows."""
+    with filesystem.publishing(rows.sparkSession, path) as pending:
+        rows.write.partitionBy(*partition_by).parquet(pending)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _find(spark: SparkSession, data_dir: str, name: str) -> str:
-    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"):
-        if filesystem.exists(spark, path):
-            return path
-    raise InputError(f"{name} is absent from {data_dir}")
+def lookup_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The lookup table that the catalog job keeps, with one row per rule number."""
+    return KeyedTable(spark, f"{output_dir}/rule_lookup", ["standard_paragraph"])
+
+
+def _find(spark: SparkSession, data_dir: Folders, name: str, as_declared=False) -> DataFrame:
+    folders = [data_dir] if isinstance(data_dir, str) else data_dir
+    for folder in folders:
+        if filesystem.exists(spark, path := f"{folder}/{name}.parquet"):
+            return (spark.read.schema(TABLES[name]) if as_declared else spark.read).parquet(path)
+        if filesystem.exists(spark, path := f"{folder}/{name}.csv"):
+            return read_csv_by_name(spark, path, TABLES[name])
+        if name in DATASETS and (tables := ConsolidatedTables(spark, folder)).commits:
+            return tables.as_input(name)
+        if name.endswith("standards") and (lookup := lookup_table(spark, folder)).last_commit():
+            is_federal = F.coalesce("part_number", "subpart", "subpart_title").isNotNull()
+            return lookup.read().where(is_federal == (name == "standards"))
+    raise InputError(f"{name} is absent from {', '.join(folders)}")

@@ -1,7 +1,8 @@
-"""The one step of ingest that Spark cannot do itself: inflating ZIP members inside a task.
+"""The one step of ingest that Spark cannot do itself: reading ZIP files inside a task.
 
-A member is streamed and handed on in chunks of whole records, so neither it nor its archive is
-ever held uncompressed. Fields are split, checked and typed afterwards, in the JVM.
+A first step reads only the directory of each archive. Its members can then go to different tasks,
+each of which inflates its member once, checks it on the way and hands it on in chunks of whole
+records. Fields are split, checked and typed afterwards, in the JVM.
 """
 
 import io
@@ -11,8 +12,9 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
-from typing import IO, Literal
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import IO
 
 import pyarrow as pa
 import pyarrow.fs
@@ -21,19 +23,33 @@ from pyspark import cloudpickle
 # Tasks get this module with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Depth = Literal["names", "headers", "records"]
-
 CHUNK_CHARACTERS = 2 << 20
-
+_HEADER_CHARACTERS = 4096
+
+# A row without a member name stands for the archive itself.
+_ABOUT_MEMBER = [
+    ("file_path", pa.string()),
+    ("readable", pa.bool_()),
+    ("member_name", pa.string()),
+    ("size_bytes", pa.int64()),
+    ("is_data", pa.bool_()),
+    ("shard_digits", pa.string()),
+    ("wanted", pa.bool_()),
+]
+MEMBERS = pa.schema(
+    [
+        *_ABOUT_MEMBER,
+        ("file_uri", pa.string()),
+        ("file_bytes", pa.binary()),
+        ("data_start", pa.int64()),
+        ("data_size", pa.int64()),
+        ("method", pa.int32()),
+        ("checksum", pa.int64()),
+    ]
+)
 CHUNKS = pa.schema(
     [
-        ("file_path", pa.string()),
-        ("readable", pa.bool_()),
-        ("member_name", pa.string()),
-        ("size_bytes", pa.int64()),
-        ("is_data", pa.bool_()),
-        ("shard_digits", pa.string()),
-        ("wanted", pa.bool_()),
+        *_ABOUT_MEMBER,
         ("header_record", pa.string()),
         ("records_before", pa.int64()),
         ("records", pa.list_(pa.string())),
@@ -43,69 +59,115 @@ CHUNKS = pa.schema(
 # A quote opens a quoted field only at the start of a field; line breaks in there end nothing.
 _RECORD = re.compile(r'(?:(?<![^,\n])"(?:[^"]++|"")*+"?|[^"\n]++|")++\n?|\n')
 
-# What a cut-off, corrupt or encrypted archive raises. Storage errors are left to fail the task.
+# The fixed part of the header before each member ends with the lengths of two further fields.
+_LOCAL_HEADER = "<26xHH"
+
+# What a cut-off, corrupt or encrypted archive makes the ZIP reader and its decoders raise.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
     EOFError,
+    OSError,
     RuntimeError,
     ValueError,
 )
 
+Batches = Iterator[pa.RecordBatch]
+
+
+class StorageError(Exception):
+    """Stored bytes could not be fetched. That says nothing about the archive, so the task fails."""
+
+
+class _Stored(io.RawIOBase):
+    """An archive's bytes, as a file whose own failures cannot be mistaken for damage."""
+
+    def __init__(self, row: dict):
+        self._file, self._position = None, 0
+        if row.get("file_uri") is None:
+            self._file = pa.BufferReader(row["file_bytes"] or b"")
+        else:
+            filesystem, path = pyarrow.fs.FileSystem.from_uri(row["file_uri"])
+            self._file = filesystem.open_input_file(path)
+        self.size = self._file.size()
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self.size)[whence]
+        if not 0 <= position <= self.size:
+            raise OSError("position outside the file")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = self.size - self._position
+        try:
+            data = self._file.read_at(left if size < 0 else min(size, left), self._position)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        self._position += len(data)
+        return data
+
+    def close(self) -> None:
+        if self._file:
+            self._file.close()
+
 
-def unpack_batches(
-    batches: Iterator[pa.RecordBatch], depth: Depth, chunk_characters: int
-) -> Iterator[pa.RecordBatch]:
-    """Turn archives into ``CHUNKS``: one row for each archive and at least one for each member."""
+def list_batches(archives: Batches, with_content: bool) -> Batches:
+    """Turn archives into ``MEMBERS``: one row for each archive and one for each of its members.
+
+    ``with_content`` tells where each wanted member's compressed data is. If the archive came as
+    bytes, the member takes its own part of them along.
+    """
+    return _flat_map(archives, partial(_list, with_content=with_content), MEMBERS)
+
+
+def inflate_batches(members: Batches, headers_only: bool, chunk_characters: int) -> Batches:
+    """Turn ``MEMBERS`` into ``CHUNKS``.
+
+    Damage may only show at the end of a member. Its last chunk is then not ``readable``, and all
+    chunks of that archive have to be discarded.
+    """
+    read = _header if headers_only else partial(_chunks, chunk_characters=chunk_characters)
+    return _flat_map(members, partial(_inflate, read=read), CHUNKS)
+
+
+def _flat_map(batches: Batches, expand: Callable[[dict], Iterator[dict]], schema: pa.Schema):
     for batch in batches:
         rows, size = [], 0
         for index in range(batch.num_rows):
-            archive = batch.slice(index, 1).to_pylist()[0]
-            with _open(archive) as file:
-                for row in _unpack(file, archive, depth, chunk_characters):
-                    rows.append({"file_path": archive["file_path"], **row})
-                    size += sum(map(len, row.get("records", ())))
-                    if size >= chunk_characters:
-                        yield pa.RecordBatch.from_pylist(rows, CHUNKS)
-                        rows, size = [], 0
+            source = batch.slice(index, 1).to_pylist()[0]
+            for row in expand(source):
+                rows.append({"file_path": source["file_path"], **row})
+                size += sum(map(len, row.get("records", ()))) + len(row.get("file_bytes") or b"")
+                if size >= CHUNK_CHARACTERS:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
         if rows:
-            yield pa.RecordBatch.from_pylist(rows, CHUNKS)
-
-
-def _open(archive: dict) -> IO[bytes]:
-    if archive.get("file_bytes") is not None:
-        return io.BytesIO(archive["file_bytes"])
-    filesystem, path = pyarrow.fs.FileSystem.from_uri(archive["file_uri"])
-    return filesystem.open_input_file(path)
-
-
-def _unpack(file: IO[bytes], archive: dict, depth: Depth, chunk_characters: int) -> Iterator[dict]:
-    try:
-        zipped = zipfile.ZipFile(file)
-        members = [(entry, _describe(entry, archive)) for entry in zipped.infolist()]
-        # Checksums come first, so that a damaged archive yields no records rather than some.
-        for entry, member in members:
-            if member["wanted"] and depth != "names":
-                with zipped.open(entry) as content:
-                    while content.read(CHUNK_CHARACTERS):
-                        pass
-    except _DAMAGE:
-        yield {"readable": False}
-        return
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    yield {"readable": True}
-    for entry, member in members:
-        if member["wanted"] and depth != "names":
-            with zipped.open(entry) as content:
-                for chunk in _chunks(content, depth, chunk_characters):
-                    yield member | chunk
-        else:
-            yield member
+
+def _list(archive: dict, with_content: bool) -> list[dict]:
+    with _Stored(archive) as file:
+        try:
+            zipped = zipfile.ZipFile(file)
+            members = [_describe(entry, archive) for entry in zipped.infolist()]
+            for entry, member in zip(zipped.infolist(), members, strict=True):
+                if with_content and member["wanted"]:
+                    zipped.open(entry).close()  # Refuses bad headers, encryption and odd methods.
+                    member |= _locate(file, entry, archive.get("file_uri"))
+        except _DAMAGE:
+            return [{"readable": False}]
+    return [{"readable": True}, *members]
 
 
 def _describe(entry: zipfile.ZipInfo, archive: dict) -> dict:
+    if max(entry.file_size, entry.compress_size) >= 2**63:
+        raise zipfile.BadZipFile("impossible size")
     data = re.fullmatch(archive["member_pattern"], entry.filename)
     digits = data[1] if data else ""
     return {
@@ -117,12 +179,41 @@ def _describe(entry: zipfile.ZipInfo, archive: dict) -> dict:
     }
 
 
-def _chunks(content: IO[bytes], depth: Depth, chunk_characters: int) -> Iterator[dict]:
+def _locate(file: _Stored, entry: zipfile.ZipInfo, uri: str | None) -> dict:
+    file.seek(entry.header_offset)
+    lengths = struct.unpack(_LOCAL_HEADER, file.read(struct.calcsize(_LOCAL_HEADER)))
+    start = file.seek(sum(lengths), io.SEEK_CUR)
+    data = {"data_size": entry.compress_size, "method": entry.compress_type, "checksum": entry.CRC}
+    if uri is None:
+        return data | {"file_bytes": file.read(entry.compress_size), "data_start": 0}
+    return data | {"file_uri": uri, "data_start": start}
+
+
+def _inflate(member: dict, read: Callable[[IO[bytes]], Iterator[dict]]) -> Iterator[dict]:
+    about = {name: member[name] for name, _ in _ABOUT_MEMBER}
+    if not member["wanted"]:
+        yield about
+        return
+    entry = zipfile.ZipInfo(member["member_name"])
+    entry.compress_type, entry.CRC = member["method"], member["checksum"]
+    entry.compress_size, entry.file_size = member["data_size"], member["size_bytes"]
+    with _Stored(member) as file:
+        try:
+            file.seek(member["data_start"])
+            for chunk in read(zipfile.ZipExtFile(file, "r", entry)):
+                yield about | chunk
+        except _DAMAGE:
+            yield about | {"readable": False}
+
+
+def _header(content: IO[bytes]) -> Iterator[dict]:
+    blocks = filter(None, _record_blocks(content, _HEADER_CHARACTERS))
+    yield {"header_record": next(blocks, [None])[0]}
+
+
+def _chunks(content: IO[bytes], chunk_characters: int) -> Iterator[dict]:
     blocks = filter(None, _record_blocks(content, chunk_characters))
     header, *records = next(blocks, [None])
-    if depth == "headers":
-        yield {"header_record": header}
-        return
     before = 0
     while records is not None:
         yield {"header_record": header, "records_before": before, "records": records}

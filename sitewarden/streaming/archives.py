@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.jobs.consolidation import loading
-from sitewarden.sources.archives import read_records
 from sitewarden.sources.commits import AppendTable
 from sitewarden.sources.snapshots import DEFAULT_LAYOUT, ArchiveLayout, name_snapshots
 from sitewarden.streaming.runner import Writers, each_batch
@@ -43,8 +42,7 @@ def ingest_archives(
     log = ingest_log(files.sparkSession, output_dir)
 
     def write(batch: DataFrame, number: int) -> None:
-        records = read_records(batch, full_history=True, layout=layout)
-        with loading(records, history_folder(output_dir), number) as counts:
+        with loading(batch, True, layout, history_folder(output_dir), number) as counts:
             log.append(counts.drop("folder"), number)
 
     return [each_batch(name_snapshots(files, layout), output_dir, "ingest_log", write)]

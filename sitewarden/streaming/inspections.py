@@ -1,14 +1,18 @@
 """Streaming jobs over inspection rows."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.operators.keys import within_range_of
 from sitewarden.plans.inspections import Scope
-from sitewarden.plans.locations import SITE_COLUMNS, with_locations
-from sitewarden.plans.reports import inspections_report, restrict_to
+from sitewarden.plans.locations import SITE_COLUMNS, known_points, with_points
+from sitewarden.plans.reports import inspections_report
 from sitewarden.sources.commits import AppendTable, KeyedTable
 from sitewarden.streaming.runner import Writers, each_batch, first_sightings, staged
+from sitewarden.workspace import materialize_as_table
 
 
 def new_inspections_table(spark: SparkSession, output_dir: str) -> AppendTable:
@@ -16,17 +20,23 @@ def new_inspections_table(spark: SparkSession, output_dir: str) -> AppendTable:
     return AppendTable(spark, f"{output_dir}/new_inspections")
 
 
+def fixed_points(gazetteer: DataFrame) -> Callable[[], DataFrame]:
+    """A gazetteer's lookup table, built for the first batch that needs it and kept for the rest."""
+    return cache(lambda: materialize_as_table(known_points(gazetteer)))
+
+
 def report_new_inspections(
     inspections: DataFrame,
-    violations: DataFrame,
-    gazetteer: DataFrame,
+    violations: Callable[[], DataFrame],
+    points: Callable[[], DataFrame],
     output_dir: str,
     scope: Scope,
 ) -> Writers:
     """Report each inspection once, as it first comes into scope, with its count and location.
 
     Unlike a bookmark, this also catches inspections that arrive late with a low number.
-    ``violations`` and ``gazetteer`` are static tables.
+    Each batch asks for the ``violations`` table anew, so it counts all that have landed by then,
+    and likewise for the ``points`` of a gazetteer; see :func:`fixed_points`.
     """
     spark = inspections.sparkSession
     version = F.struct("load_dt", "estab_name", "open_date", *SITE_COLUMNS)
@@ -36,8 +46,8 @@ def report_new_inspections(
 
     def write(batch: DataFrame, number: int) -> None:
         with staged(spark, batch) as new:
-            cited = restrict_to(violations.where(within_range_of(new, "activity_nr")), new)
-            report = inspections_report(with_locations(new, gazetteer), cited)
+            cited = violations().where(within_range_of(new, "activity_nr"))
+            report = inspections_report(with_points(new, points()), cited, new)
             columns = ["estab_name", "open_date", "load_dt", "violations", "lon", "lat"]
             table = new_inspections_table(spark, output_dir)
             table.append(report.select("activity_nr", *columns), number)

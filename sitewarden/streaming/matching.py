@@ -10,8 +10,9 @@ from sitewarden.operators.joins import lookup_join
 from sitewarden.operators.versions import earliest
 from sitewarden.schemas import BIGINT, TEXT, TIMESTAMP, schema_of
 from sitewarden.sources.commits import COMMIT, AppendTable
+from sitewarden.sources.ranges import RangedState
 from sitewarden.streaming.runner import Writers, each_batch, staged
-from sitewarden.workspace import materialize, run_together
+from sitewarden.workspace import run_together
 
 PUBLICATIONS = schema_of(activity_nr=BIGINT, estab_name=TEXT, site_state=TEXT, published=TIMESTAMP)
 WAITING = schema_of(activity_nr=BIGINT, citation_id=TEXT, standard=TEXT, load_dt=TIMESTAMP)
@@ -43,7 +44,7 @@ def match_violations(
     first publication from one re-sent years later nor split an inspection with a flood of rows.
     """
     spark = inspections.sparkSession
-    publications = AppendTable(spark, f"{output_dir}/first_publications", PUBLICATIONS)
+    known = RangedState(spark, f"{output_dir}/first_publications", PUBLICATIONS, "activity_nr")
     waiting, matches = waiting_table(spark, output_dir), matches_table(spark, output_dir)
     both = (
         inspections.withColumnRenamed("load_dt", "published")
@@ -58,17 +59,14 @@ def match_violations(
         with staged(spark, batch) as arrived:
             sent = arrived.where(F.col("published").isNotNull()).select(PUBLICATIONS.names)
             cited = arrived.where(F.col("published").isNull()).select(WAITING.names)
-            numbers = arrived.select("activity_nr").distinct()
-            known = publications.read_commits(earlier).join(numbers, "activity_nr", "left_semi")
-            versions = known.unionByName(sent.withColumn(COMMIT, F.lit(number)))
-            firsts = materialize(earliest(versions, ["activity_nr"], "published"))
+            versions = known.around(arrived, number).unionByName(sent)
+            firsts = known.replace_ranges(earliest(versions, ["activity_nr"], "published"), number)
 
             unmatched = cited.union(waiting.read_commits(earlier[-1:]).drop(COMMIT))
             paired = lookup_join(unmatched, firsts, "activity_nr")
             additions = [
                 (matches, _in_time(paired, lead, lag)),
                 (waiting, _still_waiting(paired, sent, lead)),
-                (publications, firsts.where(F.col(COMMIT) == number).drop(COMMIT)),
             ]
             run_together(spark, [partial(table.append, rows, number) for table, rows in additions])
 

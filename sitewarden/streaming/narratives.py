@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.keys import within_range_of
 from sitewarden.plans.narratives import reassemble_narratives
 from sitewarden.schemas import CITATION_KEY
-from sitewarden.sources.commits import AppendTable, KeyedTable
-from sitewarden.streaming.runner import Writers, each_batch
-from sitewarden.workspace import materialize
+from sitewarden.sources.commits import KeyedTable
+from sitewarden.sources.ranges import RangedState
+from sitewarden.streaming.runner import Writers, each_batch, staged
 
 
 def narratives_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -21,18 +20,19 @@ def keep_narratives(lines: DataFrame, output_dir: str) -> Writers:
     """Rebuild each narrative that gets a line, so that a late line takes its place by number.
 
     Lines are kept in a table rather than in streaming state, where all lines of a narrative would
-    be one value. A batch reads back only the range of inspection numbers that it touches.
+    be one value. A batch reads back only the ranges of inspection numbers that it touches.
     """
     spark = lines.sparkSession
-    received = AppendTable(spark, f"{output_dir}/narrative_lines", lines.schema)
+    received = RangedState(spark, f"{output_dir}/narrative_lines", lines.schema, "activity_nr")
 
     def write(batch: DataFrame, number: int) -> None:
-        received.append(batch, number)
-        arrived = received.read_commits([number])
-        nearby = received.read().where(within_range_of(arrived, "activity_nr"))
-        touched = materialize(
-            lookup_join(nearby, arrived.select(CITATION_KEY).distinct(), CITATION_KEY, "inner")
-        )
+        with staged(spark, batch) as arrived:
+            earlier = received.around(arrived, number)
+            nearby = received.replace_ranges(earlier.union(arrived), number)
+            citations = arrived.select(CITATION_KEY).distinct()
+            rebuild(lookup_join(nearby, citations, CITATION_KEY, "left_semi"), number)
+
+    def rebuild(touched: DataFrame, number: int) -> None:
         last_loads = touched.groupBy(*CITATION_KEY).agg(F.max("load_dt").alias("last_load_dt"))
         changed = reassemble_narratives(touched).join(last_loads, CITATION_KEY)
         narratives_table(spark, output_dir).upsert(changed, number)

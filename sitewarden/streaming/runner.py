@@ -18,9 +18,15 @@ from sitewarden.workspace import scratch_folder
 Writers = list[DataStreamWriter]
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """The Parquet files that land in ``<landing_dir>/<table>``, as a stream of declared rows."""
-    return spark.readStream.schema(TABLES[table]).parquet(f"{landing_dir}/{table}")
+def read_landing(
+    spark: SparkSession, landing_dir: str, table: str, batch_bytes: int = 64 << 30
+) -> DataFrame:
+    """The Parquet files that land in ``<landing_dir>/<table>``, as a stream of declared rows.
+
+    A backlog is worked off in batches of about ``batch_bytes``, oldest files first.
+    """
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{landing_dir}/{table}")
 
 
 def each_batch(

@@ -6,6 +6,7 @@ None of them sets a watermark: rows are published months late, and every one has
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewarden.functions.citations import STATE_PREFIX
 from sitewarden.functions.common import dollars
 from sitewarden.plans.catalog import with_rule_text
 from sitewarden.plans.citations import with_paragraph
@@ -24,7 +25,9 @@ def keyless_table(spark: SparkSession, output_dir: str) -> AppendTable:
     return AppendTable(spark, f"{output_dir}/keyless_violations")
 
 
-def feed_new_citations(violations: DataFrame, catalog: DataFrame, output_dir: str) -> Writers:
+def feed_new_citations(
+    violations: DataFrame, catalog: DataFrame, output_dir: str, code_prefix: str = STATE_PREFIX
+) -> Writers:
     """Append each citation once, with its normalized code and the text of its rule."""
     spark = violations.sparkSession
     has_key = F.col("activity_nr").isNotNull() & F.col("citation_id").isNotNull()
@@ -32,7 +35,8 @@ def feed_new_citations(violations: DataFrame, catalog: DataFrame, output_dir: st
 
     def write(batch: DataFrame, number: int) -> None:
         with staged(spark, batch) as new:
-            cited = with_rule_text(with_paragraph(new), catalog, "standard_title", "paragraph_text")
+            coded = with_paragraph(new, state_prefix=code_prefix)
+            cited = with_rule_text(coded, catalog, "standard_title", "paragraph_text")
             feed_table(spark, output_dir).append(cited, number)
 
     set_aside = keyless_table(spark, output_dir).append

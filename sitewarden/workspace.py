@@ -50,6 +50,11 @@ def session_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that does not exist yet, for results that are needed until the application ends."""
+    return f"{session_folder(spark, purpose)}/output"
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder that is removed, with what was written to it, when the block ends."""
@@ -84,7 +89,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, which inherits the planner's guess, a table has a true size. So a small
     result of a large input is broadcast, and guesses do not compound from pass to pass of a loop.
     """
-    return _written(rows, session_folder(rows.sparkSession, "table") + "/rows")
+    return _written(rows, output_folder(rows.sparkSession, "table"))
 
 
 @contextmanager

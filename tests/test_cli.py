@@ -7,7 +7,7 @@ import pytest
 from sitewarden.cli import main
 from sitewarden.streaming.archives import ingest_log
 from tests.brute_force.archives import Landing
-from tests.support import assert_same_rows, stored_rows
+from tests.support import assert_same_rows, rows_of, stored_rows, write_table, zipped
 
 SCOPE = "--state OR --opened-after 2019-01-01"
 SITES = (
@@ -75,6 +75,46 @@ def test_stream_gets_its_static_inputs(run_command, data_root, tmp_path):
     assert written == "checkpoints citation_feed keyless_violations"
 
 
+def test_commands_run_on_each_others_output(spark, tmp_path, capsys):
+    # The page and the records are made up for the test.
+    page = '<div class="anchor rule-section"><tr><td>296-1<td>Fresh wording</table></div>'
+    records = {
+        "inspection": "activity_nr,site_state,open_date,load_dt\n"
+        "7,WA,2020-01-01,2020-01-02 00:00:00",
+        "violation": "activity_nr,citation_id,inspector,standard\n7,01,Kim,WAC 296-1(a)",
+    }
+    archives = [
+        {
+            "file_path": f"office/enf_{name}_20200301.csv.zip",
+            "file_bytes": zipped({f"enf_{name}12.csv": content}),
+        }
+        for name, content in records.items()
+    ]
+    write_table(tmp_path, "rule_pages", [{"url": "http://s/9", "html": page}])
+    write_table(tmp_path, "landed_archives", archives)
+
+    report = "violations-report --state WA --opened-after 2019-01-01".split()
+    for command in (
+        "catalog --index-url x --division-url http://s/{} --divisions 9 --rule-prefix 296".split(),
+        "consolidate --run-date 2020-03-01".split(),
+        report,
+        [*report, "--code-prefix", "WAC "],
+        "query violation_counts".split(),
+        ["superseded"],
+    ):
+        capsys.readouterr()
+        output = str(tmp_path / "output")
+        main([*command, "--data", output, "--data", str(tmp_path), "--output", output])
+
+    published = spark.read.csv(f"{output}/violations_report", header=True)
+    assert rows_of(published, "paragraph_text", "extra_fields") == [
+        ("Fresh wording", "inspector=Kim")
+    ]
+    assert rows_of(spark.read.parquet(f"{output}/violation_counts"), "violations") == [(1,)]
+    [replaced] = capsys.readouterr().out.splitlines()
+    assert "/_replaced/violations_report-" in replaced
+
+
 def test_an_absent_input_ends_the_program_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["query", "violation_counts", "--data", str(tmp_path)])

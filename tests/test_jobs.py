@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewarden.jobs.catalogs import refresh_catalog
-from sitewarden.jobs.consolidation import ConsolidatedTables, consolidate
+from sitewarden.jobs.consolidation import consolidate, quarantine_records
 from sitewarden.jobs.inspections_report import (
     InspectionsRun,
     ReportState,
@@ -21,6 +21,7 @@ from sitewarden.plans.inspections import Scope
 from sitewarden.plans.state_rules import StateSite
 from sitewarden.schemas import CATALOG
 from sitewarden.sources.commits import AppendTable
+from sitewarden.sources.consolidated import ConsolidatedTables
 from sitewarden.sources.tables import InputError
 from tests.support import rows_of, stopping_at, zipped
 
@@ -114,6 +115,28 @@ def test_national_report_has_a_folder_per_state_and_year(
     assert len(list(tmp_path.glob("national_report/state=*/year=*"))) == 3
 
 
+def test_a_failed_run_leaves_the_last_reports(inspections, violations, lines, catalogs, tmp_path):
+    def files():
+        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    catalog = combine_catalogs(*catalogs)
+    broken = catalog.withColumn("paragraph_text", F.raise_error("stopped").cast("string"))
+    for publish, where in ((publish_violations_report, SCOPE), (publish_national_report, "OR")):
+        publish(inspections, violations, lines, catalog, str(tmp_path), where)
+        before = files()
+        with pytest.raises(Exception, match="stopped"):
+            publish(inspections, violations, lines, broken, str(tmp_path), where)
+        assert files() == before
+
+
+def test_another_state_has_its_own_code_prefix(table, inspections, lines, catalogs, tmp_path):
+    cited = table("violation", {"activity_nr": 103, "standard": "WAC 437-001-0760(2)"})
+    scope = Scope("WA", date(2019, 1, 1), code_prefix="WAC ")
+    catalog = combine_catalogs(*catalogs)
+    report = publish_violations_report(inspections, cited, lines, catalog, str(tmp_path), scope)
+    assert rows_of(report, "paragraph_text") == [("All workplaces",)]
+
+
 def test_append_runs_report_only_above_the_bookmark(spark, table, violations, gazetteer, tmp_path):
     def run(sites, **options):
         inputs = table("inspection", *named(SITE, sites)), violations, gazetteer
@@ -185,6 +208,15 @@ def test_only_snapshots_that_load_replace_rows(spark, table, tmp_path):
     assert superseded == [f"{tmp_path}/tables/accident/commit=2"]
 
 
+def test_a_check_and_a_consolidation_keep_their_own_quarantine(table, tmp_path):
+    def files(value):
+        return table("landed_archives", snapshot("a", "accident", 1, f"summary_nr\n{value}\n"))
+
+    checked = quarantine_records(files("checked"), str(tmp_path), date(2020, 3, 1))
+    consolidate(files("loaded"), str(tmp_path), date(2020, 3, 1))
+    assert rows_of(checked, "bad_value") == [("checked",)]
+
+
 def test_merging_the_same_inspections_again_changes_nothing(table, tmp_path):
     def merge(*rows):
         source = table("inspection", *named(("activity_nr", "load_dt", "estab_name"), rows))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from sitewarden.operators.joins import lookup_join
 from sitewarden.operators.keys import has_crowded_key
 from sitewarden.operators.lines import reassemble_text
-from sitewarden.plans import federal_rules, inspections, reports, trends
+from sitewarden.plans import federal_rules, inspections, links, reports, trends
+from sitewarden.plans.catalog import combine_catalogs
+from sitewarden.plans.locations import with_locations
 from sitewarden.queries import named_queries
 from sitewarden.queries.parameters import INDEX_URL, SCOPE
 from sitewarden.sources.snapshots import select_snapshots
@@ -103,6 +105,59 @@ def test_reports_and_catalogs_stay_in_the_jvm_and_force_no_broadcast(stored, con
         assert not re.search("Python|Arrow(Eval|Exec)|Pandas|Broadcast|Cartesian", plan_of(frame))
 
 
+def steps_from_the_top(frame):
+    """The names of the physical operators, each before those that feed it."""
+    tree = plan_of(frame).partition("\n\n")[0]
+    return re.findall(r"(?m)^[ :+\-*]*(\w+)", tree)
+
+
+@pytest.mark.parametrize("national", [False, True])
+def test_a_long_narrative_on_a_hot_citation_is_attached_last(spark, table, configure, national):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    key = {"activity_nr": F.lit(1).cast("long"), "citation_id": F.lit("01")}
+
+    def many(name, count, **columns):
+        rows = spark.range(count).withColumns(key | columns).drop("id")
+        return table(name).unionByName(rows, allowMissingColumns=True)
+
+    inputs = (
+        table("inspection", {"activity_nr": 1, "site_state": "OR", "open_date": date(2020, 1, 1)}),
+        many("violation", 20_000, nr_exposed=F.col("id").cast("int")),
+        many("violation_gen_duty_std", 5000, line_nr=F.col("id"), line_text=F.lit("x" * 79)),
+        combine_catalogs(table("standards"), table("standards")),
+    )
+    if national:
+        report = reports.national_violations_report(*inputs, "OR")
+    else:
+        report = reports.violations_report(*inputs, SCOPE)
+    steps = steps_from_the_top(report)
+    above = steps[: steps.index("Window" if national else "SortMergeJoin")]
+    assert not {"Exchange", "Sort"} & set(above)
+
+    # These rows make 8 GB, twice the memory of the session.
+    by_task = report.groupBy(F.spark_partition_id(), F.octet_length("line_text")).count().collect()
+    assert {size for _, size, _ in by_task} == {5000 * 80 - 1}
+    assert sum(rows for *_, rows in by_task) == 20_000
+    assert max(rows for *_, rows in by_task) < 8000
+
+
+def test_only_reported_inspections_have_their_violations_counted(stored):
+    located = with_locations(stored("inspection"), stored("gazetteer"))
+    tree = plan_of(reports.inspections_report(located, stored("violation"))).partition("\n\n")[0]
+    assert re.search(r"HashAggregate.*\n.*Project.*\n.*Join LeftSemi", tree)
+
+
+def test_no_page_is_shuffled_for_its_links(stored):
+    shuffled = re.findall(r"Exchange\nInput .*", plan_of(links.extract_links(stored("rule_pages"))))
+    assert shuffled
+    assert not re.search(r" \[?html#", "".join(shuffled))
+
+
 def test_the_bookmark_reaches_the_scan(stored):
     new = inspections.since_bookmark(stored("inspection"), 17)
     plan = plan_of(inspections.scope_inspections(new, SCOPE))

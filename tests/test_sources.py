@@ -5,11 +5,20 @@ import io
 import itertools
 import zipfile
 from datetime import date, datetime
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sitewarden.sources.archives import count_records, read_records, rejected_records, typed_rows
+from sitewarden.sources import archives, unzip
+from sitewarden.sources.archives import (
+    count_records,
+    read_headers,
+    read_records,
+    rejected_records,
+    typed_rows,
+)
 from sitewarden.sources.commits import AppendTable, KeyedTable
 from sitewarden.sources.csv_files import publish_csv
 from sitewarden.sources.snapshots import (
@@ -49,6 +58,13 @@ def test_an_export_replaces_the_last_one_even_with_nothing(spark, tmp_path):
     assert [file.read_text() for file in (tmp_path / "export").glob("*.csv")] == ["id\n"]
 
 
+def test_a_failed_export_leaves_the_last_one(spark, tmp_path):
+    published = publish_csv(spark.range(2), str(tmp_path / "export"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_csv(failing(spark.range(5)), str(tmp_path / "export"))
+    assert rows_of(published) == [(0,), (1,)]
+
+
 def test_an_export_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for path in (tmp_path, tmp_path / "notes.txt"):
@@ -93,6 +109,51 @@ def test_an_archive_with_a_wrong_checksum_gives_no_records(table):
     assert rows_of(counts, "status", "members_read", "rows_loaded") == [("unreadable", 0, 0)]
 
 
+def test_no_flipped_bit_stops_the_job_or_lets_a_changed_record_in(table):
+    sound = zipped({"enf_accident.csv": "summary_nr\n1111\n2222\n"})
+    # The damage is made up for the test: one office for each bit of the archive.
+    files = [{"file_path": f"sound/{ARCHIVE_NAME}", "file_bytes": sound}]
+    for bit in range(8 * len(sound)):
+        flipped = (int.from_bytes(sound) ^ 1 << bit).to_bytes(len(sound))
+        files.append({"file_path": f"{bit}/{ARCHIVE_NAME}", "file_bytes": flipped})
+    records = read_records(name_snapshots(table("landed_archives", *files)), True)
+    counts = rows_of(count_records(records), "folder", "status", "rows_loaded")
+    assert len(counts) == len(files)
+    assert ("sound", "loaded", 2) in counts
+    assert {row[1:] for row in counts} <= {("loaded", 2), ("loaded", 0), ("unreadable", 0)}
+    assert set(rows_of(typed_rows(records, "accident"), "summary_nr")) == {(1111,), (2222,)}
+
+
+def test_late_damage_discards_the_whole_archive_but_a_header_check_never_gets_there(table):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("enf_inspection1.csv", "activity_nr\n1\n")
+        archive.writestr("enf_inspection2.csv", "activity_nr\n" + "2\n" * 50_000 + "3333\n")
+    # The damage is made up for the test.
+    content = buffer.getvalue().replace(b"3333", b"3334")
+    file = {"file_path": "enf_inspection_20200301.csv.zip", "file_bytes": content}
+    snapshots = name_snapshots(table("landed_archives", file))
+    counts = count_records(read_records(snapshots, True, chunk_characters=10_000))
+    assert rows_of(counts, "status", "members_read", "rows_loaded") == [("unreadable", 0, 0)]
+    assert rows_of(read_headers(snapshots), "header") == [(["activity_nr"],)] * 2
+
+
+def test_the_members_of_one_archive_are_inflated_by_several_tasks(table):
+    content = zipped({f"enf_inspection{shard}.csv": "activity_nr\n1\n" for shard in range(20)})
+    file = {"file_path": "enf_inspection_20200301.csv.zip", "file_bytes": content}
+    snapshots = name_snapshots(table("landed_archives", file))
+    chunks = archives._inflated(snapshots, True, ArchiveLayout())
+    assert len(set(rows_of(chunks.select(F.spark_partition_id())))) > 4
+
+
+def test_failing_storage_is_not_mistaken_for_damage(monkeypatch):
+    unreachable = Mock(size=lambda: 1000, read_at=Mock(side_effect=OSError("timed out")))
+    monkeypatch.setattr(pa, "BufferReader", lambda _: unreachable)
+    archive = pa.RecordBatch.from_pylist([{"file_path": ARCHIVE_NAME, "file_bytes": b""}])
+    with pytest.raises(unzip.StorageError, match="timed out"):
+        list(unzip.list_batches([archive], with_content=True))
+
+
 def test_archives_can_be_opened_where_they_landed_under_another_prefix(spark, tmp_path):
     office = tmp_path / "office 1%"
     office.mkdir()

@@ -8,10 +8,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sitewarden.jobs.consolidation import dataset_table, quarantine_table
 from sitewarden.plans.inspections import Scope
 from sitewarden.session import CLUSTER_SETTINGS
 from sitewarden.sources.commits import AppendTable
+from sitewarden.sources.consolidated import dataset_table, quarantine_table
+from sitewarden.sources.ranges import RangedState
 from sitewarden.streaming import archives, inspections, matching, narratives, violations
 from sitewarden.streaming.runner import read_landing, run
 from tests.support import LOADED, rows_of, zipped
@@ -65,13 +66,15 @@ def test_late_low_numbers_are_reported_and_nothing_twice(spark, table, deliver,
         place = {"site_state": "OR", "open_date": date(2019, 5, 1)}
         return {"activity_nr": number, "estab_name": name, "load_dt": day(loaded), **place}
 
+    cited = []
     job = partial(
         inspections.report_new_inspections,
-        violations=table("violation", CITATION),
-        gazetteer=table("gazetteer"),
+        violations=lambda: table("violation", *cited),
+        points=inspections.fixed_points(table("gazetteer")),
         scope=Scope("OR", date(2019, 1, 1)),
     )
     deliver(job, inspection=[version(5, "second", 1), version(5, "first", 0)])
+    cited.append(CITATION)
     deliver(job, crash=True, inspection=[version(5, "third", 2), version(1, "late", 2)])
     reported = inspections.new_inspections_table(spark, output_dir).read()
     assert rows_of(reported, "estab_name", "violations") == [("first", 0), ("late", 1)]
@@ -93,6 +96,20 @@ def test_a_late_line_takes_its_place(spark, deliver, output_dir):
     assert rows_of(stored, "line_text", "line_count") == [("1 2 10", 3)]
 
 
+def test_a_batch_reads_no_more_state_as_the_history_grows(spark, output_dir):
+    state = RangedState(spark, f"{output_dir} 100%", spark.range(0).schema, "id", width=10)
+    for batch in range(30):
+        # Each batch brings a new range of keys, and a late row for the very first one.
+        arrived = spark.range(10 * batch, 10 * batch + 10).union(spark.range(1))
+        before = state.around(arrived, batch)
+        read = sorted(file.split("/")[-3] for file in before.inputFiles())
+        assert read == (["index", "rows"] if batch else [])
+        state.replace_ranges(before.union(arrived), batch)
+    assert rows_of(before) == [(0,)] * 30 + [(key,) for key in range(1, 10)]
+    state.replace_ranges(state.around(arrived, 29).union(arrived), 29)
+    assert state.around(spark.range(300), 30).count() == 330
+
+
 def test_the_feed_sets_keyless_rows_aside(spark, table, deliver, output_dir):
     job = partial(violations.feed_new_citations, catalog=table("standards"))
     deliver(job, violation=[CITATION, {"activity_nr": 2}])

@@ -15,10 +15,13 @@ from tests.support import complete_rows
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     shared_folder(session)
     return session
@@ -60,8 +63,11 @@ def query_results(request, spark, data_dir) -> dict[str, Future]:
 
 @pytest.fixture
 def result(query_results, name) -> DataFrame:
-    """The result of the query that the test's ``name`` parameter names."""
-    return query_results[name].result()
+    """The result of the query that the test's ``name`` parameter names, with its types checked."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    found = query_results[name].result()
+    assert ", ".join(map(" ".join, found.dtypes)) == dict(line.split(": ") for line in lines)[name]
+    return found
 
 
 @pytest.fixture

@@ -59,7 +59,7 @@ def remove_repeated_passages(
 
     others = docs.drop("removed_spans").select(key.alias("key"), F.struct("*").alias("document"))
     nothing = F.array().cast(by_key.schema["spans"].dataType)
-    marked = lookup_join(others, by_key, "key").select(
+    marked = lookup_join(others, _hashed(by_key), "key").select(
         "document.*", F.coalesce("spans", nothing).alias("removed_spans")
     )
     parts = _parts_between(text_or_empty().cast("binary"), F.col("removed_spans"))
@@ -73,6 +73,15 @@ def remove_repeated_passages(
     )
 
 
+def _hashed(by_document: DataFrame) -> DataFrame:
+    """Have the texts stream past this narrow table in a join, instead of being sorted for it.
+
+    The table grows with the corpus and unpacks to many times its stored size, so it is no
+    candidate for a broadcast either.
+    """
+    return by_document.hint("shuffle_hash")
+
+
 def _parts_between(data: Column, spans: Column) -> Column:
     """The bytes before, between and after the spans, as strings that may not be valid UTF-8."""
 
@@ -138,7 +147,7 @@ def _distinct_with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("at.key")
         .agg(F.collect_list(F.struct("at.start", "size", "digest", "anchor", "copies")).alias("all"))
     )
-    located = texts.join(wanted, "key").select("data", F.inline(F.sort_array("all")))
+    located = texts.join(_hashed(wanted), "key").select("data", F.inline(F.sort_array("all")))
     data = F.substr("data", F.col("start") + 1, "size")
     return located.select("digest", "anchor", "size", "copies", data.alias("data"))
 

@@ -13,16 +13,20 @@ which they are not yet connected. No pair that could join two groups is ever ski
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.llm.corpus import corpus_staging, keyed_documents
+from sitewarden.llm.exact_dedup import drop_exact_copies
 from sitewarden.llm.shingles import Slicing, shared_shingles
 from sitewarden.operators.components import connected_components
 from sitewarden.operators.joins import lookup_join
 from sitewarden.workspace import Stage, materialize_as_table, materialize_measuring
 
+_MEMBER = ("key", "size", "reach", "component")
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -71,6 +75,26 @@ class JaccardJoin:
             kept = kept.union(copies.dropDuplicates(["key"]))
         return kept.select("document.*")
 
+    def links(self, docs: DataFrame) -> DataFrame:
+        """Every link between different texts: ``doc_id``, ``other_id``, ``overlap``, ``jaccard``.
+
+        Equal texts are represented by their ``keep_id`` of ``mark_exact_copies``. A family of near
+        copies has links by the square of its size, so prefer :meth:`components` where that will do.
+        """
+        with corpus_staging(docs.sparkSession, "jaccard") as stage:
+            _, documents = keyed_documents(stage(drop_exact_copies(docs.select("doc_id", "text"))))
+            sizes, tokens = shared_shingles(documents, self.width, self.slicing, stage)
+            sets = stage(self._ordered_sets(sizes, tokens))
+            entries = stage(_in_open_buckets(self._prefix_entries(sets)))
+            pairs = self._verified(_tiled_pairs(entries, self.tile_size), stage(_segments(sets)))
+            for side in ("key", "other"):
+                ids = sizes.select("key", "doc_id").toDF(side, f"id_of_{side}")
+                pairs = lookup_join(pairs, ids, side)
+            ends = F.sort_array(F.array("id_of_key", "id_of_other"))
+            jaccard = F.col("overlap") / F.col("either")
+            named = pairs.select(ends[0], ends[1], "overlap", jaccard)
+            return materialize_as_table(named.toDF("doc_id", "other_id", "overlap", "jaccard"))
+
     def _members(self, docs: DataFrame) -> tuple[Column, DataFrame]:
         with corpus_staging(docs.sparkSession, "jaccard") as stage:
             key, documents = keyed_documents(docs)
@@ -79,10 +103,11 @@ class JaccardJoin:
             own_group = F.coalesce("component", "key")
             members = sizes.join(labels, "key", "left").withColumn("component", own_group)
             first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+            rows = F.when(F.col("size") > 0, F.col("copies")).otherwise(1)
             groups = members.groupBy("component").agg(
                 first["doc_id"].alias("component_id"),
                 first["key"].alias("first_key"),
-                F.sum(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("component_size"),
+                F.sum(rows).alias("component_size"),
             )
             return key, materialize_as_table(lookup_join(members, groups, "component"))
 
@@ -103,10 +128,7 @@ class JaccardJoin:
 
     def _label(self, sets: DataFrame, stage: Stage) -> DataFrame:
         """The ``component`` of each ``key`` that may have links."""
-        weights = F.map_from_entries(F.collect_list(F.struct("token", "weight")))
-        fragment = F.floor(F.log2("frequency")).alias("fragment")
-        segments = stage(sets.groupBy("key", fragment).agg(weights.alias("segment")))
-
+        segments = stage(_segments(sets))
         labels = segments.select("key", F.col("key").alias("component")).distinct()
         entries, before = self._prefix_entries(sets), float("inf")
         while True:
@@ -119,8 +141,9 @@ class JaccardJoin:
             if not pairs:
                 return labels
             is_last = pairs <= self.direct_pairs * members or pairs > 0.9 * before
-            candidates = _tiled_pairs(entries, self.tile_size) if is_last else _leader_pairs(entries)
-            links = stage(self._verified(candidates, segments))
+            pairing = partial(_tiled_pairs, tile_size=self.tile_size) if is_last else _leader_pairs
+            verified = self._verified(pairing(entries), segments)
+            links = stage(verified.select("component", "other_component"))
             if not links.isEmpty():
                 merged = stage(connected_components(links).toDF("component", "merged"))
                 labels, entries = stage(_relabel(labels, merged)), _relabel(entries, merged)
@@ -141,7 +164,7 @@ class JaccardJoin:
         )
 
     def _verified(self, candidates: DataFrame, segments: DataFrame) -> DataFrame:
-        """The pairs of components that some similar pair among the candidates ``a, b`` links."""
+        """The similar pairs from different components among the candidates ``a, b``."""
         could_link = (
             (F.col("a.component") != F.col("b.component"))
             & (F.col("a.size") <= F.col("b.reach"))
@@ -162,8 +185,8 @@ class JaccardJoin:
             lookup_join(with_own, theirs, ["other", "fragment"], "inner")
             .groupBy(pairs.columns)
             .agg(F.sum(partial_overlap).alias("overlap"))
-            .where(self._is_enough(F.col("overlap"), F.col("both_sizes") - F.col("overlap")))
-            .select("component", "other_component")
+            .withColumn("either", F.col("both_sizes") - F.col("overlap"))
+            .where(self._is_enough(F.col("overlap"), F.col("either")))
         )
 
     def _is_enough(self, part: Column, whole: Column) -> Column:
@@ -174,7 +197,11 @@ class JaccardJoin:
         return Fraction(self.similarity).limit_denominator(1_000_000)
 
 
-_MEMBER = ("key", "size", "reach", "component")
+def _segments(sets: DataFrame) -> DataFrame:
+    """Each document's tokens in each ``fragment`` of the global order, mapped to their weights."""
+    weights = F.map_from_entries(F.collect_list(F.struct("token", "weight")))
+    fragment = F.floor(F.log2("frequency")).alias("fragment")
+    return sets.groupBy("key", fragment).agg(weights.alias("segment"))
 
 
 def _in_open_buckets(entries: DataFrame) -> DataFrame:

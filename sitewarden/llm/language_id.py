@@ -9,6 +9,7 @@ import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.llm.arrays import bounds_of, histograms, owners_of, ranges, runs, scramble
 from sitewarden.llm.corpus import is_sampled, language_sizes, text_or_empty
-from sitewarden.llm.tasks import CHUNK_BYTES, Columns, map_chunks, with_computed
+from sitewarden.llm.tasks import CHUNK_BYTES, Columns, add_columns, map_chunks
 from sitewarden.llm.words import Kind, Words, character_kinds, characters
 
 UNDETERMINED = "und"
@@ -111,7 +112,7 @@ def identify_languages(
     language uses gets the most common language and score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_computed(
+    return add_columns(
         docs,
         [text_or_empty()],
         lambda texts: _label(shared.value, switch_penalty, texts),
@@ -120,7 +121,7 @@ def identify_languages(
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text is in some known language with at least this score."""
     wrapped = docs.select("text", F.struct("*").alias("document"))
     identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
@@ -137,23 +138,25 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
     running = np.searchsorted(-counts[longest_first], -np.arange(counts.max(initial=0)))
     text_starts = bounds_of(counts)[longest_first]
     by_step = text_starts[ranges(np.zeros_like(running), running)] + owners_of(running)
-    steps = list(zip(bounds_of(running).tolist(), running.tolist(), strict=False))
+    widths = running.tolist()
 
     # After a step, each label's score is held relative to the best, from which any switch comes.
     behind = scores.take(by_step, axis=1)
     before = np.zeros((len(scores), len(counts)), scores.dtype)
-    for start, width in steps:
+    start = 0
+    for width in widths:
         now = behind[:, start : start + width]
         now += np.maximum(before[:, :width], -penalty)
         now -= np.maximum.reduce(now)
-        before = now
+        before, start = now, start + width
 
     path = behind.argmax(axis=0)
     stays = behind >= -penalty
     places = np.arange(len(path))
-    for (start, _), (after, width) in zip(steps[-2::-1], steps[:0:-1], strict=True):
-        following = path[after : after + width]
-        here = slice(start, start + width)
+    for width, earlier_width in pairwise(reversed(widths)):
+        start -= width
+        following = path[start : start + width]
+        here = slice(start - earlier_width, start - earlier_width + width)
         np.copyto(path[here], following, where=stays[following, places[here]])
     labels = np.empty_like(path)
     labels[by_step] = path
@@ -194,7 +197,7 @@ def _label(model: LanguageModel, penalty: float, texts: pa.Array) -> Columns:
 
 
 class _Forms:
-    """Distinct words as their lower-cased letters: how many, in which script, with what features."""
+    """Distinct words as lower-cased letters: how many, in which script, with what features."""
 
     def __init__(self, vocabulary: pa.Array):
         points, lengths = characters(pc.utf8_lower(vocabulary))
@@ -216,7 +219,7 @@ class _Forms:
 
 
 def _score_forms(model: LanguageModel, forms: _Forms) -> tuple[np.ndarray, np.ndarray]:
-    """How far each language is behind the best for each word, and if any knows the word's script."""
+    """How far each language is behind the best for each word, and if any knows its script."""
     letters, trigrams, whole = forms.features()
     likelihoods = np.array(
         [

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from sitewarden.llm.arrays import bounds_of, ranges
 from sitewarden.llm.corpus import text_or_empty
-from sitewarden.llm.tasks import Columns, map_batches, with_computed
+from sitewarden.llm.tasks import Columns, add_columns, map_batches
 from sitewarden.llm.words import WordCache, Words
 
 # What ends a sentence, alone or with a closing quote or bracket.
@@ -81,7 +81,7 @@ def pack_documents(
 
     text = text_or_empty()
     rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), place)
-    encoded = with_computed(
+    encoded = add_columns(
         rows, ["text", "place", F.xxhash64("text")], prepare, "ids binary, block long"
     )
     in_order = (

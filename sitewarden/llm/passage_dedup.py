@@ -141,11 +141,12 @@ def _repeated_spans(
 
 def _distinct_with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     """One row for each distinct stretch, with its bytes as read from one place where it occurs."""
+    stretch = F.struct("at.start", "size", "digest", "anchor", "copies")
     wanted = (
         stretches.groupBy("digest", "anchor", "size")
         .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("at"))
         .groupBy("at.key")
-        .agg(F.collect_list(F.struct("at.start", "size", "digest", "anchor", "copies")).alias("all"))
+        .agg(F.collect_list(stretch).alias("all"))
     )
     located = texts.join(_hashed(wanted), "key").select("data", F.inline(F.sort_array("all")))
     data = F.substr("data", F.col("start") + 1, "size")
@@ -178,8 +179,8 @@ def _cut_stretches(
             digests += [blake2b(part[a:b], digest_size=16).digest() for a, b in spans]
     if rows:
         starts, sizes, anchors, twice = map(np.concatenate, zip(*found, strict=True))
-        counts = copies.to_numpy()[rows]
-        yield keys.take(rows), starts, sizes, anchors.view(np.int64), digests, counts, counts + twice
+        anchors, counts = anchors.view(np.int64), copies.to_numpy()[rows]
+        yield keys.take(rows), starts, sizes, anchors, digests, counts, counts + twice
 
 
 def _stretches_of(data: bytes, length: int, slack: int) -> tuple[np.ndarray, ...]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sitewarden.llm.arrays import bounds_of, runs, scramble
 from sitewarden.llm.corpus import is_sampled, text_or_empty
 from sitewarden.llm.quality_rules import repeated_words
-from sitewarden.llm.tasks import Columns, map_chunks, map_groups, with_computed
+from sitewarden.llm.tasks import Columns, add_columns, map_chunks, map_groups
 from sitewarden.llm.words import Kind, Words, character_kinds, characters, kind_counts
 from sitewarden.workspace import materialize_measuring, staging_area
 
@@ -142,7 +142,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
         margins = np.bincount(owners, shared.value[slots] * values, len(texts))
         return [_sigmoid(margins) * (words.counts > 0)]
 
-    scored = with_computed(docs, [text_or_empty()], score, "quality_score double")
+    scored = add_columns(docs, [text_or_empty()], score, "quality_score double")
     return scored.withColumn("kept", F.col("quality_score") >= threshold)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.llm.arrays import histograms, owners_of, runs
 from sitewarden.llm.corpus import language_sizes, text_or_empty
-from sitewarden.llm.tasks import Columns, map_chunks, with_computed
+from sitewarden.llm.tasks import Columns, add_columns, map_chunks
 from sitewarden.llm.words import Kind, Words, kind_counts
 from sitewarden.workspace import staging_area
 
@@ -114,7 +114,7 @@ def judge_quality(
     failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
-    return with_computed(docs, [text_or_empty()], measure, _MEASURES).withColumns(
+    return add_columns(docs, [text_or_empty()], measure, _MEASURES).withColumns(
         {"base_failed": failed, "kept": ~failed & ~F.col("divergent")}
     )
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sitewarden.llm.arrays import bounds_of
-from sitewarden.llm.tasks import Columns, with_computed
+from sitewarden.llm.tasks import Columns, add_columns
 from sitewarden.llm.words import WordCache
 
 MARK = "▁"
@@ -49,7 +49,7 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
         return [ids, pc.equal(model.value.decode(ids), texts).fill_null(True)] if verify else [ids]
 
     schema = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
-    return with_computed(docs, [F.col("text").cast("string")], encode, schema, _CHUNK_BYTES)
+    return add_columns(docs, [F.col("text").cast("string")], encode, schema, _CHUNK_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -61,7 +61,7 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """
     model = rows.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
     ids = F.col("ids").cast("array<int>")
-    return with_computed(rows, [ids], lambda ids: [model.value.decode(ids)], "decoded string")
+    return add_columns(rows, [ids], lambda ids: [model.value.decode(ids)], "decoded string")
 
 
 class PieceModel:
@@ -112,32 +112,35 @@ class PieceModel:
         """Each marked word with its ids, as little-endian 32-bit integers."""
         pieces, openings, may_follow = self._pieces, self._openings, self._may_follow
         by_merges = self._is_bpe
-        # One node a character: prefix, best score, its last piece, its ids, earliest open piece.
-        path = [("", 0.0, "", b"", 0)]
+        # One node a character: the best score, its last piece, that piece's ids and start, and the
+        # earliest start of a piece that may still be under way.
+        path, previous_word = [(0.0, "", b"", 0, 0)], ""
         for word in sorted(words):
-            while not word.startswith(path[-1][0]):
-                path.pop()
-            earliest = path[-1][4]
-            for end in range(len(path), len(word) + 1):
-                prefix = word[:end]
-                while earliest < end - 1 and prefix[earliest:] not in openings:
+            shared = 0
+            for own, other in zip(word, previous_word, strict=False):
+                if own != other:
+                    break
+                shared += 1
+            del path[shared + 1 :]
+            earliest, previous_word = path[-1][4], word
+            for end in range(shared + 1, len(word) + 1):
+                while earliest < end - 1 and word[earliest:end] not in openings:
                     earliest += 1
                 best = -math.inf
                 for cut in range(earliest, end):
-                    piece = prefix[cut:]
+                    piece = word[cut:end]
                     entry = pieces.get(piece) or (cut == end - 1 and self._as_bytes(piece))
                     if not entry:
                         continue
-                    _, score, previous, ids, _ = path[cut]
                     if by_merges:
-                        if may_follow(previous, piece):
-                            node = (prefix, score, piece, ids + entry[1], earliest)
+                        if may_follow(path[cut][1], piece):
+                            node = (0.0, piece, entry[1], cut, earliest)
                             break
-                    elif score + entry[0] > best:
-                        best = score + entry[0]
-                        node = (prefix, best, piece, ids + entry[1], earliest)
+                    elif path[cut][0] + entry[0] > best:
+                        best = path[cut][0] + entry[0]
+                        node = (best, piece, entry[1], cut, earliest)
                 path.append(node)
-            yield word, path[-1][3]
+            yield word, _trace_back(path)
 
     def _as_bytes(self, character: str) -> tuple[float, bytes]:
         ids = self._processor.piece_to_id([f"<0x{byte:02X}>" for byte in character.encode()])
@@ -208,6 +211,14 @@ class PieceModel:
         return pa.array(map(spelling, range(self._processor.get_piece_size())), pa.binary())
 
 
+def _trace_back(path: list[tuple]) -> bytes:
+    backwards, end = [], len(path) - 1
+    while end:
+        _, _, ids, end, _ = path[end]
+        backwards.append(ids)
+    return b"".join(reversed(backwards))
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer; the library does not tell a model's type."""
     at = 0

@@ -27,7 +27,7 @@ _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def with_computed(
+def add_columns(
     rows: DataFrame,
     inputs: Sequence[str | Column],
     work: Callable[..., Columns],

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.llm.corpus import text_or_empty
-from sitewarden.llm.tasks import Columns, with_computed
+from sitewarden.llm.tasks import Columns, add_columns
 from sitewarden.operators.joins import lookup_join
 
 # The pre-token pattern that byte-level BPE vocabularies of the GPT-2 family are used with.
@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, ranks_path: str, segment_chars: int = SEGMENT_
         trees = [SegmentTree.over(counter.value.leaves(text)) for text in texts.to_pylist()]
         return list(zip(*[tree.as_row() for tree in trees], strict=True))
 
-    return with_computed(docs, [text_or_empty()], build, _TREE)
+    return add_columns(docs, [text_or_empty()], build, _TREE)
 
 
 def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def apply_edits(docs: DataFrame, ranks_path: str, segment_chars: int = SEGMENT_C
         for name in ("char_sums", "token_sums")
     ]
     schema = f"text string, {_TREE}, n_tokens_before long, reencoded_chars long"
-    return with_computed(docs, [text_or_empty(), *sums, "edits"], revise, schema).drop("edits")
+    return add_columns(docs, [text_or_empty(), *sums, "edits"], revise, schema).drop("edits")
 
 
 class SegmentTree:
@@ -116,7 +116,7 @@ class SegmentTree:
         return node, start
 
     def replaced(self, first: int, last: int, leaves: list[Leaf]) -> "SegmentTree":
-        """This tree with other leaves at nodes ``first`` to ``last``; a new one if they overflow."""
+        """This tree with other leaves from ``first`` to ``last``; a new one if they overflow."""
         if len(leaves) > last - first + 1:
             old = list(zip(self.chars, self.tokens, strict=True))
             together = old[len(old) // 2 : first] + leaves + old[last + 1 :]
@@ -156,7 +156,8 @@ class _Counter:
         self, text: str, chars: list | None, tokens: list | None, edits: Iterable[Mapping] | None
     ) -> tuple:
         """A document's new text, count and tree, its old count, and the characters re-encoded."""
-        tree = SegmentTree(chars, tokens) if chars and tokens else SegmentTree.over(self.leaves(text))
+        is_counted = chars and tokens
+        tree = SegmentTree(chars, tokens) if is_counted else SegmentTree.over(self.leaves(text))
         before, reencoded = tree.tokens[1], 0
         for edit in filter(None, edits or ()):
             start = min(max(edit["start"] or 0, 0), len(text))
@@ -191,4 +192,4 @@ class _Counter:
     def _encoding_with(self, pattern: str) -> tiktoken.Encoding:
         lines = map(bytes.split, self._content.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return tiktoken.Encoding("counter", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitewarden.llm.tasks import Columns, with_computed
+from sitewarden.llm.tasks import Columns, add_columns
 
 # Words that mark an address as adult, gambling, drug or piracy spam all by themselves.
 STRICT_TERMS = (
@@ -93,7 +93,7 @@ def filter_urls(
 
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    searched = with_computed(
+    searched = add_columns(
         pages, [url], search, "strict_hits int, soft_hits int, soft_weight int, terms array<string>"
     ).withColumns(
         {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}

@@ -14,6 +14,8 @@ import xxhash
 
 from sitewarden.llm.arrays import bounds_of, histograms, owners_of, ranges, runs, scramble
 
+_LONGEST_CACHED = 40
+
 
 @dataclass(frozen=True)
 class Words:
@@ -73,17 +75,20 @@ class WordCache:
     """Remembers what a costly function gives for the first ``capacity`` words that it meets.
 
     Frequent words come early, so these cover most of any later text. When they cease to, as on
-    a change of language, the cache starts again.
+    a change of language, the cache starts again. Very long words are never kept.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[tuple]], capacity: int = 300_000):
         self._encode = encode
         self._capacity = capacity
         self._known = {}
+        self._too_long = []
 
     def covering(self, words: list[str]) -> dict:
         """A mapping that has at least these distinct words. It is valid until the next call."""
         known = self._known
+        for word in self._too_long:
+            known.pop(word, None)
         for _ in range(len(known) - self._capacity):
             known.popitem()
         missing = [word for word in words if word not in known]
@@ -91,6 +96,7 @@ class WordCache:
             known.clear()
             missing = words
         known.update(self._encode(missing))
+        self._too_long = [word for word in missing if len(word) > _LONGEST_CACHED]
         return known
 
 

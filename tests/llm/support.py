@@ -64,7 +64,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> Dat
 
 def labelled(spark: SparkSession, each: int = 30) -> DataFrame:
     """Documents with a ``lang``, of which English is the most common."""
-    texts = [(prose(200, seed, language), language) for language in SYLLABLES for seed in range(each)]
+    texts = [(prose(200, seed, name), name) for name in SYLLABLES for seed in range(each)]
     texts += [(prose(200, each), "en"), (None, "en"), ("unlabelled", None)]
     rows = [(number, *row) for number, row in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(2)

@@ -39,7 +39,8 @@ def test_only_spam_hosts_are_blocked_without_a_rule(spark, sample):
     judged = queries.url_verdicts(spark, str(sample))
     assert judged.count() == len(stored_rows(sample, "pages"))
     unruled = rows_of(judged.where("rule is null"), "host", "verdict")
-    assert {("-" in host, verdict) for host, verdict in unruled} == {(True, "block"), (False, "allow")}
+    verdicts = {("-" in host, verdict) for host, verdict in unruled}
+    assert verdicts == {(True, "block"), (False, "allow")}
 
 
 def test_sentence_pieces(spark, sample, texts):
@@ -110,8 +111,10 @@ def test_quality_scores_agree_with_labels_that_they_never_saw(spark, sample):
 
 
 def corpus(spark, rows):
-    columns = {"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.length("text")}
-    return documents(spark, rows, "score", "key", "document", "kept_text").withColumns(columns)
+    docs = documents(spark, rows, "score", "key", "document", "kept_text")
+    return docs.withColumns(
+        {"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.length("text")}
+    )
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):

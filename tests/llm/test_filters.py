@@ -52,7 +52,8 @@ def test_rules_fit_hosts_and_paths_and_override_the_vocabulary(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = spark.createDataFrame([(url, 1, 2) for url in cases] * 2, "url string, host int, RULE int")
+    rows = [(url, 1, 2) for url in cases] * 2
+    pages = spark.createDataFrame(rows, "url string, host int, RULE int")
     judged = filter_urls(pages, URL_RULES).select("url", "host", "path", "rule", "verdict")
     assert_same_rows(judged, [(url, *expected) for url, expected in cases.items()] * 2)
     assert filter_urls(pages.limit(0)).collect() == []
@@ -114,7 +115,7 @@ def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, languages):
     by_id = {row.doc_id: (row.lang_pred, row.score) for row in found}
     assert (by_id[90], by_id[91], by_id[-5]) == (("en", 0), ("ru", 1), ("en", 1))
 
-    known = [(row.doc_id, row.text, *["mine"] * 3) for row in found if row.score >= 0.2]
+    known = [(row.doc_id, row.text, *["mine"] * 3) for row in found if row.score >= 0.5]
     assert_same_rows(keep_identified(docs, languages), known)
 
 

@@ -18,8 +18,8 @@ from sitewarden.llm.words import WordCache
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
-FRAGMENTS = [" ", "  ", " " * 19, "\n", "\n\n", "\t", "'", "'s", "'ll", "the", "ing", "In", "42", "."]
-FRAGMENTS += ["é", "ß", "梦", "😀", "\U0010fffd", "\xa0", "\x1c", "<s>", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", " " * 19, "\n", "\n\n", "\t", "'", "'s", "'ll", "the", "ing", "In", "42"]
+FRAGMENTS += [".", "é", "ß", "梦", "😀", "\U0010fffd", "\xa0", "\x1c", "<s>", "<|endoftext|>"]
 EDITS = "doc_id long, edit_nr int, start long, length long, replacement string"
 
 
@@ -40,6 +40,14 @@ def test_pieces_are_those_of_the_library_and_decode_to_the_text(spark):
     assert decode_pieces(encode_pieces(documents(spark, []), path), path).collect() == []
 
 
+def test_a_long_text_without_spaces_is_encoded_and_verified(spark):
+    path, texts = tokenizer_file(PIECE_MODEL), ["梦のthing" * 30_000, "a▁b", None]
+    coded = encode_pieces(documents(spark, enumerate(texts)), path, verify=True)
+    encode = SentencePieceProcessor(model_file=path).encode
+    expected = [(encode(texts[0]), True), (encode(texts[1]), False), (None, True)]
+    assert_same_rows(coded.select("ids", "round_trip"), expected)
+
+
 def test_odd_ids_still_decode(spark):
     cases = [([1, 272, 2], "the"), ([272, None, 99_999], "the ⁇  ⁇ "), ([258], "\ufffd"), ([], "")]
     lists = spark.createDataFrame([(ids,) for ids, _ in cases], "ids array<long>")
@@ -104,14 +112,16 @@ def test_counts_after_edits_equal_counting_again(spark, recount, segment_chars):
     assert_same_rows(counted.select("doc_id", "text", "n_tokens"), expected)
 
 
-def test_an_edit_encodes_only_its_surroundings(spark):
+def test_an_edit_encodes_only_its_surroundings(spark, recount):
     ranks = tokenizer_file(COUNTING_RANKS)
-    counted = count_tokens(documents(spark, [(1, prose(30_000)), (2, " " * 1_100_000)]), ranks)
+    uncounted = documents(spark, [(1, prose(30_000)), (2, " " * 1_100_000)], "char_sums")
     edits = spark.createDataFrame([(1, 1, 90_000, 10, "new")], EDITS)
-    long, blank = apply_edits(with_edits(counted, edits), ranks).orderBy("doc_id").collect()
+    long, blank = apply_edits(with_edits(uncounted, edits), ranks).orderBy("doc_id").collect()
     assert 0 < long.reencoded_chars < 600
     assert (blank.reencoded_chars, blank.n_tokens) == (0, 1_100_000)
-    assert apply_edits(with_edits(counted.limit(0), edits), ranks).collect() == []
+    assert (long.n_tokens_before, long.n_tokens) == (recount(prose(30_000)), recount(long.text))
+    nothing = count_tokens(documents(spark, []), ranks)
+    assert apply_edits(with_edits(nothing, edits), ranks).collect() == []
 
 
 def test_cuts_cost_no_more_than_any_other_choice():

@@ -40,11 +40,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     wrapped = docs.select("doc_id", "text", F.struct("*").alias("document"))
     untouched = F.size("removed_spans") == 0
-    n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
-    shortened = F.col("document").withField("text", F.col("kept_text")).withField("n_chars", n_chars)
+    text = F.col("kept_text")
+    n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
+    shortened = F.col("document").withField("text", text).withField("n_chars", n_chars)
     return (
         remove_repeated_passages(wrapped, PASSAGE_BYTES)
-        .where(untouched | F.col("kept_text").rlike(r"\S"))
+        .where(untouched | text.rlike(r"\S"))
         .select(F.when(untouched, F.col("document")).otherwise(shortened).alias("document"))
         .select("document.*")
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import LongType
 
 from sitewarden.operators.joins import lookup_join
 from sitewarden.schemas import schema_of
@@ -19,14 +19,15 @@ Batches = Iterator[pd.DataFrame]
 def connected_components(edges: DataFrame, batches_per_merge: int = 200) -> DataFrame:
     """Each ``node`` of two-column ``edges`` with its ``component``, named by one of its nodes.
 
-    This is randomised contraction. Edges are partitioned by node, each task merges whatever its
-    own edges connect, and the merged groups form the next, smaller graph. Random representatives
-    shrink even a long chain by a constant factor per pass, and a hub's edges may be split over
-    many tasks. Which node names a component is arbitrary. A task holds no more than
-    ``batches_per_merge`` Arrow batches at a time.
+    This is randomised contraction. Edges are partitioned by node, and each task merges whatever its
+    own edges connect under the node of lowest random rank. A node takes the lowest root that any
+    task gave it, and these roots form the next, smaller graph. A star is gone after one pass, even
+    a long chain shrinks by a constant factor, and a hub's edges may be split over many tasks. Which
+    node names a component is arbitrary. A task holds no more than ``batches_per_merge`` Arrow
+    batches at a time.
     """
     kind = edges.schema[0].dataType
-    memberships = schema_of(node=kind, root=kind, at_home=BooleanType())
+    memberships = schema_of(node=kind, root=kind, rank=LongType())
     edges = edges.toDF("node", "other").dropna()
     labels = []
     for seed in itertools.count():
@@ -37,17 +38,14 @@ def connected_components(edges: DataFrame, batches_per_merge: int = 200) -> Data
                 _merger(seed, batches_per_merge), memberships
             )
         )
-        # A node has one row for each task that saw it. The task that held its own edges names it.
-        home = F.max(F.struct("at_home", "root"))
-        labels.append(merged.groupBy("node").agg(home["root"].alias("component")))
+        # A node has one row for each task that saw it, and nodes that shared a root stay linked.
+        lowest = F.min(F.struct("rank", "root"))
+        labels.append(merged.groupBy("node").agg(lowest["root"].alias("component")))
         edges, remaining = materialize_measuring(
-            merged.withColumn("component", home.over(Window.partitionBy("node"))["root"])
-            .where(F.col("root") != F.col("component"))
-            .select(
-                F.least("root", "component").alias("node"),
-                F.greatest("root", "component").alias("other"),
-            )
-            .distinct(),
+            merged.select("root", lowest.over(Window.partitionBy("node"))["root"].alias("node"))
+            .distinct()
+            .select("node", F.min("node").over(Window.partitionBy("root")).alias("other"))
+            .where(F.col("node") != F.col("other")),
             F.count("*"),
         )
         if not remaining:
@@ -79,15 +77,11 @@ def _merger(seed: int, batches_per_merge: int) -> Callable[[Batches], Batches]:
         while some := list(itertools.islice(batches, batches_per_merge)):
             edges = pd.concat(some)
             codes, nodes = pd.factorize(np.concatenate([edges["node"], edges["other"]]))
-            shuffled = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
-            nodes = nodes[shuffled]
+            ranks = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
+            shuffled = np.argsort(ranks)
+            nodes, ranks = nodes[shuffled], ranks[shuffled]
             left, right = np.split(np.argsort(shuffled)[codes], 2)
-            yield pd.DataFrame(
-                {
-                    "node": nodes,
-                    "root": nodes[find_roots(len(nodes), left, right)],
-                    "at_home": np.bincount(left, minlength=len(nodes)) > 0,
-                }
-            )
+            roots = find_roots(len(nodes), left, right)
+            yield pd.DataFrame({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
 
     return merge

@@ -1,4 +1,4 @@
-"""Quick looks at the keys of a table, to choose a cheaper or a safer plan. Each runs a job."""
+"""Quick looks at the keys of a table, to choose a cheaper or a safer plan."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], crowded_above: int = 10_000) -> DataFrame:
+    """The keys that have more rows than one task should get."""
+    return rows.groupBy(*keys).count().where(F.col("count") > crowded_above).drop("count")
+
+
 def has_crowded_key(rows: DataFrame, keys: Sequence[str], crowded_above: int = 10_000) -> bool:
-    """Whether some key has more rows than one task should get."""
-    return rows.groupBy(*keys).count().where(F.col("count") > crowded_above).count() > 0
+    """Whether there are any :func:`crowded_keys`."""
+    return crowded_keys(rows, keys, crowded_above).count() > 0
 
 
 def within_range_of(rows: DataFrame, key: str) -> Column:

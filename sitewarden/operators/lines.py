@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.text import joined_lines
-from sitewarden.operators.keys import has_crowded_key
+from sitewarden.operators.joins import lookup_join
+from sitewarden.operators.keys import crowded_keys, has_crowded_key
+from sitewarden.workspace import materialize_as_table
 
 
 def reassemble_text(
@@ -14,21 +16,25 @@ def reassemble_text(
 ) -> DataFrame:
     """One row per complete key, with its lines joined into ``text``, and their ``line_count``.
 
-    If some text has very many lines, all lines are first dealt out in ranges of their final order.
-    Many tasks then sort, clean and join that text's lines, and only its finished pieces meet.
+    If a text has very many lines, these are first dealt out in ranges of their final order. Many
+    tasks then sort, clean and join them, and only its finished pieces meet.
     """
     lines = lines.select(*keys, number, text).dropna(subset=list(keys))
     joined = [joined_lines(number, text, separator).alias(text), F.count(text).alias("line_count")]
     if not has_crowded_key(lines, keys):
         return lines.groupBy(*keys).agg(*joined)
 
+    crowded = materialize_as_table(crowded_keys(lines, keys))
+    ordinary = lookup_join(lines, crowded, keys, "left_anti").groupBy(*keys).agg(*joined)
     pieces = (
-        lines.repartitionByRange(*keys, F.asc_nulls_last(number), text)
+        lookup_join(lines, crowded, keys, "left_semi")
+        .repartitionByRange(*keys, F.asc_nulls_last(number), text)
         .withColumn("piece_nr", F.spark_partition_id())
         .groupBy(*keys, "piece_nr")
         .agg(*joined)
     )
-    return pieces.groupBy(*keys).agg(
+    long_ones = pieces.groupBy(*keys).agg(
         joined_lines("piece_nr", text, separator).alias(text),
         F.sum("line_count").alias("line_count"),
     )
+    return ordinary.union(long_ones)

@@ -12,6 +12,7 @@ from sitewarden.operators.joins import lookup_join
 from sitewarden.operators.keys import has_crowded_key, within_range_of
 from sitewarden.operators.sequences import hour_number, in_sequence
 from sitewarden.operators.versions import latest
+from sitewarden.workspace import materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -132,10 +133,10 @@ def bookmark_blind_spots(
         F.max_by(scope.holds(), "load_dt").alias("now"),
     )
     then, now = F.coalesce("then", F.lit(False)), F.col("now")
-    views = views.where(then | now)
+    views = materialize_as_table(views.where(then | now))
     bookmark = views.agg(F.max(F.when(then, F.col("activity_nr")))).scalar()
     counts = (
-        violations.where(F.col("citation_id").isNotNull())
+        restrict_to(violations.where(F.col("citation_id").isNotNull()), views)
         .groupBy("activity_nr")
         .agg(F.count_if(early).alias("count_then"), F.count("*").alias("count_now"))
     )

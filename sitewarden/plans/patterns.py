@@ -66,7 +66,7 @@ def co_cited_sections(violations: DataFrame, tile_size: int = 512) -> DataFrame:
 
 
 def frequent_section_sets(
-    violations: DataFrame, one_in: int = 1000, at_least: int = 5
+    violations: DataFrame, one_in: int = 1000, at_least: int = 5, tile_size: int = 512
 ) -> DataFrame:
     """The sets of two or more sections that are cited together often, of any size.
 
@@ -75,7 +75,8 @@ def frequent_section_sets(
     Sets grow by one section per pass. For each frequent set, a basket keeps only the later
     sections that also make a frequent set with it, and equal remainders merge into one weighted
     row. This is the pruning of FP-growth, but no task holds all the baskets of a popular section.
-    Rare sections go first, which bounds a basket by ``one_in`` times the mean size.
+    Rare sections go first, which bounds a basket by ``one_in`` times the mean size. One that
+    still has over ``tile_size`` sections is expanded by several tasks.
     """
     cited = materialize(cited_sections(violations))
     needed = max(at_least, math.ceil(cited.select("activity_nr").distinct().count() / one_in))
@@ -90,7 +91,7 @@ def frequent_section_sets(
     found = []
     while True:
         remainders = materialize(
-            remainders.select("*", F.posexplode("rest").alias("place", "section"))
+            _each_next_section(remainders, tile_size)
             .where(F.col("place") + 1 < F.size("rest"))
             .groupBy(
                 grown.alias("members"),
@@ -116,6 +117,19 @@ def frequent_section_sets(
     )
 
 
+def _each_next_section(remainders: DataFrame, tile_size: int) -> DataFrame:
+    """Each remainder with every ``section`` of its ``rest``, and that section's ``place``."""
+    is_long = F.size("rest") > tile_size
+    starts = F.explode(F.sequence(F.lit(0), F.size("rest") - 1, F.lit(tile_size)))
+    tiles = spread(remainders.where(is_long).withColumn("start", starts), "rest", "start")
+    sections = F.posexplode(F.slice("rest", F.col("start") + 1, tile_size))
+    return (
+        tiles.unionByName(remainders.where(~is_long).withColumn("start", F.lit(0)))
+        .select("*", sections.alias("place", "section"))
+        .withColumn("place", F.col("start") + F.col("place"))
+    )
+
+
 def repeat_violations(
     inspections: DataFrame, violations: DataFrame, within_days: int = FIVE_YEARS_IN_DAYS
 ) -> DataFrame:

@@ -156,3 +156,11 @@ def test_frequent_sets_have_no_size_limit(table):
     found = frequent_section_sets(table("violation", *rows, {"activity_nr": 0, "standard": "z"}))
     sets = [each for size in range(2, 11) for each in itertools.combinations("abcdefghij", size)]
     assert_same_rows(found, [("|".join(members), len(members), 5) for members in sets])
+
+
+def test_tiling_long_baskets_changes_no_frequent_set(table):
+    rows = [{"activity_nr": n, "standard": s} for n in range(9) for s in "abcdefg"[n % 3 :]]
+    violations = table("violation", *rows)
+    tiled = rows_of(frequent_section_sets(violations, tile_size=2))
+    assert len(tiled) == 2**6 - 7
+    assert tiled == rows_of(frequent_section_sets(violations))

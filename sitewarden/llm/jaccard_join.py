@@ -114,7 +114,8 @@ class JaccardJoin:
     def _ordered_sets(self, sizes: DataFrame, tokens: DataFrame) -> DataFrame:
         """The tokens of each document that shares enough n-grams to have any link.
 
-        ``rest`` counts the document's n-grams from this token on in the global order.
+        ``rest`` counts the document's n-grams from this token on in the global order. Documents
+        with the same ``profile`` have the same tokens.
         """
         document = Window.partitionBy("key")
         backwards = document.orderBy(F.desc("frequency"), F.desc("token"))
@@ -122,6 +123,7 @@ class JaccardJoin:
             tokens.join(sizes.select("key", "size"), "key")
             .withColumn("rest", F.sum("weight").over(backwards))
             .withColumn("shared", F.sum("weight").over(document))
+            .withColumn("profile", F.bit_xor(F.xxhash64("token")).over(document))
             .where(self._is_enough(F.col("shared"), F.col("size")))
             .drop("shared")
         )
@@ -149,7 +151,7 @@ class JaccardJoin:
                 labels, entries = stage(_relabel(labels, merged)), _relabel(entries, merged)
             if is_last:
                 return labels
-            entries, before = entries.where("key != leader.key").select("token", *_MEMBER), pairs
+            entries, before = _without_twins(entries.where("key != leader.key")), pairs
 
     def _prefix_entries(self, sets: DataFrame) -> DataFrame:
         """The tokens that can be the first which a document shares with a similar one.
@@ -160,7 +162,7 @@ class JaccardJoin:
         ratio = self._ratio
         reach = F.expr(f"rest * {ratio.numerator + ratio.denominator} div {ratio.numerator} - size")
         return sets.where(self._is_enough(F.col("rest"), F.col("size"))).select(
-            "token", "key", "size", reach.alias("reach"), F.col("key").alias("component")
+            "token", "profile", "key", "size", reach.alias("reach"), F.col("key").alias("component")
         )
 
     def _verified(self, candidates: DataFrame, segments: DataFrame) -> DataFrame:
@@ -227,10 +229,16 @@ def _in_open_buckets(entries: DataFrame) -> DataFrame:
     return (
         lookup_join(entries, buckets.where("components > 1"), "token", "inner")
         .where("reach >= least_size and size <= most_reach")
-        .select("token", *_MEMBER, "members", "largest", "leader")
+        .select("token", "profile", *_MEMBER, "members", "largest", "leader")
     )
 
 
+def _without_twins(entries: DataFrame) -> DataFrame:
+    """Of connected documents that are equally similar to everything, one stands for all."""
+    alike = entries.groupBy("token", "component", "profile", "size", "reach")
+    return alike.agg(F.min("key").alias("key"))
+
+
 def _is_outsider() -> Column:
     return F.col("component") != F.col("largest")
 

@@ -122,7 +122,12 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in some known language with at least this score."""
+    """The rows, unchanged, whose text is in some known language with at least this score.
+
+    A model that knows no language cannot tell, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
     wrapped = docs.select("text", F.struct("*").alias("document"))
     identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identify_languages(wrapped, model).where(identified).select("document.*")

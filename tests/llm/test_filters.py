@@ -123,6 +123,7 @@ def test_without_labels_every_text_is_undetermined(spark, languages):
     docs = labelled(spark)
     untrained = fit_languages(docs.limit(0))
     assert set(rows_of(identify_languages(docs, untrained), "lang_pred", "score")) == {("und", 0)}
+    assert keep_identified(docs, untrained).count() == docs.dropna(subset="text").count()
     assert identify_languages(docs.limit(0), languages).collect() == []
     blank = docs.withColumn("text", F.lit("12 34"))
     assert identify_languages(blank, fit_languages(blank)).first().lang_pred == "und"

@@ -8,6 +8,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,6 +195,15 @@ def test_work_goes_to_the_folder_that_the_session_names(spark, configure, tmp_pa
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
+def test_a_local_session_falls_back_on_its_warehouse(monkeypatch):
+    context = Mock(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/w"})
+    monkeypatch.setenv("SITEWARDEN_WORK_DIR", "/named/")
+    assert shared_folder(session) == "/named"
+    monkeypatch.delenv("SITEWARDEN_WORK_DIR")
+    assert shared_folder(session) == "file:/w/sitewarden-work"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

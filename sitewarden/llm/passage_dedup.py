@@ -42,7 +42,8 @@ def remove_repeated_passages(
 
     - ``removed_spans``: the maximal removed runs, as byte offsets ``start`` and ``stop``;
     - ``kept_bytes``: the remaining bytes;
-    - ``kept_text``: the same as text, without characters that a cut has broken.
+    - ``kept_text``: the same as text, without characters that a cut has broken and without any
+      U+FFFD at the ends of the parts.
 
     Each row gives one row. A null text counts as empty but its ``kept_text`` stays null, and a text
     shorter than ``length`` is never changed. Rows with a null or repeated id are documents like any
@@ -63,7 +64,7 @@ def remove_repeated_passages(
         "document.*", F.coalesce("spans", nothing).alias("removed_spans")
     )
     parts = _parts_between(text_or_empty().cast("binary"), F.col("removed_spans"))
-    unbroken = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
+    unbroken = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
     untouched = F.size("removed_spans") == 0
     return marked.withColumns(
         {

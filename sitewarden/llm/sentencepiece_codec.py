@@ -11,11 +11,11 @@ the model's own (Berglund and van der Merwe, "Formalizing BPE Tokenization").
 """
 
 import math
-import re
-from collections.abc import Iterator
-from functools import cached_property, lru_cache
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sitewarden.llm.arrays import bounds_of
+from sitewarden.llm.arrays import bounds_of, ranges
 from sitewarden.llm.tasks import Columns, add_columns
-from sitewarden.llm.words import WordCache
+from sitewarden.llm.words import WordCache, Words
 
 MARK = "▁"
-_MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-_CHUNK_BYTES = 1 << 21
-# Field numbers and one value from the public model format, sentencepiece_model.proto.
+_MAX_REMEMBERED = 1_000_000
+# Three field numbers and two model types from the public model format, sentencepiece_model.proto.
 _TRAINER_SPEC, _MODEL_TYPE, _USER_SYMBOLS, _UNIGRAM, _BPE = 2, 3, 31, 1, 2
 
 
@@ -49,7 +48,7 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
         return [ids, pc.equal(model.value.decode(ids), texts).fill_null(True)] if verify else [ids]
 
     schema = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
-    return add_columns(docs, [F.col("text").cast("string")], encode, schema, _CHUNK_BYTES)
+    return add_columns(docs, [F.col("text").cast("string")], encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -72,26 +71,25 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a model, refusing one whose texts cannot be encoded losslessly word by word."""
+        """Read a model, refusing one whose texts cannot be encoded losslessly."""
         content = Path(path).read_bytes()
         model = cls(content)
         settings = model._settings
         if settings.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE) or _USER_SYMBOLS in settings:
             raise ValueError("only unigram and BPE models without user symbols are supported")
-        if not all(map(_MARKED_WORD.fullmatch, model._pieces)):
-            raise ValueError("the model has pieces that span words")
         if not model._processor.is_byte(model._processor.piece_to_id("<0x00>")):
             raise ValueError("the model has no byte fallback")
         return cls(content)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        normalize = self._processor.normalize
-        marked = [_MARKED_WORD.findall(normalize(text or "")) for text in texts.to_pylist()]
-        ids_of = self._cache.covering(list(set(chain.from_iterable(marked)))).__getitem__
-        encoded = [b"".join(map(ids_of, words)) for words in marked]
-        bounds = bounds_of([len(ids) // 4 for ids in encoded]).astype(np.int32)
-        ids = np.frombuffer(b"".join(encoded), "<i4")
+        words = self._marked_words(texts)
+        vocabulary = words.vocabulary.to_numpy(False).tolist()
+        encoded = list(map(self._cache.covering(vocabulary).__getitem__, vocabulary))
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        places = ranges(bounds_of(sizes)[words.codes], sizes[words.codes])
+        ids = np.frombuffer(b"".join(encoded), "<i4")[places]
+        bounds = bounds_of(sizes[words.codes])[words.bounds].astype(np.int32)
         return pa.ListArray.from_arrays(bounds, ids, mask=texts.is_null())
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -109,62 +107,42 @@ class PieceModel:
         return pa.array(texts, pa.string())
 
     def segment(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each marked word with its ids, as little-endian 32-bit integers."""
-        pieces, openings, may_follow = self._pieces, self._openings, self._may_follow
-        by_merges = self._is_bpe
-        # One node a character: the best score, its last piece, that piece's ids and start, and the
-        # earliest start of a piece that may still be under way.
-        path, previous_word = [(0.0, "", b"", 0, 0)], ""
-        for word in sorted(words):
-            shared = 0
-            for own, other in zip(word, previous_word, strict=False):
-                if own != other:
-                    break
-                shared += 1
-            del path[shared + 1 :]
-            earliest, previous_word = path[-1][4], word
-            for end in range(shared + 1, len(word) + 1):
-                while earliest < end - 1 and word[earliest:end] not in openings:
-                    earliest += 1
-                best = -math.inf
-                for cut in range(earliest, end):
-                    piece = word[cut:end]
-                    entry = pieces.get(piece) or (cut == end - 1 and self._as_bytes(piece))
-                    if not entry:
-                        continue
-                    if by_merges:
-                        if may_follow(path[cut][1], piece):
-                            node = (0.0, piece, entry[1], cut, earliest)
-                            break
-                    elif path[cut][0] + entry[0] > best:
-                        best = path[cut][0] + entry[0]
-                        node = (best, piece, entry[1], cut, earliest)
-                path.append(node)
-            yield word, _trace_back(path)
+        """Each word with its ids, as little-endian 32-bit integers. Its marks must be spaces."""
+        if self._lattice.remembered > _MAX_REMEMBERED:
+            del self._lattice
+        return self._lattice.best_paths(sorted(words))
 
-    def _as_bytes(self, character: str) -> tuple[float, bytes]:
-        ids = self._processor.piece_to_id([f"<0x{byte:02X}>" for byte in character.encode()])
-        return self._fallback_score, np.array(ids, "<i4").tobytes()
+    def _marked_words(self, texts: pa.Array) -> Words:
+        """The normalised texts, cut wherever no piece could span two neighbouring bytes."""
+        normalize = self._processor.normalize
+        marked = [normalize(text or "").replace(MARK, " ").encode() for text in texts.to_pylist()]
+        data = np.frombuffer(b"".join(marked), np.uint8)
+        text_bounds = bounds_of([len(text) for text in marked])
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        coded = words.dictionary_encode()
+        return Words(coded.dictionary, coded.indices.to_numpy(), cuts.searchsorted(text_bounds))
 
-    def _stays_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best pair first, ends in those pieces."""
-        parts = list(left + right)
-        while merges := [
-            (-self._pieces[a + b][0], place)
-            for place, (a, b) in enumerate(pairwise(parts))
-            if a + b in self._pieces
-        ]:
-            _, place = min(merges)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
+    @cached_property
+    def _separable(self) -> np.ndarray:
+        table = np.ones((256, 256), bool)
+        table[:, 0x80:0xC0] = False  # These bytes continue a character.
+        for piece in self._pieces:
+            for pair in pairwise(piece.encode()):
+                table[pair] = False
+        return table
 
     @cached_property
-    def _may_follow(self):
-        return lru_cache(1 << 17)(self._stays_apart)
+    def _lattice(self) -> "_Lattice":
+        byte_ids = self._processor.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
+        return _Lattice(self._pieces, byte_ids, self._settings.get(_MODEL_TYPE) == _BPE)
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self.segment)
+        return WordCache(self.segment, capacity=600_000)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -176,34 +154,22 @@ class PieceModel:
         return dict(_fields(b"".join(specs)))
 
     @cached_property
-    def _is_bpe(self) -> bool:
-        return self._settings.get(_MODEL_TYPE) == _BPE
-
-    @cached_property
-    def _pieces(self) -> dict[str, tuple[float, bytes]]:
-        """The score and id of each piece that stands for its own characters."""
+    def _pieces(self) -> dict[str, tuple[float, int]]:
+        """The score and id of each piece that stands for its own characters, marks as spaces."""
         model = self._processor
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         return {
-            model.id_to_piece(number): (model.get_score(number), number.to_bytes(4, "little"))
+            model.id_to_piece(number).replace(MARK, " "): (model.get_score(number), number)
             for number in range(model.get_piece_size())
             if not any(test(number) for test in special)
         }
 
-    @cached_property
-    def _openings(self) -> set[str]:
-        return {piece[:end] for piece in self._pieces for end in range(1, len(piece) + 1)}
-
-    @cached_property
-    def _fallback_score(self) -> float:
-        return min(score for score, _ in self._pieces.values()) - 10
-
     @cached_property
     def _spellings(self) -> pa.Array:
         def spelling(number: int) -> bytes:
-            piece = self._processor.id_to_piece(number)
+            piece = self._processor.id_to_piece(number).replace(MARK, " ")
             if piece in self._pieces:
-                return piece.replace(MARK, " ").encode()
+                return piece.encode()
             if self._processor.is_byte(number):
                 return bytes([int(piece[1:-1], 16)])
             return self._processor.decode([number]).encode()
@@ -211,12 +177,121 @@ class PieceModel:
         return pa.array(map(spelling, range(self._processor.get_piece_size())), pa.binary())
 
 
-def _trace_back(path: list[tuple]) -> bytes:
-    backwards, end = [], len(path) - 1
-    while end:
-        _, _, ids, end, _ = path[end]
-        backwards.append(ids)
-    return b"".join(reversed(backwards))
+class _Memo(dict):
+    """A function's results, each computed when it is first looked up."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self._compute(key)
+        return value
+
+
+class _Step(NamedTuple):
+    """A piece as an edge of the lattice, and the pieces that it ``may_follow``."""
+
+    text: str
+    size: int
+    score: float
+    ids: bytes
+    may_follow: dict[str, bool]
+
+
+class _Lattice:
+    """Viterbi search over a model's pieces. What it finds out about them is remembered."""
+
+    def __init__(self, pieces: dict[str, tuple[float, int]], byte_ids: list[int], by_merges: bool):
+        self.remembered = 0
+        self._pieces = pieces
+        self._byte_ids = np.array(byte_ids, "<i4")
+        self._by_merges = by_merges
+        self._openings = {piece[:end] for piece in pieces for end in range(1, len(piece) + 1)}
+        self._fallback_score = min(score for score, _ in pieces.values()) - 10
+        self._steps = _Memo(self._step)
+        self._states = _Memo(self._state)
+        self._histories = _Memo(self._history)
+
+    def best_paths(self, sorted_words: list[str]) -> Iterator[tuple[str, bytes]]:
+        # One node a character: its state, the best score, and that path's last piece, ids and node.
+        path = [(self._states[""][0], 0.0, "", b"", None)]
+        previous_word, by_merges = "", self._by_merges
+        for word in sorted_words:
+            shared = 0
+            for own, other in zip(word, previous_word, strict=False):
+                if own != other:
+                    break
+                shared += 1
+            del path[shared + 1 :]
+            node, previous_word = path[-1], word
+            for character in word[shared:]:
+                state, steps = node[0][character]
+                best = -math.inf
+                for piece, size, score, ids, may_follow in steps:
+                    before = path[-size]
+                    if by_merges:
+                        if may_follow[before[2]]:
+                            node = (state, 0.0, piece, ids, before)
+                            break
+                    elif before[1] + score > best:
+                        best = before[1] + score
+                        node = (state, best, piece, ids, before)
+                path.append(node)
+            backwards = []
+            while node:
+                backwards.append(node[3])
+                node = node[4]
+            yield word, b"".join(backwards[::-1])
+
+    def _state(self, opening: str) -> tuple[dict, list[_Step]]:
+        """For the longest tail of a text that opens a piece: what follows, and what ends there."""
+        tails = [opening[start:] for start in range(len(opening))]
+        steps = [self._steps[tail] for tail in tails if tail in self._pieces or len(tail) == 1]
+        return _Memo(partial(self._advance, opening)), steps
+
+    def _advance(self, opening: str, character: str) -> tuple[dict, list[_Step]]:
+        self.remembered += 1
+        while opening and opening + character not in self._openings:
+            opening = opening[1:]
+        return self._states[opening + character]
+
+    def _step(self, text: str) -> _Step:
+        spelled = self._fallback_score, self._byte_ids[list(text.encode())]
+        score, ids = self._pieces.get(text, spelled)
+        may_follow = _Memo(partial(self._stays_apart, right=text))
+        return _Step(text, len(text), score, np.array(ids, "<i4").tobytes(), may_follow)
+
+    def _history(self, piece: str) -> list[tuple[float, str, str]]:
+        """Before each merge that builds a piece, and at the end: its score, first and last part.
+
+        This is empty if merging the piece's characters, best pair first, does not arrive at it.
+        """
+        parts, history = list(piece), []
+        while merges := [
+            (self._pieces[a + b][0], -place)
+            for place, (a, b) in enumerate(pairwise(parts))
+            if a + b in self._pieces
+        ]:
+            score, place = max(merges)
+            history.append((score, parts[0], parts[-1]))
+            parts[-place : 2 - place] = ["".join(parts[-place : 2 - place])]
+        return [*history, (-math.inf, piece, piece)] if len(parts) == 1 else []
+
+    def _stays_apart(self, left: str, right: str) -> bool:
+        """Whether two neighbours are built without a merge across them ever being the best."""
+        self.remembered += 1
+        lefts, rights = self._histories[left], self._histories[right]
+        if not (lefts and rights):
+            return bool(rights) and not left
+        i = j = 0
+        while True:
+            (left_score, _, last), (right_score, first, _) = lefts[i], rights[j]
+            across = self._pieces.get(last + first)
+            if across and across[0] > left_score and across[0] >= right_score:
+                return False
+            if left_score == right_score == -math.inf:
+                return True
+            i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -40,6 +41,16 @@ def test_pieces_are_those_of_the_library_and_decode_to_the_text(spark):
     assert decode_pieces(encode_pieces(documents(spark, []), path), path).collect() == []
 
 
+def test_any_two_pieces_side_by_side_merge_as_in_the_library():
+    path, chance = tokenizer_file(PIECE_MODEL), random.Random(5)
+    library = SentencePieceProcessor(model_file=path)
+    pieces = library.id_to_piece(list(range(259, library.get_piece_size())))
+    texts = [piece + chance.choice([piece, *chance.sample(pieces, 3)]) for piece in pieces]
+    model = PieceModel.load(path)
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert model.encode(pa.array(["", None])).to_pylist() == [[], None]
+
+
 def test_a_long_text_without_spaces_is_encoded_and_verified(spark):
     path, texts = tokenizer_file(PIECE_MODEL), ["梦のthing" * 30_000, "a▁b", None]
     coded = encode_pieces(documents(spark, enumerate(texts)), path, verify=True)
@@ -64,11 +75,11 @@ def test_a_unigram_model_gets_its_best_scoring_path():
         firsts = [word[:end] for end in range(1, len(word) + 1) if word[:end] in scores]
         return max((scores[one] + best_of_all_paths(word[len(one) :]) for one in firsts), default=0)
 
-    words = ["▁" + word for word in set(prose(2000).lower().replace(".", "").split())]
+    words = [" " + word for word in set(prose(2000).lower().replace(".", "").split())]
     for word, ids in PieceModel(content).segment(words):
         pieces = library.id_to_piece(np.frombuffer(ids, "<i4").tolist())
-        assert "".join(pieces) == word
-        assert sum(map(scores.get, pieces)) == best_of_all_paths(word)
+        assert "".join(pieces) == "▁" + word[1:]
+        assert sum(map(scores.get, pieces)) == best_of_all_paths("▁" + word[1:])
 
 
 def test_the_word_cache_stays_bounded_and_right():

@@ -8,26 +8,22 @@ divided into blocks of some thousand documents, each of which leaves one sequenc
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import accumulate, pairwise
-from pathlib import Path
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sitewarden.llm.arrays import bounds_of, ranges
 from sitewarden.llm.corpus import text_or_empty
 from sitewarden.llm.tasks import Columns, add_columns, map_batches
-from sitewarden.llm.words import WordCache, Words
+from sitewarden.llm.word_encoder import TOKEN_ID, WordEncoder
 
 # What ends a sentence, alone or with a closing quote or bracket.
 SENTENCE_ENDS = (".", "!", "?", "...", "!!", "?!", '."', '!"', '?"', ".)", "。", "！", "？", "।")
 
-_ID = np.dtype("<u4")
 _MARKS_PER_BLOCK = 8
 _MAX_BLOCKS = 250_000
 _TOKENS_AT_ONCE = 1 << 22
@@ -69,11 +65,11 @@ def pack_documents(
     packed: null ids come first, and rows with the same id follow each other. Other columns are
     ignored, and an empty table gives no rows. The token ids are shuffled once.
     """
-    content = Path(tokenizer_path).read_text("utf-8")
-    sentence_ends = _Encoder(content).checked().last_ids(SENTENCE_ENDS)
+    encoder = WordEncoder.load(tokenizer_path)
+    sentence_ends = encoder.last_ids(SENTENCE_ENDS)
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("place")
     blocks = _Blocks.of(docs.select(place), block_documents)
-    shared = docs.sparkSession.sparkContext.broadcast((_Encoder(content), blocks))
+    shared = docs.sparkSession.sparkContext.broadcast((encoder, blocks))
 
     def prepare(texts: pa.Array, places: pa.Array, salts: pa.Array) -> Columns:
         encoder, blocks = shared.value
@@ -120,8 +116,8 @@ def _pack_partition(
     next_sequence = 0
     for block, doc_ids, documents in _bounded_runs(batches):
         tokens = b"".join(documents)
-        bounds = bounds_of([len(ids) // _ID.itemsize for ids in documents])
-        ends = np.flatnonzero(np.isin(np.frombuffer(tokens, _ID), sentence_ends, kind="sort")) + 1
+        bounds = bounds_of([len(ids) // TOKEN_ID.itemsize for ids in documents])
+        ends = np.flatnonzero(np.isin(np.frombuffer(tokens, TOKEN_ID), sentence_ends)) + 1
         cuts = np.array(choose_cuts(*_candidate_cuts(bounds, ends, costs), costs.window))
 
         edges = np.union1d(bounds, cuts)
@@ -134,7 +130,7 @@ def _pack_partition(
             pa.array(doc_ids, pa.int64()).take(document),
             starts - bounds[document],
             np.diff(edges),
-            [tokens[a:b] for a, b in pairwise((edges * _ID.itemsize).tolist())],
+            [tokens[a:b] for a, b in pairwise((edges * TOKEN_ID.itemsize).tolist())],
             np.diff(bounds)[document],
             first_sequence + sequence,
             starts - cuts[sequence],
@@ -152,7 +148,7 @@ def _bounded_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list
             current = block.as_py()
             doc_ids.append(doc_id.as_py())
             documents.append(ids.as_py())
-            size += len(documents[-1]) // _ID.itemsize
+            size += len(documents[-1]) // TOKEN_ID.itemsize
     if documents:
         yield current, doc_ids, documents
 
@@ -195,47 +191,3 @@ class _Blocks:
         first = self.marks_before[np.searchsorted(self.places, places, side="left")]
         last = self.marks_before[np.searchsorted(self.places, places, side="right")]
         return (first + salts % np.maximum(last - first, 1)) // _MARKS_PER_BLOCK
-
-
-class _Encoder:
-    """A tokenizer that is given each distinct word once. Python workers build it on first use."""
-
-    def __init__(self, content: str):
-        self._content = content
-
-    def checked(self) -> "_Encoder":
-        probe = "It's  two\nlines, 12 words."
-        by_word = self.encode(pa.array([probe]), 0)[0].as_py()
-        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        if np.frombuffer(by_word, _ID)[:-1].tolist() != whole:
-            raise ValueError("the tokenizer must treat white space as a mere separator")
-        return self
-
-    def last_ids(self, texts: Iterable[str]) -> list[int]:
-        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [last for encoding in encodings for last in encoding.ids[-1:]]
-
-    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
-        words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(False).tolist()
-        ids_of = self._cache.covering(vocabulary).__getitem__
-        ids = pa.array(list(map(ids_of, vocabulary)), pa.binary()).take(words.codes)
-        joined = pc.binary_join(pa.ListArray.from_arrays(words.bounds.astype(np.int32), ids), b"")
-        return pc.binary_join_element_wise(joined, np.array(end_id, _ID).tobytes(), b"")
-
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        for start in range(0, len(words), 1000):
-            some = words[start : start + 1000]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, _ID).tobytes()
-            sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some))
-            edges = accumulate((sizes * _ID.itemsize).tolist(), initial=0)
-            yield from zip(some, [ids[a:b] for a, b in pairwise(edges)], strict=True)
-
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words, capacity=600_000)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._content)

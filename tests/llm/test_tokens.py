@@ -15,6 +15,7 @@ from sitewarden.llm.packing import Costs, choose_cuts, pack_documents
 from sitewarden.llm.queries import COUNTING_RANKS, PACKING_TOKENIZER, PIECE_MODEL
 from sitewarden.llm.sentencepiece_codec import PieceModel, decode_pieces, encode_pieces
 from sitewarden.llm.token_counts import apply_edits, count_tokens, with_edits
+from sitewarden.llm.word_encoder import TOKEN_ID, WordEncoder
 from sitewarden.llm.words import WordCache
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -135,6 +136,19 @@ def test_an_edit_encodes_only_its_surroundings(spark, recount):
     assert apply_edits(with_edits(nothing, edits), ranks).collect() == []
 
 
+@pytest.mark.parametrize("folds", [True, False])
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(folds):
+    content = Path(tokenizer_file(PACKING_TOKENIZER)).read_text("utf-8")
+    chance = random.Random(4)
+    pieces = [*FRAGMENTS, *",!?)*#|<>-JİΣ\u030c\u0338\f\x85", "'S", "<|ENDOFTEXT|>", "ᄒ", "ᅡ"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(5000)]
+    encoder = WordEncoder(content, folds)
+    found = [np.frombuffer(ids.as_py(), TOKEN_ID) for ids in encoder.encode(pa.array(texts), 2)]
+    whole = Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in found] == [[*encoding.ids, 2] for encoding in whole]
+    assert encoder.encode(pa.array(["", " "]), 2).to_pylist() == [b"\2\0\0\0"] * 2
+
+
 def test_cuts_cost_no_more_than_any_other_choice():
     chance, window = random.Random(3), 10
     for _ in range(200):

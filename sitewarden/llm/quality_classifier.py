@@ -120,7 +120,8 @@ def fit_quality(docs: DataFrame, training_texts: int = 20_000) -> QualityModel:
     with staging_area(docs.sparkSession, "quality-sample") as stage:
         sample, size = materialize_measuring(sample, F.sum(F.octet_length("text")), keep=stage)
         shards = (size or 0) // _SHARD_BYTES + 1
-        sharded = sample.withColumn("shard", F.pmod(F.hash("text"), F.lit(shards)))
+        shard = F.pmod(F.hash("text"), F.lit(shards))
+        sharded = sample.withColumn("shard", shard).repartitionById(shards, "shard")
         fits = map_groups(sharded, "shard", partial(_fit_shard, labels), "slot int, weight double")
         summed = fits.groupBy("slot").sum("weight").toArrow()
     weights = np.zeros(_SLOTS, np.float32)

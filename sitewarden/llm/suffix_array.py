@@ -6,10 +6,11 @@ A text is an array of small integers whose last element is its only zero.
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 _UNFILLED = -1
-_COMPARED_AT_ONCE = 1 << 21
+# Vectors of these sizes stay in the processor's cache.
+_SWEPT_AT_ONCE = 1 << 14
+_COMPARED_AT_ONCE = 1 << 17
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -57,14 +58,16 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     sizes = parts[::2] + parts[1::2]
     ends = np.cumsum(sizes)
     for_larger = np.repeat(np.tile([True, False], len(sizes)), parts)
+    # Filling buckets from their ends is filling them from their heads in the mirror image.
+    mirrored, tails = text.max() - text, len(text) - ends[::-1]
 
     # Suffix 0 induces nothing, so it can stand in the slots that the first sweep must pass over.
     order = np.where(for_larger, _UNFILLED, 0)
-    _append(order[::-1], len(text) - ends, text, seeds[::-1])
+    _append(order[::-1], tails.copy(), seeds[::-1], mirrored[seeds[::-1]])
     _sweep(order, ends - sizes, text, ~smaller)
     order[1:][~for_larger[1:]] = _UNFILLED
     order = order[::-1].copy()
-    _sweep(order, len(text) - ends, text, smaller)
+    _sweep(order, tails, mirrored, smaller)
     return order[::-1]
 
 
@@ -73,7 +76,8 @@ def _sweep(order: np.ndarray, heads: np.ndarray, text: np.ndarray, wanted: np.nd
 
     Everything up to the first unfilled slot is final, so it is handled as one vector.
     """
-    induces = np.concatenate([[False], wanted[:-1]])
+    # Nothing is ever induced into the first bucket, so zero can stand for an unwanted predecessor.
+    preceding = np.insert((text * wanted)[:-1], 0, 0)
     done, lookahead = 0, 1
     while done < len(order):
         ready = order[done : done + lookahead]
@@ -81,16 +85,21 @@ def _sweep(order: np.ndarray, heads: np.ndarray, text: np.ndarray, wanted: np.nd
         if ready[gap] == _UNFILLED:
             ready = ready[:gap]
         done += len(ready)
-        lookahead = 4 * len(ready) + 1024
-        _append(order, heads, text, ready[induces[ready]] - 1)
+        lookahead = min(2 * len(ready) + 1024, _SWEPT_AT_ONCE)
+        symbols = preceding.take(ready)
+        [inducing] = (symbols != 0).nonzero()
+        _append(order, heads, ready[inducing] - 1, symbols[inducing])
 
 
-def _append(order: np.ndarray, heads: np.ndarray, text: np.ndarray, suffixes: np.ndarray) -> None:
-    """Write suffixes, in turn, at the heads of their buckets and move those heads on."""
-    symbols = text[suffixes]
+def _append(
+    order: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, symbols: np.ndarray
+) -> None:
+    """Write suffixes, in turn, at the heads of the buckets of their symbols, and move those on."""
     by_bucket = symbols.argsort(kind="stable")
     symbols = symbols[by_bucket].astype(np.intp)
-    slots = heads[symbols] + np.arange(len(symbols)) - symbols.searchsorted(symbols)
+    turns = np.arange(len(symbols))
+    # No bucket overflows into the next, so head minus turn peaks at the first suffix of each.
+    slots = np.maximum.accumulate(heads[symbols] - turns) + turns
     order[slots] = suffixes[by_bucket]
     heads[symbols] = slots + 1
 
@@ -119,11 +128,13 @@ def _common_prefixes(
     lengths = np.zeros(len(left), np.intp)
     undecided, width = np.arange(len(left)), 8
     while len(undecided):
-        blocks = sliding_window_view(padded, width)
+        # As one opaque value, the block of symbols at a position is fetched in a single move.
+        blocks = np.ndarray(len(text), f"V{width * text.itemsize}", padded, strides=text.itemsize)
         still_equal = []
         for pairs in np.array_split(undecided, len(undecided) * width // _COMPARED_AT_ONCE + 1):
             known = lengths[pairs]
-            differs = blocks[left[pairs] + known] != blocks[right[pairs] + known]
+            own, other = (blocks[side[pairs] + known].view(text.dtype) for side in (left, right))
+            differs = (own != other).reshape(-1, width)
             first = differs.argmax(axis=1)
             whole = (first == 0) & ~differs[:, 0]
             lengths[pairs] = known = known + np.where(whole, width, first)

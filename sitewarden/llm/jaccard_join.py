@@ -18,7 +18,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewarden.llm.corpus import corpus_staging, keyed_documents
+from sitewarden.functions.common import or_zero
+from sitewarden.llm.corpus import corpus_staging, keyed_documents, text_or_empty
 from sitewarden.llm.exact_dedup import drop_exact_copies
 from sitewarden.llm.shingles import Slicing, shared_shingles
 from sitewarden.operators.components import connected_components
@@ -82,11 +83,7 @@ class JaccardJoin:
         copies has links by the square of its size, so prefer :meth:`components` where that will do.
         """
         with corpus_staging(docs.sparkSession, "jaccard") as stage:
-            _, documents = keyed_documents(stage(drop_exact_copies(docs.select("doc_id", "text"))))
-            sizes, tokens = shared_shingles(documents, self.width, self.slicing, stage)
-            sets = stage(self._ordered_sets(sizes, tokens))
-            entries = stage(_in_open_buckets(self._prefix_entries(sets)))
-            pairs = self._verified(_tiled_pairs(entries, self.tile_size), stage(_segments(sets)))
+            _, sizes, pairs = self._linked_texts(docs, stage)
             for side in ("key", "other"):
                 ids = sizes.select("key", "doc_id").toDF(side, f"id_of_{side}")
                 pairs = lookup_join(pairs, ids, side)
@@ -95,6 +92,35 @@ class JaccardJoin:
             named = pairs.select(ends[0], ends[1], "overlap", jaccard)
             return materialize_as_table(named.toDF("doc_id", "other_id", "overlap", "jaccard"))
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """For every row: ``doc_id``, ``component_id`` and ``n_links``, the rows that it links with.
+
+        Equal texts are compared once and counted by their number. Near copies cost as much as they
+        do in :meth:`links`.
+        """
+        with corpus_staging(docs.sparkSession, "jaccard") as stage:
+            distinct, sizes, pairs = self._linked_texts(docs, stage)
+            digest = F.sha2(text_or_empty(), 256).alias("digest")
+            rows = stage(docs.select(F.col("doc_id").cast("long"), digest))
+            copies = rows.groupBy("digest").agg(
+                F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
+            )
+            worded = distinct.select("key", digest).join(sizes.where("size > 0"), "key", "semi")
+            texts = stage(worded.join(copies, "digest"))
+            counted = _with_link_counts(texts, stage(pairs.select("key", "other")))
+            component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+            each_row = lookup_join(rows, counted, "digest")
+            return materialize_as_table(each_row.select("doc_id", component_id, or_zero("n_links")))
+
+    def _linked_texts(self, docs: DataFrame, stage: Stage) -> tuple[DataFrame, ...]:
+        """The distinct texts with a ``key`` each, their set sizes, and all their linked pairs."""
+        _, distinct = keyed_documents(stage(drop_exact_copies(docs.select("doc_id", "text"))))
+        sizes, tokens = shared_shingles(distinct, self.width, self.slicing, stage)
+        sets = stage(self._ordered_sets(sizes, tokens))
+        entries = stage(_in_open_buckets(self._prefix_entries(sets)))
+        pairs = self._verified(_tiled_pairs(entries, self.tile_size), stage(_segments(sets)))
+        return distinct, sizes, pairs
+
     def _members(self, docs: DataFrame) -> tuple[Column, DataFrame]:
         with corpus_staging(docs.sparkSession, "jaccard") as stage:
             key, documents = keyed_documents(docs)
@@ -199,6 +225,22 @@ class JaccardJoin:
         return Fraction(self.similarity).limit_denominator(1_000_000)
 
 
+def _with_link_counts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``component_id`` and ``n_links`` to distinct texts with ``key, copies, first_id``."""
+    both_ways = pairs.union(pairs.select("other", "key"))
+    partners = lookup_join(both_ways, texts.select(F.col("key").alias("other"), "copies"), "other")
+    totals = partners.groupBy("key").agg(F.sum("copies").alias("partners"))
+    labels = connected_components(pairs).toDF("key", "component")
+    members = texts.join(totals.join(labels, "key"), "key", "left").withColumns(
+        {
+            "component": F.coalesce("component", "key"),
+            "n_links": F.col("copies") - 1 + or_zero("partners"),
+        }
+    )
+    groups = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return lookup_join(members, groups, "component")
+
+
 def _segments(sets: DataFrame) -> DataFrame:
     """Each document's tokens in each ``fragment`` of the global order, mapped to their weights."""
     weights = F.map_from_entries(F.collect_list(F.struct("token", "weight")))

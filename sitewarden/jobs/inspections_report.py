@@ -35,8 +35,8 @@ class ReportState:
 
     def bookmark(self) -> int | None:
         """The highest inspection number that a finished run has reported."""
-        finished = self.bookmarks.commits()
-        return self.bookmarks.read_commits(finished[-1:]).first()["top"] if finished else None
+        finished = self.bookmarks.last_commits()
+        return self.bookmarks.read_commits(finished).first()["top"] if finished else None
 
 
 class InspectionsRun:

@@ -6,8 +6,9 @@ and a replay that uses the same number doubles nothing. A table has one writer a
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -19,6 +20,8 @@ from sitewarden.sources import filesystem
 
 COMMIT = "commit"
 
+_COMMIT_FOLDER = re.compile(f"{COMMIT}=([0-9]+)")
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -28,14 +31,17 @@ class AppendTable:
     path: str
     schema: StructType | None = None
 
-    def commits(self) -> list[int]:
-        """The numbers of the finished writes, ascending."""
-        markers = filesystem.glob(self.spark, f"{self.path}/{COMMIT}=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+    def commits(self, after: int = -1) -> list[int]:
+        """The numbers of the finished writes, ascending. None up to ``after`` is looked into."""
+        return sorted(self._newest_first(after))
+
+    def last_commits(self, count: int = 1) -> list[int]:
+        """The end of :meth:`commits`, found without looking into the folders before it."""
+        return sorted(islice(self._newest_first(), count))
 
     def next_commit(self) -> int:
         """The number after the last finished write."""
-        return max(self.commits(), default=0) + 1
+        return max(self.last_commits(), default=0) + 1
 
     def folder_of(self, commit: int) -> str:
         """Where the files of one commit are."""
@@ -64,6 +70,14 @@ class AppendTable:
         """All committed rows."""
         return self.read_commits(self.commits()).drop(COMMIT)
 
+    def _newest_first(self, after: int = -1) -> Iterator[int]:
+        """One listing names all commits, but telling whether one is finished takes a request."""
+        names = filesystem.names_in(self.spark, self.path)
+        begun = [int(found[1]) for name in names if (found := _COMMIT_FOLDER.fullmatch(name))]
+        for commit in sorted((number for number in begun if number > after), reverse=True):
+            if filesystem.exists(self.spark, f"{self.folder_of(commit)}/_SUCCESS"):
+                yield commit
+
 
 class KeyedTable:
     """A table with one row per key, changed by upserts. Null is a key value like any other.
@@ -82,7 +96,7 @@ class KeyedTable:
 
     def last_commit(self) -> int | None:
         """The number of the last finished write, or None for a table that was never written."""
-        return max(self._bases.commits() + self._changes.commits(), default=None)
+        return max(self._bases.last_commits() + self._changes.last_commits(), default=None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the whole content of the table."""
@@ -125,5 +139,5 @@ class KeyedTable:
         return (self.last_commit() or 0) + 1
 
     def _live_commits(self) -> tuple[list[int], list[int]]:
-        base = self._bases.commits()[-1:]
-        return base, [commit for commit in self._changes.commits() if not base or commit > base[0]]
+        base = self._bases.last_commits()
+        return base, self._changes.commits(after=max(base, default=-1))

@@ -45,6 +45,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    filesystem, path = hadoop_path(spark, folder)
+    entries = filesystem.listStatus(path) if filesystem.exists(path) else []
+    return [status.getPath().getName() for status in entries]
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file. It is an error if there is one already."""
     filesystem, path = hadoop_path(spark, location)
@@ -95,8 +102,6 @@ def publishing(spark: SparkSession, location: str) -> Iterator[str]:
 
 
 def _refuse_foreign_files(spark: SparkSession, location: str) -> None:
-    filesystem, path = hadoop_path(spark, location)
-    if filesystem.exists(path) and not exists(spark, f"{location}/_SUCCESS"):
-        names = [status.getPath().getName() for status in filesystem.listStatus(path)]
-        if not all(map(_WRITTEN_BY_SPARK.match, names)):
+    if exists(spark, location) and not exists(spark, f"{location}/_SUCCESS"):
+        if not all(map(_WRITTEN_BY_SPARK.match, names_in(spark, location))):
             raise FileExistsError(f"{location} holds files that are no earlier output")

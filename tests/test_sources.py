@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sitewarden.sources import archives, unzip
+from sitewarden.sources import archives, filesystem, unzip
 from sitewarden.sources.archives import (
     count_records,
     read_headers,
@@ -203,3 +203,15 @@ def test_upserts_survive_failures_replays_and_compaction(spark, tmp_path):
         assert all("/base/commit=4/" in file for file in stored.read().inputFiles())
     superseded = [folder.split("/table/")[1] for folder in stored.superseded_folders()]
     assert superseded == ["base/commit=1", *(f"changes/commit={n}" for n in (2, 3, 4))]
+
+
+def test_the_last_commits_are_found_without_opening_the_history(spark, tmp_path, monkeypatch):
+    for number in range(101):
+        (tmp_path / f"commit={number}").mkdir()
+        if number not in (98, 100):
+            (tmp_path / f"commit={number}" / "_SUCCESS").touch()
+    monkeypatch.setattr(filesystem, "exists", requests := Mock(wraps=filesystem.exists))
+    table = AppendTable(spark, str(tmp_path))
+    assert table.next_commit() == 100
+    assert table.last_commits(2) == table.commits(after=96) == [97, 99]
+    assert requests.call_count == 2 + 4 + 4

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from sitewarden.jobs import nightly
 from sitewarden.jobs.catalogs import refresh_catalog
 from sitewarden.jobs.consolidation import consolidate, quarantine_records
 from sitewarden.jobs.inspections_report import (
@@ -264,6 +265,10 @@ def test_nightly_job_checks_first_and_can_be_run_again(spark, table, catalogs, g
         run_nightly(files, *catalogs, None, *settings)
     assert list(tmp_path.iterdir()) == []
 
+    with stopping_at(nightly, "publish_violations_report"):
+        run_nightly(files, *catalogs, gazetteer, *settings)
+    assert ReportState(spark, str(tmp_path)).bookmark() is None
+
     with stopping_at(InspectionsRun, "advance_bookmark"):
         run_nightly(files, *catalogs, gazetteer, *settings)
     result = run_nightly(files, *catalogs, gazetteer, *settings)

@@ -133,7 +133,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     streams = [read_landing(spark, arguments.landing, table) for table in tables]
     if job is archives.ingest_archives:
         streams = [archives.watch_landed_files(spark, arguments.landing)]
-        static = {"layout": ArchiveLayout(arguments.prefix)}
+        static = {"layout": ArchiveLayout(arguments.prefix), "landing_dir": arguments.landing}
     run(job(*streams, output_dir=arguments.output, **static), arguments.every)
 
 

@@ -9,12 +9,18 @@ from pyspark.sql import SparkSession
 from sitewarden.sources import filesystem
 from sitewarden.sources.commits import KeyedTable
 from sitewarden.sources.consolidated import ConsolidatedTables
+from sitewarden.sources.ranges import LIVE_STATES, superseded_ranges
+from sitewarden.streaming.matching import waiting_table
 
 
 def superseded_folders(spark: SparkSession, output_dir: str) -> list[str]:
-    """Replaced exports, and the commits of consolidated and keyed tables that are not read."""
+    """Replaced exports, and the commits of tables and of stream state that are no longer read."""
     folders = filesystem.glob(spark, f"{output_dir}/{filesystem.REPLACED}/*")
     folders += ConsolidatedTables(spark, output_dir).superseded_folders()
     for base in filesystem.glob(spark, f"{output_dir}/*/base"):
         folders += KeyedTable(spark, base.removesuffix("/base"), keys=[]).superseded_folders()
+    for index in filesystem.glob(spark, f"{output_dir}/*/index"):
+        folders += superseded_ranges(spark, index.removesuffix("/index"))
+    waiting = waiting_table(spark, output_dir)
+    folders += map(waiting.folder_of, waiting.commits()[:-LIVE_STATES])
     return [folder for folder in folders if filesystem.exists(spark, folder)]

@@ -10,6 +10,9 @@ from sitewarden.sources.commits import COMMIT, AppendTable
 
 _INDEX = schema_of(key_range=BIGINT, file=TEXT)
 
+# The state after the last batch, and the one before it, from which a replay of that batch starts.
+LIVE_STATES = 2
+
 
 class RangedState:
     """Rows of which each batch needs only those near its own keys.
@@ -57,5 +60,24 @@ class RangedState:
         return F.call_function("div", F.col(self._key), F.lit(self._width)).alias("key_range")
 
 
+def superseded_ranges(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a :class:`RangedState` that neither a new batch nor a replay will read.
+
+    This may be asked while the job runs: nothing from the oldest live state on is named.
+    """
+    rows, index = AppendTable(spark, f"{path}/rows"), AppendTable(spark, f"{path}/index", _INDEX)
+    live = index.last_commits(LIVE_STATES)
+    oldest = min(live, default=0)
+    holders = index.read_commits(live).select(F.substring_index("file", "/", 1)).distinct()
+    in_use = {f"{rows.path}/{name}" for (name,) in holders.collect()}
+    earlier = [
+        table.folder_of(commit)
+        for table in (index, rows)
+        for commit in table.commits()
+        if commit < oldest
+    ]
+    return [folder for folder in earlier if folder not in in_use]
+
+
 def _own_file() -> Column:
     return F.substring_index("_metadata.file_path", "/", -2).alias("file")

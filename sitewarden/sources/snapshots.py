@@ -58,9 +58,10 @@ def list_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     Tasks list the offices' folders side by side, and no content is read. Tasks later open
     ``file_uri`` themselves, so an archive may be larger than the 2 GiB that fit into one value.
-    Empty files are listed too; names that start with a dot or an underscore are not.
+    Files with a ``file_size`` of 0 are listed too, but no name that starts with a dot or an
+    underscore.
     """
-    schema = "file_path string, file_uri string, is_folder boolean"
+    schema = "file_path string, file_uri string, file_size long, is_folder boolean"
 
     def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool):
         for batch in batches:
@@ -71,11 +72,12 @@ def list_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
                 for info in filesystem.get_file_info(selector):
                     below = info.path.removeprefix(folder)
                     if not re.search("/[._]", below):
-                        values = unquote(uri) + below, uri + quote(below), not info.is_file
+                        addresses = unquote(uri) + below, uri + quote(below)
+                        values = *addresses, info.size, not info.is_file
                         rows.append(dict(zip(batch.schema.names, values, strict=True)))
                 yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
-    root = spark.createDataFrame([("", qualified_uri(spark, landing_dir), True)], schema)
+    root = spark.createDataFrame([("", qualified_uri(spark, landing_dir), None, True)], schema)
     offices = spread(root.mapInArrow(partial(open_folders, recursive=False), schema), "file_path")
     entries = offices.mapInArrow(partial(open_folders, recursive=True), schema)
     return materialize_as_table(entries.where(~F.col("is_folder")).drop("is_folder"))

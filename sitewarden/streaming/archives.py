@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from sitewarden.jobs.consolidation import loading
 from sitewarden.sources.commits import AppendTable
-from sitewarden.sources.snapshots import DEFAULT_LAYOUT, ArchiveLayout, name_snapshots
+from sitewarden.sources.snapshots import (
+    DEFAULT_LAYOUT,
+    ArchiveLayout,
+    list_landed_files,
+    name_snapshots,
+)
 from sitewarden.streaming.runner import Writers, each_batch
 
 
@@ -36,13 +41,32 @@ def watch_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def ingest_archives(
-    files: DataFrame, output_dir: str, layout: ArchiveLayout = DEFAULT_LAYOUT
+    files: DataFrame,
+    output_dir: str,
+    layout: ArchiveLayout = DEFAULT_LAYOUT,
+    landing_dir: str | None = None,
 ) -> Writers:
-    """Append every snapshot's good records to its dataset's table, and quarantine the bad ones."""
+    """Append every snapshot's good records to its dataset's table, and quarantine the bad ones.
+
+    If ``files`` comes from :func:`watch_landed_files`, name its ``landing_dir`` too. Each batch
+    then looks there for the empty downloads that the stream skips, and logs them as unreadable.
+    """
     log = ingest_log(files.sparkSession, output_dir)
 
     def write(batch: DataFrame, number: int) -> None:
+        if landing_dir:
+            empty = _new_empty_files(landing_dir, log, number)
+            batch = batch.unionByName(name_snapshots(empty, layout))
         with loading(batch, True, layout, history_folder(output_dir), number) as counts:
             log.append(counts.drop("folder"), number)
 
     return [each_batch(name_snapshots(files, layout), output_dir, "ingest_log", write)]
+
+
+def _new_empty_files(landing_dir: str, log: AppendTable, batch: int) -> DataFrame:
+    """Those that no earlier batch has logged. A replay replaces its own entries."""
+    empty = list_landed_files(log.spark, landing_dir).where("file_size = 0").drop("file_size")
+    if empty.isEmpty() or not (earlier := [commit for commit in log.commits() if commit < batch]):
+        return empty
+    logged = log.read_commits(earlier).where(F.col("status") == "unreadable")
+    return empty.join(logged, "file_path", "left_anti")

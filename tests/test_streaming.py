@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sitewarden.jobs.retention import superseded_folders
 from sitewarden.plans.inspections import Scope
 from sitewarden.session import CLUSTER_SETTINGS
 from sitewarden.sources.commits import AppendTable
@@ -110,6 +111,23 @@ def test_a_batch_reads_no_more_state_as_the_history_grows(spark, output_dir):
     assert state.around(spark.range(300), 30).count() == 330
 
 
+def test_state_is_superseded_once_not_even_a_replay_needs_it(spark, output_dir):
+    state = RangedState(spark, f"{output_dir}/seen", spark.range(0).schema, "id", width=1)
+    waiting = matching.waiting_table(spark, output_dir)
+    for batch, key in enumerate([7, 1, 1, 1]):
+        state.replace_ranges(spark.range(key, key + 1), batch)
+        waiting.append(spark.range(0), batch)
+    # The next batch is under way: it has written its rows, but not yet its index.
+    AppendTable(spark, f"{output_dir}/seen/rows").append(spark.range(1), 4)
+    assert [folder.split("/output/")[-1] for folder in superseded_folders(spark, output_dir)] == [
+        "seen/index/commit=0",
+        "seen/index/commit=1",
+        "seen/rows/commit=1",
+        "waiting_violations/commit=0",
+        "waiting_violations/commit=1",
+    ]
+
+
 def test_the_feed_sets_keyless_rows_aside(spark, table, deliver, output_dir):
     job = partial(violations.feed_new_citations, catalog=table("standards"))
     deliver(job, violation=[CITATION, {"activity_nr": 2}])
@@ -150,3 +168,14 @@ def test_each_archive_is_ingested_once(spark, deliver, output_dir):
     assert [row[:4] for row in rows_of(accidents)] == [("a", date(2020, 3, 1), None, 1)]
     assert rows_of(quarantine_table(spark, history).read(), "bad_value") == [("bad",)]
     assert rows_of(archives.ingest_log(spark, output_dir).read(), "status") == [("loaded",)]
+
+
+def test_an_empty_download_is_logged_once_even_if_nothing_else_lands(spark, tmp_path, output_dir):
+    landing = tmp_path / "landing"
+    (landing / "office").mkdir(parents=True)
+    for number in (1, 2):
+        (landing / "office" / f"enf_accident_2020030{number}.csv.zip").touch()
+        files = archives.watch_landed_files(spark, str(landing))
+        run(archives.ingest_archives(files, output_dir, landing_dir=str(landing)))
+    logged = rows_of(archives.ingest_log(spark, output_dir).read(), "snapshot_date", "status")
+    assert logged == [(date(2020, 3, number), "unreadable") for number in (1, 2)]

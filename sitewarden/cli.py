@@ -147,7 +147,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
-    """List the old commits and replaced exports below --output that may be deleted."""
+    """List the old commits, stream state and exports below --output that may be deleted."""
     for folder in superseded_folders(spark, arguments.output):
         print(folder)
 

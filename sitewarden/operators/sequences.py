@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitewarden.workspace import Stage, materialize_as_table
+
 
 def in_sequence(
     rows: DataFrame,
@@ -57,6 +59,17 @@ def in_sequence(
     )
 
 
+def in_range_blocks(
+    rows: DataFrame, keys: Sequence[str], order: str, stage: Stage = materialize_as_table
+) -> DataFrame:
+    """Add a ``block`` for :func:`in_sequence` that suits any order, however its values cluster.
+
+    Blocks are equally full ranges of the sorted rows. Spark finds their bounds by sampling, so the
+    rows are staged: every later reader must see the same blocks.
+    """
+    return stage(rows.repartitionByRange(*keys, order).withColumn("block", F.spark_partition_id()))
+
+
 def hour_number(moment: str) -> Column:
     """Hours since 1970 of a timestamp: a ``block`` for sequences in time."""
     return F.unix_date(F.to_date(moment)) * 24 + F.hour(moment)

@@ -1,6 +1,7 @@
 """Small NumPy idioms for ragged arrays and hashes, used inside tasks."""
 
 import numpy as np
+import pyarrow as pa
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 
@@ -39,6 +40,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(fresh))
 
 
+def split_as_bytes(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the consecutive parts that begin at ``starts``, without copying them."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 def histograms(owners: np.ndarray, bins: np.ndarray, shape: tuple[int, int], weights=None):
     """A table of how often, or with what total weight, each owner has each bin."""
     cells = np.bincount(owners * shape[1] + bins, weights, minlength=shape[0] * shape[1])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewarden.llm.arrays import bounds_of, owners_of, ranges, runs, scramble
+from sitewarden.llm.arrays import bounds_of, owners_of, ranges, runs, scramble, split_as_bytes
 from sitewarden.llm.tasks import Columns, map_chunks, map_groups
 from sitewarden.llm.words import Words, window_hashes
 from sitewarden.workspace import Stage, materialize_measuring
@@ -132,9 +132,9 @@ class _Routing:
         blocks, _ = runs(route[segments])
         yield (
             route[segments[blocks]].astype(np.int32),
-            _split_as_bytes(keys[owners[segments]], blocks),
-            _split_as_bytes(counts.astype(np.int32), blocks),
-            _split_as_bytes(shingles[order], segments[blocks]),
+            split_as_bytes(keys[owners[segments]], blocks),
+            split_as_bytes(counts.astype(np.int32), blocks),
+            split_as_bytes(shingles[order], segments[blocks]),
         )
 
     def tokens(self, blocks: pa.Table) -> Columns:
@@ -167,9 +167,3 @@ class _Routing:
 
     def _hot_rank(self, shingles: np.ndarray) -> np.ndarray:
         return pc.index_in(shingles, self.hot["shingle"].combine_chunks()).fill_null(-1).to_numpy()
-
-
-def _split_as_bytes(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)

@@ -87,6 +87,18 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(apply, fields)
 
 
+def over_tasks(rows: DataFrame, key: str, groups: int, groups_per_task: int) -> DataFrame:
+    """Shuffle so many groups of bounded size, to a number of tasks that grows with them.
+
+    Keys of type ``int`` are taken to count from 0, and are dealt out in turn instead of by hash.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(groups, 4 * cores), -(-groups // groups_per_task), 1)
+    if (key, "int") in rows.dtypes:
+        return rows.repartitionById(tasks, key)
+    return rows.repartition(tasks, key)
+
+
 def _prepare(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
     _ship_package(rows.sparkSession)
     fields = rows.sparkSession.createDataFrame([], schema).schema

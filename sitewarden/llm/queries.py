@@ -1,5 +1,7 @@
 """Each operator applied to a data folder's whole ``documents`` or ``pages`` table."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,15 @@ from sitewarden.llm.corpus import text_or_empty, tokenizer_file
 from sitewarden.llm.exact_dedup import mark_exact_copies
 from sitewarden.llm.jaccard_join import JaccardJoin
 from sitewarden.llm.language_id import fit_languages, identify_languages
+from sitewarden.llm.lexical_search import build_index, search
 from sitewarden.llm.packing import pack_documents
 from sitewarden.llm.passage_dedup import remove_repeated_passages
 from sitewarden.llm.quality_classifier import fit_quality, score_quality
 from sitewarden.llm.quality_rules import fit_references, judge_quality
 from sitewarden.llm.sentencepiece_codec import encode_pieces
 from sitewarden.llm.url_filter import Rule, filter_urls
+from sitewarden.llm.warc import read_archives, write_archives
+from sitewarden.workspace import scratch_folder, staging_area
 
 URL_RULES = (
     Rule("allow", "org"),
@@ -26,6 +31,9 @@ COUNTING_RANKS = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# The pages have no capture time of their own, and a WARC record needs one.
+CAPTURED_AT = datetime(2020, 3, 1, tzinfo=UTC)
+
 # What `exact_copies` returns, in DuckDB's SQL.
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -35,6 +43,50 @@ FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
+# What `best_documents` returns, in DuckDB's SQL.
+BEST_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT 'document' AS kind, doc_id AS id, text FROM documents
+    UNION ALL SELECT 'item', item_id, text FROM benchmark
+), uses AS (
+    SELECT kind, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY id) AS length
+    FROM uses WHERE kind = 'document' GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS size, sum(tf) AS terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * size + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * size // terms)))) AS score
+    FROM (SELECT DISTINCT id, term FROM uses WHERE kind = 'item') JOIN postings USING (term), corpus
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+# What `archived_pages` returns, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[place:place + 4])::INT + 1]
+           FOR place IN range(1, 160, 5)], '') AS payload_digest,
+       if(page_id = first_id, 'response', 'revisit') AS record_type,
+       nullif(first_id, page_id) AS refers_to
+FROM payloads
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a data folder: ``doc_id, text, lang, source, n_chars``."""
@@ -119,5 +171,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, fit_quality(docs)).select("doc_id", "quality_score", "kept")
 
 
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by an index of the whole corpus."""
+    with staging_area(spark, "index") as stage:
+        index = stage(build_index(read_documents(spark, data_dir)))
+        return search(index, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as read back from WARC archives that hold each payload once."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    with scratch_folder(spark, "warc") as scratch:
+        write_archives(pages, f"{scratch}/archives", CAPTURED_AT)
+        read_back = read_archives(spark, f"{scratch}/archives").pages()
+    return read_back.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

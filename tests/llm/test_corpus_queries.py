@@ -97,11 +97,21 @@ def test_quality_verdicts(spark, sample, texts):
     assert share_kept(verdicts, sample, quality=0) <= 0.05
 
 
-def test_exact_copies(spark, sample):
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.exact_copies, queries.EXACT_COPIES_SQL),
+        (queries.best_documents, queries.BEST_DOCUMENTS_SQL),
+        (queries.archived_pages, queries.ARCHIVED_PAGES_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_query_returns_what_its_sql_states(spark, sample, query, sql):
     database = duckdb.connect()
-    database.read_parquet(str(sample / "documents.parquet")).create_view("documents")
-    expected = database.execute(queries.EXACT_COPIES_SQL).fetchall()
-    assert_same_rows(queries.exact_copies(spark, str(sample)), expected)
+    for name in ("documents", "benchmark", "pages"):
+        database.read_parquet(str(sample / f"{name}.parquet")).create_view(name)
+    expected = database.sql(sql)
+    assert_same_rows(query(spark, str(sample)).select(expected.columns), expected.fetchall())
 
 
 def test_quality_scores_agree_with_labels_that_they_never_saw(spark, sample):

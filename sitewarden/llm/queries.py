@@ -137,7 +137,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of what is left."""
+    """How much of each document lies in repeats of 400 bytes, where, and what is left of it."""
     n_bytes = F.octet_length(text_or_empty()).cast("long")
     removed = F.aggregate(
         "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start
@@ -148,6 +148,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "removed_spans",
+        "kept_text",
     )
 
 

@@ -85,8 +85,8 @@ def test_repeated_passages(spark, sample, texts):
     for number, (spans, kept) in zip(texts, without_repeats(texts.values(), 400), strict=True):
         size = len(texts[number].encode())
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((number, size, size - len(kept), len(spans), digest))
-    assert_same_rows(queries.repeated_passages(spark, str(sample)), expected)
+        expected.append((number, size, size - len(kept), len(spans), digest, spans))
+    assert_same_rows(queries.repeated_passages(spark, str(sample)).drop("kept_text"), expected)
 
 
 def test_quality_verdicts(spark, sample, texts):

@@ -1,13 +1,17 @@
 """Partitioning for rows whose size says nothing about the work that they cause."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over the whole cluster, where Spark would give so few bytes to one task.
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the whole cluster busy.
 
     The session's shuffle setting is the floor, because executors may not have been allocated yet.
     """
-    spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), *keys)
+    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over the whole cluster, where Spark would give so few bytes to one task."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)

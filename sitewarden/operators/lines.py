@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.text import joined_lines
@@ -16,25 +16,36 @@ def reassemble_text(
 ) -> DataFrame:
     """One row per complete key, with its lines joined into ``text``, and their ``line_count``.
 
-    If a text has very many lines, these are first dealt out in ranges of their final order. Many
-    tasks then sort, clean and join them, and only its finished pieces meet.
+    Texts with very many lines take the way of :func:`joined_in_ranges`.
     """
     lines = lines.select(*keys, number, text).dropna(subset=list(keys))
-    joined = [joined_lines(number, text, separator).alias(text), F.count(text).alias("line_count")]
+    layout = keys, number, text, separator
     if not has_crowded_key(lines, keys):
-        return lines.groupBy(*keys).agg(*joined)
-
+        return joined_at_once(lines, *layout)
     crowded = materialize_as_table(crowded_keys(lines, keys))
-    ordinary = lookup_join(lines, crowded, keys, "left_anti").groupBy(*keys).agg(*joined)
-    pieces = (
-        lookup_join(lines, crowded, keys, "left_semi")
-        .repartitionByRange(*keys, F.asc_nulls_last(number), text)
-        .withColumn("piece_nr", F.spark_partition_id())
-        .groupBy(*keys, "piece_nr")
-        .agg(*joined)
-    )
-    long_ones = pieces.groupBy(*keys).agg(
-        joined_lines("piece_nr", text, separator).alias(text),
-        F.sum("line_count").alias("line_count"),
-    )
-    return ordinary.union(long_ones)
+    ordinary = joined_at_once(lookup_join(lines, crowded, keys, "left_anti"), *layout)
+    return ordinary.union(joined_in_ranges(lookup_join(lines, crowded, keys, "left_semi"), *layout))
+
+
+def joined_at_once(
+    lines: DataFrame, keys: Sequence[str], number: str, text: str, separator: str = " "
+) -> DataFrame:
+    """:func:`reassemble_text` for texts that are known to have few lines."""
+    return lines.groupBy(*keys).agg(*_joined(number, text, separator, F.count(text)))
+
+
+def joined_in_ranges(
+    lines: DataFrame, keys: Sequence[str], number: str, text: str, separator: str = " "
+) -> DataFrame:
+    """The same for any texts. Their lines are first dealt out in ranges of their final order.
+
+    Many tasks then sort, clean and join them, and only a text's finished pieces meet.
+    """
+    ranges = lines.repartitionByRange(*keys, F.asc_nulls_last(number), text)
+    numbered = ranges.withColumn("piece_nr", F.spark_partition_id())
+    pieces = joined_at_once(numbered, [*keys, "piece_nr"], number, text, separator)
+    return pieces.groupBy(*keys).agg(*_joined("piece_nr", text, separator, F.sum("line_count")))
+
+
+def _joined(number: str, text: str, separator: str, count: Column) -> list[Column]:
+    return [joined_lines(number, text, separator).alias(text), count.alias("line_count")]

@@ -15,11 +15,13 @@ def in_sequence(
     block: Column | None,
     value: Column | None = None,
     weight: Column | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """Add what a window over ``keys``, sorted by ``order``, says about each row.
 
     * ``previous`` and ``following``: the ``value`` (by default ``order``) of its two neighbours.
     * ``position``: the running total of ``weight``; by default the row number.
+    * Under each name in ``totals``, the running total of that column, which must not be null.
 
     ``order`` must be unique within a key. Without a ``block`` this is that plain window. A block
     is a number that never falls as ``order`` rises: each block is then sorted by itself, and a
@@ -28,10 +30,10 @@ def in_sequence(
     """
     # Values are boxed, so that a null one differs from a missing neighbour.
     value = F.struct((F.col(order) if value is None else value).alias("boxed"))
-    weight = F.lit(1) if weight is None else weight
+    totals = {"position": F.lit(1) if weight is None else weight, **totals}
     within = Window.partitionBy(*(keys if block is None else ["_block"])).orderBy(order)
     previous, following = F.lag(value).over(within), F.lead(value).over(within)
-    position = F.sum(weight).over(within)
+    running = {name: F.sum(addend).over(within) for name, addend in totals.items()}
 
     columns = rows.columns
     if block is not None:
@@ -40,22 +42,22 @@ def in_sequence(
         summaries = rows.groupBy("_block").agg(
             F.min_by(value, order).alias("first"),
             F.max_by(value, order).alias("last"),
-            F.sum(weight).alias("total"),
+            *[F.sum(addend).alias(name) for name, addend in totals.items()],
         )
         edges = summaries.select(
             "_block",
             F.lag("last").over(across).alias("_before"),
             F.lead("first").over(across).alias("_after"),
-            (F.sum("total").over(across) - F.col("total")).alias("_offset"),
+            *[(F.sum(name).over(across) - F.col(name)).alias(f"_{name}") for name in totals],
         )
         rows = rows.join(edges, "_block")
         previous, following = F.coalesce(previous, "_before"), F.coalesce(following, "_after")
-        position += F.col("_offset")
+        running = {name: total + F.col(f"_{name}") for name, total in running.items()}
     return rows.select(
         *columns,
         previous["boxed"].alias("previous"),
         following["boxed"].alias("following"),
-        position.alias("position"),
+        *[total.alias(name) for name, total in running.items()],
     )
 
 

@@ -19,30 +19,47 @@ PASSAGE_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, or in none of the languages that ``lang`` teaches."""
+    """Keep the documents that are in the languages that ``lang`` teaches, or in a mix of them.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` teaches nothing but is judged
+    like any other, and long texts are judged whole. Repeated rows all stay or all go. Other columns
+    pass through, and an empty table gives an empty one.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the row with the largest id."""
+    """Of equal whole texts, keep the row with the largest id.
+
+    A null text equals the empty one, a null id is the smallest, and of tied or repeated rows one
+    stays. Other columns pass through, and an empty table gives an empty one.
+    """
     return drop_exact_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by a 5-word Jaccard similarity of 0.75, keep the smallest id."""
+    """Of each group linked by a 5-word Jaccard similarity of 0.75, keep the smallest id.
+
+    Whole texts are compared; null and wordless ones link with nothing and stay. A null id loses to
+    any other, and of tied or repeated rows one stays. Other columns pass through, and an empty
+    table gives an empty one.
+    """
     return JaccardJoin().drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeats out of the texts and update ``n_chars``. A document that was all repeats goes.
+    """Cut repeats out of the whole texts, and update ``n_chars`` if there is such a column.
 
-    Documents without a repeat, null and empty ones among them, stay exactly as they are.
+    A document that was all repeats goes, as do repeated rows of ``PASSAGE_BYTES`` or more.
+    Documents without a repeat, null and empty ones among them, stay exactly as they are, whatever
+    their id. Other columns pass through, and an empty table gives an empty one.
     """
     wrapped = docs.select("doc_id", "text", F.struct("*").alias("document"))
     untouched = F.size("removed_spans") == 0
     text = F.col("kept_text")
-    n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
-    shortened = F.col("document").withField("text", text).withField("n_chars", n_chars)
+    shortened = F.col("document").withField("text", text)
+    if kind := dict(docs.dtypes).get("n_chars"):
+        shortened = shortened.withField("n_chars", F.length(text).cast(kind))
     return (
         remove_repeated_passages(wrapped, PASSAGE_BYTES)
         .where(untouched | text.rlike(r"\S"))
@@ -52,7 +69,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 4,096 tokens, one row a piece."""
+    """Tokenise the documents and pack them into sequences of 4,096 tokens, one row a piece.
+
+    A null or empty text is one end token, and a long one fills many sequences. Null ids come first,
+    and repeated rows are all packed. Other columns are ignored, and an empty table gives no rows.
+    """
     return training_sequences(docs)
 
 

@@ -5,13 +5,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitewarden.operators.joins import lookup_join
 from sitewarden.workspace import Stage, staging_area
 
-MAX_LANGUAGES = 256
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,19 +40,32 @@ def keyed_documents(docs: DataFrame) -> tuple[Column, DataFrame]:
     return key, rows.select(key.alias("key"), "*")
 
 
-def language_sizes(docs: DataFrame) -> dict[str, int]:
-    """The rows of each non-null ``lang``. More than ``MAX_LANGUAGES`` values are an error."""
-    sizes = docs.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    found = sizes.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    return dict(found)
-
+def sample_texts(rows: DataFrame, size: int, stage: Stage) -> DataFrame:
+    """Of each ``group``, the ``size`` distinct values of ``text`` with the least hashes, or all.
 
-def is_sampled(share: Column | float) -> Column:
-    """True for this share of all distinct texts, the same ones however rows are partitioned."""
-    scale = 1 << 50
-    return F.pmod(F.xxhash64(text_or_empty()), F.lit(scale)) < F.lit(share) * scale
+    So neither the partitioning nor the copies of a text change the sample. ``texts`` tells how many
+    distinct ones the group has. Only the lowest octaves of the hashes, which hold at most about
+    twice the sample, are ever sorted.
+    """
+    position = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    hashes = stage(rows.select("group", position.alias("hash")).distinct())
+    hashes = hashes.withColumn("octave", F.length(F.bin("hash")))
+    group = Window.partitionBy("group")
+    octaves = hashes.groupBy("group", "octave").count()
+    needed = octaves.withColumns(
+        {
+            "below": F.sum("count").over(group.orderBy("octave")) - F.col("count"),
+            "texts": F.sum("count").over(group),
+        }
+    ).where(F.col("below") < size)
+    cutoffs = stage(
+        lookup_join(hashes, needed, ["group", "octave"], "inner")
+        .withColumn("place", F.row_number().over(group.orderBy("hash")))
+        .where(F.col("place") == F.least("texts", F.lit(size)))
+        .select("group", "texts", "hash")
+    )
+    chosen = lookup_join(rows, cutoffs, "group", "inner").where(position <= F.col("hash"))
+    return chosen.select("text", "group", "texts").distinct()
 
 
 @contextmanager

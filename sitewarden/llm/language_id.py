@@ -3,10 +3,13 @@
 A word's script rules out the languages that are not written in it. The others score it by naive
 Bayes on its letters, letter trigrams and whole form. Viterbi search then finds the best sequence of
 languages, at a fixed penalty for each switch, so that a loan word does not start a span of its own.
+
+That only compares the known languages. Whether a text is in any of them shows in its ``fit``: how
+likely its trigrams are in the languages of their spans, against what is usual there.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import pairwise
@@ -18,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.llm.arrays import bounds_of, histograms, owners_of, ranges, runs, scramble
-from sitewarden.llm.corpus import is_sampled, language_sizes, text_or_empty
+from sitewarden.llm.corpus import sample_texts, text_or_empty
 from sitewarden.llm.tasks import CHUNK_BYTES, Columns, add_columns, map_chunks
 from sitewarden.llm.words import Kind, Words, character_kinds, characters
+from sitewarden.workspace import staging_area
 
 UNDETERMINED = "und"
 
@@ -56,80 +60,112 @@ _SMOOTHING = 0.02
 # The features of a word overlap, so naive Bayes counts its evidence about this many times over.
 _OVERCOUNT = 3.0
 _RULED_OUT = -1e4
+# Every text counts as having so many ordinary letters too, so that a few odd ones prove little.
+_BENEFIT_OF_DOUBT = 20
 _SPAN = "struct<first_word: int, n_words: int, lang: string>"
+_FAMILIARITY = "known_share double, fit double"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """By language, the log-probability of each hashed feature and the scripts it is written in."""
+class Language:
+    """One language: its scripts, and by how much its features' log-likelihoods beat unseen ones.
+
+    Only the hashed features that it has shown are held. ``usual_gain`` is the mean over its
+    trigrams, each judged by all the others.
+    """
 
-    languages: list[str]
-    weights: np.ndarray
+    name: str
     scripts: np.ndarray
+    slots: np.ndarray
+    gains: np.ndarray
+    usual_gain: float
+
+    @classmethod
+    def of(cls, name: str, slots: np.ndarray, counts: np.ndarray) -> "Language":
+        """From the counts of its features, and of its words by script in the slots above those."""
+        counts, scripts = np.split(np.bincount(slots, counts, _SLOTS + _SCRIPTS), [_SLOTS])
+        worth = (1 - _SMOOTHING) / _SMOOTHING * _SLOTS / max(counts.sum(), 1)
+        trigrams, slots = counts[1::2], np.flatnonzero(counts)
+        left_out = trigrams @ np.log1p(worth * np.maximum(trigrams - 1, 0)) / max(trigrams.sum(), 1)
+        return cls(
+            name,
+            scripts / max(scripts.sum(), 1) >= _MIN_SCRIPT_SHARE,
+            slots.astype(np.int32),
+            (np.log1p(worth * counts[slots]) / _OVERCOUNT).astype(np.float32),
+            left_out / _OVERCOUNT,
+        )
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000) -> list[Language]:
     """Learn from ``text`` and ``lang``, ignoring rows where either is null.
 
-    Of each language about ``texts_per_language`` distinct texts at most are used, chosen by their
-    hash and read whole. The model takes half a megabyte a language, whatever the corpus.
+    Of each language ``texts_per_language`` distinct texts are used, or all if it has fewer, chosen
+    by their hash and read whole. Copies of a text change nothing. There may be any number of
+    languages: each takes a megabyte at most, and a stray label some kilobytes. Those with the most
+    distinct texts come first, and then by name. An empty table teaches none.
     """
-    labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    sizes = language_sizes(labelled)
-    languages = sorted(sizes, key=lambda name: -sizes[name])
-    counts = np.zeros((len(languages), _SLOTS + _SCRIPTS))
-    if languages:
-        number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-        share = F.lit([texts_per_language / sizes[name] for name in languages])[number]
-        sample = labelled.where(is_sampled(share)).select("text", number).distinct()
-        tallies = map_chunks(sample, _tally_features, "language int, slot int, count long")
-        table = tallies.groupBy("language", "slot").sum("count").toArrow()
-        rows, slots, totals = (column.to_numpy() for column in table.columns)
-        counts[rows, slots] = totals
-
-    features, scripts = (
-        part / np.maximum(part.sum(axis=1, keepdims=True), 1)
-        for part in np.split(counts, [_SLOTS], axis=1)
-    )
-    weights = np.log((1 - _SMOOTHING) * features + _SMOOTHING / _SLOTS) / _OVERCOUNT
-    return LanguageModel(languages, weights.astype(np.float32), scripts >= _MIN_SCRIPT_SHARE)
+    rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
+    with staging_area(labelled.sparkSession, "language-sample") as stage:
+        sample = sample_texts(rows.toDF("text", "group"), texts_per_language, stage)
+        schema = "name string, texts long, slot int, count long"
+        tallies = (
+            map_chunks(sample, _tally_features, schema)
+            .groupBy("name", "texts", "slot")
+            .agg(F.sum("count").alias("count"))
+            .groupBy("name", "texts")
+            .agg(F.collect_list(F.struct("slot", "count")).alias("seen"))
+            .select("name", "texts", "seen.slot", "seen.count")
+            .toArrow()
+            .sort_by([("texts", "descending"), ("name", "ascending")])
+        )
+    return [
+        Language.of(name.as_py(), slots.values.to_numpy(), counts.values.to_numpy())
+        for name, _, slots, counts in zip(*tallies.columns, strict=True)
+    ]
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0
+    docs: DataFrame, model: Sequence[Language], switch_penalty: float = 12.0
 ) -> DataFrame:
     """Label every whole ``text``, which is the only input. Nothing is shuffled.
 
     Adds these columns, replacing any of the same name:
 
     - ``lang_spans``: consecutive runs of white-space separated words, each with its language;
-    - ``lang_pred``: the language whose spans hold the most letters, on a tie the more common one;
+    - ``lang_pred``: the language whose spans hold the most letters, on a tie the model's first;
     - ``score``: the share of all letters that are in those spans and in a script of that language,
-      times the probability that the spans are in that language.
+      times the probability that the spans are in that language;
+    - ``known_share``: the share of all letters that are in a script of any language;
+    - ``fit``: for those letters, near 1 if they are as likely as is usual in the languages of their
+      spans, however many these are, and near 0 if those never use such sequences.
 
-    Each row gives one row. A text that is null, empty or has no letter is ``und``, with score 0 and
+    Each row gives one row. A text that is null, empty or has no letter is ``und``, with zeros and
     no spans, and so is every text if the model knows no language. A text in a script that no
-    language uses gets the most common language and score 0.
+    language uses gets the first language and score 0. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return add_columns(
         docs,
         [text_or_empty()],
         lambda texts: _label(shared.value, switch_penalty, texts),
-        f"lang_pred string, score double, lang_spans array<{_SPAN}>",
-        CHUNK_BYTES * 8 // max(len(model.languages), 8),
+        f"lang_pred string, score double, lang_spans array<{_SPAN}>, {_FAMILIARITY}",
+        CHUNK_BYTES * 8 // max(len(model), 8),
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in some known language with at least this score.
+def keep_identified(
+    docs: DataFrame, model: Sequence[Language], min_share: float = 0.5, min_fit: float = 0.7
+) -> DataFrame:
+    """The rows, unchanged, whose text is in known languages: one, or any mixture of them.
 
-    A model that knows no language cannot tell, and rejects only the texts without a letter.
+    It needs a ``known_share`` and a ``fit`` of at least these values. A model that knows no
+    language cannot tell, and rejects only the texts without a letter.
     """
-    if not model.languages:
+    if not model:
         return docs.where(text_or_empty().rlike(r"\p{L}"))
     wrapped = docs.select("text", F.struct("*").alias("document"))
-    identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    familiar = (F.col("known_share") >= min_share) & (F.col("fit") >= min_fit)
+    identified = (F.col("lang_pred") != UNDETERMINED) & familiar
     return identify_languages(wrapped, model).where(identified).select("document.*")
 
 
@@ -168,27 +204,33 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
     return labels
 
 
-def _label(model: LanguageModel, penalty: float, texts: pa.Array) -> Columns:
-    if not model.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
+def _label(model: Sequence[Language], penalty: float, texts: pa.Array) -> Columns:
+    if not model:
+        zeros = np.zeros(len(texts))
+        return [UNDETERMINED] * len(texts), zeros, [[]] * len(texts), zeros, zeros
     lettered = pc.match_substring_regex(texts, r"\pL")
     words = Words.of(pc.if_else(lettered, texts, ""))
     forms = _Forms(words.vocabulary)
-    form_scores, readable = _score_forms(model, forms)
+    form_scores, trigram_gains, readable = _score_forms(model, forms)
     scores = form_scores.take(words.codes, axis=1)
     labels = viterbi(scores, words.counts, penalty)
 
-    shape = (len(texts), len(model.languages))
+    shape = (len(texts), len(model))
     by_text = partial(np.bincount, minlength=len(texts))
     letters = histograms(words.owners, labels, shape, (forms.sizes * readable)[words.codes])
     winners = letters.argmax(axis=1)
-    share = letters.max(axis=1) / np.maximum(by_text(words.owners, forms.sizes[words.codes]), 1)
+    shares = letters / np.maximum(by_text(words.owners, forms.sizes[words.codes]), 1)[:, None]
     won = labels == winners[words.owners]
     evidence = np.array([by_text(words.owners, row * won) for row in scores], float)
     odds = np.exp(evidence - evidence.max(axis=0))
     certainty = odds[winners, np.arange(len(texts))] / odds.sum(axis=0)
 
-    names = pa.array(model.languages)
+    usual = np.maximum([language.usual_gain for language in model], 1e-9)
+    granted = _BENEFIT_OF_DOUBT * usual[winners]
+    gained = by_text(words.owners, (trigram_gains * readable)[labels, words.codes])
+    fit = np.minimum((gained + granted) / (letters @ usual + granted), 1) * letters.any(axis=1)
+
+    names = pa.array([language.name for language in model])
     starts, sizes = runs(labels, words.owners)
     spans = pa.StructArray.from_arrays(
         [starts - words.bounds[words.owners[starts]], sizes, names.take(labels[starts])],
@@ -196,8 +238,10 @@ def _label(model: LanguageModel, penalty: float, texts: pa.Array) -> Columns:
     )
     return (
         pc.if_else(lettered, names.take(winners), UNDETERMINED),
-        share * certainty,
+        shares.max(axis=1) * certainty,
         pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds).astype(np.int32), spans),
+        np.minimum(shares.sum(axis=1), 1),
+        fit,
     )
 
 
@@ -214,39 +258,44 @@ class _Forms:
         self.scripts = _script_table()[self._points[self.starts]]
 
     def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The slots of each letter, of the trigram around it, and of each word that has letters."""
+        """The slots of each letter, of the trigram around it, and of each word that has letters.
+
+        Trigrams have the odd slots to themselves, so that rare words do not blur their counts.
+        """
         before, after = np.roll(self._points, 1), np.roll(self._points, -1)
         before[self.starts] = after[self.starts - 1] = 1
         trigrams = scramble(before << np.uint64(42) | after << np.uint64(21) | self._points)
         whole = scramble(np.add.reduceat(trigrams, self.starts))
         hashes = (scramble(self._points), trigrams, whole)
-        return tuple((values >> np.uint64(64 - _SLOT_BITS)).view(np.int64) for values in hashes)
+        slots = [(values >> np.uint64(64 - _SLOT_BITS)).view(np.int64) for values in hashes]
+        return slots[0] & ~1, slots[1] | 1, slots[2] & ~1
 
 
-def _score_forms(model: LanguageModel, forms: _Forms) -> tuple[np.ndarray, np.ndarray]:
-    """How far each language is behind the best for each word, and if any knows its script."""
+def _score_forms(model: Sequence[Language], forms: _Forms) -> tuple[np.ndarray, ...]:
+    """For each word: each language's lag behind the best, its trigram gain, and if any reads it."""
     letters, trigrams, whole = forms.features()
-    likelihoods = np.array(
-        [
-            np.add.reduceat(row[letters] + row[trigrams], forms.starts) + row[whole]
-            for row in model.weights
-        ]
-    )
-    candidates = model.scripts[:, forms.scripts]
+    trigram_gains = np.zeros((len(model), len(forms.sizes)), np.float32)
+    likelihoods = np.empty((len(model), len(forms.lettered)), np.float32)
+    for number, language in enumerate(model):
+        row = np.zeros(_SLOTS, np.float32)
+        row[language.slots] = language.gains
+        gains = trigram_gains[number, forms.lettered] = np.add.reduceat(row[trigrams], forms.starts)
+        likelihoods[number] = gains + np.add.reduceat(row[letters], forms.starts) + row[whole]
+    candidates = np.array([language.scripts for language in model])[:, forms.scripts]
     known = candidates.any(axis=0)
     best = likelihoods.max(axis=0, where=candidates | ~known, initial=-np.inf)
     # One odd word, such as a name or a key, must not outweigh the ordinary words around it.
     relative = np.maximum(likelihoods - best, -3 * np.sqrt(forms.sizes[forms.lettered]))
 
-    scores = np.zeros((len(model.languages), len(forms.sizes)), np.float32)
+    scores = np.zeros((len(model), len(forms.sizes)), np.float32)
     scores[:, forms.lettered] = np.where(candidates, relative, _RULED_OUT) * known
     readable = np.zeros(len(forms.sizes), bool)
     readable[forms.lettered] = known
-    return scores, readable
+    return scores, trigram_gains, readable
 
 
-def _tally_features(texts: pa.Array, languages: pa.Array) -> Iterator[Columns]:
-    for language in pc.unique(languages).to_pylist():
+def _tally_features(texts: pa.Array, languages: pa.Array, sizes: pa.Array) -> Iterator[Columns]:
+    for language, size in set(zip(languages.to_pylist(), sizes.to_pylist(), strict=True)):
         words = Words.of(texts.filter(pc.equal(languages, language)))
         forms = _Forms(words.vocabulary)
         uses = np.bincount(words.codes, minlength=len(forms.sizes))[forms.lettered]
@@ -257,7 +306,7 @@ def _tally_features(texts: pa.Array, languages: pa.Array) -> Iterator[Columns]:
             + [(_SLOTS + forms.scripts.astype(np.intp), uses)]
         )
         slots = np.flatnonzero(counts)
-        yield np.full(len(slots), language), slots, counts[slots].astype(np.int64)
+        yield [language] * len(slots), [size] * len(slots), slots, counts[slots].astype(np.int64)
 
 
 def _sum_by_slot(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.llm.arrays import bounds_of, runs, scramble
-from sitewarden.llm.corpus import is_sampled, text_or_empty
+from sitewarden.llm.corpus import sample_texts, text_or_empty
 from sitewarden.llm.quality_rules import repeated_words
 from sitewarden.llm.tasks import Columns, add_columns, map_chunks, map_groups
 from sitewarden.llm.words import Kind, Words, character_kinds, characters, kind_counts
@@ -105,9 +105,10 @@ def fit_quality(docs: DataFrame, training_texts: int = 20_000) -> QualityModel:
     """Learn from the ``text`` of a corpus, most of which should be ordinary prose.
 
     The label model sees the votes on all rows; only their distinct patterns are collected, at most
-    three to the power of the labellers. The scorer is trained on about ``training_texts`` distinct
-    texts at most, chosen by hash and read whole: tasks fit shards of them, and the fits are
-    averaged. The result does not depend on the partitioning. An empty table gives zero weights.
+    three to the power of the labellers. The scorer is trained on ``training_texts`` distinct texts,
+    or on all if there are fewer, chosen by hash and read whole: tasks fit shards of them, and the
+    fits are averaged. The result does not depend on the partitioning, and the sample not on how
+    often a text is repeated. An empty table gives zero weights.
     """
     texts = docs.select(text_or_empty().alias("text"))
     tallies = map_chunks(texts, _tally_votes, "votes array<int>, count long")
@@ -116,8 +117,8 @@ def fit_quality(docs: DataFrame, training_texts: int = 20_000) -> QualityModel:
     counts = np.array([count for _, count in seen], float)
     labels = LabelModel.fit(patterns, counts)
 
-    sample = texts.where(is_sampled(training_texts / max(float(counts.sum()), 1))).distinct()
     with staging_area(docs.sparkSession, "quality-sample") as stage:
+        sample = sample_texts(texts.withColumn("group", F.lit(0)), training_texts, stage)
         sample, size = materialize_measuring(sample, F.sum(F.octet_length("text")), keep=stage)
         shards = (size or 0) // _SHARD_BYTES + 1
         shard = F.pmod(F.hash("text"), F.lit(shards))
@@ -133,7 +134,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     """Add ``quality_score``, from 0 to 1, of every whole ``text``, and ``kept`` from ``threshold``.
 
     Columns of those names are replaced. Each row gives one row, equal texts get equal scores and
-    nothing is shuffled. A text that is null or has no word scores 0.
+    nothing is shuffled. A text that is null or has no word scores 0; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.weights)
 

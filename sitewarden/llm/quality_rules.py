@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.llm.arrays import histograms, owners_of, runs
-from sitewarden.llm.corpus import language_sizes, text_or_empty
+from sitewarden.llm.corpus import text_or_empty
 from sitewarden.llm.tasks import Columns, add_columns, map_chunks
 from sitewarden.llm.words import Kind, Words, kind_counts
+from sitewarden.operators.joins import lookup_join
 from sitewarden.workspace import staging_area
 
 SYMBOLS = "[#*$%&|<>]"
@@ -64,13 +65,11 @@ def fit_references(docs: DataFrame, common_share: float = 0.003) -> list[Referen
 
     A word is common if it makes up ``common_share`` of its language's words. One pass nominates at
     most ``2 / common_share`` words a language and a second counts them, so the long tail of the
-    vocabulary is never shuffled. A language without words gets no reference.
+    vocabulary is never shuffled. There may be any number of languages. One without words gets no
+    reference, and an empty table gives none.
     """
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    nominees = {language: [] for language in language_sizes(labelled)}
-    for language, word in _nominate(labelled, common_share / 2):
-        nominees[language].append(word)
-
+    nominees = _nominate(labelled, common_share / 2)
     tallies = map_chunks(labelled, partial(_tally, nominees), "lang string, bin int, count long")
     counts = {name: np.zeros(len(Kind) + len(words) + 1) for name, words in nominees.items()}
     for language, place, count in tallies.groupBy("lang", "bin").sum("count").collect():
@@ -103,7 +102,7 @@ def judge_quality(
 
     Each row gives one row, and its own ``lang`` plays no part. Of equally near references the first
     counts. A null or empty text has no words and fails. Without words or without references the
-    reference and distances are null and nothing is divergent.
+    reference and distances are null and nothing is divergent. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(list(references))
 
@@ -203,7 +202,7 @@ def _word_counts(words: Words, forms: pa.Array, listed: list[str]) -> np.ndarray
     return histograms(words.owners, bins[words.codes], (len(words.counts), len(listed) + 1))
 
 
-def _nominate(labelled: DataFrame, share: float) -> list[tuple[str, str]]:
+def _nominate(labelled: DataFrame, share: float) -> dict[str, list[str]]:
     """At most ``1 / share`` words a language, among them all that have twice that share.
 
     The chunks in which a word is under ``share`` hold under ``share`` of it in all, so the counts
@@ -215,9 +214,9 @@ def _nominate(labelled: DataFrame, share: float) -> list[tuple[str, str]]:
         )
         counts = stage(frequent.groupBy("lang", "word").agg(F.sum("count").alias("count")))
         totals = counts.where(F.col("word").isNull()).select("lang", F.col("count").alias("total"))
-        shares = counts.where(F.col("word") != "").join(F.broadcast(totals), "lang")
-        nominees = shares.where(F.col("count") >= share * F.col("total")).select("lang", "word")
-        return sorted(nominees.collect())
+        common = lookup_join(counts, totals, "lang").where(F.col("count") >= share * F.col("total"))
+        words = F.sort_array(F.collect_list(F.nullif("word", F.lit(""))))
+        return dict(sorted(common.groupBy("lang").agg(words).collect()))
 
 
 def _frequent_words(share: float, texts: pa.Array, languages: pa.Array) -> Iterator[Columns]:

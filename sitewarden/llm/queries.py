@@ -113,7 +113,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     model = fit_languages(docs.where(~_is_held_out()))
     return identify_languages(docs, model).select(
-        "doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "lang_spans"
+        "doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "lang_spans", "fit"
     )
 
 

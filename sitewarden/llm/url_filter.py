@@ -14,17 +14,25 @@ from pyspark.sql import functions as F
 
 from sitewarden.llm.tasks import Columns, add_columns
 
+# A starter vocabulary; load a maintained one with `Vocabulary.from_table`.
 # Words that mark an address as adult, gambling, drug or piracy spam all by themselves.
-STRICT_TERMS = (
-    "camgirl", "casino", "casinos", "cialis", "hentai", "keygen", "porn", "porno", "sportsbook",
-    "viagra", "warez", "xxx",
+STRICT_TERMS = tuple(
+    "camgirl camgirls hentai porn porno xxx casino casinos sportsbook cialis levitra viagra"
+    " keygen nulled warez".split()
 )
-# Words that also have innocent uses: weight 2 if they hint at such spam, 1 if they go with it.
+# Words that also have innocent uses, by weight: 2 if they hint at such spam, 1 if they go with it,
+# and less than 0 if they suggest a page that is about the subject instead.
 SOFT_TERMS = {
-    "ads": 2, "adult": 2, "bet": 2, "bets": 2, "betting": 2, "escort": 2, "jackpot": 2, "nude": 2,
-    "payday": 2, "pills": 2, "poker": 2, "replica": 2, "sex": 2, "slots": 2, "spam": 2,
-    "bonus": 1, "buy": 1, "cheap": 1, "click": 1, "farm": 1, "free": 1, "hot": 1, "loans": 1,
-    "track": 1, "win": 1, "x": 1,
+    term: weight
+    for weight, terms in {
+        2: "erotic escort escorts fetish hookup naked nude nudes sex sexy baccarat bet bets betting"
+        " blackjack gambling jackpot poker roulette slots spins pills steroids tramadol xanax"
+        " cracked torrents payday replica",
+        1: "adult cams dating girls hot webcam bonus deposit odds win buy cheap discount pharmacy"
+        " free instant loans rolex unlimited",
+        -2: "addiction clinic education health history law museum policy prevention research",
+    }.items()
+    for term in terms.split()
 }
 
 
@@ -40,8 +48,8 @@ class Rule(NamedTuple):
 class Vocabulary:
     """Lower-case terms, and how much of them blocks an address.
 
-    One strict term does. So do ``min_soft_terms`` different soft terms that together weigh
-    ``min_soft_weight``.
+    One strict term does. So do ``min_soft_terms`` different soft terms of positive weight, if all
+    its soft terms together weigh ``min_soft_weight``.
     """
 
     strict: Sequence[str] = STRICT_TERMS
@@ -49,6 +57,22 @@ class Vocabulary:
     min_soft_terms: int = 2
     min_soft_weight: int = 3
 
+    @classmethod
+    def from_table(cls, terms: DataFrame, max_terms: int = 1_000_000, **limits) -> "Vocabulary":
+        """From rows of ``term`` and ``weight``, where a null weight makes a term strict.
+
+        Null and empty terms are ignored, and of a repeated one the harshest row counts. Every task
+        holds the vocabulary, so more than ``max_terms`` are an error.
+        """
+        weight = F.col("weight").cast("int")
+        harshest = F.when(F.bool_and(weight.isNotNull()), F.max(weight))
+        listed = terms.where(F.col("term") != "").groupBy(F.lower("term")).agg(harshest)
+        weights = dict(listed.take(max_terms + 1))
+        if len(weights) > max_terms:
+            raise ValueError(f"the vocabulary has more than {max_terms} terms")
+        soft = {term: weight for term, weight in weights.items() if weight is not None}
+        return cls(sorted(weights.keys() - soft.keys()), soft, **limits)
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
@@ -67,7 +91,8 @@ class Vocabulary:
             if not address[last - len(term)].isalpha() and not address[last + 1].isalpha()
         ]
         soft = [weight for weight in dict(found).values() if weight is not None]
-        return sum(weight is None for _, weight in found), len(soft), sum(soft), sorted(dict(found))
+        strict = sum(weight is None for _, weight in found)
+        return strict, sum(weight > 0 for weight in soft), sum(soft), sorted(dict(found))
 
 
 def filter_urls(
@@ -83,7 +108,8 @@ def filter_urls(
     Adds ``host``, ``path``, ``strict_hits``, ``soft_hits``, ``soft_weight``, ``terms``, ``rule``
     and ``verdict`` (``allow`` or ``block``), replacing columns of those names. Each row gives one
     row, repeated or not. A null address, or one without ``://``, has an empty host and path; a
-    null or empty one is allowed. Addresses of any length are searched whole.
+    null or empty one is allowed. Addresses of any length are searched whole, and an empty table
+    gives no rows.
     """
     vocabulary = vocabulary or Vocabulary()
     shared = pages.sparkSession.sparkContext.broadcast(vocabulary)

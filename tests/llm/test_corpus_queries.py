@@ -13,8 +13,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from sitewarden.llm import queries
 from sitewarden.llm.corpus import tokenizer_file
+from sitewarden.llm.url_filter import Vocabulary
 from sitewarden.workspace import materialize_as_table
 from tests.llm.brute_force import base_counts, jaccard_components, without_repeats
+from tests.llm.plain_models import url_verdict
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, rows_of, stored_rows
 
@@ -35,12 +37,13 @@ def share_kept(verdicts, sample, quality):
     return np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == quality])
 
 
-def test_only_spam_hosts_are_blocked_without_a_rule(spark, sample):
-    judged = queries.url_verdicts(spark, str(sample))
-    assert judged.count() == len(stored_rows(sample, "pages"))
-    unruled = rows_of(judged.where("rule is null"), "host", "verdict")
-    verdicts = {("-" in host, verdict) for host, verdict in unruled}
-    assert verdicts == {(True, "block"), (False, "allow")}
+def test_url_verdicts(spark, sample):
+    expected = [
+        (page["page_id"], *url_verdict(page["url"], queries.URL_RULES, Vocabulary()))
+        for page in stored_rows(sample, "pages")
+    ]
+    assert {(None, "allow"), (None, "block")} <= {row[3:5] for row in expected}
+    assert_same_rows(queries.url_verdicts(spark, str(sample)), expected)
 
 
 def test_sentence_pieces(spark, sample, texts):
@@ -130,7 +133,7 @@ def corpus(spark, rows):
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     passage = prose(51, 9)
     rows = [
-        (1, prose(200, 1)),
+        (1, prose(200_000, 1)),
         (2, None),
         (3, "12 34"),
         (4, "ωμέγα άλφα"),
@@ -159,6 +162,12 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert_same_rows(changed, [(number, text, len(text)) for number, text in shortened])
 
 
+def test_passages_are_cut_from_documents_without_a_length_column(spark):
+    docs = documents(spark, [(1, f"<{prose(60)}>"), (2, f"[{prose(60)}]")])
+    shortened = corpus_pipeline.cut_repeated_passages(spark, docs, "unused")
+    assert rows_of(shortened) == [(1, "<>"), (2, "[]")]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(50)), (2, prose(50)), (3, "")]], ids=len)
 def test_the_whole_pipeline_packs_what_is_left(spark, tmp_path, rows):
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sitewarden.llm.corpus import sample_texts
 from sitewarden.llm.language_id import fit_languages, identify_languages, keep_identified, viterbi
 from sitewarden.llm.quality_classifier import (
     ABSTAIN,
@@ -20,6 +21,8 @@ from sitewarden.llm.quality_classifier import (
 from sitewarden.llm.quality_rules import Limits, fit_references, jensen_shannon, judge_quality
 from sitewarden.llm.queries import URL_RULES
 from sitewarden.llm.url_filter import Vocabulary, filter_urls
+from sitewarden.workspace import materialize_as_table
+from tests.llm import plain_models
 from tests.llm.brute_force import base_counts, words_of
 from tests.llm.support import documents, labelled, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -76,6 +79,46 @@ def test_one_strict_term_or_several_distinct_soft_ones_block(spark):
     assert Vocabulary(strict=[], soft={}).hits("bad") == (0, 0, 0, [])
 
 
+def test_verdicts_on_addresses_match_a_plain_search(spark):
+    chance, vocabulary = random.Random(6), Vocabulary()
+    hosts = ["http://a.example.org", "https://B.com", "//c.net", "ftp://free.org", ""]
+    pieces = [*vocabulary.strict[:3], *vocabulary.soft, "%73ex", "BET", "es", "de", "en/1", "é"]
+    urls = [
+        chance.choice(hosts)
+        + "".join(chance.choice([*"///-_.?#7", ""]) + chance.choice(pieces) for _ in range(4))
+        for _ in range(2000)
+    ]
+    judged = filter_urls(spark.createDataFrame(zip(urls), "url string"), URL_RULES)
+    columns = ("host", "path", "rule", "verdict", "strict_hits", "soft_hits", "soft_weight")
+    expected = [plain_models.url_verdict(url, URL_RULES, vocabulary) for url in urls]
+    assert_same_rows(judged.select(*columns), expected)
+
+
+def test_harmless_addresses_with_suspect_words_are_allowed(spark):
+    urls = ["college.edu/adult-education/free-courses", "museum.net/farm/replica-plough"]
+    urls += ["x.com/ads", "example.net/free/sex-education", "example.net/poker/addiction/free-help"]
+    judged = filter_urls(spark.createDataFrame(zip(urls), "url string"))
+    assert set(rows_of(judged, "verdict")) == {("allow",)}
+
+
+def test_a_vocabulary_is_loaded_from_a_table(spark):
+    rows = [("Bad", None), ("bad", 1), ("odd", 1), ("odd", 2), ("fine", -1), ("", 1), (None, 1)]
+    terms = spark.createDataFrame(rows, "term string, weight int")
+    loaded = Vocabulary.from_table(terms, min_soft_terms=1)
+    assert loaded == Vocabulary(["bad"], {"odd": 2, "fine": -1}, min_soft_terms=1)
+    with pytest.raises(ValueError, match="more than 2 terms"):
+        Vocabulary.from_table(terms, max_terms=2)
+
+
+def test_a_sample_is_full_however_often_one_text_is_repeated(spark):
+    number = F.col("id")
+    text = F.when(number < 1000, number.cast("string")).otherwise("ok")
+    rows = spark.range(1_001_000).select(text, F.when(number < 7, "few").otherwise("many"))
+    rows = rows.toDF("text", "group")
+    sample = sample_texts(rows, 50, materialize_as_table)
+    assert rows_of(sample.groupBy("group", "texts").count()) == [("few", 7, 7), ("many", 994, 50)]
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     chance = np.random.default_rng(1)
     counts = np.array([3, 0, 7, 1, 7, 5, 0])
@@ -102,6 +145,47 @@ def test_spans_follow_the_languages_but_not_a_loan_word(spark, languages):
     assert (loan.lang_pred, loan.score, loan.lang_spans) == ("en", 1.0, [(0, 56, "en")])
 
 
+def test_identification_matches_a_plain_version(spark, languages):
+    chance = random.Random(8)
+    texts = [
+        " ".join(
+            chance.choice([prose(chance.randint(1, 25), seed, name), "12", "ωμέγα", "quixotic"])
+            for name in chance.choices(["en", "de", "ru"], k=4)
+        )
+        + " Thing."
+        for seed in range(200, 300)
+    ]
+    plain = plain_models.plain_languages(rows_of(labelled(spark), "text", "lang"))
+    expected = [(n, *plain_models.identification(plain, text)) for n, text in enumerate(texts)]
+    found = identify_languages(documents(spark, enumerate(texts)), languages).drop("text")
+    assert_same_rows(found, expected, tolerance=1e-4)
+
+
+def test_a_mixture_of_known_languages_is_kept_and_an_untaught_one_is_not(spark, languages):
+    mixed = " ".join(prose(50, 100, name) for name in ("en", "de", "ru"))
+    docs = documents(spark, [(1, mixed), (2, prose(150, 100, "de"))])
+    assert rows_of(keep_identified(docs, languages), "doc_id") == [(1,), (2,)]
+    without_german = [language for language in languages if language.name != "de"]
+    assert keep_identified(docs.where("doc_id = 2"), without_german).collect() == []
+
+
+def test_copies_of_one_text_cost_no_language_its_recall(spark):
+    copies = spark.range(1_000_000).select(F.lit("ok").alias("text"), F.lit("de").alias("lang"))
+    docs = labelled(spark).dropna()
+    model = fit_languages(docs.select("text", "lang").union(copies), texts_per_language=20)
+    assert identify_languages(docs, model).where("lang_pred != lang").collect() == []
+
+
+def test_hundreds_of_labels_are_learnt_and_ties_go_to_the_first(spark):
+    strays = [(prose(60, 1000 + number // 2), f"x{number:03}") for number in range(300)]
+    docs = spark.createDataFrame(strays, "text string, lang string").coalesce(2)
+    model, references = fit_languages(docs), fit_references(docs)
+    assert len(model) == len(references) == 300
+    judged = judge_quality(identify_languages(docs, model), references)
+    expected = [(f"x{number:03}", *[f"x{number - number % 2:03}"] * 2) for number in range(300)]
+    assert rows_of(judged, "lang", "lang_pred", "reference_lang") == expected
+
+
 def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, languages):
     rows = [*odd_rows(), (90, "ωμέγα άλφα"), (91, "щ")]
     docs = documents(spark, rows, "score", "lang_pred", "document")
@@ -115,7 +199,9 @@ def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, languages):
     by_id = {row.doc_id: (row.lang_pred, row.score) for row in found}
     assert (by_id[90], by_id[91], by_id[-5]) == (("en", 0), ("ru", 1), ("en", 1))
 
-    known = [(row.doc_id, row.text, *["mine"] * 3) for row in found if row.score >= 0.5]
+    familiar = [row for row in found if row.known_share >= 0.5 and row.fit >= 0.7]
+    assert {-5, 50, 91} <= {row.doc_id for row in familiar} <= set(by_id) - {0, 1, 2, 5, 9, 90}
+    known = [(row.doc_id, row.text, *["mine"] * 3) for row in familiar]
     assert_same_rows(keep_identified(docs, languages), known)
 
 
@@ -175,6 +261,23 @@ def test_junk_diverges_unless_it_is_too_short_to_tell(spark, references):
     assert judge_quality(docs.limit(0), references).collect() == []
 
 
+def test_distances_and_verdicts_match_a_plain_version(spark, references):
+    texts = [prose(size, 300, name) for size in (1, 19, 55, 300) for name in ("en", "de", "ru")]
+    texts += [f"{prose(size, 301)} {text}" for size in (0, 150, 400, 900) for text in junk(3)]
+    plain = plain_models.plain_references(rows_of(labelled(spark), "text", "lang"))
+    expected = [(n, *plain_models.quality_verdict(plain, text)) for n, text in enumerate(texts)]
+    judged = judge_quality(documents(spark, enumerate(texts)), references)
+    columns = ("doc_id", "reference_lang", "char_distance", "word_distance", "kept")
+    assert_same_rows(judged.select(*columns), expected, tolerance=1e-6)
+
+
+def test_votes_labels_features_and_scores_match_a_plain_version(spark):
+    texts = [prose(1 + 4 * seed, seed) for seed in range(40)] + junk(1) + junk(2) * 3 + ["", "12"]
+    docs = documents(spark, enumerate(texts))
+    found = score_quality(docs, fit_quality(docs)).select("doc_id", "quality_score")
+    assert_same_rows(found, enumerate(plain_models.quality_scores(texts)), tolerance=1e-4)
+
+
 def test_expectation_maximisation_recovers_hidden_accuracies():
     chance = np.random.default_rng(0)
     accuracies, size = np.array([0.95, 0.9, 0.8, 0.7, 0.55]), 50_000

@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 from itertools import zip_longest
+from operator import add
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,7 +39,8 @@ def count_tokens(docs: DataFrame, ranks_path: str, segment_chars: int = SEGMENT_
     """Add ``n_tokens`` of the whole ``text``, and its tree as ``char_sums`` and ``token_sums``.
 
     ``ranks_path`` names a byte-level BPE vocabulary in tiktoken's format. Columns of those names
-    are replaced. Each row gives one row and nothing is shuffled. Null and empty texts count 0.
+    are replaced. Each row gives one row, so an empty table gives none, and nothing is shuffled.
+    Null and empty texts count 0.
     """
     counter = docs.sparkSession.sparkContext.broadcast(_Counter(ranks_path, segment_chars))
 
@@ -61,15 +63,20 @@ def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     return lookup_join(wrapped, by_document, "doc_id").select("document.*", "edits")
 
 
-def apply_edits(docs: DataFrame, ranks_path: str, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
+def apply_edits(
+    docs: DataFrame, ranks_path: str, segment_chars: int = SEGMENT_CHARS, counted: bool = False
+) -> DataFrame:
     """Apply the ``edits`` of each row to its ``text``, and bring its count and tree up to date.
 
-    Trees come from :func:`count_tokens` or from this function, with the same vocabulary; a row that
-    has none yet is counted first. An edit replaces ``length`` characters from ``start`` (counted
-    from 0, in the text as the edits before it left it) by ``replacement``. Positions are clipped to
-    the text, null fields mean 0 or nothing, null edits are skipped, and a null text becomes the
-    empty one. The column ``edits`` is used up. ``n_tokens_before`` is the earlier count, and
-    ``reencoded_chars`` how much text the edits made it necessary to encode.
+    ``counted`` says that the rows have trees from :func:`count_tokens` or from this function, with
+    the same vocabulary. Otherwise, and wherever a tree does not fit its text, the text is counted
+    first and columns of a tree's names are replaced.
+
+    An edit replaces ``length`` characters from ``start`` (counted from 0, in the text as the edits
+    before it left it) by ``replacement``. Positions are clipped to the text, null fields mean 0 or
+    nothing, null edits are skipped, and a null text becomes the empty one. The column ``edits`` is
+    used up. ``n_tokens_before`` is the earlier count, and ``reencoded_chars`` how much text the
+    edits made it necessary to encode. Each row gives one row, so an empty table gives none.
     """
     counter = docs.sparkSession.sparkContext.broadcast(_Counter(ranks_path, segment_chars))
 
@@ -78,7 +85,7 @@ def apply_edits(docs: DataFrame, ranks_path: str, segment_chars: int = SEGMENT_C
         return list(zip(*rows, strict=True))
 
     sums = [
-        F.col(name) if (name, "array<int>") in docs.dtypes else F.lit(None).cast("array<int>")
+        F.col(name) if counted else F.lit(None).cast("array<int>")
         for name in ("char_sums", "token_sums")
     ]
     schema = f"text string, {_TREE}, n_tokens_before long, reencoded_chars long"
@@ -100,6 +107,16 @@ class SegmentTree:
         tree._sum_above(width, 2 * width - 1)
         return tree
 
+    def fits(self, text: str) -> bool:
+        """Whether these are the sums of a whole tree over as many characters as the text has."""
+        size = len(self.chars)
+        if size < 2 or size.bit_count() > 1 or size != len(self.tokens):
+            return False
+        return self.chars[1] == len(text) and all(
+            None not in sums and sums[1 : size // 2] == list(map(add, sums[2::2], sums[3::2]))
+            for sums in (self.chars, self.tokens)
+        )
+
     def as_row(self) -> tuple[int, list[int], list[int]]:
         """The number of tokens, and both lists of sums."""
         return self.tokens[1], self.chars, self.tokens
@@ -156,8 +173,9 @@ class _Counter:
         self, text: str, chars: list | None, tokens: list | None, edits: Iterable[Mapping] | None
     ) -> tuple:
         """A document's new text, count and tree, its old count, and the characters re-encoded."""
-        is_counted = chars and tokens
-        tree = SegmentTree(chars, tokens) if is_counted else SegmentTree.over(self.leaves(text))
+        tree = SegmentTree(chars or [], tokens or [])
+        if not tree.fits(text):
+            tree = SegmentTree.over(self.leaves(text))
         before, reencoded = tree.tokens[1], 0
         for edit in filter(None, edits or ()):
             start = min(max(edit["start"] or 0, 0), len(text))

@@ -2,7 +2,8 @@
 
 The corpus is one stream of tokens, and packing is a choice of where to cut it. Dynamic programming
 picks the cuts with the least padding plus truncation penalties. For parallelism the stream is first
-divided into blocks of some thousand documents, each of which leaves one sequence partly empty.
+divided into blocks of about two million tokens, however many documents that takes. Only the last of
+a block's some hundred sequences may be left partly empty.
 """
 
 from collections import deque
@@ -10,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,18 @@ from pyspark.sql import functions as F
 
 from sitewarden.llm.arrays import bounds_of, ranges
 from sitewarden.llm.corpus import text_or_empty
-from sitewarden.llm.tasks import Columns, add_columns, map_batches
+from sitewarden.llm.tasks import Columns, add_columns, map_batches, over_tasks
 from sitewarden.llm.word_encoder import TOKEN_ID, WordEncoder
+from sitewarden.workspace import materialize_as_table, materialize_measuring
 
 # What ends a sentence, alone or with a closing quote or bracket.
 SENTENCE_ENDS = (".", "!", "?", "...", "!!", "?!", '."', '!"', '?"', ".)", "。", "！", "？", "।")
 
 _MARKS_PER_BLOCK = 8
 _MAX_BLOCKS = 250_000
-_TOKENS_AT_ONCE = 1 << 22
+_BLOCKS_PER_TASK = 8
+_BYTES_AT_ONCE = 1 << 22
+_BYTES_PER_DOCUMENT = 128
 _PIECES = (
     "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long,"
     " offset long"
@@ -52,7 +57,7 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     costs: Costs = Costs(),
-    block_documents: int = 2048,
+    block_tokens: int = 1 << 21,
 ) -> DataFrame:
     """One row for each piece of a document that lies in one sequence.
 
@@ -63,36 +68,45 @@ def pack_documents(
 
     A null or empty text is just ``end_id``, and a long one fills many sequences. Every row is
     packed: null ids come first, and rows with the same id follow each other. Other columns are
-    ignored, and an empty table gives no rows. The token ids are shuffled once.
+    ignored, and an empty table gives no rows. The token ids are staged, so that no text is encoded
+    twice, and shuffled once.
     """
     encoder = WordEncoder.load(tokenizer_path)
     sentence_ends = encoder.last_ids(SENTENCE_ENDS)
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("place")
-    blocks = _Blocks.of(docs.select(place), block_documents)
-    shared = docs.sparkSession.sparkContext.broadcast((encoder, blocks))
-
-    def prepare(texts: pa.Array, places: pa.Array, salts: pa.Array) -> Columns:
-        encoder, blocks = shared.value
-        return encoder.encode(texts, end_id), blocks.numbers(places.to_numpy(), salts.to_numpy())
-
-    text = text_or_empty()
-    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), place)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(encoder)
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     encoded = add_columns(
-        rows, ["text", "place", F.xxhash64("text")], prepare, "ids binary, block long"
-    )
-    in_order = (
-        encoded.select("block", "doc_id", "ids")
-        .repartition("block")
-        .sortWithinPartitions("block", "doc_id", "ids")
+        rows, ["text"], lambda texts: [shared.value.encode(texts, end_id)], "ids binary"
+    ).select(
+        "doc_id",
+        "ids",
+        F.coalesce("doc_id", F.lit(-(2**63))).alias("place"),
+        F.xxhash64("ids").alias("salt"),
+        F.floor(F.length("ids") / TOKEN_ID.itemsize).alias("tokens"),
     )
+    encoded, total = materialize_measuring(encoded, F.sum("tokens"), keep=materialize_as_table)
+    blocks = context.broadcast(_Blocks.of(encoded, total or 0, block_tokens))
+
+    def number(places: pa.Array, salts: pa.Array) -> Columns:
+        return [blocks.value.numbers(places.to_numpy(), salts.to_numpy())]
+
+    numbered = add_columns(encoded, ["place", "salt"], number, "block int")
+    in_order = over_tasks(
+        numbered.select("block", "doc_id", "ids"), "block", blocks.value.count, _BLOCKS_PER_TASK
+    ).sortWithinPartitions("block", "doc_id", "ids")
     return map_batches(in_order, partial(_pack_partition, sentence_ends, costs), _PIECES)
 
 
-def choose_cuts(positions: list[int], penalties: list[int], window: int) -> list[int]:
+def choose_cuts(
+    positions: list[int], penalties: list[int], window: int, open_end: bool = False
+) -> list[int]:
     """The cheapest of the ascending ``positions`` to cut at, from the first to the last.
 
     A sequence from i to j costs ``window - (j - i) + penalty[j]``. So the best i for j minimises
     ``cost[i] + i`` over a sliding range, and a monotone queue yields it in constant time.
+
+    With an ``open_end`` more tokens follow, so the cuts stop at the cheapest in the last window.
     """
     queue = deque([(positions[0], positions[0])])
     previous = {}
@@ -104,53 +118,62 @@ def choose_cuts(positions: list[int], penalties: list[int], window: int) -> list
         while queue[-1][0] >= value:
             queue.pop()
         queue.append((value, position))
-    cuts = [positions[-1]]
+    cheapest = min(reversed(queue), key=lambda entry: entry[0] - entry[1])[1]
+    cuts = [cheapest if open_end else positions[-1]]
     while cuts[-1] in previous:
         cuts.append(previous[cuts[-1]])
     return cuts[::-1]
 
 
+class _Rest(NamedTuple):
+    """The ids of a document that are not packed yet, and how many came before them."""
+
+    doc_id: int | None
+    ids: bytes
+    start: int = 0
+
+
 def _pack_partition(
     sentence_ends: list[int], costs: Costs, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    next_sequence = 0
-    for block, doc_ids, documents in _bounded_runs(batches):
-        tokens = b"".join(documents)
-        bounds = bounds_of([len(ids) // TOKEN_ID.itemsize for ids in documents])
+    next_sequence, carried = 0, []
+    for block, arrived, goes_on in _bounded_runs(batches):
+        documents = carried + arrived
+        tokens = b"".join(each.ids for each in documents)
+        bounds = bounds_of([len(each.ids) // TOKEN_ID.itemsize for each in documents])
+        origins = bounds[:-1] - [each.start for each in documents]
         ends = np.flatnonzero(np.isin(np.frombuffer(tokens, TOKEN_ID), sentence_ends)) + 1
-        cuts = np.array(choose_cuts(*_candidate_cuts(bounds, ends, costs), costs.window))
+        cuts = np.array(choose_cuts(*_candidate_cuts(bounds, ends, costs), costs.window, goes_on))
 
         edges = np.union1d(bounds, cuts)
-        starts = edges[:-1]
-        document = np.searchsorted(bounds, starts, side="right") - 1
-        sequence = np.searchsorted(cuts, starts, side="right") - 1
+        document = np.searchsorted(bounds, edges[:-1], side="right") - 1
+        sequence = np.searchsorted(cuts, edges[:-1], side="right") - 1
         first_sequence = max(next_sequence, block << 32)
         next_sequence = first_sequence + len(cuts) - 1
-        yield (
-            pa.array(doc_ids, pa.int64()).take(document),
-            starts - bounds[document],
-            np.diff(edges),
-            [tokens[a:b] for a, b in pairwise((edges * TOKEN_ID.itemsize).tolist())],
-            np.diff(bounds)[document],
-            first_sequence + sequence,
-            starts - cuts[sequence],
-        )
-
-
-def _bounded_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list, list[bytes]]]:
-    """Consecutive documents of one block. A block too large for memory comes in several runs."""
-    current, doc_ids, documents, size = None, [], [], 0
+        doc_ids = [documents[number].doc_id for number in document]
+        ids = [tokens[a:b] for a, b in pairwise((edges * TOKEN_ID.itemsize).tolist())]
+        starts = edges[:-1] - origins[document]
+        places = first_sequence + sequence, edges[:-1] - cuts[sequence]
+        pieces = doc_ids, starts, np.diff(edges), ids, (bounds[1:] - origins)[document], *places
+
+        done = np.searchsorted(edges, cuts[-1])
+        carried = list(map(_Rest, doc_ids[done:], ids[done:], starts[done:]))
+        yield [column[:done] for column in pieces]
+
+
+def _bounded_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[_Rest], bool]]:
+    """A block's documents, as many at a time as memory allows, and whether more of them follow."""
+    current, documents, size = None, [], 0
     for batch in batches:
         for block, doc_id, ids in zip(*batch.columns, strict=True):
-            if documents and (block.as_py() != current or size >= _TOKENS_AT_ONCE):
-                yield current, doc_ids, documents
-                doc_ids, documents, size = [], [], 0
+            if documents and (block.as_py() != current or size >= _BYTES_AT_ONCE):
+                yield current, documents, block.as_py() == current
+                documents, size = [], 0
             current = block.as_py()
-            doc_ids.append(doc_id.as_py())
-            documents.append(ids.as_py())
-            size += len(documents[-1]) // TOKEN_ID.itemsize
+            documents.append(_Rest(doc_id.as_py(), ids.as_py()))
+            size += len(documents[-1].ids) + _BYTES_PER_DOCUMENT
     if documents:
-        yield current, doc_ids, documents
+        yield current, documents, False
 
 
 def _candidate_cuts(bounds: np.ndarray, ends: np.ndarray, costs: Costs) -> tuple[list, list]:
@@ -168,25 +191,28 @@ def _candidate_cuts(bounds: np.ndarray, ends: np.ndarray, costs: Costs) -> tuple
 
 @dataclass(frozen=True)
 class _Blocks:
-    """Ranges of ids with about equally many rows, from marks on ids that are chosen by hash.
+    """Ranges of ids with about equally many tokens, from marks on ids that are chosen by hash.
 
     An id with many rows gets many marks, and its rows are spread over their blocks. There are about
-    ``_MARKS_PER_BLOCK * _MAX_BLOCKS`` marks at most; beyond that, blocks grow instead.
+    ``_MARKS_PER_BLOCK * _MAX_BLOCKS`` marks at most, so that they can be broadcast; beyond that,
+    blocks grow instead, which only saves padding.
     """
 
     places: np.ndarray
     marks_before: np.ndarray
 
     @classmethod
-    def of(cls, places: DataFrame, block_documents: int) -> "_Blocks":
-        rows = max(block_documents, -(-places.count() // _MAX_BLOCKS))
-        spacing = max(rows // _MARKS_PER_BLOCK, 1)
-        dithered = F.col("count") + F.pmod(F.xxhash64("place"), F.lit(spacing))
+    def of(cls, encoded: DataFrame, total: int, block_tokens: int) -> "_Blocks":
+        spacing = max(max(block_tokens, total // _MAX_BLOCKS) // _MARKS_PER_BLOCK, 1)
+        dithered = F.sum("tokens") + F.pmod(F.xxhash64("place"), F.lit(spacing))
         marks = F.floor(dithered / spacing).alias("marks")
-        marked = places.groupBy("place").count().select("place", marks).where("marks > 0")
-        table = marked.toArrow().sort_by("place")
+        table = encoded.groupBy("place").agg(marks).where("marks > 0").toArrow().sort_by("place")
         return cls(table["place"].to_numpy(), bounds_of(table["marks"].to_numpy()))
 
+    @property
+    def count(self) -> int:
+        return int(self.marks_before[-1]) // _MARKS_PER_BLOCK + 1
+
     def numbers(self, places: np.ndarray, salts: np.ndarray) -> np.ndarray:
         first = self.marks_before[np.searchsorted(self.places, places, side="left")]
         last = self.marks_before[np.searchsorted(self.places, places, side="right")]

@@ -127,6 +127,8 @@ def _chunks(values: pa.Array, limit: int) -> Iterator[slice]:
     if pa.types.is_list(values.type):
         width = values.type.value_type.byte_width
         sizes = pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64) * width
+    elif pa.types.is_integer(values.type):
+        sizes = np.full(len(values), values.type.byte_width)
     else:
         sizes = pc.binary_length(values).fill_null(0).to_numpy()
     starts, counts = runs(bounds_of(sizes)[:-1] // limit)

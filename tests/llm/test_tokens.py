@@ -7,9 +7,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from sitewarden.llm import packing
 from sitewarden.llm.corpus import tokenizer_file
 from sitewarden.llm.packing import Costs, choose_cuts, pack_documents
 from sitewarden.llm.queries import COUNTING_RANKS, PACKING_TOKENIZER, PIECE_MODEL
@@ -112,7 +115,7 @@ def test_counts_after_edits_equal_counting_again(spark, recount, segment_chars):
             for turn in range(6)
         ] + [(3, 9, None, None, None), (None, 0, 0, 0, "lost"), (4, 9, 2, 0, prose(500))]
         pending = with_edits(counted, spark.createDataFrame(edits, EDITS))
-        counted = apply_edits(pending, ranks, segment_chars)
+        counted = apply_edits(pending, ranks, segment_chars, counted=True)
         for place, (number, text) in enumerate(rows):
             text = text or ""
             for owner, _, start, length, replacement in edits:
@@ -136,6 +139,16 @@ def test_an_edit_encodes_only_its_surroundings(spark, recount):
     assert apply_edits(with_edits(nothing, edits), ranks).collect() == []
 
 
+def test_a_tree_is_trusted_only_if_it_is_named_and_fits_its_text(spark):
+    trees = [([0, 5], [0, 99]), ([5], [99]), ([0, 4], [0, 99]), ([0, 5, 2, 3], [0, 99, 1, None])]
+    rows = [(number, "a b c", *tree) for number, tree in enumerate(trees)]
+    schema = "doc_id long, text string, char_sums array<int>, token_sums array<int>"
+    pending = with_edits(spark.createDataFrame(rows, schema), spark.createDataFrame([], EDITS))
+    for counted, expected in ((False, [3, 3, 3, 3]), (True, [99, 3, 3, 3])):
+        found = apply_edits(pending, tokenizer_file(COUNTING_RANKS), counted=counted)
+        assert rows_of(found, "doc_id", "n_tokens_before") == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("folds", [True, False])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(folds):
     content = Path(tokenizer_file(PACKING_TOKENIZER)).read_text("utf-8")
@@ -186,7 +199,7 @@ def test_sequences_spell_all_documents_in_order(spark):
     path = tokenizer_file(PACKING_TOKENIZER)
     rows = awkward_rows() + [(70, prose(9, seed)) for seed in range(200)]
     docs = documents(spark, rows, "block", "place", "ids", "start")
-    pieces = pack_documents(docs, path, 2, Costs(window=128), block_documents=32)
+    pieces = pack_documents(docs, path, 2, Costs(window=128), block_tokens=500)
     found = unpacked(pieces.collect(), 128)
 
     encode = Tokenizer.from_file(path).encode
@@ -197,11 +210,34 @@ def test_sequences_spell_all_documents_in_order(spark):
     blocks_of_hot_id = {row.sequence_id >> 32 for row in pieces.where("doc_id = 70").collect()}
     assert len(blocks_of_hot_id) > 3
 
-    again = pack_documents(docs.repartition(7), path, 2, Costs(window=128), block_documents=32)
+    again = pack_documents(docs.repartition(7), path, 2, Costs(window=128), block_tokens=500)
     assert_same_rows(again, rows_of(pieces))
     assert pack_documents(docs.limit(0), path, 2).collect() == []
 
 
+@pytest.mark.parametrize("tokens", [1, 4, 11])
+def test_short_documents_fill_their_sequences(spark, tokens):
+    text = F.lit("a " * (tokens - 1) or None).cast("string")
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 2).collect()
+    assert [(n, len(ids)) for n, ids in unpacked(pieces, 4096)] == [
+        (number, tokens) for number in range(40_000)
+    ]
+    assert len({piece.sequence_id for piece in pieces}) == -(-40_000 * tokens // 4096)
+
+
+def test_the_open_tail_of_a_run_is_carried_into_the_next(monkeypatch):
+    monkeypatch.setattr(packing, "_BYTES_AT_ONCE", 1)
+    given = [(number, [9, 9, 9, 9, 7] * (1 + number % 7)) for number in range(70)]
+    encoded = [np.array(ids, TOKEN_ID).tobytes() for _, ids in given]
+    batch = pa.record_batch({"block": [0] * 70, "doc_id": range(70), "ids": encoded})
+    runs = packing._pack_partition([7], Costs(window=20, sentence_penalty=1), [batch])
+    piece = Row("doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset")
+    pieces = [piece(*values) for columns in runs for values in zip(*columns, strict=True)]
+    assert unpacked(pieces, 20) == given
+    assert len({each.sequence_id for each in pieces}) == 70
+
+
 def test_documents_are_cut_only_between_sentences_and_only_when_it_pays(spark):
     path = tokenizer_file(PACKING_TOKENIZER)
     docs = documents(spark, [(number, "a b c d . " * 3) for number in range(3)])

@@ -8,12 +8,14 @@ counted in each fragment separately and summed, so no task needs both whole sets
 Similar documents must share an n-gram near the start of the order, so only those that meet in the
 bucket of such an n-gram are compared. A large group of copies is not expanded into all its pairs:
 each bucket's members are first compared with one leader, and from then on only with members to
-which they are not yet connected. No pair that could join two groups is ever skipped.
+which they are not yet connected. Pages from one template share many n-grams without being
+similar, so buckets that stay crowded are divided by the next n-gram that their members share, and
+the next. No pair that could join two groups is ever skipped.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from sitewarden.operators.joins import lookup_join
 from sitewarden.workspace import Stage, materialize_as_table, materialize_measuring
 
 _MEMBER = ("key", "size", "reach", "component")
+_FEW_MEMBERS = 4
+_ALLOWED_GROWTH = 2.0
 
 
 @dataclass(frozen=True)
@@ -163,14 +167,17 @@ class JaccardJoin:
             entries, members, pairs = materialize_measuring(
                 _in_open_buckets(entries),
                 F.count("*"),
-                F.sum(F.when(_is_outsider(), F.col("members").cast("double"))),
+                F.sum(_pairs_of_entry()),
                 keep=stage,
             )
             if not pairs:
                 return labels
-            is_last = pairs <= self.direct_pairs * members or pairs > 0.9 * before
-            pairing = partial(_tiled_pairs, tile_size=self.tile_size) if is_last else _leader_pairs
-            verified = self._verified(pairing(entries), segments)
+            is_crowded = pairs > self.direct_pairs * members
+            is_last = not is_crowded or pairs > 0.9 * before
+            if is_last and is_crowded:
+                entries = self._divided_buckets(self._among(entries, sets, stage), stage)
+            paired = _tiled_pairs(entries, self.tile_size) if is_last else _leader_pairs(entries)
+            verified = self._verified(paired, segments)
             links = stage(verified.select("component", "other_component"))
             if not links.isEmpty():
                 merged = stage(connected_components(links).toDF("component", "merged"))
@@ -185,12 +192,81 @@ class JaccardJoin:
         If a token is that, the overlap is at most ``rest``. So the other document can have no more
         than ``reach`` n-grams.
         """
-        ratio = self._ratio
-        reach = F.expr(f"rest * {ratio.numerator + ratio.denominator} div {ratio.numerator} - size")
+        reach = self._reach(F.col("rest"))
         return sets.where(self._is_enough(F.col("rest"), F.col("size"))).select(
-            "token", "profile", "key", "size", reach.alias("reach"), F.col("key").alias("component")
+            "token", "profile", "key", "size", reach, F.col("key").alias("component")
         )
 
+    def _among(self, entries: DataFrame, sets: DataFrame, stage: Stage) -> DataFrame:
+        """The ordered sets of the entries' documents alone, with their ``component``.
+
+        Tokens that have the same documents among these become one, as only that tells any apart.
+        """
+        documents = stage(entries.select("key", "size", "component").distinct())
+        own = lookup_join(sets.select("key", "token", "weight"), documents, "key", "left_semi")
+        names = own.groupBy("token").agg(
+            F.bit_xor(F.xxhash64("key")).alias("name"), F.count("*").alias("frequency")
+        )
+        merged = (
+            lookup_join(own, names.where("frequency > 1"), "token", "inner")
+            .groupBy("key", F.col("name").alias("token"), "frequency")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        return stage(self._ordered_sets(documents, merged).join(documents.drop("size"), "key"))
+
+    def _divided_buckets(self, sets: DataFrame, stage: Stage) -> DataFrame:
+        """Buckets for the first few tokens that documents share, in which all similar ones meet.
+
+        A bucket is replaced by one for each token that could be the next shared, for as long as
+        those are clearly smaller. At first a pair may meet in several of them, so their work is
+        allowed to grow, but over all steps only to ``_ALLOWED_GROWTH`` times what it was.
+        """
+        # A token without weight stands for the case that nothing more is shared.
+        token = F.struct("token", "weight", "rest")
+        end = F.struct(*[F.lit(0).cast("long").alias(name) for name in ("token", "weight", "rest")])
+        documents = stage(
+            sets.groupBy("key", "size", "component").agg(
+                F.array_append(F.collect_list(token), end).alias("tokens")
+            )
+        )
+        unmatched = {"token": F.lit(0), "matched": F.lit(0), "left": F.col("size")}
+        unmatched["allowance"] = F.lit(_ALLOWED_GROWTH)
+        entries = stage(_in_open_buckets(self._extended(documents.withColumns(unmatched))))
+        finished = []
+        while not (crowded := entries.where(F.col("members") > _FEW_MEMBERS)).isEmpty():
+            with_tokens = lookup_join(crowded, documents.select("key", "tokens"), "key")
+            divided = stage(_in_open_buckets(self._extended(with_tokens)))
+            chosen = stage(_worth_dividing(crowded, divided))
+            finished.append(lookup_join(entries, chosen, "token", "left_anti"))
+            heirs = chosen.withColumnRenamed("token", "parent")
+            entries = lookup_join(divided.drop("allowance"), heirs, "parent", "inner")
+        return stage(reduce(DataFrame.unionByName, finished, entries))
+
+    def _extended(self, entries: DataFrame) -> DataFrame:
+        """An entry for each of the document's ``tokens`` that could be the next shared one.
+
+        ``matched`` n-grams are known to be shared, and ``left`` come after the last of them.
+        """
+
+        def could_be_next(token: Column) -> Column:
+            enough = self._is_enough(F.col("matched") + token["rest"], F.col("size"))
+            return enough & (token["rest"] <= F.col("left"))
+
+        return entries.withColumn("next", F.explode(F.filter("tokens", could_be_next))).select(
+            F.col("token").cast("long").alias("parent"),
+            F.xxhash64("token", "next.token").alias("token"),
+            *["key", "size", self._reach(F.col("matched") + F.col("next.rest")), "component"],
+            "allowance",
+            (F.col("matched") + F.col("next.weight")).alias("matched"),
+            (F.col("next.rest") - F.col("next.weight")).alias("left"),
+        )
+
+    def _reach(self, overlap: Column) -> Column:
+        """The most n-grams that a similar document can have, if it shares no more than these."""
+        ratio = self._ratio
+        both = overlap * (ratio.numerator + ratio.denominator)
+        return (F.call_function("div", both, F.lit(ratio.numerator)) - F.col("size")).alias("reach")
+
     def _verified(self, candidates: DataFrame, segments: DataFrame) -> DataFrame:
         """The similar pairs from different components among the candidates ``a, b``."""
         could_link = (
@@ -253,6 +329,7 @@ def _in_open_buckets(entries: DataFrame) -> DataFrame:
 
     The leader is the member with the least that is its own, which is nearest to all the others.
     """
+    entries = entries.drop("members", "largest", "leader")
     centrality = (F.col("reach") / F.col("size")).alias("centrality")
     parts = entries.groupBy("token", "component").agg(
         F.count("*").alias("members"),
@@ -271,7 +348,7 @@ def _in_open_buckets(entries: DataFrame) -> DataFrame:
     return (
         lookup_join(entries, buckets.where("components > 1"), "token", "inner")
         .where("reach >= least_size and size <= most_reach")
-        .select("token", "profile", *_MEMBER, "members", "largest", "leader")
+        .select(*entries.columns, "members", "largest", "leader")
     )
 
 
@@ -285,6 +362,34 @@ def _is_outsider() -> Column:
     return F.col("component") != F.col("largest")
 
 
+def _pairs_of_entry() -> Column:
+    return F.when(_is_outsider(), F.col("members").cast("double")).otherwise(0)
+
+
+def _worth_dividing(entries: DataFrame, divided: DataFrame) -> DataFrame:
+    """The ``token`` of each bucket that its parts should replace, and the growth left to those."""
+    work, size = F.sum("work").alias("work"), F.sum("work") / F.sum("entries")
+
+    def measured(rows: DataFrame, bucket: str, name: str) -> DataFrame:
+        each = rows.groupBy("parent", "token").agg(
+            F.count("*").alias("entries"),
+            (F.count("*").cast("double") * (F.count_if(_is_outsider()) + 1)).alias("work"),
+        )
+        together = each.groupBy(F.col(bucket).alias("token"))
+        return together.agg(F.struct(work, size.alias("size")).alias(name))
+
+    allowances = entries.select("token", "allowance").distinct()
+    left = F.col("allowance") * F.col("whole.work") / F.col("parts.work")
+    return (
+        measured(entries, "token", "whole")
+        .join(allowances, "token")
+        .join(measured(divided, "parent", "parts"), "token", "left")
+        .select("*", F.least(left, F.lit(_ALLOWED_GROWTH)).alias("left"))
+        .where("parts is null or left >= 1 and parts.size * 1.5 <= whole.size")
+        .select("token", F.col("left").alias("allowance"))
+    )
+
+
 def _leader_pairs(entries: DataFrame) -> DataFrame:
     return entries.select(F.struct(*_MEMBER).alias("a"), F.col("leader").alias("b"))
 

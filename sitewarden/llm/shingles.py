@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.llm.arrays import bounds_of, owners_of, ranges, runs, scramble, split_as_bytes
-from sitewarden.llm.tasks import Columns, map_chunks, map_groups
+from sitewarden.llm.tasks import Columns, map_chunks, map_groups, over_tasks
 from sitewarden.llm.words import Words, window_hashes
 from sitewarden.workspace import Stage, materialize_measuring
 
 _MIN_SLICES = 64
+_SLICES_PER_TASK = 4
 _NOTICED_IN_CHUNK = 4
 
 
@@ -74,7 +75,7 @@ def shared_shingles(
         "slice int, keys binary, counts binary, shingles binary",
     )
     parts = map_groups(
-        blocks,
+        over_tasks(blocks, "slice", slices, _SLICES_PER_TASK),
         "slice",
         lambda group: routing.value.tokens(group),
         "key long, token long, frequency long, weight long",

@@ -47,7 +47,8 @@ def remove_repeated_passages(
 
     Each row gives one row. A null text counts as empty but its ``kept_text`` stays null, and a text
     shorter than ``length`` is never changed. Rows with a null or repeated id are documents like any
-    other, so a repeated row is a repeat. Long texts are searched whole.
+    other, so a repeated row is a repeat. Long texts are searched whole, and an empty table gives
+    no rows.
     """
     if not 0 < length <= 1 << 20:
         raise ValueError("length must be between 1 and 2**20")

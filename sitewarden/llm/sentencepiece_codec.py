@@ -39,7 +39,8 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
 
     Each row gives one row and nothing is shuffled. A null text has null ids and an empty one has
     none. Characters that the model lacks become byte pieces. With ``verify`` the ids are decoded
-    again in the same pass, and ``round_trip`` tells whether that restores the text.
+    again in the same pass, and ``round_trip`` tells whether that restores the text. An empty table
+    gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
 

@@ -12,8 +12,11 @@ from sitewarden.functions.citations import STATE_PREFIX
 from sitewarden.jobs.catalogs import refresh_catalog
 from sitewarden.jobs.consolidation import consolidate
 from sitewarden.jobs.inspections_report import publish_inspections_report
+from sitewarden.jobs.location_store import maintain_locations
 from sitewarden.jobs.nightly import run_nightly
-from sitewarden.jobs.retention import superseded_folders
+from sitewarden.jobs.retention import exports_in, location_stores_in, superseded_folders
+from sitewarden.jobs.state_reports import RECORD_TABLES, publish_state_reports
+from sitewarden.jobs.vacuum import vacuum
 from sitewarden.jobs.violations_report import publish_national_report, publish_violations_report
 from sitewarden.plans.catalog import combine_catalogs, in_catalog_order
 from sitewarden.plans.inspections import Scope
@@ -21,6 +24,7 @@ from sitewarden.plans.links import SAFETY_PARTS
 from sitewarden.plans.state_rules import StateSite
 from sitewarden.queries import named_queries
 from sitewarden.session import build_session
+from sitewarden.sources.filesystem import Cleanup
 from sitewarden.sources.snapshots import DEFAULT_LAYOUT, ArchiveLayout, list_landed_files
 from sitewarden.sources.tables import InputError, lookup_table, publish_table, read_checked
 from sitewarden.streaming import archives, inspections, matching, narratives, violations
@@ -76,10 +80,22 @@ def _nightly(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _consolidate(spark: SparkSession, arguments: Arguments) -> None:
-    """Load the day's archives into the seven consolidated tables."""
+    """Load the archives of one day, or of several in turn, into the consolidated tables."""
     files, layout = _landed_files(spark, arguments), ArchiveLayout(arguments.prefix)
-    log = consolidate(files, arguments.output, arguments.run_date, arguments.full_history, layout)
-    _show_loads(log)
+    for run_date in sorted(arguments.run_date):
+        _show_loads(consolidate(files, arguments.output, run_date, arguments.full_history, layout))
+    _show_cleanup(vacuum(spark, arguments.output))
+
+
+def _vacuum(spark: SparkSession, arguments: Arguments) -> None:
+    """Carry the rows of stale offices forward, so that old commits of the tables can go."""
+    _show_cleanup(vacuum(spark, arguments.output, arguments.min_live_share))
+
+
+def _maintain_locations(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files of each state's location store."""
+    for store in location_stores_in(spark, arguments.output):
+        _show_cleanup(maintain_locations(store))
 
 
 def _catalog(spark: SparkSession, arguments: Arguments) -> None:
@@ -104,6 +120,15 @@ def _violations_report(spark: SparkSession, arguments: Arguments) -> None:
     publish_violations_report(*inputs, arguments.output, _scope(arguments))
 
 
+def _reports(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish both reports for each of several states, reading the large tables once."""
+    named = [state.partition("=") for state in arguments.states]
+    scopes = [Scope(name, arguments.opened_after, own or STATE_PREFIX) for name, _, own in named]
+    [gazetteer] = read_checked(spark, arguments.data, "gazetteer")
+    inputs = _violation_inputs(spark, arguments)
+    publish_state_reports(*inputs, gazetteer, arguments.output, scopes, arguments.append)
+
+
 def _national_report(spark: SparkSession, arguments: Arguments) -> None:
     """Publish the violations of all states and years."""
     inputs = _violation_inputs(spark, arguments)
@@ -152,6 +177,12 @@ def _superseded(spark: SparkSession, arguments: Arguments) -> None:
         print(folder)
 
 
+def _editions(spark: SparkSession, arguments: Arguments) -> None:
+    """List the folder of the current edition of each export below --output."""
+    for export in exports_in(spark, arguments.output):
+        print(export.current())
+
+
 def _landed_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.landing:
         return list_landed_files(spark, arguments.landing)
@@ -163,8 +194,8 @@ def _catalog_on_file(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _violation_inputs(spark: SparkSession, arguments: Arguments) -> list[DataFrame]:
-    names = ("inspection", "violation", "violation_gen_duty_std")
-    return [*read_checked(spark, arguments.data, *names), _catalog_on_file(spark, arguments)]
+    records = read_checked(spark, arguments.data, *RECORD_TABLES)
+    return [*records, _catalog_on_file(spark, arguments)]
 
 
 def _scope(arguments: Arguments) -> Scope:
@@ -179,6 +210,12 @@ def _show_loads(log: DataFrame) -> None:
     summary.orderBy("dataset", "status").show(30, truncate=False)
 
 
+def _show_cleanup(cleanup: Cleanup) -> None:
+    for verdict, folders in (("removed", cleanup.removed), ("superseded", cleanup.left)):
+        for folder in folders:
+            print(verdict, folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sitewarden")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -201,14 +238,18 @@ def _parser() -> argparse.ArgumentParser:
     consolidation = command("consolidate", _consolidate)
     catalog = command("catalog", _catalog)
     violations_report = command("violations-report", _violations_report)
+    reports = command("reports", _reports)
     national_report = command("national-report", _national_report)
     inspections_report = command("inspections-report", _inspections_report)
     stream = command("stream", _stream)
     query = command("query", _query)
+    cleaning = command("vacuum", _vacuum)
+    command("maintain-locations", _maintain_locations)
     command("superseded", _superseded)
+    command("editions", _editions)
 
-    for sub in (nightly, consolidation):
-        sub.add_argument("--run-date", type=date.fromisoformat, required=True)
+    for sub, days in ((nightly, None), (consolidation, "+")):
+        sub.add_argument("--run-date", type=date.fromisoformat, nargs=days, required=True)
         sub.add_argument("--landing", help="folder of ZIP files, in place of landed_archives")
         sub.add_argument("--full-history", action="store_true", help="read the old shards too")
     for sub in (nightly, consolidation, stream):
@@ -218,7 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (nightly, violations_report, inspections_report, stream):
         sub.add_argument("--state", required=sub is not stream)
         sub.add_argument("--opened-after", type=date.fromisoformat, required=sub is not stream)
-    for sub in (nightly, inspections_report):
+    for sub in (nightly, inspections_report, reports):
         sub.add_argument("--append", action="store_true", help="report only above the bookmark")
 
     catalog.add_argument("--index-url", required=True)
@@ -232,6 +273,13 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="fill a new lookup table with the data folder's catalogs first",
     )
+    reports.add_argument(
+        "--states", nargs="+", required=True, help="each with its code prefix, such as 'CA=SR '"
+    )
+    reports.add_argument("--opened-after", type=date.fromisoformat, required=True)
+    cleaning.add_argument(
+        "--min-live-share", type=float, default=1.0, help="leave commits that are this much in use"
+    )
     national_report.add_argument("--rules-state", required=True, help="where state rules apply")
     stream.add_argument("job", choices=STREAMING_JOBS)
     stream.add_argument("--landing", required=True)

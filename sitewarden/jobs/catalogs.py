@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sitewarden.jobs.merges import merge_into
+from sitewarden.jobs.parsed_pages import refresh_parsed_pages
 from sitewarden.plans.catalog import combine_catalogs, in_catalog_order
 from sitewarden.plans.federal_rules import federal_catalog, listed_pages, rejected_pages
 from sitewarden.plans.links import SAFETY_PARTS
@@ -22,11 +23,21 @@ def publish_catalog(rules: DataFrame, path: str) -> DataFrame:
 
 
 def publish_federal_catalog(
-    pages: DataFrame, output_dir: str, index_url: str, parts: Sequence[str] = SAFETY_PARTS
+    pages: DataFrame,
+    output_dir: str,
+    index_url: str,
+    parts: Sequence[str] = SAFETY_PARTS,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Write ``federal_catalog``, which is returned, and ``rejected_pages``."""
+    """Write ``federal_catalog``, which is returned, and ``rejected_pages``.
+
+    An ``incremental`` run keeps ``parsed_pages`` too, and parses only what differs from those.
+    """
     check_inputs(rule_pages=pages)
-    listed = materialize(listed_pages(pages, index_url, parts))
+    if incremental:
+        listed = refresh_parsed_pages(pages, output_dir, index_url, parts)
+    else:
+        listed = materialize(listed_pages(pages, index_url, parts))
     write_csv(rejected_pages(listed), f"{output_dir}/rejected_pages")
     return publish_catalog(federal_catalog(listed), f"{output_dir}/federal_catalog")
 
@@ -43,12 +54,13 @@ def publish_catalogs(
     index_url: str,
     site: StateSite,
     parts: Sequence[str] = SAFETY_PARTS,
+    incremental: bool = False,
 ) -> DataFrame:
     """Write both catalogs, and return the lookup table that their files make."""
     federal, state = run_together(
         pages.sparkSession,
         [
-            lambda: publish_federal_catalog(pages, output_dir, index_url, parts),
+            lambda: publish_federal_catalog(pages, output_dir, index_url, parts, incremental),
             lambda: publish_state_catalog(pages, output_dir, site),
         ],
     )
@@ -65,6 +77,7 @@ def refresh_catalog(
     """Publish both catalogs, merge them into the stored lookup table and return that.
 
     Rules that the pages no longer have are kept, so that old citations still find their text.
+    Of the federal pages, only those that have changed since the last refresh are parsed.
     """
-    fresh = publish_catalogs(pages, output_dir, index_url, site, parts)
+    fresh = publish_catalogs(pages, output_dir, index_url, site, parts, incremental=True)
     return merge_into(lookup_table(pages.sparkSession, output_dir), in_catalog_order(fresh))

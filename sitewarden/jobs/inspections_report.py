@@ -3,40 +3,79 @@
 A run reports the inspections numbered above the bookmark. It writes the location store, then the
 report, then the bookmark, and counts as done only with that last step. A run that stopped earlier
 is simply started again: it finds the same bookmark, and stores no location twice.
+
+Every state has its own report and location store, and a bookmark for each cutoff date: one that
+was set for a later cutoff has passed over inspections that an earlier one must report.
 """
 
 import logging
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewarden.functions.common import or_zero
+from sitewarden.jobs.location_store import (
+    MAINTAIN_AT,
+    add_locations,
+    as_stored,
+    location_store,
+    maintain_locations,
+)
 from sitewarden.plans.inspections import Scope, scope_inspections, since_bookmark
-from sitewarden.plans.locations import found_locations, with_locations
+from sitewarden.plans.locations import with_locations
 from sitewarden.plans.reports import inspections_report
-from sitewarden.schemas import BIGINT, DOUBLE, INT, TEXT, schema_of
-from sitewarden.sources.commits import AppendTable
+from sitewarden.schemas import BIGINT, DATE, INT, schema_of
+from sitewarden.sources.commits import COMMIT, AppendTable
 from sitewarden.sources.csv_files import publish_csv
 from sitewarden.sources.tables import check_inputs
 from sitewarden.workspace import materialize_as_table
 
 logger = logging.getLogger(__name__)
 
-LOCATIONS = schema_of(
-    activity_nr=BIGINT, run_nr=INT, address=TEXT, lon=DOUBLE, lat=DOUBLE, geometry=TEXT
-)
+# Each run stores the bookmarks of all its state's cutoffs. Only its own has a count.
+BOOKMARKS = schema_of(opened_after=DATE, top=BIGINT, reported=BIGINT)
+
+
+def state_folder(output_dir: str, state: str) -> str:
+    """Where a state's reports are, with all that their runs keep."""
+    return f"{output_dir}/state={quote(state, safe='')}"
 
 
 class ReportState:
-    """What runs leave behind in an output folder for the next one."""
+    """What the runs for one scope leave behind in an output folder for the next one."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.locations = AppendTable(spark, f"{output_dir}/locations", LOCATIONS)
-        self.bookmarks = AppendTable(spark, f"{output_dir}/bookmark", schema_of(top=BIGINT))
+    def __init__(self, spark: SparkSession, output_dir: str, scope: Scope):
+        self.scope = scope
+        self.folder = state_folder(output_dir, scope.state)
+        self.locations = location_store(spark, self.folder)
+        self.bookmarks = AppendTable(spark, f"{self.folder}/bookmark", BOOKMARKS)
 
     def bookmark(self) -> int | None:
-        """The highest inspection number that a finished run has reported."""
-        finished = self.bookmarks.last_commits()
-        return self.bookmarks.read_commits(finished).first()["top"] if finished else None
+        """The highest inspection number that a finished run for this scope has reported."""
+        own = self._last_bookmarks().where(F.col("opened_after") == self.scope.opened_after)
+        return next((row.top for row in own.collect()), None)
+
+    def finish_run(self, run_nr: int, reported: DataFrame, bookmark: int | None) -> None:
+        """Move the scope's bookmark past the reported inspections, and keep all others."""
+        cutoff = F.lit(self.scope.opened_after)
+        top = F.greatest(F.max("activity_nr"), F.lit(bookmark).cast(BIGINT))
+        others = self._last_bookmarks().where(F.col("opened_after") != cutoff)
+        carried = others.withColumn("reported", F.lit(None).cast(BIGINT))
+        self.bookmarks.append(carried.union(reported.agg(cutoff, top, F.count("*"))), run_nr)
+
+    def runs(self) -> DataFrame:
+        """Each finished run of the state: what it ``reported`` and ``located``, and its ``top``."""
+        finished = self.bookmarks.read_commits(self.bookmarks.commits()).dropna(subset="reported")
+        stored = self.locations.read().groupBy("run_nr").agg(F.count("*").alias("located"))
+        numbered = finished.withColumn("run_nr", F.col(COMMIT).cast(INT))
+        state = F.lit(self.scope.state).alias("site_state")
+        return numbered.join(stored, "run_nr", "left").select(
+            state, "opened_after", "run_nr", "reported", or_zero("located"), "top"
+        )
+
+    def _last_bookmarks(self) -> DataFrame:
+        return self.bookmarks.read_commits(self.bookmarks.last_commits()).drop(COMMIT)
 
 
 class InspectionsRun:
@@ -52,34 +91,33 @@ class InspectionsRun:
         append: bool = True,
     ):
         check_inputs(inspection=inspections, violation=violations, gazetteer=gazetteer)
-        self.output_dir = output_dir
-        self.state = ReportState(inspections.sparkSession, output_dir)
+        self.state = ReportState(inspections.sparkSession, output_dir, scope)
         self.run_nr = self.state.bookmarks.next_commit()
         self.bookmark = self.state.bookmark()
-        logger.info("run %d in %s finds the bookmark at %s", self.run_nr, output_dir, self.bookmark)
+        logger.info("run %d for %s starts above %s", self.run_nr, scope.state, self.bookmark)
 
         unseen = since_bookmark(inspections, self.bookmark) if append else inspections
-        self.in_range = scope.number_range(unseen)
+        self.in_range = scope.number_ranges(unseen)
         self.violations = violations.where(self.in_range)
         in_scope = scope_inspections(inspections.where(self.in_range), scope)
         self.reported = materialize_as_table(with_locations(in_scope, gazetteer))
 
     def store_locations(self) -> None:
         """Store the locations that were found, unless the inspection already has one there."""
-        store = self.state.locations
-        stored = store.read().where(self.in_range)
-        new = found_locations(self.reported).join(stored, "activity_nr", "left_anti")
-        store.append(new.withColumn("run_nr", F.lit(self.run_nr)).select(LOCATIONS.names))
+        add_locations(self.state.locations, as_stored(self.reported, self.run_nr), self.in_range)
 
     def write_report(self) -> DataFrame:
-        """Replace the CSV export ``inspections_report`` and return its rows."""
+        """Replace the state's CSV export ``inspections_report`` and return its rows."""
         report = inspections_report(self.reported, self.violations)
-        return publish_csv(report, f"{self.output_dir}/inspections_report")
+        return publish_csv(report, f"{self.state.folder}/inspections_report")
 
     def advance_bookmark(self) -> None:
-        """Finish the run. If it reported nothing, the bookmark stays where it was."""
-        top = F.greatest(F.max("activity_nr"), F.lit(self.bookmark).cast("long"))
-        self.state.bookmarks.append(self.reported.agg(top.alias("top")), self.run_nr)
+        """Finish the run. If it reported nothing, the bookmark stays where it was.
+
+        Every few runs then merge the location store, so that the files to be read stay few.
+        """
+        self.state.finish_run(self.run_nr, self.reported, self.bookmark)
+        maintain_locations(self.state.locations, MAINTAIN_AT)
 
 
 def publish_inspections_report(

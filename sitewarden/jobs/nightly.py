@@ -2,21 +2,19 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.functions.common import or_zero
 from sitewarden.jobs.consolidation import consolidate
-from sitewarden.jobs.inspections_report import InspectionsRun
-from sitewarden.jobs.violations_report import publish_violations_report
+from sitewarden.jobs.state_reports import RECORD_TABLES, publish_state_reports
+from sitewarden.jobs.vacuum import vacuum
 from sitewarden.plans.catalog import combine_catalogs, with_rule_text
 from sitewarden.plans.inspections import Scope
 from sitewarden.sources.consolidated import ConsolidatedTables
 from sitewarden.sources.snapshots import DEFAULT_LAYOUT, ArchiveLayout
 from sitewarden.sources.tables import check_inputs
-from sitewarden.workspace import run_together
 
 
 @dataclass(frozen=True)
@@ -61,25 +59,14 @@ def run_nightly(
 
     Nothing is written unless all inputs are in order. The two reports are made side by side, and
     the bookmark moves only when both are out. After a stop at any point the job can be run again.
-    With ``append``, the inspections report holds only what is above the bookmark.
+    With ``append``, the inspections report holds only what is above the bookmark. A run that
+    succeeds ends with a :func:`vacuum` of the tables.
     """
     check_inputs(standards=standards, state_standards=state_standards, gazetteer=gazetteer)
     load_log = consolidate(files, output_dir, run_date, full_history, layout)
 
-    tables = ConsolidatedTables(files.sparkSession, output_dir)
-    inspections, violations, lines = map(
-        tables.as_input, ("inspection", "violation", "violation_gen_duty_std")
-    )
+    records = map(ConsolidatedTables(files.sparkSession, output_dir).as_input, RECORD_TABLES)
     catalog = combine_catalogs(standards, state_standards)
-    report_violations = partial(
-        publish_violations_report, inspections, violations, lines, catalog, output_dir, scope
-    )
-
-    def report_inspections() -> tuple[InspectionsRun, DataFrame]:
-        run = InspectionsRun(inspections, violations, gazetteer, output_dir, scope, append)
-        run.store_locations()
-        return run, run.write_report()
-
-    cited, (run, inspected) = run_together(tables.spark, [report_violations, report_inspections])
-    run.advance_bookmark()
-    return NightlyResult(load_log, cited, inspected, catalog)
+    [reports] = publish_state_reports(*records, catalog, gazetteer, output_dir, [scope], append)
+    vacuum(files.sparkSession, output_dir)
+    return NightlyResult(load_log, reports.violations, reports.inspections, catalog)

@@ -1,26 +1,48 @@
-"""Finding what an output folder no longer needs.
+"""Finding what an output folder holds, and what it no longer needs.
 
-The library deletes nothing that an earlier run wrote, because a reader may still be using it. It
-only names such folders, for whatever enforces the retention period of the storage.
+The library deletes nothing that an earlier application wrote. It only names such folders, for
+whatever enforces the retention period of the storage.
 """
 
 from pyspark.sql import SparkSession
 
+from sitewarden.jobs.location_store import location_store
 from sitewarden.sources import filesystem
 from sitewarden.sources.commits import KeyedTable
 from sitewarden.sources.consolidated import ConsolidatedTables
+from sitewarden.sources.editions import POINTERS, Export
 from sitewarden.sources.ranges import LIVE_STATES, superseded_ranges
+from sitewarden.sources.segments import SegmentedTable
 from sitewarden.streaming.matching import waiting_table
 
 
+def exports_in(spark: SparkSession, output_dir: str) -> list[Export]:
+    """The published exports of an output folder and of its states."""
+    patterns = (f"{output_dir}/*", f"{output_dir}/state=*/*")
+    return [Export(spark, path) for each in patterns for path in _having(spark, each, POINTERS)]
+
+
+def location_stores_in(spark: SparkSession, output_dir: str) -> list[SegmentedTable]:
+    """The location store of each state."""
+    folders = _having(spark, f"{output_dir}/state=*", "locations")
+    return [location_store(spark, folder) for folder in folders]
+
+
 def superseded_folders(spark: SparkSession, output_dir: str) -> list[str]:
-    """Replaced exports, and the commits of tables and of stream state that are no longer read."""
-    folders = filesystem.glob(spark, f"{output_dir}/{filesystem.REPLACED}/*")
-    folders += ConsolidatedTables(spark, output_dir).superseded_folders()
-    for base in filesystem.glob(spark, f"{output_dir}/*/base"):
-        folders += KeyedTable(spark, base.removesuffix("/base"), keys=[]).superseded_folders()
-    for index in filesystem.glob(spark, f"{output_dir}/*/index"):
-        folders += superseded_ranges(spark, index.removesuffix("/index"))
+    """Replaced editions, merged segments, and commits of tables and streams that nobody reads."""
+    owners = [
+        *exports_in(spark, output_dir),
+        *location_stores_in(spark, output_dir),
+        ConsolidatedTables(spark, output_dir),
+        *[KeyedTable(spark, path, keys=[]) for path in _having(spark, f"{output_dir}/*", "base")],
+    ]
+    folders = [folder for owner in owners for folder in owner.superseded_folders()]
+    for path in _having(spark, f"{output_dir}/*", "index"):
+        folders += superseded_ranges(spark, path)
     waiting = waiting_table(spark, output_dir)
     folders += map(waiting.folder_of, waiting.commits()[:-LIVE_STATES])
     return [folder for folder in folders if filesystem.exists(spark, folder)]
+
+
+def _having(spark: SparkSession, pattern: str, entry: str) -> list[str]:
+    return [path.removesuffix(f"/{entry}") for path in filesystem.glob(spark, f"{pattern}/{entry}")]

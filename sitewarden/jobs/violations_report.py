@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sitewarden.functions.citations import STATE_PREFIX
+from sitewarden.jobs.inspections_report import state_folder
 from sitewarden.plans.inspections import Scope
 from sitewarden.plans.reports import NATIONAL_FOLDERS, national_violations_report, violations_report
 from sitewarden.sources.csv_files import publish_csv
@@ -17,10 +18,10 @@ def publish_violations_report(
     output_dir: str,
     scope: Scope,
 ) -> DataFrame:
-    """Replace the CSV export ``violations_report`` and return its rows."""
+    """Replace the state's CSV export ``violations_report`` and return its rows."""
     _check(inspections, violations, lines, catalog)
     report = violations_report(inspections, violations, lines, catalog, scope)
-    return publish_csv(report, f"{output_dir}/violations_report")
+    return publish_csv(report, f"{state_folder(output_dir, scope.state)}/violations_report")
 
 
 def publish_national_report(

@@ -1,22 +1,80 @@
 """Quick looks at the keys of a table, to choose a cheaper or a safer plan."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+CROWDED_ABOVE = 10_000
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], crowded_above: int = 10_000) -> DataFrame:
+_DIGIT_BITS = 16
+
+
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], crowded_above: int = CROWDED_ABOVE
+) -> DataFrame:
     """The keys that have more rows than one task should get."""
     return rows.groupBy(*keys).count().where(F.col("count") > crowded_above).drop("count")
 
 
-def has_crowded_key(rows: DataFrame, keys: Sequence[str], crowded_above: int = 10_000) -> bool:
+def has_crowded_key(
+    rows: DataFrame, keys: Sequence[str], crowded_above: int = CROWDED_ABOVE
+) -> bool:
     """Whether there are any :func:`crowded_keys`."""
     return crowded_keys(rows, keys, crowded_above).count() > 0
 
 
-def within_range_of(rows: DataFrame, key: str) -> Column:
-    """A filter that every ``key`` of ``rows`` passes. Its literal bounds reach a Parquet scan."""
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(lowest, highest)
+def key_gaps(rows: DataFrame, key: str, groups: Sequence[str] = ()) -> DataFrame:
+    """The stretches of integers that a group's keys leave out, between ``below`` and ``above``.
+
+    The gap before the first key has no ``below``, the one after the last no ``above``, and both
+    have no ``width``. Null keys are ignored. Keys are sorted by one 16-bit digit at a time, among
+    those that share the digits before it, so no window has more than 65,536 rows.
+    """
+    number = F.col(key).cast("long")
+    shifts = range(0, 64, _DIGIT_BITS)
+    prefixes = F.posexplode(F.array(*[F.shiftright(number, shift) for shift in shifts]))
+    cells = (
+        rows.where(number.isNotNull())
+        .select(*groups, number.alias("_key"), prefixes.alias("_level", "_prefix"))
+        .groupBy(*groups, "_level", "_prefix")
+        .agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"))
+    )
+    is_top = F.col("_level") == len(shifts) - 1
+    parent = F.when(~is_top, F.shiftright("_prefix", _DIGIT_BITS))
+    siblings = Window.partitionBy(*groups, "_level", parent).orderBy("_prefix")
+    neighboured = cells.withColumns(
+        {"_before": F.lag("_last").over(siblings), "_after": F.lead("_first").over(siblings)}
+    )
+    before = is_top | F.col("_before").isNotNull(), "_before", "_first"
+    after = is_top & F.col("_after").isNull(), "_last", "_after"
+    gaps = neighboured.select(
+        *groups, F.stack(F.lit(2), *before, *after).alias("_counts", "below", "above")
+    )
+    width = F.col("above").cast("decimal(20)") - F.col("below") - 1
+    kept = gaps.where(F.col("_counts") & ~width.eqNullSafe(0))
+    return kept.select(*groups, "below", "above", width.alias("width"))
+
+
+def widest_first() -> list[Column]:
+    """The order in which :func:`key_gaps` are worth skipping: the two open ones, then by width."""
+    return [F.desc_nulls_first("width"), F.asc_nulls_first("below")]
+
+
+def covering_ranges(rows: DataFrame, key: str, most: int) -> list[tuple[int, int]]:
+    """Up to ``most`` closed ranges that hold every key, and as few other integers as can be."""
+    gaps = key_gaps(rows, key).orderBy(*widest_first()).take(most + 1)
+    in_order = sorted(gaps, key=lambda gap: (gap.below is not None, gap.below))
+    return [(left.above, right.below) for left, right in pairwise(in_order)]
+
+
+def within_ranges_of(rows: DataFrame, key: str, most: int = 32) -> Column:
+    """A filter that every integer ``key`` of ``rows`` passes. Its bounds reach a Parquet scan.
+
+    Unlike with one least and one greatest key, a stray key does not open up all that lies between.
+    """
+    ranges = [F.col(key).between(*bounds) for bounds in covering_ranges(rows, key, most)]
+    return reduce(or_, ranges, F.lit(False))

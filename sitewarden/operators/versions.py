@@ -10,37 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest(
-    rows: DataFrame, keys: Sequence[str], order: str = "load_dt", only_if: Column | None = None
-) -> DataFrame:
-    """Each key's row with the greatest ``order``; ties go to the greatest row, nulls lowest.
-
-    With ``only_if``, keys whose latest row fails the condition are left out. Rows that fail it
-    cross the shuffle without their other columns, and lose ties.
-    """
-    return _choose(rows, keys, order, F.max, only_if)
+def latest(rows: DataFrame, keys: Sequence[str], order: str = "load_dt") -> DataFrame:
+    """Each key's row with the greatest ``order``; ties go to the greatest row, nulls lowest."""
+    return _choose(rows, keys, order, F.max)
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: str = "load_dt") -> DataFrame:
     """Each key's row with the least ``order``; ties go to the least row."""
-    return _choose(rows, keys, order, F.min, None)
+    return _choose(rows, keys, order, F.min)
 
 
 def _choose(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    extreme: Callable[[Column], Column],
-    only_if: Column | None,
+    rows: DataFrame, keys: Sequence[str], order: str, extreme: Callable[[Column], Column]
 ) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in (*keys, order)])
-    if only_if is not None:
-        others = F.when(only_if, others)
-    version = extreme(F.struct(order, others.alias("others"))).alias("version")
-    return (
-        rows.groupBy(*keys)
-        .agg(version)
-        .where(F.col("version.others").isNotNull())
-        .select(*keys, f"version.{order}", "version.others.*")
-        .select(rows.columns)
-    )
+    others = [name for name in rows.columns if name not in (*keys, order)]
+    version = extreme(F.struct(order, *others)).alias("version")
+    return rows.groupBy(*keys).agg(version).select(*keys, "version.*").select(rows.columns)

@@ -9,11 +9,11 @@ from sitewarden.operators.lines import reassemble_text
 from sitewarden.operators.versions import latest
 from sitewarden.plans.catalog import with_section_title
 from sitewarden.plans.citations import with_section
-from sitewarden.plans.inspections import count_violations, restrict_to
+from sitewarden.plans.inspections import count_violations, current_inspections, restrict_to
 from sitewarden.plans.locations import inspected_sites
 from sitewarden.workspace import materialize, materialize_as_table
 
-DIED = 1
+DIED, HOSPITALIZED = 1, 2
 FATALITY_MARK = "X"
 
 
@@ -67,6 +67,58 @@ def accidents_report(
     )
 
 
+def injury_toll(
+    accidents: DataFrame, injuries: DataFrame, inspections: DataFrame, violations: DataFrame
+) -> DataFrame:
+    """The victims by state, sector and year, and what the inspections after a death came to.
+
+    A victim counts once, with the least of the known inspections that they are linked to and by
+    their worst injury. Whatever is unknown is null, and forms a group like any other value.
+    """
+    places = current_inspections(inspections, "site_state", "naics_code").select(
+        F.col("activity_nr").alias("rel_insp_nr"),
+        F.struct(
+            "activity_nr", "site_state", F.substring("naics_code", 1, 2).alias("sector")
+        ).alias("place"),
+    )
+    years = current_accidents(accidents, "event_date").select(
+        "summary_nr", F.year("event_date").alias("event_year")
+    )
+    person, degree = ["summary_nr", "injury_line_nr"], F.col("degree_of_inj")
+    worst = F.min(F.when(degree.isin(DIED, HOSPITALIZED), degree))
+    victims = (
+        lookup_join(injuries.dropna(subset=person), places, "rel_insp_nr")
+        .groupBy(*person)
+        .agg(F.min("place").alias("place"), worst.alias("degree_of_inj"))
+        .select("summary_nr", "degree_of_inj", "place.*")
+    )
+    group = F.struct("site_state", "sector", "event_year").alias("group")
+    victims = materialize_as_table(lookup_join(victims, years, "summary_nr").select("*", group))
+
+    tolls = victims.groupBy("group").agg(
+        F.count("*").alias("victims"),
+        F.count_distinct("summary_nr").alias("accidents"),
+        F.count_if(degree == DIED).alias("deaths"),
+        F.count_if(degree == HOSPITALIZED).alias("hospitalized"),
+    )
+    fatal = victims.where(degree == DIED).select("group", "activity_nr").dropna().distinct()
+    outcomes = (
+        lookup_join(fatal, count_violations(restrict_to(violations, fatal)), "activity_nr")
+        .groupBy("group")
+        .agg(
+            F.count("*").alias("fatal_inspections"),
+            F.count_if(F.col("violations").isNull()).alias("uncited_fatal_inspections"),
+            F.sum("penalty").alias("penalty"),
+        )
+    )
+    return tolls.join(outcomes, "group", "left").select(
+        "group.*",
+        *tolls.drop("group").columns,
+        *map(or_zero, ("fatal_inspections", "uncited_fatal_inspections")),
+        dollars("penalty").alias("fatal_penalty"),
+    )
+
+
 def keyword_fatalities(accidents: DataFrame) -> DataFrame:
     """Each keyword, in capitals and trimmed, with its accidents and the share that were fatal."""
     keywords = F.transform(F.split(F.upper("event_keyword"), ","), lambda each: F.trim(each))

@@ -48,6 +48,9 @@ HEADER_FIELDS = (
     "standard_title",
 )
 
+# Part of every page digest. Raise it with any change to `parse_pages`, to have all parsed again.
+PARSER_VERSION = 1
+
 
 def current_pages(pages: DataFrame) -> DataFrame:
     """Each ``url`` with the visible ``markup`` of its latest successful fetch."""
@@ -56,6 +59,13 @@ def current_pages(pages: DataFrame) -> DataFrame:
     return with_computed(newest, markup=visible_markup("html")).select("url", "markup")
 
 
+def page_digests(pages: DataFrame) -> DataFrame:
+    """Each ``url`` with the time and a ``digest`` of its latest successful fetch."""
+    digest = F.sha2(F.concat(F.lit(f"{PARSER_VERSION} "), "html"), 256).alias("digest")
+    fetches = pages.where(F.col("html").isNotNull()).select("url", "fetched_at", digest)
+    return latest(fetches, ["url"], "fetched_at")
+
+
 def page_texts(pages: DataFrame) -> DataFrame:
     """The whole plain text of each current page."""
     return current_pages(pages).select("url", plain_text("markup").alias("page_text"))
@@ -64,11 +74,16 @@ def page_texts(pages: DataFrame) -> DataFrame:
 def listed_pages(
     pages: DataFrame, index_url: str, parts: Sequence[str] = SAFETY_PARTS
 ) -> DataFrame:
-    """The current rule pages that the index leads to, with header fields and numbered ``blocks``.
+    """The current rule pages that the index leads to, as :func:`parse_pages` reads them."""
+    listed = listed_rule_urls(pages, index_url, parts).select("url")
+    return parse_pages(current_pages(pages.where(is_rule_url("url"))).join(listed, "url"))
+
+
+def parse_pages(current: DataFrame, *columns: str) -> DataFrame:
+    """The ``url`` and ``columns`` of current pages, their header fields and numbered ``blocks``.
 
     A page whose header is absent or short has a ``reject_reason`` and no fields.
     """
-    listed = listed_rule_urls(pages, index_url, parts).select("url")
     header = F.get(nested_elements("markup", "ul", exact_class=HEADER_CLASS), 0)
     values = F.transform(
         F.slice(list_items(header), 1, len(HEADER_FIELDS)),
@@ -81,10 +96,9 @@ def listed_pages(
         F.when(reason.isNull(), F.get("values", place)).alias(name)
         for place, name in enumerate(HEADER_FIELDS)
     ]
-    current = current_pages(pages.where(is_rule_url("url")))
     blocks = F.when(reason.isNull(), _numbered(_blocks("markup")))
-    return with_computed(current.join(listed, "url"), values=values).select(
-        "url", *fields, reason.alias("reject_reason"), blocks.alias("blocks")
+    return with_computed(current, values=values).select(
+        "url", *columns, *fields, reason.alias("reject_reason"), blocks.alias("blocks")
     )
 
 
@@ -112,6 +126,13 @@ def rule_blocks(pages: DataFrame) -> DataFrame:
     return current_pages(pages).select("url", blocks).select("url", "pos", "block.*")
 
 
+def page_editions(pages: DataFrame) -> DataFrame:
+    """The numbered ``blocks`` of each fetch that has any."""
+    blocks = _numbered(_blocks(visible_markup("html")))
+    parsed = with_computed(successful_fetches(pages), blocks=blocks)
+    return parsed.where(F.size("blocks") > 0).drop("html")
+
+
 def rule_revisions(pages: DataFrame) -> DataFrame:
     """The paragraphs that were added, removed or reworded from one fetch of a page to the next.
 
@@ -119,9 +140,8 @@ def rule_revisions(pages: DataFrame) -> DataFrame:
     only once are not even parsed.
     """
     refetched = pages.groupBy("url").agg((F.min("fetched_at") < F.max("fetched_at")).alias("again"))
-    fetches = successful_fetches(lookup_join(pages, refetched.where("again"), "url", "left_semi"))
-    parsed = with_computed(fetches, blocks=_numbered(_blocks(visible_markup("html"))))
-    editions = materialize(parsed.where(F.size("blocks") > 0).drop("html"))
+    fetches = lookup_join(pages, refetched.where("again"), "url", "left_semi")
+    editions = materialize(page_editions(fetches))
     fetch = ["url", "fetched_at"]
     block = hour_number("fetched_at") if has_crowded_key(pages, ["url"], 1000) else None
 

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewarden.functions.citations import STATE_PREFIX
 from sitewarden.functions.common import dollars, or_zero
 from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.keys import has_crowded_key, within_range_of
+from sitewarden.operators.keys import has_crowded_key, key_gaps, widest_first, within_ranges_of
 from sitewarden.operators.sequences import hour_number, in_sequence
 from sitewarden.operators.versions import latest
 from sitewarden.workspace import materialize_as_table
@@ -31,12 +31,12 @@ class Scope:
         state, opened = F.col("site_state"), F.col("open_date")
         return state.eqNullSafe(self.state) & opened.isNotNull() & (opened > self.opened_after)
 
-    def number_range(self, inspections: DataFrame) -> Column:
+    def number_ranges(self, inspections: DataFrame) -> Column:
         """A filter on ``activity_nr`` that every inspection in scope passes. This runs a scan.
 
         Numbers rise with time, so in any table the filter lets Parquet skip most of the history.
         """
-        return within_range_of(inspections.where(self.holds()), "activity_nr")
+        return within_ranges_of(inspections.where(self.holds()), "activity_nr", most=4)
 
 
 def loaded_before(day: date) -> Column:
@@ -52,8 +52,38 @@ def current_inspections(inspections: DataFrame, *columns: str) -> DataFrame:
 
 
 def scope_inspections(inspections: DataFrame, scope: Scope) -> DataFrame:
-    """The inspections whose latest version is in scope; an older version decides nothing."""
-    return latest(inspections, ["activity_nr"], only_if=scope.holds())
+    """The inspections whose latest version is in scope; an older version decides nothing.
+
+    Of versions that were loaded together the greatest counts, whatever the scope, so that no
+    inspection is in two states. Only those that were ever in scope have their versions compared.
+    """
+    candidates = inspections.where(scope.holds()).select("activity_nr").distinct()
+    return current_inspections(restrict_to(inspections, candidates)).where(scope.holds())
+
+
+def arrival_ranges(inspections: DataFrame, scope: Scope, most: int) -> DataFrame:
+    """For each day's load, up to ``most`` ranges around the numbers that it first put in scope.
+
+    These are what a job on new inspections has to read in the other tables. ``numbers_skipped``
+    lie between a range and the one before, and would be read too if there were only one range.
+    """
+    arrivals = inspections.where(scope.holds()).groupBy("activity_nr")
+    arrivals = arrivals.agg(F.to_date(F.min("load_dt")).alias("load_day"))
+    same_day = Window.partitionBy("load_day")
+    upwards = same_day.orderBy(F.asc_nulls_first("below"))
+    return (
+        key_gaps(arrivals, "activity_nr", ["load_day"])
+        .withColumn("place", F.row_number().over(same_day.orderBy(*widest_first())))
+        .where(F.col("place") <= most + 1)
+        .select(
+            "load_day",
+            F.row_number().over(upwards).alias("range_nr"),
+            F.col("above").alias("first_nr"),
+            F.lead("below").over(upwards).alias("last_nr"),
+            F.col("width").try_cast("long").alias("numbers_skipped"),
+        )
+        .where(F.col("first_nr").isNotNull())
+    )
 
 
 def since_bookmark(rows: DataFrame, bookmark: int | None) -> DataFrame:

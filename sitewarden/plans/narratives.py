@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,13 +11,19 @@ from pyspark.sql import functions as F
 from sitewarden.functions.text import words
 from sitewarden.operators.columns import with_computed
 from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.lines import reassemble_text
+from sitewarden.operators.keys import CROWDED_ABOVE
+from sitewarden.operators.lines import joined_at_once, joined_in_ranges, reassemble_text
+from sitewarden.operators.multiplicity import LOT, TIMES, dealt_into_lots, expanded
+from sitewarden.operators.partitions import task_count
 from sitewarden.schemas import CITATION_KEY
+from sitewarden.workspace import materialize_as_table
 
-# A narrative gets one more copy for each so many characters, up to a bound, and the rows that
-# cite it are dealt out among the copies.
-CHARACTERS_PER_COPY = 8192
-MAX_COPIES = 256
+# The rows of one citation are shared out so that a task makes about so many bytes of them, where a
+# row without its narrative is taken to have so many.
+BYTES_PER_LOT = 16 << 20
+BYTES_PER_ROW = 512
+
+_LAYOUT = CITATION_KEY, "line_nr", "line_text"
 
 BM25_SATURATION = 1.2
 BM25_LENGTH_WEIGHT = 0.75
@@ -24,51 +31,106 @@ BM25_LENGTH_WEIGHT = 0.75
 
 def reassemble_narratives(lines: DataFrame) -> DataFrame:
     """One row per citation with its whole narrative as ``line_text``, and its ``line_count``."""
-    return reassemble_text(lines, CITATION_KEY, "line_nr", "line_text")
+    return reassemble_text(lines, *_LAYOUT)
 
 
-def with_narratives(violations: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each violation's narrative as ``line_text``, null if it has none.
+@dataclass(frozen=True)
+class Narratives:
+    """Narrative lines that are ready to be attached to violations as ``line_text``.
 
-    Make this the last step. A long narrative that is cited many times makes the result far larger
-    than the inputs. Several tasks share that work, and their rows should not be shuffled again.
+    Make that the last step. A long narrative that is cited many times makes the result far larger
+    than the inputs, so Spark cannot see the work coming. Such citations are ``heavy``: their rows
+    are dealt into a number of ``lots``, each for another task, and should not be shuffled again.
     """
-    cited, copies = _dealt_among_copies(violations, lines)
-    return lookup_join(cited, copies, [*CITATION_KEY, "_copy"]).drop("_copy")
 
+    lines: DataFrame
+    heavy: DataFrame | None
+
+    @classmethod
+    def cited_by(cls, violations: DataFrame, lines: DataFrame) -> "Narratives":
+        """Weigh each citation, in one pass over keys and lengths that assembles no text."""
+        lines = lines.select(*CITATION_KEY, "line_nr", "line_text")
+        lines = lines.dropna(subset=[*CITATION_KEY, "line_text"])
+        lengths = lines.select(*CITATION_KEY, F.octet_length("line_text").alias("length"))
+        rows, size = F.count_if(F.col("length").isNull()), F.coalesce(F.sum("length"), F.lit(0))
+        wanted = F.ceil((size + BYTES_PER_ROW) / BYTES_PER_LOT * rows)
+        lots = F.greatest(F.least(wanted, rows, F.lit(task_count(lines.sparkSession))), F.lit(1))
+        heavy = (
+            lengths.unionByName(violations.select(*CITATION_KEY), allowMissingColumns=True)
+            .groupBy(*CITATION_KEY)
+            .agg(lots.alias("_lots"), F.count("length").alias("lines"))
+            .where((F.col("_lots") > 1) | (F.col("lines") > CROWDED_ABOVE))
+            .select(_citation(), "_lots")
+        )
+        return cls(lines, materialize_as_table(heavy) if heavy.count() else None)
+
+    def attached_to(self, violations: DataFrame) -> DataFrame:
+        """Each violation with its narrative, or with null if it has none."""
+        narrated = lookup_join(*self._ordinary(violations), CITATION_KEY)
+        if self.heavy is None:
+            return narrated
+        return narrated.unionByName(_handed_down(self._in_lots(violations), [], "_task"))
+
+    def sorted_into(
+        self, violations: DataFrame, inspections: DataFrame, order: Sequence[str]
+    ) -> list[DataFrame]:
+        """The same in parts, each sorted by an ``order`` of columns from ``inspections``.
+
+        Narratives are sorted in among the violations, each just before those that cite it, and
+        handed down to them. So only narrow rows are sorted.
+        """
+        places = inspections.select("activity_nr", *order)
+        mingled = _mingled(*self._ordinary(violations), places)
+        parts = [_handed_down(mingled.repartitionByRange(*order, *CITATION_KEY), order)]
+        if self.heavy is not None:
+            parts.append(_handed_down(self._in_lots(violations, places), order, "_task"))
+        return parts
+
+    def _ordinary(self, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The violations and the narratives of the citations that are not heavy."""
+        cited, lines = (
+            rows if self.heavy is None else self._with_heavy(rows, "left_anti")
+            for rows in (violations, self.lines)
+        )
+        return cited, joined_at_once(lines, *_LAYOUT).drop("line_count")
+
+    def _in_lots(self, violations: DataFrame, places: DataFrame | None = None) -> DataFrame:
+        """The violations of heavy citations by ``_task``, each lot with a copy of the narrative."""
+        cited = dealt_into_lots(self._with_heavy(violations, "inner"), "_lots")
+        texts = joined_in_ranges(self._with_heavy(self.lines, "left_semi"), *_LAYOUT)
+        copies = (
+            self._with_heavy(texts.drop("line_count"), "inner")
+            .withColumn(LOT, F.explode(F.sequence(F.lit(0), F.col("_lots") - 1)))
+            .withColumn(TIMES, F.lit(1))
+        )
+        tasks = task_count(violations.sparkSession)
+        task = (F.pmod(F.xxhash64(*CITATION_KEY), F.lit(tasks)) + F.col(LOT)) % tasks
+        mingled = _mingled(cited, copies, places).withColumn("_task", task.cast("int"))
+        return expanded(mingled.drop("_lots", LOT).repartitionById(tasks, "_task"))
 
-def with_narratives_sorted(
-    violations: DataFrame, lines: DataFrame, inspections: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """:func:`with_narratives` in the ``order`` of columns that came from ``inspections``.
+    def _with_heavy(self, rows: DataFrame, how: str) -> DataFrame:
+        keyed = rows.select("*", _citation())
+        return lookup_join(keyed, self.heavy, "_citation", how).drop("_citation")
 
-    Narratives are sorted in among the violations, each just before those that cite it, and handed
-    down to them. So only narrow rows are sorted.
-    """
-    cited, copies = _dealt_among_copies(violations, lines)
-    placed = lookup_join(copies, inspections.select("activity_nr", *order), "activity_nr", "inner")
-    keys = [*order, *CITATION_KEY, "_copy"]
-    so_far = Window.partitionBy(*keys).orderBy("_cites").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        cited.withColumn("_cites", F.lit(True))
-        .unionByName(placed.withColumn("_cites", F.lit(False)), allowMissingColumns=True)
-        .repartitionByRange(*keys)
-        .withColumn("line_text", F.first("line_text").over(so_far))
-        .where("_cites")
-        .drop("_copy", "_cites")
-    )
+
+def _citation() -> Column:
+    """The key as one value, which also matches the rows of an inspection that have no citation."""
+    return F.struct(*CITATION_KEY).alias("_citation")
+
+
+def _mingled(cited: DataFrame, texts: DataFrame, places: DataFrame | None) -> DataFrame:
+    """Violations and narratives in one table, the narratives with the columns of ``places``."""
+    if places is not None:
+        texts = lookup_join(texts, places, "activity_nr", "inner")
+    texts = texts.withColumn("_cites", F.lit(False))
+    return cited.withColumn("_cites", F.lit(True)).unionByName(texts, allowMissingColumns=True)
 
 
-def _dealt_among_copies(violations: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The violations, and the copies of all narratives, both with the number of their ``_copy``."""
-    count = F.least(F.floor(F.length("line_text") / CHARACTERS_PER_COPY) + 1, F.lit(MAX_COPIES))
-    narratives = reassemble_narratives(lines).dropna(subset="line_text")
-    narratives = narratives.select(*CITATION_KEY, "line_text", count.alias("_copies"))
-    long_ones = narratives.where(F.col("_copies") > 1).drop("line_text")
-    own_copy = F.pmod(F.xxhash64(F.struct("*")), F.coalesce("_copies", F.lit(1)))
-    every_copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-    cited = lookup_join(violations, long_ones, CITATION_KEY).withColumn("_copy", own_copy)
-    return cited.drop("_copies"), narratives.withColumn("_copy", every_copy).drop("_copies")
+def _handed_down(mingled: DataFrame, order: Sequence[str], *apart_by: str) -> DataFrame:
+    together = Window.partitionBy(*order, *CITATION_KEY, *apart_by).orderBy("_cites")
+    so_far = together.rowsBetween(Window.unboundedPreceding, 0)
+    narrated = mingled.withColumn("line_text", F.first("line_text").over(so_far))
+    return narrated.where("_cites").drop("_cites", *apart_by)
 
 
 def narrative_defects(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from sitewarden.plans.inspections import (
     with_violation_counts,
 )
 from sitewarden.plans.locations import LOCATION_COLUMNS
-from sitewarden.plans.narratives import with_narratives, with_narratives_sorted
+from sitewarden.plans.narratives import Narratives
 from sitewarden.workspace import materialize_as_table
 
 # Copies of two columns that name folders. A folder name cannot tell empty text from null.
@@ -32,18 +32,18 @@ def violations_report(
 ) -> DataFrame:
     """The violations in scope, each with its narrative, normalized code and rule.
 
-    Both large inputs are cut down to the scope first, by a range of numbers in the scan and then
+    Both large inputs are cut down to the scope first, by ranges of numbers in the scan and then
     exactly, so no narrative is assembled and no code is rewritten for the rest of the country.
     Narratives come last, so that no row is shuffled with one.
     """
-    in_range = scope.number_range(inspections)
-    deciding = inspections.select("activity_nr", "site_state", "open_date", "load_dt")
+    in_range = scope.number_ranges(inspections)
     in_scope = materialize_as_table(
-        scope_inspections(deciding.where(in_range), scope).select("activity_nr")
+        scope_inspections(inspections.where(in_range), scope).select("activity_nr")
     )
     cited = restrict_to(violations.where(in_range), in_scope)
     explained = with_rule_text(with_paragraph(cited, state_prefix=scope.code_prefix), catalog)
-    narrated = with_narratives(explained, restrict_to(lines.where(in_range), in_scope))
+    narratives = Narratives.cited_by(cited, restrict_to(lines.where(in_range), in_scope))
+    narrated = narratives.attached_to(explained)
     return narrated.select(*violations.columns, "line_text", RULE_KEY, *RULE_DETAILS)
 
 
@@ -54,10 +54,10 @@ def national_violations_report(
     catalog: DataFrame,
     rules_state: str,
     code_prefix: str = STATE_PREFIX,
-) -> DataFrame:
+) -> list[DataFrame]:
     """The violations of all states and years. The state rules apply in ``rules_state`` only.
 
-    Rows come sorted by ``NATIONAL_FOLDERS``, ready to be written without moving them again.
+    They come in parts, each sorted by ``NATIONAL_FOLDERS`` and ready to be written as it lies.
     """
     places = current_inspections(inspections, "site_state", "open_date").select(
         "activity_nr",
@@ -66,15 +66,13 @@ def national_violations_report(
         F.year("open_date").alias("year"),
     )
     places = materialize_as_table(places)
-    # The hash stands in for the other columns, by which a hot citation's rows are told apart.
-    cited = with_paragraph(violations, state_prefix=code_prefix).select(
-        "activity_nr", "citation_id", RULE_KEY, F.hash(F.struct("*")).alias("rest")
-    )
+    coded = with_paragraph(violations, state_prefix=code_prefix)
+    cited = coded.select("activity_nr", "citation_id", RULE_KEY)
     details = ("source", "standard_title", "paragraph_text")
     placed = lookup_join(cited, places, "activity_nr", "inner")
     explained = with_rule_text(placed, catalog, *details)
     applies = (F.col("source") == "federal") | (F.col("site_state") == rules_state)
-    return with_narratives_sorted(explained, lines, places, NATIONAL_FOLDERS).select(
+    columns = [
         "site_state",
         F.col("year").alias("open_year"),
         "activity_nr",
@@ -83,7 +81,9 @@ def national_violations_report(
         "line_text",
         *[F.when(applies, F.col(name)).alias(name) for name in details],
         *NATIONAL_FOLDERS,
-    )
+    ]
+    parts = Narratives.cited_by(violations, lines).sorted_into(explained, places, NATIONAL_FOLDERS)
+    return [part.select(columns) for part in parts]
 
 
 def inspections_report(
@@ -97,3 +97,20 @@ def inspections_report(
     own = [name for name in located.columns if name not in LOCATION_COLUMNS]
     counted = with_violation_counts(located, restrict_to(violations, numbers or located))
     return counted.select(*own, "violations", *LOCATION_COLUMNS)
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The inspections that were ``added``, ``removed`` or ``recounted`` between two reports."""
+    before, after = (
+        report.select("activity_nr", F.col("violations").alias(name))
+        for report, name in ((old, "old_violations"), (new, "new_violations"))
+    )
+    change_type = (
+        F.when(F.col("old_violations").isNull(), "added")
+        .when(F.col("new_violations").isNull(), "removed")
+        .when(F.col("old_violations") != F.col("new_violations"), "recounted")
+    )
+    changed = before.join(after, "activity_nr", "full").where(change_type.isNotNull())
+    return changed.select(
+        "activity_nr", change_type.alias("change_type"), "old_violations", "new_violations"
+    )

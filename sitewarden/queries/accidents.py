@@ -16,6 +16,12 @@ def accidents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_csv(report, output_folder(spark, "accidents"))
 
 
+def injury_toll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workers hurt and killed by state, sector and year, and the deaths that led to no citation."""
+    inputs = ("accident", "accident_injury", "inspection", "violation")
+    return accidents.injury_toll(*read_tables(spark, data_dir, *inputs))
+
+
 def accident_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the accidents filed under each keyword end in death."""
     return accidents.keyword_fatalities(read_table(spark, data_dir, "accident"))

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitewarden.functions.common import or_zero
 from sitewarden.jobs import merges
 from sitewarden.jobs.consolidation import consolidate, quarantine_records
+from sitewarden.jobs.vacuum import vacuum
 from sitewarden.plans import ingest
 from sitewarden.plans.inspections import current_inspections
-from sitewarden.queries.parameters import PREVIOUS_RUN_DATE, RUN_DATE
+from sitewarden.queries.parameters import CATCH_UP_DATES, PREVIOUS_RUN_DATE, RUN_DATE
 from sitewarden.sources import snapshots
 from sitewarden.sources.archives import extra_fields_as_text, list_members, read_headers
-from sitewarden.sources.consolidated import ConsolidatedTables
+from sitewarden.sources.consolidated import SOURCE, ConsolidatedTables
 from sitewarden.sources.tables import publish_table, read_table
 from sitewarden.workspace import output_folder
 
@@ -65,6 +67,17 @@ def consolidate_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ConsolidatedTables(spark, output_dir).freshness()
 
 
+def consolidate_and_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up on three nights and vacuum; returns each office's rows as held and as stored."""
+    output_dir = output_folder(spark, "consolidated")
+    for run_date in CATCH_UP_DATES:
+        consolidate(_files(spark, data_dir), output_dir, run_date)
+    vacuum(spark, output_dir)
+    tables = ConsolidatedTables(spark, output_dir)
+    counted = tables.freshness().join(tables.stored_rows(), SOURCE, "left")
+    return counted.withColumn("rows_stored", or_zero("rows_stored"))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed between yesterday's and today's inspection dumps."""
     changes = ingest.snapshot_changes(_files(spark, data_dir), PREVIOUS_RUN_DATE, RUN_DATE)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sitewarden.operators.columns import fill_sentinel
-from sitewarden.plans import employers, inspections, quality, trends
-from sitewarden.queries.parameters import EARLIER_REPORT_DAY, SCOPE
+from sitewarden.plans import employers, inspections, quality, timeline, trends
+from sitewarden.queries.parameters import EARLIER_REPORT_DAY, RANGES_PER_LOAD, SCOPE
 from sitewarden.schemas import DATASETS
 from sitewarden.sources.csv_files import read_csv, write_csv
 from sitewarden.sources.tables import publish_table, read_table, read_tables
@@ -24,6 +24,19 @@ def inspection_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(history, output_folder(spark, "history"))
 
 
+def case_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chronology of every inspection, with the penalty that stands after each step."""
+    names = ("inspection", "violation", "violation_event", "accident", "accident_injury")
+    steps = timeline.case_timeline(*read_tables(spark, data_dir, *names))
+    return publish_table(steps, output_folder(spark, "timeline"))
+
+
+def arrival_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of numbers in which each night's new inspections lie, late ones too."""
+    versions = read_table(spark, data_dir, "inspection")
+    return inspections.arrival_ranges(versions, SCOPE, RANGES_PER_LOAD)
+
+
 def export_inspections_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All inspection rows as a consumer reads them from the CSV export."""
     path = output_folder(spark, "export")
@@ -31,6 +44,13 @@ def export_inspections_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, DATASETS["inspection"])
 
 
+def export_narratives_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All narrative lines from their CSV export, read in byte ranges despite their line breaks."""
+    path, name = output_folder(spark, "export"), "violation_gen_duty_std"
+    write_csv(read_table(spark, data_dir, name), path)
+    return read_csv(spark, path, DATASETS[name], keep_empty_text=True, in_ranges=True)
+
+
 def fill_missing_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """All inspection rows as text with -1 for missing values, for consumers that expect it."""
     return fill_sentinel(read_table(spark, data_dir, "inspection"))

@@ -7,8 +7,11 @@ from sitewarden.plans.state_rules import StateSite
 
 RUN_DATE = date(2020, 3, 1)
 PREVIOUS_RUN_DATE = date(2020, 2, 29)
+CATCH_UP_DATES = (date(2020, 2, 28), PREVIOUS_RUN_DATE, RUN_DATE)
 
 SCOPE = Scope(state="OR", opened_after=date(2019, 1, 1))
+SCOPES = (SCOPE, Scope(state="CA", opened_after=date(2019, 1, 1), code_prefix="SR "))
+RANGES_PER_LOAD = 4
 
 INDEX_URL = "https://example.org/rules"
 STATE_SITE = StateSite("https://state.example.org/rules/division-{}.aspx")
@@ -17,6 +20,13 @@ STATE_SITE = StateSite("https://state.example.org/rules/division-{}.aspx")
 EARLIER_REPORT_DAY = date(2019, 10, 1)
 RECOVERY_DRILL_DAYS = (date(2019, 7, 1), date(2019, 11, 1))
 
+# The day before which the pages of an earlier catalog refresh were fetched.
+EARLIER_CATALOG_DAY = date(2020, 1, 1)
+
+# The first month of a backfill of locations, and the one before which it pauses for maintenance.
+FIRST_LOCATION_MONTH = date(2019, 1, 1)
+MAINTENANCE_MONTH = date(2019, 10, 1)
+
 SEARCH_TERMS = ("guardrail", "harness", "skylight")
 
 # Models learn from inspections opened up to, and citations published before, these days.

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitewarden.jobs import location_store
 from sitewarden.plans import locations, maps
+from sitewarden.queries.parameters import FIRST_LOCATION_MONTH, MAINTENANCE_MONTH
 from sitewarden.sources.csv_files import publish_csv
 from sitewarden.sources.tables import read_table, read_tables
 from sitewarden.workspace import output_folder
@@ -19,6 +21,21 @@ def geocode_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.geocode_inspections(*_sites(spark, data_dir))
 
 
+def maintain_location_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A location store after a backfill by month, two maintenances and a replayed append."""
+    store = location_store.location_store(spark, output_folder(spark, "backfill"))
+    appends = location_store.monthly_appends(*_sites(spark, data_dir), FIRST_LOCATION_MONTH)
+    earlier = [rows for month, rows in appends.items() if month < MAINTENANCE_MONTH]
+    later = [rows for month, rows in appends.items() if month >= MAINTENANCE_MONTH]
+    for months in (earlier, later):
+        for rows in months:
+            location_store.add_locations(store, rows)
+        location_store.maintain_locations(store)
+    if appends:
+        location_store.add_locations(store, appends[min(appends)])
+    return store.read().drop("run_nr", "geometry")
+
+
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that the gazetteer lacks, published as a CSV work list."""
     backlog = locations.geocode_backlog(*_sites(spark, data_dir))

@@ -1,39 +1,47 @@
 """Named queries that publish the violations and inspections reports."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.jobs.catalogs import publish_catalogs
+from sitewarden.jobs.catalogs import publish_catalogs, refresh_catalog
+from sitewarden.jobs.consolidation import consolidate
 from sitewarden.jobs.inspections_report import (
     InspectionsRun,
     ReportState,
     publish_inspections_report,
+    state_folder,
 )
 from sitewarden.jobs.nightly import run_nightly
+from sitewarden.jobs.state_reports import RECORD_TABLES, publish_state_reports
+from sitewarden.jobs.vacuum import vacuum
 from sitewarden.jobs.violations_report import publish_national_report, publish_violations_report
-from sitewarden.plans.catalog import combine_catalogs
+from sitewarden.plans.catalog import combine_catalogs, in_catalog_order
 from sitewarden.plans.inspections import loaded_before
+from sitewarden.plans.reports import report_changes
 from sitewarden.queries.parameters import (
     EARLIER_REPORT_DAY,
     INDEX_URL,
     RECOVERY_DRILL_DAYS,
     RUN_DATE,
     SCOPE,
+    SCOPES,
     STATE_SITE,
 )
-from sitewarden.sources.tables import read_checked
-from sitewarden.workspace import output_folder
+from sitewarden.sources.csv_files import read_csv
+from sitewarden.sources.editions import Export
+from sitewarden.sources.tables import lookup_table, read_checked
+from sitewarden.workspace import output_folder, run_together
 
 CATALOGS = ("standards", "state_standards")
-VIOLATION_INPUTS = ("inspection", "violation", "violation_gen_duty_std")
 INSPECTION_INPUTS = ("inspection", "violation", "gazetteer")
 
 
 def violations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One state's recent violations, each with its narrative, normalized code and rule."""
-    records = read_checked(spark, data_dir, *VIOLATION_INPUTS)
+    records = read_checked(spark, data_dir, *RECORD_TABLES)
     catalog = combine_catalogs(*read_checked(spark, data_dir, *CATALOGS))
     return publish_violations_report(*records, catalog, output_folder(spark, "reports"), SCOPE)
 
@@ -41,14 +49,14 @@ def violations_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def violations_report_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations report with rules from catalog files that are first made from the pages."""
     output_dir = output_folder(spark, "reports")
-    pages, *records = read_checked(spark, data_dir, "rule_pages", *VIOLATION_INPUTS)
+    pages, *records = read_checked(spark, data_dir, "rule_pages", *RECORD_TABLES)
     catalog = publish_catalogs(pages, output_dir, INDEX_URL, STATE_SITE)
     return publish_violations_report(*records, catalog, output_dir, SCOPE)
 
 
 def violations_report_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations report for every state and year, written in one folder for each."""
-    records = read_checked(spark, data_dir, *VIOLATION_INPUTS)
+    records = read_checked(spark, data_dir, *RECORD_TABLES)
     catalog = combine_catalogs(*read_checked(spark, data_dir, *CATALOGS))
     return publish_national_report(*records, catalog, output_folder(spark, "reports"), SCOPE.state)
 
@@ -63,7 +71,7 @@ def inspections_report_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """What today's run adds to an earlier one, with the bookmark before and after it."""
     inputs = read_checked(spark, data_dir, *INSPECTION_INPUTS)
     output_dir = output_folder(spark, "reports")
-    state = ReportState(spark, output_dir)
+    state = ReportState(spark, output_dir, SCOPE)
 
     publish_inspections_report(*_as_of(EARLIER_REPORT_DAY, *inputs), output_dir, SCOPE)
     previous_top = state.bookmark()
@@ -86,7 +94,45 @@ def inspections_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     InspectionsRun(*second, output_dir, SCOPE).store_locations()
     publish_inspections_report(*second, output_dir, SCOPE)
     publish_inspections_report(*inputs, output_dir, SCOPE)
-    return ReportState(spark, output_dir).locations.read().drop("geometry")
+    return ReportState(spark, output_dir, SCOPE).locations.read().drop("geometry")
+
+
+def state_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an earlier and today's run reported for each of two states that share one folder."""
+    inputs = read_checked(spark, data_dir, *INSPECTION_INPUTS)
+    output_dir = output_folder(spark, "reports")
+    for known in (_as_of(EARLIER_REPORT_DAY, *inputs), inputs):
+        publish = partial(publish_inspections_report, *known, output_dir)
+        run_together(spark, [partial(publish, scope) for scope in SCOPES])
+    return reduce(DataFrame.union, [ReportState(spark, output_dir, each).runs() for each in SCOPES])
+
+
+def report_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers of the full inspections report find changed since its previous edition."""
+    inputs = read_checked(spark, data_dir, *INSPECTION_INPUTS)
+    output_dir = output_folder(spark, "reports")
+    for known in (_as_of(EARLIER_REPORT_DAY, *inputs), inputs):
+        schema = publish_inspections_report(*known, output_dir, SCOPE, append=False).schema
+    export = Export(spark, f"{state_folder(output_dir, SCOPE.state)}/inspections_report")
+    return report_changes(*[read_csv(spark, folder, schema) for folder in export.editions()[-2:]])
+
+
+def reports_from_stored_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports of two states, made from nothing but what the other jobs have stored."""
+    names = ("rule_pages", "landed_archives", "gazetteer", *CATALOGS)
+    pages, files, gazetteer, *on_file = read_checked(spark, data_dir, *names)
+    output_dir = output_folder(spark, "jobs")
+    lookup = lookup_table(spark, output_dir)
+
+    def refresh_rules() -> None:
+        lookup.replace(in_catalog_order(combine_catalogs(*on_file)))
+        refresh_catalog(pages, output_dir, INDEX_URL, STATE_SITE)
+
+    run_together(spark, [refresh_rules, partial(consolidate, files, output_dir, RUN_DATE)])
+    records = read_checked(spark, output_dir, *RECORD_TABLES)
+    reports = publish_state_reports(*records, lookup.read(), gazetteer, output_dir, SCOPES)
+    vacuum(spark, output_dir)
+    return reduce(DataFrame.union, [state.side_by_side() for state in reports])
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Named queries on the stored rule pages and the rule catalogs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitewarden.jobs import catalogs
-from sitewarden.plans import catalog, federal_rules, links, state_rules
-from sitewarden.queries.parameters import INDEX_URL, STATE_SITE
-from sitewarden.sources.tables import lookup_table, read_table, read_tables
+from sitewarden.jobs.parsed_pages import refresh_parsed_pages
+from sitewarden.plans import catalog, federal_rules, links, state_rules, wordings
+from sitewarden.queries.parameters import EARLIER_CATALOG_DAY, INDEX_URL, STATE_SITE
+from sitewarden.sources.tables import lookup_table, publish_table, read_table, read_tables
 from sitewarden.workspace import output_folder
 
 
@@ -54,6 +56,27 @@ def rule_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return federal_rules.rule_revisions(_pages(spark, data_dir))
 
 
+def rule_wording_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of the wordings of every paragraph, each with its page and the days it stood."""
+    history = wordings.wording_history(_pages(spark, data_dir))
+    return publish_table(history, output_folder(spark, "wordings"))
+
+
+def rule_wording_at_citation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each violation's rule as it read when it was cited, and whether it has changed since."""
+    violations = read_table(spark, data_dir, "violation")
+    return wordings.wording_at_citation(violations, rule_wording_history(spark, data_dir))
+
+
+def catalog_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listed pages a refresh had to parse after an earlier one, and what each yields."""
+    pages, output_dir = _pages(spark, data_dir), output_folder(spark, "catalogs")
+    for fetched in (pages.where(F.to_date("fetched_at") < EARLIER_CATALOG_DAY), pages):
+        listed = refresh_parsed_pages(fetched, output_dir, INDEX_URL)
+    paragraphs = F.array_size("blocks").alias("paragraphs")
+    return listed.select("url", "page_status", "standard_number", paragraphs, "reject_reason")
+
+
 def federal_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and publish the federal rule catalog."""
     output_dir = output_folder(spark, "catalogs")

@@ -52,7 +52,7 @@ class AppendTable:
     ) -> None:
         """Add rows as the given commit, or as the next one."""
         folder = self.folder_of(self.next_commit() if commit is None else commit)
-        filesystem.replacing(rows, folder).partitionBy(*partition_by).parquet(folder)
+        filesystem.write_marked(rows, folder, partition_by)
 
     def read_commits(self, commits: Sequence[int]) -> DataFrame:
         """The rows of some commits, each with its ``commit`` number."""

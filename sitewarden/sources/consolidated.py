@@ -18,6 +18,9 @@ from sitewarden.schemas import BIGINT, DATASETS, DATE, INT, TEXT, schema_of
 from sitewarden.sources.archives import EXTRA_FIELDS, extra_fields_as_text
 from sitewarden.sources.commits import COMMIT, AppendTable
 
+# The status in the log of a snapshot that was loaded earlier, and has only moved to this commit.
+CARRIED = "carried"
+
 SOURCE = ["folder", "dataset"]
 ORIGIN = schema_of(folder=TEXT, snapshot_date=DATE, shard=INT)
 LOAD_LOG = schema_of(
@@ -79,41 +82,67 @@ class ConsolidatedTables:
         return rows.dropna(subset=["activity_nr", "load_dt"]) if dataset == "inspection" else rows
 
     def holdings(self) -> DataFrame:
-        """For each folder and dataset ever loaded, the snapshot now held and its commit."""
-        loads = self.log.where(F.col("status") == "loaded")
-        return latest(loads.select(*SOURCE, "snapshot_date", COMMIT), SOURCE, COMMIT)
+        """For each folder and dataset ever loaded, the log entry of the commit that now has it."""
+        return latest(self.log.where(F.col("status").isin("loaded", CARRIED)), SOURCE, COMMIT)
+
+    def usage(self) -> DataFrame:
+        """Per dataset and commit, by the log alone: its ``rows_written`` and its ``rows_held``."""
+        written, held = (
+            entries.groupBy("dataset", COMMIT).agg(F.sum("rows_loaded").alias(name))
+            for entries, name in ((self.log, "rows_written"), (self.holdings(), "rows_held"))
+        )
+        return written.join(held, ["dataset", COMMIT], "left").fillna(0)
 
     def quarantine(self) -> DataFrame:
         """The bad records of the snapshots that are now held."""
-        rejected = quarantine_table(self.spark, self.output_dir).read_commits(self.commits)
+        rejected = quarantine_table(self.spark, self.output_dir).read_commits(self._live_anywhere)
         return lookup_join(rejected, self.holdings(), [*SOURCE, COMMIT], "left_semi").drop(COMMIT)
 
     def freshness(self) -> DataFrame:
         """Per folder and dataset: ``refreshed`` by the last run, ``stale`` or ``absent``."""
         keys = [self.read(name).select("folder", F.lit(name).alias("dataset")) for name in DATASETS]
         sizes = reduce(DataFrame.union, keys).groupBy(*SOURCE).agg(F.count("*").alias("rows_held"))
+        loads = latest(self.log.where(F.col("status") == "loaded"), SOURCE, COMMIT)
+        moves = self.log.where(F.col("status") == CARRIED).agg(F.collect_set(COMMIT)).scalar()
+        last_run = F.array_max(F.array_except(F.lit(self.commits).cast("array<long>"), moves))
         status = (
             F.when(F.col(COMMIT).isNull(), "absent")
-            .when(F.col(COMMIT).isin(self.commits[-1:]), "refreshed")
+            .when(F.col(COMMIT) == last_run, "refreshed")
             .otherwise("stale")
         )
         return (
             self.log.select(*SOURCE)
             .distinct()
-            .join(self.holdings(), SOURCE, "left")
+            .join(loads, SOURCE, "left")
             .join(sizes, SOURCE, "left")
             .select(*SOURCE, status.alias("status"), "snapshot_date", or_zero("rows_held"))
         )
 
+    def stored_rows(self) -> DataFrame:
+        """Per folder and dataset, the ``rows_stored`` in all its files, superseded or not."""
+        tables = {name: dataset_table(self.spark, self.output_dir, name) for name in DATASETS}
+        keys = [table.read().select("folder", F.lit(name)) for name, table in tables.items()]
+        every = reduce(DataFrame.union, keys).toDF(*SOURCE)
+        return every.groupBy(*SOURCE).agg(F.count("*").alias("rows_stored"))
+
     def superseded_folders(self) -> list[str]:
-        """The folders that are no longer read, for whoever manages storage to expire."""
+        """The folders of logged commits in which the log holds nothing any more."""
+        live = [
+            (dataset_table(self.spark, self.output_dir, dataset), commits)
+            for dataset, commits in self._live_commits.items()
+        ]
+        live.append((quarantine_table(self.spark, self.output_dir), self._live_anywhere))
         return [
-            dataset_table(self.spark, self.output_dir, dataset).folder_of(commit)
-            for dataset, live in self._live_commits.items()
+            table.folder_of(commit)
+            for table, commits in live
             for commit in self.commits
-            if commit not in live
+            if commit not in commits
         ]
 
+    @property
+    def _live_anywhere(self) -> list[int]:
+        return sorted(set(self.commits[-1:]).union(*self._live_commits.values()))
+
     @cached_property
     def _live_commits(self) -> dict[str, list[int]]:
         if len(self.commits) < 2:

@@ -8,9 +8,12 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitewarden.sources.filesystem import publishing
+from sitewarden.sources import filesystem
+from sitewarden.sources.csv_ranges import read_in_ranges, split_bytes
+from sitewarden.sources.editions import Export
 
 logger = logging.getLogger(__name__)
 
@@ -24,33 +27,40 @@ _DIALECT = {
 }
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-# A file with quoted line breaks cannot be split, so its size limits the parallelism of readers.
+# Most other programs cannot split a file with quoted line breaks, so its size is bounded.
 RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the export at ``path`` once this one is whole. Null is blank, empty text ``""``."""
-    with publishing(rows.sparkSession, path) as pending:
+    """Publish a new edition of the export at ``path``. Null is blank, empty text ``""``."""
+    with Export(rows.sparkSession, path).publishing() as edition:
         rows.write.options(
             **_DIALECT,
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
             maxRecordsPerFile=RECORDS_PER_FILE,
-        ).csv(pending)
-    logger.info("published %s", path)
+        ).csv(edition)
+    logger.info("published %s", edition)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keep_empty_text: bool = False,
+    in_ranges: bool | None = None,
 ) -> DataFrame:
-    """Read an export under a declared schema; another header or a bad value is an error.
+    """Read an export or any files under a schema; another header or a bad value is an error.
 
-    Quoted empty text is read as null, like a blank, unless ``keep_empty_text`` is set.
+    Quoted empty text is read as null, like a blank, unless ``keep_empty_text`` is set. With
+    ``in_ranges`` many tasks share each file. By default they do if one is too large for one task.
     """
-    reader = spark.read.schema(schema).options(**_READING)
+    files, options = Export(spark, path).current(), dict(_READING)
     if keep_empty_text:
         # Blanks are always null; a marker that no value equals stops "" from being null too.
-        reader = reader.option("nullValue", uuid.uuid4().hex)
-    return reader.csv(path)
+        options["nullValue"] = uuid.uuid4().hex
+    if _has_large_file(spark, files) if in_ranges is None else in_ranges:
+        return read_in_ranges(spark, files, schema, options)
+    return spark.read.schema(schema).options(**options).csv(files)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -58,12 +68,20 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Data
 
     Columns that ``schema`` names take its types, and all others stay text.
     """
-    rows = spark.read.options(**_READING).csv(path)
+    as_text = spark.read.options(**_READING).csv(Export(spark, path).current()).schema
+    rows = read_csv(spark, path, as_text)
     present = [column for column in schema if column.name in rows.columns]
     return rows.withColumns({each.name: rows[each.name].cast(each.dataType) for each in present})
 
 
 def publish_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write an export and return the published rows, so that they are computed only once."""
+    """Write an export and return the published rows, which are read only if they are used."""
     write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema, keep_empty_text=True)
+    return read_csv(rows.sparkSession, path, rows.schema, keep_empty_text=True, in_ranges=False)
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    limit = split_bytes(spark)
+    if filesystem.size_of(spark, path) <= limit:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()

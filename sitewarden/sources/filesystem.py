@@ -1,16 +1,15 @@
 """Looking at folders through the file systems that Spark itself is configured with."""
 
+import logging
 import re
-import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# Beside an export, the folder that its earlier editions are moved to.
-REPLACED = "_replaced"
+logger = logging.getLogger(__name__)
 
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary)|\w+=")
 _WHOLE_AND_MARKED = {
@@ -18,6 +17,16 @@ _WHOLE_AND_MARKED = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
 }
 
+# The folders that each application has made itself. The library removes no others.
+_made: dict[tuple[str, str], tuple[JavaObject, JavaObject]] = {}
+
+
+class Cleanup(NamedTuple):
+    """Superseded folders that were ``removed``, and those ``left`` for the storage to expire."""
+
+    removed: list[str]
+    left: list[str]
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``location``, and the path on it."""
@@ -52,6 +61,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in entries]
 
 
+def size_of(spark: SparkSession, pattern: str) -> int:
+    """The bytes of all files at or below the paths that match a glob pattern."""
+    filesystem, path = hadoop_path(spark, pattern)
+    matches = filesystem.globStatus(path) or []
+    return sum(filesystem.getContentSummary(each.getPath()).getLength() for each in matches)
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file. It is an error if there is one already."""
     filesystem, path = hadoop_path(spark, location)
@@ -62,43 +78,49 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
-def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
-    """A writer that replaces what an earlier Spark write, finished or not, left at ``location``.
+def write_marked(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet, and last ``_SUCCESS``, in place of what an earlier attempt left there.
 
-    Anything else there is somebody's data, so it raises instead.
+    Anything else in the folder is somebody's data, so it raises instead.
     """
-    _refuse_foreign_files(rows.sparkSession, location)
-    return rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED)
+    _refuse_foreign_files(rows.sparkSession, folder)
+    writer = rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED)
+    with making(rows.sparkSession, folder):
+        writer.partitionBy(*partition_by).parquet(folder)
 
 
 @contextmanager
-def publishing(spark: SparkSession, location: str) -> Iterator[str]:
-    """A new folder to write an export to, which takes the place of ``location`` on success.
+def making(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A block that writes ``folder``, which is this application's own if it was not there before.
 
-    If the block fails, the export at ``location`` stays as it is. Otherwise that edition is kept
-    in the folder ``REPLACED`` beside it. Anything there but an earlier export is an error.
+    An own folder goes again if the block fails, and may later be given to :func:`remove_own`.
     """
-    _refuse_foreign_files(spark, location)
-    filesystem, target = hadoop_path(spark, location)
-    parent = filesystem.makeQualified(target).getParent().toString()
-    edition = f"{target.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    _, pending = hadoop_path(spark, f"{parent}/_pending-{edition}")
-    _, shelved = hadoop_path(spark, f"{parent}/{REPLACED}/{edition}")
-
-    def move(source: JavaObject, destination: JavaObject) -> None:
-        filesystem.mkdirs(destination.getParent())
-        if not filesystem.rename(source, destination):
-            raise OSError(f"could not move {source.toString()} to {destination.toString()}")
-
+    filesystem, path = hadoop_path(spark, folder)
+    is_new = not filesystem.exists(path)
     try:
-        yield pending.toString()
-        if filesystem.exists(target):
-            move(target, shelved)
-        move(pending, target)
-    finally:
-        if filesystem.exists(shelved) and not filesystem.exists(target):
-            move(shelved, target)
-        filesystem.delete(pending, True)
+        yield folder
+    except Exception:
+        if is_new:
+            filesystem.delete(path, True)
+        raise
+    if is_new:
+        _made[spark.sparkContext.applicationId, qualified_uri(spark, folder)] = filesystem, path
+
+
+def remove_own(spark: SparkSession, superseded: Iterable[str]) -> Cleanup:
+    """Remove those of the folders that this application made, and name the rest that exist."""
+    cleanup = Cleanup([], [])
+    for folder in superseded:
+        key = spark.sparkContext.applicationId, qualified_uri(spark, folder)
+        if key in _made:
+            filesystem, path = _made.pop(key)
+            filesystem.delete(path, True)
+            cleanup.removed.append(folder)
+        elif exists(spark, folder):
+            cleanup.left.append(folder)
+    if any(cleanup):
+        logger.info("removed %d superseded folders, and left %d to expire", *map(len, cleanup))
+    return cleanup
 
 
 def _refuse_foreign_files(spark: SparkSession, location: str) -> None:

@@ -16,6 +16,7 @@ from sitewarden.sources import filesystem
 from sitewarden.sources.commits import KeyedTable
 from sitewarden.sources.consolidated import ConsolidatedTables
 from sitewarden.sources.csv_files import read_csv_by_name
+from sitewarden.sources.editions import Export
 from sitewarden.workspace import run_together
 
 Folders = str | Sequence[str]
@@ -64,11 +65,19 @@ def check_inputs(**tables: DataFrame | None) -> None:
         raise InputError("; ".join(problems))
 
 
-def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet table once the new one is whole, and return its rows."""
-    with filesystem.publishing(rows.sparkSession, path) as pending:
-        rows.write.partitionBy(*partition_by).parquet(pending)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def publish_table(
+    rows: DataFrame | Sequence[DataFrame], path: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Publish a new edition of a Parquet table, and return its rows.
+
+    Rows may come in several parts. Each is written by itself, and so keeps its order.
+    """
+    parts = [rows] if isinstance(rows, DataFrame) else rows
+    spark = parts[0].sparkSession
+    with Export(spark, path).publishing() as edition:
+        for part in parts:
+            part.write.mode("append").partitionBy(*partition_by).parquet(edition)
+    return spark.read.schema(parts[0].schema).parquet(edition)
 
 
 def lookup_table(spark: SparkSession, output_dir: str) -> KeyedTable:

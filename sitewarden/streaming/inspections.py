@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.operators.keys import within_range_of
+from sitewarden.operators.keys import within_ranges_of
 from sitewarden.plans.inspections import Scope
 from sitewarden.plans.locations import SITE_COLUMNS, known_points, with_points
 from sitewarden.plans.reports import inspections_report
@@ -36,7 +36,8 @@ def report_new_inspections(
 
     Unlike a bookmark, this also catches inspections that arrive late with a low number.
     Each batch asks for the ``violations`` table anew, so it counts all that have landed by then,
-    and likewise for the ``points`` of a gazetteer; see :func:`fixed_points`.
+    and likewise for the ``points`` of a gazetteer; see :func:`fixed_points`. It scans only some
+    narrow ranges around its own numbers, so a late one does not cost it the years in between.
     """
     spark = inspections.sparkSession
     version = F.struct("load_dt", "estab_name", "open_date", *SITE_COLUMNS)
@@ -46,7 +47,7 @@ def report_new_inspections(
 
     def write(batch: DataFrame, number: int) -> None:
         with staged(spark, batch) as new:
-            cited = violations().where(within_range_of(new, "activity_nr"))
+            cited = violations().where(within_ranges_of(new, "activity_nr"))
             report = inspections_report(with_points(new, points()), cited, new)
             columns = ["estab_name", "open_date", "load_dt", "violations", "lon", "lat"]
             table = new_inspections_table(spark, output_dir)

@@ -85,6 +85,11 @@ def declared(dataset, row):
     return tuple(row.get(name) for name in DATASETS[dataset].names)
 
 
+def extras(dataset, row):
+    unknown = sorted({*row} - {*DATASETS[dataset].names})
+    return "|".join(f"{name}={row[name]}" for name in unknown if row[name]) or None
+
+
 class Landing:
     """One method per named query, giving its rows."""
 
@@ -137,9 +142,7 @@ class Landing:
 
     def load_archive_inspections(self):
         for folder, shard, row in self.good_rows("inspection"):
-            unknown = sorted({*row} - {*DATASETS["inspection"].names})
-            extras = "|".join(f"{name}={row[name]}" for name in unknown if row[name])
-            yield folder, shard, *declared("inspection", row), extras or None
+            yield folder, shard, *declared("inspection", row), extras("inspection", row)
 
     def consolidate_snapshots(self, run_date=RUN_DATE):
         for folder, dataset, day, members in self.chosen(run_date):
@@ -150,14 +153,18 @@ class Landing:
         rows = self.good_rows("violation", full_history=True)
         return [(folder, shard, *declared("violation", row)) for folder, shard, row in rows]
 
-    def consolidate_next_day(self):
+    def consolidate_next_day(self, nights=2):
         held = {(folder, name): ("absent", None, 0) for folder in self.folders for name in DATASETS}
-        for run_date, label in ((RUN_DATE - DAY, "stale"), (RUN_DATE, "refreshed")):
+        for age in reversed(range(nights)):
+            run_date, label = RUN_DATE - age * DAY, "stale" if age else "refreshed"
             for folder, dataset, status, day, _, rows, _ in self.consolidate_snapshots(run_date):
                 if status == "loaded":
                     held[folder, dataset] = label, day, rows
         return [(*key, *value) for key, value in held.items()]
 
+    def consolidate_and_vacuum(self):
+        return [(*row, row[-1]) for row in self.consolidate_next_day(nights=3)]
+
     def snapshot_changes(self):
         for folder in self.folders:
             days = RUN_DATE - DAY, RUN_DATE

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import cache
+from functools import cached_property
 from html.parser import HTMLParser
 from itertools import pairwise, takewhile
 from urllib.parse import urljoin
@@ -123,10 +124,12 @@ class Site:
     """One method per named query, giving its rows."""
 
     def __init__(self, rows):
+        self.rows = rows
         self.urls = {row["url"] for row in rows}
         fetched = {(r["url"], r["fetched_at"]): r["html"] for r in rows if r["html"] is not None}
         self.fetches = {key: tokenize(html) for key, html in sorted(fetched.items())}
         self.current = {url: tokens for (url, _), tokens in self.fetches.items()}
+        self.html = {url: html for (url, _), html in sorted(fetched.items())}
         self.targets = defaultdict(set)
         for url, _, _, href in self.extract_links():
             self.targets[url].add(href.partition("#")[0])
@@ -179,16 +182,40 @@ class Site:
                 yield url, place, *block
 
     def rule_revisions(self):
-        editions = [
-            (url, moment, {key: text for key, text in reversed(blocks_of(tokens)) if key})
-            for (url, moment), tokens in self.fetches.items()
-        ]
-        for (old_url, _, old), (url, moment, new) in pairwise(e for e in editions if e[2]):
+        for (old_url, _, old), (url, moment, new) in pairwise(self._editions):
             for key in {*old, *new} if url == old_url else ():
                 change = "added" if key not in old else "removed" if key not in new else "reworded"
                 if change != "reworded" or old[key] != new[key]:
                     yield url, moment, key, change, old.get(key), new.get(key)
 
+    def sources_on(self, day):
+        """Each paragraph's (url, fetched_at, text) as the pages stood at the end of a day."""
+        standing = {url: rest for url, *rest in self._editions if rest[0].date() <= day}
+        worst_first = sorted(sorted(standing.items(), reverse=True), key=lambda page: page[1][0])
+        return {
+            key: (url, moment, text)
+            for url, (moment, texts) in worst_first
+            for key, text in texts.items()
+        }
+
+    def rule_wording_history(self):
+        running = {}
+        for day in sorted({moment.date() for _, moment in self.fetches}):
+            sources = self.sources_on(day)
+            for key, (since, source) in list(running.items()):
+                if sources.get(key) != source:
+                    yield key, since, day, *running.pop(key)[1]
+            running = {key: (day, source) for key, source in sources.items()} | running
+        yield from ((key, since, None, *source) for key, (since, source) in running.items())
+
+    def catalog_page_changes(self):
+        early = Site([row for row in self.rows if row["fetched_at"].year < 2020])
+        known = {url: early.html[url] for url, _ in early.discover_rule_pages()}
+        for url, *_, number, _, reason in self.page_headers():
+            status = "unchanged" if known.get(url) == self.html[url] else "changed"
+            count = None if reason else sum(bool(key) for key, _ in blocks_of(self.current[url]))
+            yield url, status if url in known else "new", number, count, reason
+
     def federal_catalog(self):
         for url, part, part_title, subpart, subpart_title, number, title, no in self.page_headers():
             blocks = [block for block in blocks_of(self.current[url]) if block[0]]
@@ -209,6 +236,14 @@ class Site:
                 else:
                     yield url, number, "cell_count" if len(cells) != 2 else "leading_markup"
 
+    @cached_property
+    def _editions(self):
+        editions = [
+            (url, moment, {key: text for key, text in reversed(blocks_of(tokens)) if key})
+            for (url, moment), tokens in self.fetches.items()
+        ]
+        return [edition for edition in editions if edition[2]]
+
     def _state_rows(self):
         for url, tokens in self.current.items():
             if re.match(r"https://state\.example\.org/rules/division-[1-6]\.aspx(\?|$)", url):

@@ -48,6 +48,19 @@ def zipped(members: Mapping[str, str | bytes]) -> bytes:
     return buffer.getvalue()
 
 
+def snapshot(office: str, dataset: str, day: int, content: str | None) -> dict:
+    """The landed archive of a day in March 2020, with one recent member or else cut off."""
+    shard = "" if dataset.startswith("accident") else "12"
+    return {
+        "file_path": f"{office}/enf_{dataset}_202003{day:02}.csv.zip",
+        "file_bytes": zipped({f"enf_{dataset}{shard}.csv": content}) if content else b"cut off",
+    }
+
+
+def files_below(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def database(folder: Path, **replaced: list[dict]) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a data folder's tables, some of them replaced by given rows."""
     connection = duckdb.connect()

@@ -6,7 +6,9 @@ import pytest
 
 from sitewarden.queries import named_queries
 from sitewarden.queries.statements import statement
-from tests.brute_force.archives import Landing, declared
+from sitewarden.schemas import CATALOG
+from tests.brute_force.archives import Landing, declared, extras
+from tests.brute_force.pages import Site
 from tests.support import assert_same_rows, database, stored_rows
 
 
@@ -32,6 +34,7 @@ def loaded_rows(data_dir, dataset):
         "consolidate_snapshots",
         "consolidate_full_history",
         "consolidate_next_day",
+        "consolidate_and_vacuum",
         "snapshot_changes",
         "stream_archive_ingest",
     ],
@@ -71,3 +74,45 @@ def test_daily_run_reports_on_what_it_consolidated(spark, data_dir):
     """).fetchall()
     assert expected
     assert_same_rows(named_queries()["daily_run"](spark, str(data_dir)), expected)
+
+
+def refreshed_rules(data_dir):
+    def as_table(rules):
+        return [dict(zip(CATALOG.names, rule, strict=False)) for rule in rules]
+
+    site = Site(stored_rows(data_dir, "rule_pages"))
+    federal, state = as_table(site.federal_catalog()), as_table(site.state_catalog())
+    editions = database(data_dir), database(data_dir, standards=federal, state_standards=state)
+    lookups = [tables.execute(statement("combine_catalogs")).fetchall() for tables in editions]
+    return as_table({rule[1]: rule for lookup in lookups for rule in lookup}.values())
+
+
+@pytest.mark.parametrize("name", ["reports_from_stored_outputs"])
+def test_states_are_reported_from_what_the_other_jobs_stored(data_dir, name, result):
+    def greatness(row):
+        values = row["load_dt"], *declared("inspection", row), extras("inspection", row)
+        return [(value is not None, value) for value in values]
+
+    # The undeclared fields ride through the SQL in columns that the result does not use.
+    versions = sorted(loaded_rows(data_dir, "inspection"), key=greatness)
+    current = {v["activity_nr"]: v | {"estab_name": extras("inspection", v)} for v in versions}
+    cited = [v | {"viol_type": extras("violation", v)} for v in loaded_rows(data_dir, "violation")]
+    tables = database(
+        data_dir,
+        inspection=list(current.values()),
+        violation=cited,
+        violation_gen_duty_std=loaded_rows(data_dir, "violation_gen_duty_std"),
+        standards=refreshed_rules(data_dir),
+        state_standards=[],
+    )
+    oregon = f"""
+        SELECT site_state, activity_nr, violations, lon, lat, estab_name, citation_id, standard,
+               nullif(standard_paragraph, ''), line_text, nullif(standard_title, ''),
+               nullif(paragraph_text, ''), viol_type
+        FROM ({statement("inspections_report")})
+        LEFT JOIN ({statement("violations_report")}) USING (activity_nr)
+    """
+    california = oregon.replace("'OR'", "'CA'").replace("'OAR '", "'SR '").replace("[5:]", "[4:]")
+    expected = [row for sql in (oregon, california) for row in tables.execute(sql).fetchall()]
+    assert expected
+    assert_same_rows(result, expected)

@@ -23,7 +23,8 @@ def run_command(spark, data_root, tmp_path):
     def run(command):
         output = tmp_path / "output"
         main([*command.split(), "--data", str(data_root / "sf0.001"), "--output", str(output)])
-        return " ".join(sorted(path.name for path in output.iterdir()))
+        written = [*output.iterdir(), *output.glob("state=OR/*")]
+        return " ".join(sorted(path.name for path in written if path.name != "state=OR"))
 
     return run
 
@@ -33,11 +34,15 @@ def run_command(spark, data_root, tmp_path):
     [
         (f"violations-report {SCOPE}", "violations_report"),
         (f"inspections-report {SCOPE} --append", "bookmark inspections_report locations"),
+        (
+            "reports --states OR CA=SR --opened-after 2019-01-01",
+            "bookmark inspections_report locations state=CA violations_report",
+        ),
         ("national-report --rules-state OR", "national_report"),
         ("consolidate --run-date 2020-03-01 --full-history", "load_log quarantine tables"),
         (
             f"catalog {SITES} --start-from-catalogs",
-            "federal_catalog rejected_pages rule_lookup state_catalog",
+            "federal_catalog parsed_pages rejected_pages rule_lookup state_catalog",
         ),
         ("query select_snapshots", "select_snapshots"),
     ],
@@ -96,7 +101,9 @@ def test_commands_run_on_each_others_output(spark, tmp_path, capsys):
     report = "violations-report --state WA --opened-after 2019-01-01".split()
     for command in (
         "catalog --index-url x --division-url http://s/{} --divisions 9 --rule-prefix 296".split(),
-        "consolidate --run-date 2020-03-01".split(),
+        "consolidate --run-date 2020-03-02 2020-03-01".split(),
+        ["vacuum"],
+        ["maintain-locations"],
         report,
         [*report, "--code-prefix", "WAC "],
         "query violation_counts".split(),
@@ -106,13 +113,15 @@ def test_commands_run_on_each_others_output(spark, tmp_path, capsys):
         output = str(tmp_path / "output")
         main([*command, "--data", output, "--data", str(tmp_path), "--output", output])
 
-    published = spark.read.csv(f"{output}/violations_report", header=True)
+    [replaced] = capsys.readouterr().out.splitlines()
+    assert "/state=WA/violations_report/edition-00000001-" in replaced
+    main(["editions", "--output", output])
+    editions = {folder.split("/")[-2]: folder for folder in capsys.readouterr().out.splitlines()}
+    published = spark.read.csv(editions["violations_report"], header=True)
     assert rows_of(published, "paragraph_text", "extra_fields") == [
         ("Fresh wording", "inspector=Kim")
     ]
-    assert rows_of(spark.read.parquet(f"{output}/violation_counts"), "violations") == [(1,)]
-    [replaced] = capsys.readouterr().out.splitlines()
-    assert "/_replaced/violations_report-" in replaced
+    assert rows_of(spark.read.parquet(editions["violation_counts"]), "violations") == [(1,)]
 
 
 def test_an_absent_input_ends_the_program_with_a_message(spark, tmp_path, capsys):

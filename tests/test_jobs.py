@@ -6,8 +6,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from sitewarden.jobs import nightly
-from sitewarden.jobs.catalogs import refresh_catalog
+from sitewarden.jobs import inspections_report, state_reports
+from sitewarden.jobs.catalogs import publish_federal_catalog, refresh_catalog
 from sitewarden.jobs.consolidation import consolidate, quarantine_records
 from sitewarden.jobs.inspections_report import (
     InspectionsRun,
@@ -16,7 +16,10 @@ from sitewarden.jobs.inspections_report import (
 )
 from sitewarden.jobs.merges import upsert_inspections
 from sitewarden.jobs.nightly import run_nightly
+from sitewarden.jobs.parsed_pages import refresh_parsed_pages
+from sitewarden.jobs.state_reports import publish_state_reports
 from sitewarden.jobs.violations_report import publish_national_report, publish_violations_report
+from sitewarden.plans import federal_rules
 from sitewarden.plans.catalog import combine_catalogs
 from sitewarden.plans.inspections import Scope
 from sitewarden.plans.state_rules import StateSite
@@ -24,7 +27,7 @@ from sitewarden.schemas import CATALOG
 from sitewarden.sources.commits import AppendTable
 from sitewarden.sources.consolidated import ConsolidatedTables
 from sitewarden.sources.tables import InputError
-from tests.support import rows_of, stopping_at, zipped
+from tests.support import files_below, rows_of, snapshot, stopping_at
 
 SCOPE = Scope("OR", date(2019, 1, 1))
 SITE = ("activity_nr", "open_date", "site_address", "site_city", "site_state", "site_zip")
@@ -44,8 +47,10 @@ def named(columns, rows):
 
 
 def exported(folder):
+    """The current edition of an export, as a program without Spark would read it."""
+    edition = max(pointer.name for pointer in folder.glob("_published/edition-*"))
     records = []
-    for file in folder.glob("*.csv"):
+    for file in (folder / edition).glob("*.csv"):
         with file.open(encoding="utf-8", newline="") as lines:
             records += csv.DictReader(lines)
     return records
@@ -101,7 +106,8 @@ def test_violations_report(inspections, violations, lines, catalogs, tmp_path):
         (105, "1910.1200", None, "Labels"),
         (105, "5A0001", None, None),
     ]
-    assert [row["note"] for row in exported(tmp_path / "violations_report")] == [' "as is"\n'] * 4
+    written = exported(tmp_path / "state=OR/violations_report")
+    assert [row["note"] for row in written] == [' "as is"\n'] * 4
 
 
 def test_national_report_has_a_folder_per_state_and_year(
@@ -113,21 +119,18 @@ def test_national_report_has_a_folder_per_state_and_year(
         )
     state_rules = report.where(F.col("standard_paragraph") == "437-001-0760")
     assert rows_of(state_rules, "site_state", "source") == [("OR", "state"), ("WA", None)]
-    assert len(list(tmp_path.glob("national_report/state=*/year=*"))) == 3
+    assert len(list(tmp_path.glob("national_report/edition-00000002-*/state=*/year=*"))) == 3
 
 
 def test_a_failed_run_leaves_the_last_reports(inspections, violations, lines, catalogs, tmp_path):
-    def files():
-        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
-
     catalog = combine_catalogs(*catalogs)
     broken = catalog.withColumn("paragraph_text", F.raise_error("stopped").cast("string"))
     for publish, where in ((publish_violations_report, SCOPE), (publish_national_report, "OR")):
         publish(inspections, violations, lines, catalog, str(tmp_path), where)
-        before = files()
+        before = files_below(tmp_path)
         with pytest.raises(Exception, match="stopped"):
             publish(inspections, violations, lines, broken, str(tmp_path), where)
-        assert files() == before
+        assert files_below(tmp_path) == before
 
 
 def test_another_state_has_its_own_code_prefix(table, inspections, lines, catalogs, tmp_path):
@@ -138,13 +141,17 @@ def test_another_state_has_its_own_code_prefix(table, inspections, lines, catalo
     assert rows_of(report, "paragraph_text") == [("All workplaces",)]
 
 
-def test_append_runs_report_only_above_the_bookmark(spark, table, violations, gazetteer, tmp_path):
+def test_append_runs_report_only_above_the_bookmark(
+    spark, table, violations, gazetteer, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(inspections_report, "MAINTAIN_AT", 3)
+
     def run(sites, **options):
         inputs = table("inspection", *named(SITE, sites)), violations, gazetteer
         report = publish_inspections_report(*inputs, str(tmp_path), SCOPE, **options)
         return rows_of(report, "activity_nr", "violations", "geometry")
 
-    state, point = ReportState(spark, str(tmp_path)), "POINT (-122.5 45.5)"
+    state, point = ReportState(spark, str(tmp_path), SCOPE), "POINT (-122.5 45.5)"
     assert (run([]), state.bookmark()) == ([], None)
     assert run(SITES) == [(101, 2, point), (102, 0, None), (105, 1, None)]
     assert state.bookmark() == 105
@@ -156,9 +163,56 @@ def test_append_runs_report_only_above_the_bookmark(spark, table, violations, ga
     assert (run(SITES + LATER_SITES), state.bookmark()) == ([(106, 0, point)], 106)
 
     assert (run(SITES + LATER_SITES), state.bookmark()) == ([], 106)
-    assert exported(tmp_path / "inspections_report") == []
+    assert exported(tmp_path / "state=OR/inspections_report") == []
     assert [row[0] for row in run(SITES + LATER_SITES, append=False)] == [99, 101, 102, 105, 106]
     assert rows_of(state.locations.read(), "activity_nr", "run_nr") == [(99, 5), (101, 2), (106, 3)]
+    assert len(state.locations.segments()) < 3
+
+
+@pytest.mark.parametrize("states", [("OR", "WA"), ("WA", "OR")])
+def test_states_that_share_a_folder_keep_their_own_run_state(
+    spark, table, inspections, violations, gazetteer, tmp_path, states
+):
+    tacoma = table("gazetteer", {"address": "4 Fir St,Tacoma,WA,98402", "lon": 1.0, "lat": 1.0})
+    inputs = inspections, violations, gazetteer.union(tacoma), str(tmp_path)
+    scopes = {state: Scope(state, SCOPE.opened_after) for state in states}
+    for scope in scopes.values():
+        publish_inspections_report(*inputs, scope)
+    for state, numbers, located in (("OR", [101, 102, 105], 101), ("WA", [103], 103)):
+        written = exported(tmp_path / f"state={state}/inspections_report")
+        assert sorted(int(row["activity_nr"]) for row in written) == numbers
+        kept = ReportState(spark, str(tmp_path), scopes[state])
+        assert kept.bookmark() == numbers[-1]
+        assert rows_of(kept.locations.read(), "activity_nr") == [(located,)]
+
+
+def test_an_earlier_cutoff_has_a_bookmark_of_its_own(
+    spark, inspections, violations, gazetteer, tmp_path
+):
+    wider = Scope("OR", date(2018, 1, 1))
+    for scope in (SCOPE, wider, SCOPE):
+        publish_inspections_report(inspections, violations, gazetteer, str(tmp_path), scope)
+    runs = ReportState(spark, str(tmp_path), SCOPE).runs()
+    assert rows_of(runs, "run_nr", "opened_after", "reported", "located", "top") == [
+        (1, SCOPE.opened_after, 3, 1, 105),
+        (2, wider.opened_after, 4, 0, 105),
+        (3, SCOPE.opened_after, 0, 0, 105),
+    ]
+
+
+def test_an_inspection_tied_between_states_is_reported_by_one(
+    table, violations, lines, catalogs, gazetteer, tmp_path
+):
+    # The versions are compared column by column, so the greater name decides before the state.
+    [site] = named(SITE, SITES[1:2])
+    tied = {**site, "estab_name": "A"}, {**site, "estab_name": "B", "site_state": "C/A *"}
+    inputs = table("inspection", *tied), violations, lines, combine_catalogs(*catalogs), gazetteer
+    scopes = [SCOPE, Scope("C/A *", SCOPE.opened_after)]
+    reports = publish_state_reports(*inputs, str(tmp_path), scopes)
+    counts = [(each.inspections.count(), each.violations.count()) for each in reports]
+    assert counts == [(0, 0), (1, 2)]
+    with pytest.raises(InputError, match="only once"):
+        publish_state_reports(*inputs, str(tmp_path), [SCOPE, SCOPE])
 
 
 def test_a_full_report_follows_a_corrected_address(table, violations, gazetteer, tmp_path):
@@ -169,14 +223,6 @@ def test_a_full_report_follows_a_corrected_address(table, violations, gazetteer,
         assert rows_of(report, "lon") == [(lon,)]
 
 
-def snapshot(office, dataset, day, content):
-    shard = "" if dataset.startswith("accident") else "12"
-    return {
-        "file_path": f"{office}/enf_{dataset}_202003{day:02}.csv.zip",
-        "file_bytes": zipped({f"enf_{dataset}{shard}.csv": content}) if content else b"cut off",
-    }
-
-
 def test_only_snapshots_that_load_replace_rows(spark, table, tmp_path):
     files = table(
         "landed_archives",
@@ -253,6 +299,43 @@ def test_catalog_refresh_publishes_catalogs_and_rejects(table, tmp_path):
     assert exported(tmp_path / "rejected_pages") == [rejected]
 
 
+def test_a_refresh_parses_only_changed_pages_and_equals_a_rebuild(
+    spark, table, tmp_path, monkeypatch
+):
+    def fetches(month, titles, listed):
+        links = "".join(f"<a href=1910/1910.{number}>" for number in listed)
+        pages = {"http://r/": "<a href=1910>", "http://r/1910": links}
+        for number, title in titles.items():
+            items = "".join(f"<li>{value}" for value in (1, "P", "S", "T", number, title))
+            header = f'<ul class="bulleted-list-header node-header">{items}</ul>'
+            pages[f"http://r/1910/1910.{number}"] = title and header
+        rows = [(*page, datetime(2020, month, 1)) for page in pages.items()]
+        return named(("url", "html", "fetched_at"), rows)
+
+    def refresh(rows):
+        pages, output = table("rule_pages", *rows), str(tmp_path / "kept")
+        catalog = publish_federal_catalog(pages, output, "http://r/", incremental=True)
+        rebuilt = federal_rules.federal_catalog(federal_rules.listed_pages(pages, "http://r/"))
+        assert rows_of(catalog) == rows_of(rebuilt)
+        return pages, output, "http://r/"
+
+    def parsed_last():
+        commits = AppendTable(spark, str(tmp_path / "kept/parsed_pages/changes"))
+        rows = commits.read_commits(commits.last_commits())
+        return [(url[-1], commit) for url, commit in rows_of(rows, "url", "commit")]
+
+    first = fetches(1, dict.fromkeys("12345", "Old"), listed="12345")
+    refresh(first)
+    # Fetched again unchanged, reworded, failed, emptied, no longer listed, and new.
+    titles = {"1": "Old", "2": "New", "3": None, "4": "", "5": "New", "6": "New"}
+    inputs = refresh(first[2:] + fetches(2, titles, listed="12346") * 2)
+    assert set(rows_of(refresh_parsed_pages(*inputs), "page_status")) == {("unchanged",)}
+    assert parsed_last() == [("2", 2), ("4", 2), ("6", 2)]
+
+    monkeypatch.setattr(federal_rules, "PARSER_VERSION", 0)
+    assert set(rows_of(refresh_parsed_pages(*inputs), "page_status")) == {("changed",)}
+
+
 def test_nightly_job_checks_first_and_can_be_run_again(spark, table, catalogs, gazetteer, tmp_path):
     inspection = f"{','.join(SITE)},load_dt\n{','.join(map(str, SITES[1]))},2020-01-01 00:00:00"
     files = table(
@@ -265,12 +348,14 @@ def test_nightly_job_checks_first_and_can_be_run_again(spark, table, catalogs, g
         run_nightly(files, *catalogs, None, *settings)
     assert list(tmp_path.iterdir()) == []
 
-    with stopping_at(nightly, "publish_violations_report"):
+    with stopping_at(state_reports, "publish_violations_report"):
         run_nightly(files, *catalogs, gazetteer, *settings)
-    assert ReportState(spark, str(tmp_path)).bookmark() is None
+    assert ReportState(spark, str(tmp_path), SCOPE).bookmark() is None
 
     with stopping_at(InspectionsRun, "advance_bookmark"):
         run_nightly(files, *catalogs, gazetteer, *settings)
+    assert len(list(tmp_path.glob("tables/violation/*"))) == 2
     result = run_nightly(files, *catalogs, gazetteer, *settings)
+    assert [path.name for path in tmp_path.glob("tables/*/*")] == ["commit=3"] * 2
     assert rows_of(result.coverage()) == [(101, date(2019, 1, 2), 1, -122.5, 45.5, 1, 0, 1)]
-    assert ReportState(spark, str(tmp_path)).locations.read().count() == 1
+    assert ReportState(spark, str(tmp_path), SCOPE).locations.read().count() == 1

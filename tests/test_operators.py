@@ -14,6 +14,8 @@ from sitewarden.functions.geometry import EARTH_RADIUS_METRES
 from sitewarden.operators.components import connected_components
 from sitewarden.operators.graphs import breadth_first, page_rank
 from sitewarden.operators.joins import lookup_join
+from sitewarden.operators.keys import covering_ranges
+from sitewarden.operators.multiplicity import LOT, TIMES, dealt_into_lots, expanded
 from sitewarden.operators.proximity import totals_within
 from sitewarden.operators.sequences import in_sequence
 from sitewarden.operators.similarity import close_pairs
@@ -29,8 +31,30 @@ def test_versions_are_chosen_whole_and_ties_are_settled(spark):
     )
     assert rows_of(latest(rows, ["key"])) == [(None, 1, "x"), (1, 2, None), (2, 1, "b")]
     assert rows_of(earliest(rows, ["key"])) == [(None, 1, "x"), (1, 1, "old"), (2, 1, "a")]
-    wanted = F.col("text").isin("old", "x")
-    assert rows_of(latest(rows, ["key"], only_if=wanted)) == [(None, 1, "x")]
+
+
+def test_copies_of_a_row_are_dealt_evenly_and_all_come_back(spark):
+    given = {("hot", 4): 140_003, ("rare", 4): 2, (None, 3): 7, ("whole", 1): 70_000}
+    counted = [(*row, times) for row, times in given.items()]
+    rows = expanded(spark.createDataFrame(counted, f"name string, lots int, {TIMES} long"))
+    dealt = dealt_into_lots(rows, "lots")
+    assert_same_rows(expanded(dealt).groupBy("name", "lots").count(), counted)
+    hot = dealt.where("name = 'hot'")
+    assert rows_of(hot, LOT) == [(0,), (1,), (2,), (3,)]
+    assert rows_of(hot, TIMES) == [(35_000,), *[(35_001,)] * 3]
+
+
+@pytest.mark.parametrize("most", [1, 4, 30, 1000])
+def test_ranges_leave_out_the_widest_gaps_between_keys(spark, most):
+    chance = random.Random(5)
+    keys = {chance.randrange(-(2**bits), 2**bits) for bits in range(2, 63) for _ in range(3)}
+    keys = sorted(keys | {-(2**63), 2**63 - 1, 65_535, 65_536, 2**32 - 1, 2**32 + 1})
+    gaps = [pair for pair in itertools.pairwise(keys) if pair[1] > pair[0] + 1]
+    widest = sorted(sorted(gaps, key=lambda pair: (pair[0] - pair[1], pair))[: most - 1])
+    bounds = [keys[0], *itertools.chain(*widest), keys[-1]]
+    rows = spark.createDataFrame(zip([None, *keys, *keys]), "key long")
+    assert covering_ranges(rows, "key", most) == list(zip(bounds[::2], bounds[1::2], strict=True))
+    assert covering_ranges(rows.where("key is null"), "key", most) == []
 
 
 def test_lookup_matches_across_integer_widths_but_never_on_null(spark):

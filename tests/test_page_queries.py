@@ -1,5 +1,6 @@
 """The page queries agree with a brute-force version that uses a real HTML parser."""
 
+from datetime import date
 from functools import cache
 
 import pytest
@@ -36,6 +37,8 @@ def database_with_extracted_catalogs(data_dir):
         "page_headers",
         "rule_blocks",
         "rule_revisions",
+        "rule_wording_history",
+        "catalog_page_changes",
         "federal_catalog",
         "state_catalog",
         "skipped_state_rules",
@@ -47,6 +50,22 @@ def test_query_matches_brute_force(data_dir, name, result):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("name", ["rule_wording_at_citation"])
+def test_violations_quote_their_rule_as_it_stood(data_dir, name, result):
+    sources_on = cache(site_in(data_dir).sources_on)
+    columns = "activity_nr, citation_id, issuance_date, standard_paragraph"
+    cited = database(data_dir).execute(f"SELECT {columns} FROM ({statement('coded_violation')})")
+    expected = []
+    for *citation, day, key in cited.fetchall():
+        then, now = sources_on(day or date.min).get(key), sources_on(date.max).get(key)
+        status = "unknown" if not then else "removed" if not now else "reworded"
+        then, now = then or (None,) * 3, now or (None,) * 3
+        status = "unchanged" if status == "reworded" and then[2] == now[2] else status
+        expected.append((*citation, day, key, *then, now[2], status))
+    assert {"unknown", "unchanged", "reworded"} <= {row[-1] for row in expected}
+    assert_same_rows(result, expected)
+
+
 def test_rank_is_the_solution_of_the_linear_system(spark, data_dir):
     found = rules.rule_reference_rank(spark, str(data_dir))
     assert_same_rows(found, site_in(data_dir).rule_reference_rank(), tolerance=1e-6)

@@ -5,26 +5,36 @@ import random
 import re
 from contextlib import redirect_stdout
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.keys import has_crowded_key
+from sitewarden.operators.keys import has_crowded_key, within_ranges_of
 from sitewarden.operators.lines import reassemble_text
-from sitewarden.plans import federal_rules, inspections, links, reports, trends
+from sitewarden.plans import (
+    federal_rules,
+    inspections,
+    links,
+    narratives,
+    reports,
+    timeline,
+    trends,
+)
 from sitewarden.plans.catalog import combine_catalogs
 from sitewarden.plans.locations import with_locations
 from sitewarden.queries import named_queries
 from sitewarden.queries.parameters import INDEX_URL, SCOPE
+from sitewarden.queries.statements import statement
 from sitewarden.sources.snapshots import select_snapshots
 from sitewarden.sources.tables import read_table
 from sitewarden.workspace import new_folder, scratch_folder, shared_folder
-from tests.support import rows_of
+from tests.support import assert_same_rows, database, rows_of
 
 
 def plan_of(frame):
@@ -106,45 +116,89 @@ def test_reports_and_catalogs_stay_in_the_jvm_and_force_no_broadcast(stored, con
         assert not re.search("Python|Arrow(Eval|Exec)|Pandas|Broadcast|Cartesian", plan_of(frame))
 
 
-def steps_from_the_top(frame):
-    """The names of the physical operators, each before those that feed it."""
+def steps_above(frame, step):
+    """The names of the physical operators that the rows of a step go on to."""
     tree = plan_of(frame).partition("\n\n")[0]
-    return re.findall(r"(?m)^[ :+\-*]*(\w+)", tree)
+    path = {}
+    for indent, name in re.findall(r"(?m)^([ :+\-]*)(\w+)", tree):
+        path = {depth: above for depth, above in path.items() if depth < len(indent)}
+        if name == step:
+            return set(path.values())
+        path[len(indent)] = name
+    raise AssertionError(f"the plan has no {step}")
 
 
-@pytest.mark.parametrize("national", [False, True])
-def test_a_long_narrative_on_a_hot_citation_is_attached_last(spark, table, configure, national):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+def many(spark, table, name, count, **columns):
+    """So many rows of one citation; ``id`` counts them."""
     key = {"activity_nr": F.lit(1).cast("long"), "citation_id": F.lit("01")}
+    rows = spark.range(count).withColumns(key | columns).drop("id")
+    return table(name).unionByName(rows, allowMissingColumns=True)
+
+
+def report_inputs(table, violations, lines):
+    site = {"activity_nr": 1, "site_state": "OR", "open_date": date(2020, 1, 1)}
+    catalog = combine_catalogs(table("standards"), table("standards"))
+    return table("inspection", site), violations, lines, catalog
 
-    def many(name, count, **columns):
-        rows = spark.range(count).withColumns(key | columns).drop("id")
-        return table(name).unionByName(rows, allowMissingColumns=True)
 
-    inputs = (
-        table("inspection", {"activity_nr": 1, "site_state": "OR", "open_date": date(2020, 1, 1)}),
-        many("violation", 20_000, nr_exposed=F.col("id").cast("int")),
-        many("violation_gen_duty_std", 5000, line_nr=F.col("id"), line_text=F.lit("x" * 79)),
-        combine_catalogs(table("standards"), table("standards")),
+@pytest.mark.parametrize("national", [False, True])
+@pytest.mark.parametrize(("variants", "broadcast"), [(20_000, -1), (1, -1), (1, "1g")])
+def test_a_long_narrative_on_a_hot_citation_is_attached_last(
+    spark, table, configure, national, variants, broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast})
+    line = {"line_nr": F.col("id"), "line_text": F.lit("x" * 79)}
+    inputs = report_inputs(
+        table,
+        many(spark, table, "violation", 20_000, standard=(F.col("id") % variants).cast("string")),
+        many(spark, table, "violation_gen_duty_std", 5000, **line),
     )
     if national:
-        report = reports.national_violations_report(*inputs, "OR")
+        report = reduce(DataFrame.union, reports.national_violations_report(*inputs, "OR"))
     else:
         report = reports.violations_report(*inputs, SCOPE)
-    steps = steps_from_the_top(report)
-    above = steps[: steps.index("Window" if national else "SortMergeJoin")]
-    assert not {"Exchange", "Sort"} & set(above)
+    assert not {"Exchange", "Sort"} & steps_above(report, "Window")
 
     # These rows make 8 GB, twice the memory of the session.
     by_task = report.groupBy(F.spark_partition_id(), F.octet_length("line_text")).count().collect()
     assert {size for _, size, _ in by_task} == {5000 * 80 - 1}
     assert sum(rows for *_, rows in by_task) == 20_000
-    assert max(rows for *_, rows in by_task) < 8000
+    assert max(rows for *_, rows in by_task) < 3000
+
+
+def test_rows_without_a_citation_are_shared_out_in_the_national_report(spark, table, monkeypatch):
+    monkeypatch.setattr(narratives, "BYTES_PER_LOT", 100 * narratives.BYTES_PER_ROW)
+    keyless = many(spark, table, "violation", 400, citation_id=F.lit(None).cast("string"))
+    inputs = report_inputs(table, keyless, table("violation_gen_duty_std"))
+    _, heavy = reports.national_violations_report(*inputs, "OR")
+    assert rows_of(heavy.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 4
+
+
+@pytest.mark.parametrize("name", ["violations_report", "violations_report_all_states"])
+def test_dealing_citations_into_lots_changes_no_row(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(narratives, "BYTES_PER_LOT", 2 * narratives.BYTES_PER_ROW)
+    expected = database(awkward_dir).execute(statement(name)).fetchall()
+    assert_same_rows(named_queries()[name](spark, str(awkward_dir)), expected)
+
+
+def test_a_crowded_timeline_is_summed_in_blocks_with_the_same_rows(stored, awkward_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    names = ("inspection", "violation", "violation_event", "accident", "accident_injury")
+    found = timeline.case_timeline(*map(stored, names), crowded_above=15)
+    assert "_block" in plan_of(found)
+    assert_same_rows(found, database(awkward_dir).execute(statement("case_timeline")).fetchall())
+
+
+def test_one_very_old_number_does_not_open_up_the_history_between(spark, tmp_path):
+    history = spark.range(1_000_000, numPartitions=4).toDF("activity_nr")
+    history.write.option("parquet.page.row.count.limit", 1000).parquet(str(tmp_path / "history"))
+    wanted = [17, 400_000, *range(999_000, 999_500, 3)]
+    batch = spark.createDataFrame(zip(wanted), history.schema)
+    scan = spark.read.parquet(str(tmp_path / "history"))
+    pruned = scan.where(within_ranges_of(batch, "activity_nr"))
+    assert set(wanted) <= {number for (number,) in pruned.collect()}
+    leaf = pruned._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert leaf.metrics().apply("numOutputRows").value() <= 3000
 
 
 def test_only_reported_inspections_have_their_violations_counted(stored):

@@ -5,6 +5,7 @@ import io
 import itertools
 import zipfile
 from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from sitewarden.sources.archives import (
 )
 from sitewarden.sources.commits import AppendTable, KeyedTable
 from sitewarden.sources.csv_files import publish_csv
+from sitewarden.sources.editions import Export
 from sitewarden.sources.snapshots import (
     ArchiveLayout,
     chosen_archives,
@@ -46,7 +48,7 @@ def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     assert_same_rows(publish_csv(frame, str(tmp_path / "export")), rows)
 
     written = []
-    for file in (tmp_path / "export").glob("*.csv"):
+    for file in tmp_path.glob("export/edition-*/*.csv"):
         with file.open(encoding="utf-8", newline="") as lines:
             written += [record["first"] for record in csv.DictReader(lines)]
     assert sorted(written) == sorted(text or "" for text in texts)
@@ -55,7 +57,8 @@ def test_csv_round_trip_keeps_every_text(spark, tmp_path):
 def test_an_export_replaces_the_last_one_even_with_nothing(spark, tmp_path):
     publish_csv(spark.range(5), str(tmp_path / "export"))
     assert rows_of(publish_csv(spark.range(0), str(tmp_path / "export"))) == []
-    assert [file.read_text() for file in (tmp_path / "export").glob("*.csv")] == ["id\n"]
+    current = Path(Export(spark, str(tmp_path / "export")).current())
+    assert [file.read_text() for file in current.glob("*.csv")] == ["id\n"]
 
 
 def test_a_failed_export_leaves_the_last_one(spark, tmp_path):

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sitewarden.jobs.retention import superseded_folders
 from sitewarden.plans.inspections import Scope
@@ -81,6 +82,24 @@ def test_late_low_numbers_are_reported_and_nothing_twice(spark, table, deliver,
     assert rows_of(reported, "estab_name", "violations") == [("first", 0), ("late", 1)]
 
 
+def test_a_late_number_skips_the_violations_in_between(spark, table, deliver, output_dir):
+    numbers = [3, 9000, 9002]
+    place = {"site_state": "OR", "open_date": date(2019, 5, 1)}
+    # Counting a violation that should have been skipped stops the job.
+    citation = F.when(F.col("id").isin(numbers), "01").otherwise(F.raise_error("was read"))
+    cited = spark.range(10_000).select(F.col("id").alias("activity_nr"), citation)
+    cited = cited.toDF("activity_nr", "citation_id").withColumn("current_penalty", F.lit(0))
+    job = partial(
+        inspections.report_new_inspections,
+        violations=lambda: cited,
+        points=inspections.fixed_points(table("gazetteer")),
+        scope=Scope("OR", date(2019, 1, 1)),
+    )
+    deliver(job, inspection=[{"activity_nr": number, **place} for number in numbers])
+    reported = inspections.new_inspections_table(spark, output_dir).read()
+    assert rows_of(reported, "activity_nr", "violations") == [(number, 1) for number in numbers]
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, deliver, output_dir):
     older = {"activity_nr": 1, "estab_name": "old", "load_dt": datetime(1990, 1, 1)}
     deliver(inspections.keep_latest_versions, inspection=[{"activity_nr": 1}])

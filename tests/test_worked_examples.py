@@ -406,6 +406,95 @@ example(
     ),
     gazetteer=rows("address lon lat", ("a", -0.125, 0.5), ("b", -0.001, 0.5)),
 )
+example(
+    "case_timeline",
+    [
+        (1, 1, day(0), "accident", 5, None, None, None, 0),
+        (1, 2, day(0), "opened", None, None, None, None, 0),
+        (1, 3, day(1), "history", None, "a", "Z", 7, 7),
+        (1, 4, day(2), "cited", None, "B", None, 20, 27),
+        (1, 5, day(2), "cited", None, "a", None, 100, 120),
+        (1, 6, day(3), "history", None, "a", "P", None, 120),
+        (1, 7, day(3), "history", None, "a", None, 60, 80),
+        (1, 8, day(3), "history", None, "a", "F", 0, 20),
+        (1, 9, day(3), "history", None, "unknown", "I", 5, 25),
+        (1, 10, day(3), "due", None, "a", None, None, 25),
+    ],
+    inspection=rows(
+        "activity_nr open_date load_dt", (1, day(9), EARLY), (1, day(0), LATE), (2, None, EARLY)
+    ),
+    violation=rows(
+        "activity_nr citation_id issuance_date abate_date initial_penalty",
+        *[(1, "a", day(2), day(1), 90), (1, "a", day(8), day(3), 100), (1, "B", day(2), None, 20)],
+        *[(1, "undated", None, None, 9), (1, None, day(2), day(2), 9), (3, "a", day(2), None, 9)],
+    ),
+    violation_event=rows(
+        "citation_id hist_event hist_date hist_penalty load_dt",
+        *[("a", "Z", day(1), 7, LATER)] * 2,
+        *[("a", "P", day(3), None, EARLY), ("a", None, day(3), 60, LATE)],
+        *[("a", "F", day(3), 0, LATE), ("unknown", "I", day(3), 5, EARLY)],
+        activity_nr=1,
+    ),
+    accident=rows("summary_nr event_date", (5, day(0)), (6, None)),
+    accident_injury=rows("summary_nr injury_line_nr", (5, 1), (5, 2), (6, 1), rel_insp_nr=1),
+)
+example(
+    "injury_toll",
+    [
+        ("OR", "23", 2019, 4, 2, 3, 1, 2, 1, 30),
+        ("OR", "23", None, 1, 1, 1, 0, 1, 0, 30),
+        (None, None, 2019, 2, 1, 1, 0, 0, 0, 0),
+    ],
+    inspection=rows(
+        "activity_nr site_state naics_code load_dt",
+        *[(2, "WA", "11", EARLY), (2, "OR", "238160", LATE)],
+        *[(3, "OR", "23", EARLY), (4, "CA", "11", EARLY)],
+    ),
+    accident=rows("summary_nr event_date", (1, DAY), (2, DAY)),
+    accident_injury=rows(
+        "summary_nr injury_line_nr rel_insp_nr degree_of_inj",
+        *[(1, 1, 1, 3), (1, 1, 2, 2), (1, 1, 4, 1), (1, 2, 2, 1), (1, 3, 2, 2), (1, None, 2, 1)],
+        *[(2, 1, 3, 1), (2, 2, 9, 1), (2, 3, None, None), (8, 1, 2, 1), (None, 1, 2, 1)],
+    ),
+    violation=rows(
+        "activity_nr citation_id current_penalty", (2, "a", 15), (2, "a", 15), (3, None, 99)
+    ),
+)
+
+
+def rule_page(**texts):
+    body = '<div class="field--item"><span id="{}"><p class="standard-paragraph-body-p">{}</div>'
+    return "".join(body.format(key, text) for key, text in texts.items())
+
+
+def moment(number, hour=0):
+    return datetime(2019, 3, 1, hour) + timedelta(days=number)
+
+
+example(
+    "rule_wording_at_citation",
+    [
+        (1, None, day(-1), "A", None, None, None, "old", "unknown"),
+        (2, None, day(0), "A", "a", moment(0), "old", "old", "unchanged"),
+        (3, None, day(45), "A", "c", moment(40, 9), "evening", "old", "reworded"),
+        (4, None, day(900), "A", "a", moment(0), "old", "old", "unchanged"),
+        (5, None, day(49), "B", "c", moment(40, 9), "brief", None, "removed"),
+        (6, None, day(50), "B", None, None, None, None, "unknown"),
+        (7, None, None, "A", None, None, None, "old", "unknown"),
+    ],
+    rule_pages=rows(
+        "url fetched_at html",
+        *[("a", moment(0), rule_page(A="old")), ("b", moment(0), rule_page(A="tied"))],
+        *[("a", moment(9), "<h1>Error</h1>"), ("c", moment(40), rule_page(A="morning"))],
+        ("c", moment(40, 9), rule_page(A="evening", B="brief")),
+        ("c", moment(50), rule_page(C="other")),
+    ),
+    violation=rows(
+        "activity_nr issuance_date standard",
+        *[(1, day(-1), "A"), (2, day(0), "A"), (3, day(45), "A"), (4, day(900), "A")],
+        *[(5, day(49), "B"), (6, day(50), "B"), (7, None, "A")],
+    ),
+)
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewarden.operators.keys import within_ranges_of
 from sitewarden.plans.inspections import current_inspections
 from sitewarden.plans.locations import LOCATION_COLUMNS, SITE_COLUMNS, with_locations
 from sitewarden.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, schema_of
@@ -47,8 +46,8 @@ def add_locations(store: SegmentedTable, rows: DataFrame, in_range: Column | Non
 
     Only the ranges of numbers that the rows lie in are read; pass ``in_range`` if you know them.
     """
-    in_range = within_ranges_of(rows, "activity_nr") if in_range is None else in_range
-    store.append(rows.join(store.read().where(in_range), "activity_nr", "left_anti"))
+    stored = store.read_around(rows) if in_range is None else store.read().where(in_range)
+    store.append(rows.join(stored, "activity_nr", "left_anti"))
 
 
 def maintain_locations(store: SegmentedTable, at_least: int = 2) -> Cleanup:

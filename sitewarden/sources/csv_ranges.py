@@ -87,9 +87,7 @@ def read_in_ranges(
 
 def _with_fixed_splits(spark: SparkSession, range_bytes: int) -> SparkSession:
     """A session that cuts files the same way in both passes, even if executors come and go."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     session.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
     session.conf.set("spark.sql.files.minPartitionNum", 1)
     return session

@@ -28,12 +28,12 @@ class Export:
     path: str
 
     def editions(self) -> list[str]:
-        """The folders of the published editions, oldest first."""
-        return [f"{self.path}/{name}" for name in self._names_in(f"{self.path}/{POINTERS}")]
+        """The folders of the published editions that have not expired, oldest first."""
+        return sorted(self._published() & self._named_in(self.path))
 
     def current(self) -> str:
         """The folder to read. For files from elsewhere, without editions, that is the path."""
-        return max(self.editions(), default=self.path)
+        return max(self._published(), default=self.path)
 
     @contextmanager
     def publishing(self) -> Iterator[str]:
@@ -53,8 +53,11 @@ class Export:
     def superseded_folders(self) -> list[str]:
         """The editions before the current one, also those that a killed run never published."""
         current = self.current()
-        begun = [f"{self.path}/{name}" for name in self._names_in(self.path)]
-        return [folder for folder in begun if folder < current]
+        return sorted(folder for folder in self._named_in(self.path) if folder < current)
 
-    def _names_in(self, folder: str) -> list[str]:
-        return sorted(filter(_EDITION.fullmatch, filesystem.names_in(self.spark, folder)))
+    def _published(self) -> set[str]:
+        return self._named_in(f"{self.path}/{POINTERS}")
+
+    def _named_in(self, folder: str) -> set[str]:
+        names = filter(_EDITION.fullmatch, filesystem.names_in(self.spark, folder))
+        return {f"{self.path}/{name}" for name in names}

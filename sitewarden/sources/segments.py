@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sitewarden.operators.keys import within_ranges_of
 from sitewarden.sources import filesystem
 
 _SEGMENT = re.compile("appends-([0-9]+)-([0-9]+)-[0-9a-f]{8}")
@@ -29,7 +30,7 @@ class Segment(NamedTuple):
 
 @dataclass(frozen=True)
 class SegmentedTable:
-    """Rows that are merged in the order of ``key``. A table has one writer at a time.
+    """Rows that are merged in order of an integer ``key``. A table has one writer at a time.
 
     A segment of ``file_bytes`` is full and never rewritten, so merging does not get dearer with
     the years.
@@ -54,6 +55,12 @@ class SegmentedTable:
         """The rows of all finished appends."""
         return self._read(self.segments())
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """At least those that share a key with ``rows``; of a large table, only nearby ranges."""
+        if filesystem.size_of(self.spark, self.path) <= self.file_bytes:
+            return self.read()
+        return self.read().where(within_ranges_of(rows, self.key))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, in as few files as their size allows."""
         number = max((segment.last for segment in self.segments()), default=0) + 1

@@ -5,9 +5,6 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
-import pytest
-from pyspark.sql import functions as F
-
 from sitewarden.jobs.consolidation import consolidate
 from sitewarden.jobs.location_store import MAINTAIN_AT, add_locations, maintain_locations
 from sitewarden.jobs.vacuum import vacuum
@@ -63,7 +60,7 @@ def test_the_files_that_a_run_reads_stay_level_over_fifty_runs(spark, tmp_path):
     store, files_read = store_in(spark, tmp_path), []
     for run in range(50):
         files_read.append(len(store.read().inputFiles()))
-        add_locations(store, numbers(spark, run, run + 2), F.col("activity_nr") >= run)
+        add_locations(store, numbers(spark, run, run + 2))
         maintain_locations(store, MAINTAIN_AT)
     assert max(files_read[:10]) == max(files_read[-10:]) == MAINTAIN_AT - 1
     assert len(list(tmp_path.iterdir())) < MAINTAIN_AT
@@ -100,7 +97,7 @@ def test_full_segments_are_not_written_again(spark, tmp_path):
     [full] = store.segments()
     assert len(store.read().inputFiles()) == 3
     for number in (8000, 8001):
-        store.append(numbers(spark, number, number + 1))
+        add_locations(store, numbers(spark, number, number + 1).union(numbers(spark, 5, 9)))
     store.compact()
     assert [full, (5, 6)] == [store.segments()[0], store.segments()[1][:2]]
     assert rows_of(store.read()) == list(zip(range(8002)))

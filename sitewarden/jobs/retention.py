@@ -40,8 +40,7 @@ def superseded_folders(spark: SparkSession, output_dir: str) -> list[str]:
     for path in _having(spark, f"{output_dir}/*", "index"):
         folders += superseded_ranges(spark, path)
     waiting = waiting_table(spark, output_dir)
-    folders += map(waiting.folder_of, waiting.commits()[:-LIVE_STATES])
-    return [folder for folder in folders if filesystem.exists(spark, folder)]
+    return folders + waiting.all_folders(waiting.commits()[:-LIVE_STATES])
 
 
 def _having(spark: SparkSession, pattern: str, entry: str) -> list[str]:

@@ -3,12 +3,16 @@
 Every write goes to a partition of its own, ``commit=<number>``, which counts only once Spark has
 marked it with ``_SUCCESS``. A job that stops halfway therefore leaves the earlier rows readable,
 and a replay that uses the same number doubles nothing. A table has one writer at a time.
+
+What another application wrote is never overwritten. A further attempt at its commit gets a folder
+whose number has one more leading zero, and the last attempt that was finished counts.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
+from itertools import count, groupby, islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -35,9 +39,9 @@ class AppendTable:
         """The numbers of the finished writes, ascending. None up to ``after`` is looked into."""
         return sorted(self._newest_first(after))
 
-    def last_commits(self, count: int = 1) -> list[int]:
+    def last_commits(self, most: int = 1) -> list[int]:
         """The end of :meth:`commits`, found without looking into the folders before it."""
-        return sorted(islice(self._newest_first(), count))
+        return sorted(islice(self._newest_first(), most))
 
     def next_commit(self) -> int:
         """The number after the last finished write."""
@@ -45,13 +49,21 @@ class AppendTable:
 
     def folder_of(self, commit: int) -> str:
         """Where the files of one commit are."""
-        return f"{self.path}/{COMMIT}={commit}"
+        repeated = filter(self._is_finished, reversed(self._attempts(commit, first=1)))
+        return next(repeated, self._folder(commit, 0))
+
+    def all_folders(self, commits: Iterable[int]) -> list[str]:
+        """The folders of every attempt at these commits."""
+        return [folder for commit in commits for folder in self._attempts(commit)]
 
     def append(
         self, rows: DataFrame, commit: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Add rows as the given commit, or as the next one."""
-        folder = self.folder_of(self.next_commit() if commit is None else commit)
+        commit = self.next_commit() if commit is None else commit
+        attempts = self._attempts(commit)
+        removed, _ = filesystem.remove_own(self.spark, attempts[-1:])
+        folder = self._folder(commit, len(attempts) - len(removed))
         filesystem.write_marked(rows, folder, partition_by)
 
     def read_commits(self, commits: Sequence[int]) -> DataFrame:
@@ -73,11 +85,22 @@ class AppendTable:
     def _newest_first(self, after: int = -1) -> Iterator[int]:
         """One listing names all commits, but telling whether one is finished takes a request."""
         names = filesystem.names_in(self.spark, self.path)
-        begun = [int(found[1]) for name in names if (found := _COMMIT_FOLDER.fullmatch(name))]
-        for commit in sorted((number for number in begun if number > after), reverse=True):
-            if filesystem.exists(self.spark, f"{self.folder_of(commit)}/_SUCCESS"):
+        begun = [(int(name[1]), name[0]) for name in map(_COMMIT_FOLDER.fullmatch, names) if name]
+        for commit, attempts in groupby(sorted(begun, reverse=True), lambda each: each[0]):
+            folders = (f"{self.path}/{name}" for _, name in attempts)
+            if commit > after and any(map(self._is_finished, folders)):
                 yield commit
 
+    def _folder(self, commit: int, attempt: int) -> str:
+        return f"{self.path}/{COMMIT}={'0' * attempt}{commit}"
+
+    def _attempts(self, commit: int, first: int = 0) -> list[str]:
+        folders = (self._folder(commit, attempt) for attempt in count(first))
+        return list(takewhile(partial(filesystem.exists, self.spark), folders))
+
+    def _is_finished(self, folder: str) -> bool:
+        return filesystem.exists(self.spark, f"{folder}/_SUCCESS")
+
 
 class KeyedTable:
     """A table with one row per key, changed by upserts. Null is a key value like any other.
@@ -129,10 +152,9 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer read, for whoever manages storage to expire."""
         return [
-            table.folder_of(commit)
+            folder
             for table, live in zip((self._bases, self._changes), self._live_commits(), strict=True)
-            for commit in table.commits()
-            if commit not in live
+            for folder in table.all_folders(sorted(set(table.commits()) - set(live)))
         ]
 
     def _next_commit(self) -> int:

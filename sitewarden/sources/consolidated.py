@@ -133,10 +133,9 @@ class ConsolidatedTables:
         ]
         live.append((quarantine_table(self.spark, self.output_dir), self._live_anywhere))
         return [
-            table.folder_of(commit)
+            folder
             for table, commits in live
-            for commit in self.commits
-            if commit not in commits
+            for folder in table.all_folders(sorted(set(self.commits) - set(commits)))
         ]
 
     @property

@@ -11,11 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary)|\w+=")
-_WHOLE_AND_MARKED = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # The folders that each application has made itself. The library removes no others.
 _made: dict[tuple[str, str], tuple[JavaObject, JavaObject]] = {}
@@ -79,32 +75,26 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
 
 
 def write_marked(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet, and last ``_SUCCESS``, in place of what an earlier attempt left there.
-
-    Anything else in the folder is somebody's data, so it raises instead.
-    """
-    _refuse_foreign_files(rows.sparkSession, folder)
-    writer = rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED)
+    """Write Parquet to a new folder, and last the mark ``_SUCCESS``."""
     with making(rows.sparkSession, folder):
-        writer.partitionBy(*partition_by).parquet(folder)
+        rows.write.option(_MARK_SUCCESS, True).partitionBy(*partition_by).parquet(folder)
 
 
 @contextmanager
 def making(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A block that writes ``folder``, which is this application's own if it was not there before.
+    """A block that writes a new folder. If anything is there already, it raises instead.
 
-    An own folder goes again if the block fails, and may later be given to :func:`remove_own`.
+    The folder goes again if the block fails. Otherwise it may later be given to :func:`remove_own`.
     """
     filesystem, path = hadoop_path(spark, folder)
-    is_new = not filesystem.exists(path)
+    if filesystem.exists(path):
+        raise FileExistsError(f"{folder} is not new")
     try:
         yield folder
     except Exception:
-        if is_new:
-            filesystem.delete(path, True)
+        filesystem.delete(path, True)
         raise
-    if is_new:
-        _made[spark.sparkContext.applicationId, qualified_uri(spark, folder)] = filesystem, path
+    _made[spark.sparkContext.applicationId, qualified_uri(spark, folder)] = filesystem, path
 
 
 def remove_own(spark: SparkSession, superseded: Iterable[str]) -> Cleanup:
@@ -121,9 +111,3 @@ def remove_own(spark: SparkSession, superseded: Iterable[str]) -> Cleanup:
     if any(cleanup):
         logger.info("removed %d superseded folders, and left %d to expire", *map(len, cleanup))
     return cleanup
-
-
-def _refuse_foreign_files(spark: SparkSession, location: str) -> None:
-    if exists(spark, location) and not exists(spark, f"{location}/_SUCCESS"):
-        if not all(map(_WRITTEN_BY_SPARK.match, names_in(spark, location))):
-            raise FileExistsError(f"{location} holds files that are no earlier output")

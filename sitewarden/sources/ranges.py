@@ -71,12 +71,12 @@ def superseded_ranges(spark: SparkSession, path: str) -> list[str]:
     holders = index.read_commits(live).select(F.substring_index("file", "/", 1)).distinct()
     in_use = {f"{rows.path}/{name}" for (name,) in holders.collect()}
     earlier = [
-        table.folder_of(commit)
+        table.all_folders([commit])
         for table in (index, rows)
         for commit in table.commits()
         if commit < oldest
     ]
-    return [folder for folder in earlier if folder not in in_use]
+    return [folder for folders in earlier if in_use.isdisjoint(folders) for folder in folders]
 
 
 def _own_file() -> Column:

@@ -5,6 +5,8 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pytest
+
 from sitewarden.jobs.consolidation import consolidate
 from sitewarden.jobs.location_store import MAINTAIN_AT, add_locations, maintain_locations
 from sitewarden.jobs.vacuum import vacuum
@@ -37,14 +39,28 @@ def test_a_reader_always_finds_a_whole_edition(spark, tmp_path):
 
 
 def test_only_folders_that_this_application_made_are_removed(spark, tmp_path):
-    own, reused, foreign = (str(tmp_path / name) for name in ("own", "reused", "foreign"))
-    for folder in (reused, foreign):
-        spark.range(1).write.parquet(folder)
-    for folder in (own, reused):
-        filesystem.write_marked(spark.range(1), folder)
-    asked = [own, reused, foreign, str(tmp_path), str(tmp_path / "absent")]
-    assert filesystem.remove_own(spark, asked) == ([own], asked[1:4])
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["foreign", "reused"]
+    own, foreign = str(tmp_path / "own"), str(tmp_path / "foreign")
+    spark.range(1).write.parquet(foreign)
+    filesystem.write_marked(spark.range(1), own)
+    with pytest.raises(FileExistsError):
+        filesystem.write_marked(spark.range(1), foreign)
+    asked = [own, foreign, str(tmp_path), str(tmp_path / "absent")]
+    assert filesystem.remove_own(spark, asked) == ([own], asked[1:3])
+    assert [path.name for path in tmp_path.iterdir()] == ["foreign"]
+
+
+@pytest.mark.parametrize("schema", [None, schema_of(id=BIGINT)])
+def test_a_commit_of_another_application_is_replaced_but_not_touched(spark, tmp_path, schema):
+    for name in ("commit=0", "commit=1", "commit=01"):
+        spark.range(9, 10).write.parquet(str(tmp_path / name))
+    (tmp_path / "commit=01" / "_SUCCESS").unlink()
+    before, table = files_below(tmp_path), AppendTable(spark, str(tmp_path), schema)
+    assert rows_of(table.read()) == [(9,), (9,)]
+    for commit in (0, 1, 1):
+        table.append(spark.range(1), commit)
+    assert rows_of(table.read_commits(table.commits())) == [(0, 0), (0, 1)]
+    assert before.items() < files_below(tmp_path).items()
+    assert len(table.all_folders([0, 1])) == len(list(tmp_path.iterdir())) == 5
 
 
 def store_in(spark, folder, **options):

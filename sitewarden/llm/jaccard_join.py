@@ -43,14 +43,16 @@ class JaccardJoin:
     like any other, other columns are ignored, and an empty table gives an empty result.
 
     The other fields only divide the work. Leaders are tried while comparing everything that is left
-    would take over ``direct_pairs`` pairs a bucket member, and a bucket is then compared in tiles
-    of ``tile_size`` by ``tile_size`` members.
+    would take over ``direct_pairs`` pairs a bucket member. If they stop helping, buckets are
+    divided, which takes many small steps and so pays only from ``divided_pairs`` pairs in all. A
+    bucket is then compared in tiles of ``tile_size`` by ``tile_size`` members.
     """
 
     width: int = 5
     similarity: Fraction = Fraction(3, 4)
     slicing: Slicing = Slicing()
     direct_pairs: int = 16
+    divided_pairs: int = 1_000_000
     tile_size: int = 256
 
     def __post_init__(self):
@@ -167,14 +169,14 @@ class JaccardJoin:
             entries, members, pairs = materialize_measuring(
                 _in_open_buckets(entries),
                 F.count("*"),
-                F.sum(_pairs_of_entry()),
+                F.sum(F.when(_is_outsider(), F.col("members").cast("double"))),
                 keep=stage,
             )
             if not pairs:
                 return labels
             is_crowded = pairs > self.direct_pairs * members
             is_last = not is_crowded or pairs > 0.9 * before
-            if is_last and is_crowded:
+            if is_last and is_crowded and _count_pairs(entries) >= self.divided_pairs:
                 entries = self._divided_buckets(self._among(entries, sets, stage), stage)
             paired = _tiled_pairs(entries, self.tile_size) if is_last else _leader_pairs(entries)
             verified = self._verified(paired, segments)
@@ -362,8 +364,13 @@ def _is_outsider() -> Column:
     return F.col("component") != F.col("largest")
 
 
-def _pairs_of_entry() -> Column:
-    return F.when(_is_outsider(), F.col("members").cast("double")).otherwise(0)
+def _bucket_work() -> Column:
+    """Aggregate: a bucket's entries and the pairs that they make."""
+    return (F.count("*").cast("double") * (F.count_if(_is_outsider()) + 1)).alias("work")
+
+
+def _count_pairs(entries: DataFrame) -> float:
+    return entries.groupBy("token").agg(_bucket_work()).agg(F.sum("work")).first()[0]
 
 
 def _worth_dividing(entries: DataFrame, divided: DataFrame) -> DataFrame:
@@ -371,10 +378,7 @@ def _worth_dividing(entries: DataFrame, divided: DataFrame) -> DataFrame:
     work, size = F.sum("work").alias("work"), F.sum("work") / F.sum("entries")
 
     def measured(rows: DataFrame, bucket: str, name: str) -> DataFrame:
-        each = rows.groupBy("parent", "token").agg(
-            F.count("*").alias("entries"),
-            (F.count("*").cast("double") * (F.count_if(_is_outsider()) + 1)).alias("work"),
-        )
+        each = rows.groupBy("parent", "token").agg(F.count("*").alias("entries"), _bucket_work())
         together = each.groupBy(F.col(bucket).alias("token"))
         return together.agg(F.struct(work, size.alias("size")).alias(name))
 

@@ -48,5 +48,6 @@ def refresh_parsed_pages(
     if due or is_first:
         wanted = materialize_as_table(compared.where(is_due).select(current.columns))
         fetches = lookup_join(rule_pages, wanted, ["url", "fetched_at"], "left_semi")
-        table.upsert(parse_pages(current_pages(fetches).join(wanted, "url"), "digest"))
+        write = table.replace if is_first else table.upsert
+        write(parse_pages(current_pages(fetches).join(wanted, "url"), "digest"))
     return compared.select("url", "page_status").join(table.read().drop("digest"), "url")

@@ -94,7 +94,7 @@ def inspections_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     InspectionsRun(*second, output_dir, SCOPE).store_locations()
     publish_inspections_report(*second, output_dir, SCOPE)
     publish_inspections_report(*inputs, output_dir, SCOPE)
-    return ReportState(spark, output_dir, SCOPE).locations.read().drop("geometry")
+    return ReportState(spark, output_dir, SCOPE).locations.read().drop("load_month", "geometry")
 
 
 def state_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

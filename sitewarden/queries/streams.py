@@ -28,7 +28,7 @@ def stream_new_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
         scope=SCOPE,
     )
     output_dir = _replayed(spark, data_dir, ["inspection"], job)
-    return inspections.new_inspections_table(spark, output_dir).read()
+    return inspections.new_inspections_table(spark, output_dir, SCOPE.state).read()
 
 
 def stream_current_inspections(spark: SparkSession, data_dir: str) -> DataFrame:

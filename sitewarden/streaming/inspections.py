@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewarden.jobs.inspections_report import state_folder
 from sitewarden.operators.keys import within_ranges_of
 from sitewarden.plans.inspections import Scope
 from sitewarden.plans.locations import SITE_COLUMNS, known_points, with_points
@@ -15,9 +16,9 @@ from sitewarden.streaming.runner import Writers, each_batch, first_sightings, st
 from sitewarden.workspace import materialize_as_table
 
 
-def new_inspections_table(spark: SparkSession, output_dir: str) -> AppendTable:
-    """The output of :func:`report_new_inspections`."""
-    return AppendTable(spark, f"{output_dir}/new_inspections")
+def new_inspections_table(spark: SparkSession, output_dir: str, state: str) -> AppendTable:
+    """The output of :func:`report_new_inspections` for one state."""
+    return AppendTable(spark, f"{state_folder(output_dir, state)}/new_inspections")
 
 
 def fixed_points(gazetteer: DataFrame) -> Callable[[], DataFrame]:
@@ -38,6 +39,7 @@ def report_new_inspections(
     Each batch asks for the ``violations`` table anew, so it counts all that have landed by then,
     and likewise for the ``points`` of a gazetteer; see :func:`fixed_points`. It scans only some
     narrow ranges around its own numbers, so a late one does not cost it the years in between.
+    Each state has its own table and checkpoint, so several can read the same landing folder.
     """
     spark = inspections.sparkSession
     version = F.struct("load_dt", "estab_name", "open_date", *SITE_COLUMNS)
@@ -50,10 +52,10 @@ def report_new_inspections(
             cited = violations().where(within_ranges_of(new, "activity_nr"))
             report = inspections_report(with_points(new, points()), cited, new)
             columns = ["estab_name", "open_date", "load_dt", "violations", "lon", "lat"]
-            table = new_inspections_table(spark, output_dir)
+            table = new_inspections_table(spark, output_dir, scope.state)
             table.append(report.select("activity_nr", *columns), number)
 
-    return [each_batch(unseen, output_dir, "new_inspections", write)]
+    return [each_batch(unseen, state_folder(output_dir, scope.state), "new_inspections", write)]
 
 
 def latest_versions_table(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -78,7 +78,7 @@ def test_late_low_numbers_are_reported_and_nothing_twice(spark, table, deliver,
     deliver(job, inspection=[version(5, "second", 1), version(5, "first", 0)])
     cited.append(CITATION)
     deliver(job, crash=True, inspection=[version(5, "third", 2), version(1, "late", 2)])
-    reported = inspections.new_inspections_table(spark, output_dir).read()
+    reported = inspections.new_inspections_table(spark, output_dir, "OR").read()
     assert rows_of(reported, "estab_name", "violations") == [("first", 0), ("late", 1)]
 
 
@@ -96,10 +96,27 @@ def test_a_late_number_skips_the_violations_in_between(spark, table, deliver, ou
         scope=Scope("OR", date(2019, 1, 1)),
     )
     deliver(job, inspection=[{"activity_nr": number, **place} for number in numbers])
-    reported = inspections.new_inspections_table(spark, output_dir).read()
+    reported = inspections.new_inspections_table(spark, output_dir, "OR").read()
     assert rows_of(reported, "activity_nr", "violations") == [(number, 1) for number in numbers]
 
 
+def test_a_second_state_gets_the_files_that_the_first_has_read(spark, table, deliver, output_dir):
+    landed = [
+        {"activity_nr": number, "site_state": state, "open_date": date(2019, 5, 1)}
+        for number, state in enumerate(["OR", "CA"])
+    ]
+    for number, state, rows in ((0, "OR", landed), (1, "CA", [])):
+        job = partial(
+            inspections.report_new_inspections,
+            violations=lambda: table("violation"),
+            points=inspections.fixed_points(table("gazetteer")),
+            scope=Scope(state, date(2019, 1, 1)),
+        )
+        deliver(job, inspection=rows)
+        reported = inspections.new_inspections_table(spark, output_dir, state).read()
+        assert rows_of(reported, "activity_nr") == [(number,)]
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, deliver, output_dir):
     older = {"activity_nr": 1, "estab_name": "old", "load_dt": datetime(1990, 1, 1)}
     deliver(inspections.keep_latest_versions, inspection=[{"activity_nr": 1}])

@@ -52,13 +52,14 @@ def read_csv(
     """Read an export or any files under a schema; another header or a bad value is an error.
 
     Quoted empty text is read as null, like a blank, unless ``keep_empty_text`` is set. With
-    ``in_ranges`` many tasks share each file. By default they do if one is too large for one task.
+    ``in_ranges`` many tasks share each file, whose lines must end in LF or CRLF. That is the
+    default, except for small files that Spark has written.
     """
     files, options = Export(spark, path).current(), dict(_READING)
     if keep_empty_text:
         # Blanks are always null; a marker that no value equals stops "" from being null too.
         options["nullValue"] = uuid.uuid4().hex
-    if _has_large_file(spark, files) if in_ranges is None else in_ranges:
+    if _needs_ranges(spark, files) if in_ranges is None else in_ranges:
         return read_in_ranges(spark, files, schema, options)
     return spark.read.schema(schema).options(**options).csv(files)
 
@@ -80,7 +81,10 @@ def publish_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema, keep_empty_text=True, in_ranges=False)
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
+def _needs_ranges(spark: SparkSession, path: str) -> bool:
+    # Files from elsewhere may end their lines in CRLF. Spark's reader then changes quoted ones too.
+    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
+        return True
     limit = split_bytes(spark)
     if filesystem.size_of(spark, path) <= limit:
         return False

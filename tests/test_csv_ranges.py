@@ -64,7 +64,8 @@ def test_stray_quotes_and_blank_lines_are_read_as_by_one_task(spark, configure,
     (tmp_path / "a.csv").write_text("\n".join(["", "number,text,more", *records, ""]))
     (tmp_path / "b.csv").write_text('"number",TEXT,more')
     (tmp_path / "c.csv").touch()
-    expected = rows_of(read_csv(spark, str(tmp_path), SCHEMA, keep_empty_text=True))
+    by_one_task = read_csv(spark, str(tmp_path), SCHEMA, keep_empty_text=True, in_ranges=False)
+    expected = rows_of(by_one_task)
     assert len(expected) == 80
     configure({SPLIT: 71})
     assert rows_of(read_csv(spark, str(tmp_path), SCHEMA, keep_empty_text=True)) == expected
@@ -93,9 +94,14 @@ def test_a_wrong_header_or_record_is_an_error(spark, tmp_path, content, problem)
         read_csv(spark, str(tmp_path), SCHEMA, in_ranges=True)
 
 
-def test_many_small_files_are_left_to_spark(spark, configure, tmp_path, monkeypatch):
-    for number in range(4):
-        (tmp_path / f"{number}.csv").write_text(f"number,text,more\n{number},a,b\n")
-    configure({SPLIT: 40})
+def test_a_quoted_crlf_survives_in_a_small_file_too(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'number,text,more\r\n1,"a\r\nb",c\r\n')
+    assert rows_of(read_csv(spark, str(tmp_path / "a.csv"), SCHEMA)) == [(1, "a\r\nb", "c")]
+
+
+def test_an_export_of_small_files_is_left_to_spark(spark, configure, tmp_path, monkeypatch):
+    rows = spark.range(4, numPartitions=4)
+    write_csv(rows, str(tmp_path))
+    configure({SPLIT: 10})
     monkeypatch.setattr(csv_files, "read_in_ranges", Mock(side_effect=AssertionError))
-    assert read_csv(spark, str(tmp_path), SCHEMA).count() == 4
+    assert read_csv(spark, str(tmp_path), rows.schema).count() == 4

@@ -44,24 +44,24 @@ def sample_texts(rows: DataFrame, size: int, stage: Stage) -> DataFrame:
     """Of each ``group``, the ``size`` distinct values of ``text`` with the least hashes, or all.
 
     So neither the partitioning nor the copies of a text change the sample. ``texts`` tells how many
-    distinct ones the group has. Only the lowest octaves of the hashes, which hold at most about
-    twice the sample, are ever sorted.
+    distinct ones the group has. Hashes are counted in bands that widen geometrically, and only the
+    band in which the sample ends is sorted; it holds about a twentieth as many.
     """
     position = F.shiftrightunsigned(F.xxhash64("text"), 1)
     hashes = stage(rows.select("group", position.alias("hash")).distinct())
-    hashes = hashes.withColumn("octave", F.length(F.bin("hash")))
-    group = Window.partitionBy("group")
-    octaves = hashes.groupBy("group", "octave").count()
-    needed = octaves.withColumns(
-        {
-            "below": F.sum("count").over(group.orderBy("octave")) - F.col("count"),
-            "texts": F.sum("count").over(group),
-        }
-    ).where(F.col("below") < size)
+    hashes = hashes.withColumn("band", F.floor(20 * F.log1p("hash")))
+    group, last_place = Window.partitionBy("group"), F.least("texts", F.lit(size))
+    last_bands = (
+        hashes.groupBy("group", "band")
+        .count()
+        .withColumn("below", F.sum("count").over(group.orderBy("band")) - F.col("count"))
+        .withColumn("texts", F.sum("count").over(group))
+        .where((last_place - F.col("below")).between(1, F.col("count")))
+    )
     cutoffs = stage(
-        lookup_join(hashes, needed, ["group", "octave"], "inner")
-        .withColumn("place", F.row_number().over(group.orderBy("hash")))
-        .where(F.col("place") == F.least("texts", F.lit(size)))
+        lookup_join(hashes, last_bands, ["group", "band"], "inner")
+        .withColumn("place", F.col("below") + F.row_number().over(group.orderBy("hash")))
+        .where(F.col("place") == last_place)
         .select("group", "texts", "hash")
     )
     chosen = lookup_join(rows, cutoffs, "group", "inner").where(position <= F.col("hash"))

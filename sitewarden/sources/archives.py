@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from sitewarden.functions.csv_fields import is_malformed, split_fields
 from sitewarden.operators.columns import with_computed
 from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.partitions import spread
+from sitewarden.operators.partitions import spread, task_count
 from sitewarden.schemas import DATASETS, TEXT, schema_of
 from sitewarden.sources import unzip
 from sitewarden.sources.snapshots import DEFAULT_LAYOUT, ArchiveLayout, name_snapshots
@@ -20,6 +20,13 @@ from sitewarden.workspace import materialize_measuring, session_folder
 EXTRA_FIELDS = ArrayType(schema_of(name=TEXT, value=TEXT))
 
 ARCHIVE = ["file_path", "folder", "dataset", "snapshot_date"]
+MEMBER = ["file_path", "member_name"]
+
+# A member of up to this many chunks is parsed by the task that inflates it.
+_CHUNKS_IN_PLACE = 2
+
+# The inflated bytes that one task should get, as far as they are in different members.
+_BYTES_PER_TASK = 128 << 20
 
 
 def list_members(archives: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -44,7 +51,8 @@ def read_headers(archives: DataFrame, layout: ArchiveLayout = DEFAULT_LAYOUT) ->
 
     Only the start of each member is inflated, and a member is left out if that is damaged.
     """
-    chunks = _inflated(archives, True, layout, headers_only=True)
+    by_member = spread(_wanted_members(archives, True, layout), *MEMBER)
+    chunks = _inflated(by_member, layout, headers_only=True)
     members = chunks.where(F.col("is_data") & ~_is_damaged_member())
     return members.select("folder", "dataset", "member_name", "header")
 
@@ -63,9 +71,8 @@ def read_records(
     Rows with the ``verdict`` ``none`` stand for an archive itself and for members without records,
     so that these can be counted too.
 
-    Members are inflated by different tasks, once each, and their chunks are dealt out again to be
-    parsed. The result is staged by dataset and verdict, in ``staging_dir`` or else until the
-    application ends. An archive with a damaged member is not ``readable`` and gives no records.
+    The result is staged by dataset and verdict, in ``staging_dir`` or else until the application
+    ends. An archive with a damaged member is not ``readable`` and gives no records.
     """
     spark = archives.sparkSession
     path = f"{staging_dir or session_folder(spark, 'records')}/checked"
@@ -74,12 +81,42 @@ def read_records(
         rows.write.partitionBy("dataset", "verdict").parquet(path)
         return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
-    chunks = _inflated(archives, full_history, layout, chunk_characters=chunk_characters)
-    checked = _checked(chunks.hint("rebalance", "file_path", "member_name", "records_before"))
+    checked = _checked(read_chunks(archives, full_history, layout, chunk_characters))
     records, damage = materialize_measuring(checked, F.count_if(_is_damaged_member()), keep=stage)
     return _without_damaged(records) if damage else records
 
 
+def read_chunks(
+    archives: DataFrame,
+    full_history: bool,
+    layout: ArchiveLayout = DEFAULT_LAYOUT,
+    chunk_characters: int = unzip.CHUNK_CHARACTERS,
+    bytes_per_task: int = _BYTES_PER_TASK,
+) -> DataFrame:
+    """The ``records`` of named snapshots as text, in chunks that are spread out to be parsed.
+
+    Members are inflated by different tasks, once each, and the sizes in the archives' directories
+    tell how many tasks that takes. Only the chunks of large members are dealt out again, so the
+    text of all others never crosses a shuffle.
+    """
+    is_large = (F.col("size_bytes") > _CHUNKS_IN_PLACE * chunk_characters).eqNullSafe(True)
+    # No member can occupy more than one task, whatever size a damaged directory claims for it.
+    share = F.least(F.coalesce("size_bytes", F.lit(0)) / bytes_per_task, F.lit(1.0))
+    members, large, shares = materialize_measuring(
+        _wanted_members(archives, full_history, layout), F.count_if(is_large), F.ceil(F.sum(share))
+    )
+    tasks = max(task_count(archives.sparkSession), shares or 0)
+
+    def chunks_of(chosen: Column) -> DataFrame:
+        by_member = members.where(chosen).repartition(tasks, *MEMBER)
+        return _inflated(by_member, layout, chunk_characters=chunk_characters)
+
+    chunks = chunks_of(~is_large)
+    if large:
+        chunks = chunks.union(chunks_of(is_large).hint("rebalance", *MEMBER, "records_before"))
+    return chunks
+
+
 def _is_damaged_member() -> Column:
     return F.col("readable").eqNullSafe(False) & F.col("member_name").isNotNull()
 
@@ -212,20 +249,21 @@ def _members(
     )
 
 
+def _wanted_members(archives: DataFrame, full_history: bool, layout: ArchiveLayout) -> DataFrame:
+    members = _members(archives, full_history, layout, with_content=True)
+    return members.where(F.col("wanted") | F.col("member_name").isNull())
+
+
 def _inflated(
-    archives: DataFrame,
-    full_history: bool,
+    members: DataFrame,
     layout: ArchiveLayout,
     headers_only: bool = False,
     chunk_characters: int = unzip.CHUNK_CHARACTERS,
 ) -> DataFrame:
-    members = _members(archives, full_history, layout, with_content=True)
-    wanted = members.where(F.col("wanted") | F.col("member_name").isNull())
     inflate = partial(
         unzip.inflate_batches, headers_only=headers_only, chunk_characters=chunk_characters
     )
-    by_member = spread(wanted, "file_path", "member_name")
-    chunks = by_member.mapInArrow(inflate, from_arrow_schema(unzip.CHUNKS))
+    chunks = members.mapInArrow(inflate, from_arrow_schema(unzip.CHUNKS))
     names = F.transform(split_fields("header_record"), lambda name: F.coalesce(name, F.lit("")))
     return with_computed(_named(chunks, layout), header=F.coalesce(names, F.array()))
 

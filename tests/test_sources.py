@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sitewarden.sources import archives, filesystem, unzip
+from sitewarden.sources import filesystem, unzip
 from sitewarden.sources.archives import (
     count_records,
+    read_chunks,
     read_headers,
     read_records,
     rejected_records,
@@ -145,8 +146,25 @@ def test_the_members_of_one_archive_are_inflated_by_several_tasks(table):
     content = zipped({f"enf_inspection{shard}.csv": "activity_nr\n1\n" for shard in range(20)})
     file = {"file_path": "enf_inspection_20200301.csv.zip", "file_bytes": content}
     snapshots = name_snapshots(table("landed_archives", file))
-    chunks = archives._inflated(snapshots, True, ArchiveLayout())
+    chunks = read_chunks(snapshots, True)
     assert len(set(rows_of(chunks.select(F.spark_partition_id())))) > 4
+    assert read_chunks(snapshots, True, bytes_per_task=1).rdd.getNumPartitions() == 20
+
+
+def test_only_the_chunks_of_large_members_are_dealt_out_again(table, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    sizes = {f"enf_inspection{shard}.csv": 90 if shard else 5000 for shard in range(9)}
+    content = zipped({name: "activity_nr\n" + "1\n" * size for name, size in sizes.items()})
+    file = {"file_path": "enf_inspection_20200301.csv.zip", "file_bytes": content}
+    chunks = read_chunks(name_snapshots(table("landed_archives", file)), True, chunk_characters=100)
+    members = (
+        chunks.withColumn("task", F.spark_partition_id())
+        .where("is_data")
+        .groupBy("member_name")
+        .agg(F.sum(F.size("records")), F.count("*") > 1, F.count_distinct("task"))
+    )
+    expected = [(name, size, True, 1 if size == 90 else 8) for name, size in sizes.items()]
+    assert rows_of(members) == expected
 
 
 def test_failing_storage_is_not_mistaken_for_damage(monkeypatch):

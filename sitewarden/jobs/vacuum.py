@@ -16,10 +16,12 @@ from sitewarden.sources.commits import COMMIT, AppendTable
 from sitewarden.sources.consolidated import (
     CARRIED,
     LOAD_LOG,
+    LOGGED_IN,
     SOURCE,
     ConsolidatedTables,
     dataset_table,
     load_log,
+    load_summary,
     quarantine_table,
 )
 from sitewarden.sources.filesystem import Cleanup, remove_own
@@ -27,14 +29,26 @@ from sitewarden.workspace import run_together, staging_area
 
 logger = logging.getLogger(__name__)
 
+# The log is summarised when readers would have to open this many of its commits.
+SUMMARISE_AT = 8
 
-def vacuum(spark: SparkSession, output_dir: str, min_live_share: float = 1.0) -> Cleanup:
+
+def vacuum(
+    spark: SparkSession,
+    output_dir: str,
+    min_live_share: float = 1.0,
+    summarise_at: int = SUMMARISE_AT,
+) -> Cleanup:
     """Clear away the commits that the load log proves superseded. No table's rows change.
 
     If under ``min_live_share`` of a commit's rows are still held, those move to a new commit. Like
     a load, the move counts only once it is logged, and nothing is removed before that. The commit
     of a run that failed is not in the log, so it neither supersedes anything nor is touched.
+
+    After ``summarise_at`` commits the log gets a new summary. The log itself is never shortened.
     """
+    if not 0 <= min_live_share <= 1 or summarise_at < 1:
+        raise ValueError("min_live_share must be from 0 to 1, and summarise_at positive")
     tables = ConsolidatedTables(spark, output_dir)
     if len(tables.commits) > 1:
         sparse = tables.usage().where(F.col("rows_held") < min_live_share * F.col("rows_written"))
@@ -42,6 +56,10 @@ def vacuum(spark: SparkSession, output_dir: str, min_live_share: float = 1.0) ->
             survivors = lookup_join(tables.holdings(), sparse, ["dataset", COMMIT], "left_semi")
             _carry_over(stage(survivors), output_dir)
         tables = ConsolidatedTables(spark, output_dir)
+    if len(tables.recent_commits) >= summarise_at:
+        entries = tables.needed_entries().withColumnRenamed(COMMIT, LOGGED_IN)
+        load_summary(spark, output_dir).append(entries.hint("rebalance"), tables.commits[-1])
+        tables = ConsolidatedTables(spark, output_dir)
     return remove_own(spark, tables.superseded_folders())
 
 

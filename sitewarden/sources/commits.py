@@ -53,8 +53,9 @@ class AppendTable:
         return next(repeated, self._folder(commit, 0))
 
     def all_folders(self, commits: Iterable[int]) -> list[str]:
-        """The folders of every attempt at these commits."""
-        return [folder for commit in commits for folder in self._attempts(commit)]
+        """The folders of every attempt at these commits, from one listing however many they are."""
+        wanted = set(commits)
+        return [folder for commit, folder in self._begun() if commit in wanted]
 
     def append(
         self, rows: DataFrame, commit: int | None = None, partition_by: Sequence[str] = ()
@@ -84,13 +85,16 @@ class AppendTable:
 
     def _newest_first(self, after: int = -1) -> Iterator[int]:
         """One listing names all commits, but telling whether one is finished takes a request."""
-        names = filesystem.names_in(self.spark, self.path)
-        begun = [(int(name[1]), name[0]) for name in map(_COMMIT_FOLDER.fullmatch, names) if name]
-        for commit, attempts in groupby(sorted(begun, reverse=True), lambda each: each[0]):
-            folders = (f"{self.path}/{name}" for _, name in attempts)
-            if commit > after and any(map(self._is_finished, folders)):
+        for commit, attempts in groupby(reversed(self._begun()), lambda each: each[0]):
+            if commit > after and any(self._is_finished(folder) for _, folder in attempts):
                 yield commit
 
+    def _begun(self) -> list[tuple[int, str]]:
+        """The number and folder of every attempt, oldest first."""
+        names = map(_COMMIT_FOLDER.fullmatch, filesystem.names_in(self.spark, self.path))
+        begun = [(int(name[1]), f"{self.path}/{name[0]}") for name in names if name]
+        return sorted(begun, key=lambda each: (each[0], len(each[1])))
+
     def _folder(self, commit: int, attempt: int) -> str:
         return f"{self.path}/{COMMIT}={'0' * attempt}{commit}"
 

@@ -3,13 +3,16 @@
 An output folder holds ``tables/<dataset>``, ``quarantine`` and ``load_log``. A run adds one commit
 to each and writes the log last. Readers take each office's rows from the commit that the log names
 for it, so a run takes effect in all seven tables at once, or not at all.
+
+The log is kept for ever. Readers start from the last ``load_summary`` of it, if there is one, so
+opening the tables costs no more after years than after a week.
 """
 
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from sitewarden.functions.common import or_zero
 from sitewarden.operators.joins import lookup_join
@@ -21,6 +24,9 @@ from sitewarden.sources.commits import COMMIT, AppendTable
 # The status in the log of a snapshot that was loaded earlier, and has only moved to this commit.
 CARRIED = "carried"
 
+# In a summary, the commit of the log that an entry comes from.
+LOGGED_IN = "logged_in"
+
 SOURCE = ["folder", "dataset"]
 ORIGIN = schema_of(folder=TEXT, snapshot_date=DATE, shard=INT)
 LOAD_LOG = schema_of(
@@ -50,15 +56,27 @@ def load_log(spark: SparkSession, output_dir: str) -> AppendTable:
     return AppendTable(spark, f"{output_dir}/load_log", LOAD_LOG)
 
 
+def load_summary(spark: SparkSession, output_dir: str) -> AppendTable:
+    """Each of its commits stands for the whole log up to the commit of the same number."""
+    schema = StructType([*LOAD_LOG, StructField(LOGGED_IN, BIGINT)])
+    return AppendTable(spark, f"{output_dir}/load_summary", schema)
+
+
 class ConsolidatedTables:
     """An output folder of :func:`consolidate`, as the last run before it was opened left it."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        log = load_log(spark, output_dir)
-        self.commits = log.commits()
-        self.log = log.read_commits(self.commits)
+        log, summary = load_log(spark, output_dir), load_summary(spark, output_dir)
+        self.summarised = max(summary.last_commits(), default=0)
+        self.recent_commits = log.commits(after=self.summarised)
+        # A run takes the number after the last finished one, so the numbers have no gaps.
+        self.commits = [*range(1, self.summarised + 1), *self.recent_commits]
+        self.log = log.read_commits(self.recent_commits)
+        if self.summarised:
+            earlier = summary.read_commits([self.summarised]).drop(COMMIT)
+            self.log = self.log.unionByName(earlier.withColumnRenamed(LOGGED_IN, COMMIT))
 
     def read(self, dataset: str) -> DataFrame:
         """One dataset's rows: for each office, those of the last snapshot that loaded."""
@@ -86,12 +104,22 @@ class ConsolidatedTables:
         return latest(self.log.where(F.col("status").isin("loaded", CARRIED)), SOURCE, COMMIT)
 
     def usage(self) -> DataFrame:
-        """Per dataset and commit, by the log alone: its ``rows_written`` and its ``rows_held``."""
+        """Per dataset and live commit, by the log alone: ``rows_written`` and ``rows_held``."""
         written, held = (
             entries.groupBy("dataset", COMMIT).agg(F.sum("rows_loaded").alias(name))
             for entries, name in ((self.log, "rows_written"), (self.holdings(), "rows_held"))
         )
-        return written.join(held, ["dataset", COMMIT], "left").fillna(0)
+        return written.join(held, ["dataset", COMMIT])
+
+    def needed_entries(self) -> DataFrame:
+        """The entries of the log on which any answer here depends, now or after later runs.
+
+        These are each source's last one of every status, and all those of a commit that is live
+        in their dataset. So their number grows with the offices, and not with the nights.
+        """
+        last = latest(self.log, [*SOURCE, "status"], COMMIT)
+        live = self.holdings().select("dataset", COMMIT).distinct()
+        return last.union(lookup_join(self.log, live, live.columns, "left_semi")).distinct()
 
     def quarantine(self) -> DataFrame:
         """The bad records of the snapshots that are now held."""
@@ -104,7 +132,8 @@ class ConsolidatedTables:
         sizes = reduce(DataFrame.union, keys).groupBy(*SOURCE).agg(F.count("*").alias("rows_held"))
         loads = latest(self.log.where(F.col("status") == "loaded"), SOURCE, COMMIT)
         moves = self.log.where(F.col("status") == CARRIED).agg(F.collect_set(COMMIT)).scalar()
-        last_run = F.array_max(F.array_except(F.lit(self.commits).cast("array<long>"), moves))
+        commits = F.sequence(F.lit(0), F.lit(max(self.commits, default=0)).cast(BIGINT))
+        last_run = F.array_max(F.array_except(commits, moves))
         status = (
             F.when(F.col(COMMIT).isNull(), "absent")
             .when(F.col(COMMIT) == last_run, "refreshed")
@@ -126,12 +155,14 @@ class ConsolidatedTables:
         return every.groupBy(*SOURCE).agg(F.count("*").alias("rows_stored"))
 
     def superseded_folders(self) -> list[str]:
-        """The folders of logged commits in which the log holds nothing any more."""
+        """The folders of logged commits that hold nothing any more, and of earlier summaries."""
         live = [
             (dataset_table(self.spark, self.output_dir, dataset), commits)
             for dataset, commits in self._live_commits.items()
         ]
         live.append((quarantine_table(self.spark, self.output_dir), self._live_anywhere))
+        in_use = [self.summarised, *self.recent_commits]
+        live.append((load_summary(self.spark, self.output_dir), in_use))
         return [
             folder
             for table, commits in live

@@ -1,19 +1,23 @@
 """Editions, merged segments and the vacuum: what readers find, and what is ever removed."""
 
+import random
 import shutil
 from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sitewarden.jobs.consolidation import consolidate
 from sitewarden.jobs.location_store import MAINTAIN_AT, add_locations, maintain_locations
-from sitewarden.jobs.vacuum import vacuum
+from sitewarden.jobs.vacuum import SUMMARISE_AT, vacuum
 from sitewarden.schemas import BIGINT, schema_of
 from sitewarden.sources import filesystem
 from sitewarden.sources.commits import AppendTable
-from sitewarden.sources.consolidated import ConsolidatedTables
+from sitewarden.sources.consolidated import LOAD_LOG, ConsolidatedTables
 from sitewarden.sources.csv_files import publish_csv, read_csv
 from sitewarden.sources.editions import Export
 from sitewarden.sources.segments import SegmentedTable
@@ -159,3 +163,68 @@ def test_a_vacuum_leaves_one_copy_and_a_stale_office_its_rows(spark, table, tmp_
     removed, left = vacuum(spark, str(copy), min_live_share=0.5)
     assert removed == []
     assert [Path(folder).name for folder in left if "/accident/" in folder] == ["commit=2"]
+
+
+def log_nights(folder, commits):
+    """Made-up entries of a load log: office `n` loads less often the higher its number is."""
+    for commit in commits:
+        chance, entries = random.Random(commit), []
+        for office in range(6):
+            loads = chance.random() < 1 - office / 5
+            status = "loaded" if loads else chance.choice(["missing", "unreadable"])
+            rows = chance.randrange(3) if loads else 0
+            entries.append([f"{office}", "accident", status, date.fromordinal(737_000 + commit)])
+            entries[-1] += [1, rows, 0]
+        named = [dict(zip(LOAD_LOG.names, entry, strict=True)) for entry in entries]
+        path = folder / "load_log" / f"commit={commit}"
+        path.mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(LOAD_LOG)), path / "0.parquet")
+        (path / "_SUCCESS").touch()
+        (folder / "tables" / "accident" / path.name).mkdir(parents=True)
+
+
+def test_a_summary_answers_like_the_whole_log_from_a_few_files(spark, tmp_path, monkeypatch):
+    summarised, whole = tmp_path / "summarised", tmp_path / "whole"
+    summarise = partial(vacuum, spark, str(summarised), min_live_share=0)
+
+    def answers(folder):
+        tables = ConsolidatedTables(spark, str(folder))
+        frames = tables.holdings(), tables.usage(), tables.freshness()
+        superseded = [Path(each).relative_to(folder) for each in tables.superseded_folders()]
+        return tables.commits, superseded, *map(rows_of, frames)
+
+    log_nights(whole, range(1, 64))
+    log_nights(summarised, range(1, 31))
+    with stopping_at(filesystem, "write_marked"):
+        summarise()
+    assert summarise().removed == []
+    log_nights(summarised, range(31, 61))
+    assert summarise().removed == [f"{summarised}/load_summary/commit=30"]
+    log_nights(summarised, range(61, 64))
+    assert summarise().removed == []
+    assert answers(summarised) == answers(whole)
+    assert len(list((summarised / "load_log").iterdir())) == 63
+
+    probed, exists = [], filesystem.exists
+    monkeypatch.setattr(filesystem, "exists", lambda *at: probed.append(at) or exists(*at))
+    tables = ConsolidatedTables(spark, str(summarised))
+    assert len(tables.superseded_folders()) > 50
+    assert len(tables.log.inputFiles()) == 4
+    assert len(probed) < 2 * SUMMARISE_AT
+
+
+def test_carried_rows_and_freshness_survive_a_summary(spark, table, tmp_path):
+    files = table(
+        "landed_archives",
+        snapshot("stale", "accident", 1, "summary_nr\n1\nbad\n"),
+        *[snapshot("fresh", "accident", day, f"summary_nr\n{day}\n") for day in (1, 4)],
+    )
+    for day in (1, 4):
+        consolidate(files, str(tmp_path), date(2020, 3, day))
+        assert vacuum(spark, str(tmp_path), summarise_at=1).left == []
+    tables = ConsolidatedTables(spark, str(tmp_path))
+    assert (tables.commits, tables.recent_commits) == ([1, 2, 3], [])
+    assert rows_of(tables.read("accident"), "folder", "summary_nr") == [("fresh", 4), ("stale", 1)]
+    assert rows_of(tables.quarantine(), "bad_value") == [("bad",)]
+    statuses = rows_of(tables.freshness().where("dataset = 'accident'"), "folder", "status")
+    assert statuses == [("fresh", "refreshed"), ("stale", "stale")]

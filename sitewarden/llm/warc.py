@@ -164,6 +164,10 @@ def read_archives(
     records are all returned, fields that a record lacks are null, and an empty file or folder gives
     no rows.
 
+    A member may hold many records, as in a file that was compressed whole. If some are unsound, the
+    others are found by their version lines, and the member is logged as a gap as well. Of a member
+    that the file cuts off, the records before the cut are kept. A wrong checksum loses all of them.
+
     The same search lets a task start anywhere. A file of over ``range_bytes`` is read by one task
     for each such range, which opens it through PyArrow. No result depends on the ranges.
     """
@@ -188,24 +192,27 @@ def read_archives(
 
 
 def _without_overlaps(entries: DataFrame) -> DataFrame:
-    """Drop what a task found within a record from an earlier range, such as an archived archive."""
+    """Drop what a task found within a record from an earlier range, such as an archived archive.
+
+    Whatever of it juts out behind that record becomes a gap.
+    """
     earlier = Window.partitionBy("file").orderBy("range_start")
     covered = F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     reaches = entries.groupBy("file", "range_start").agg(F.max("stop").alias("stop"))
     reaches = materialize_as_table(reaches.select("file", "range_start", covered.alias("covered")))
     start = F.greatest("start", "covered")
-    stands = F.when(F.col("reason").isNull(), start == F.col("start"))
+    reason = F.coalesce("reason", F.when(start > F.col("start"), "no_record"))
     return (
         lookup_join(entries, reaches, ["file", "range_start"])
-        .where(stands.otherwise(start < F.col("stop")))
-        .withColumn("start", start)
+        .where(start < F.col("stop"))
+        .withColumns({"start": start, "reason": reason})
         .drop("covered")
     )
 
 
 def _merge_touching(gaps: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("file").orderBy("start")
-    apart = ~F.col("start").eqNullSafe(F.lag("stop").over(in_order))
+    apart = F.col("start") > F.lag("stop", default=-1).over(in_order)
     return (
         gaps.withColumn("first", F.when(apart, F.struct("start", "reason")))
         .withColumn("first", F.last("first", ignorenulls=True).over(in_order))

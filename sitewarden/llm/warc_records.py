@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import filterfalse, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _STEP = 1 << 13
 _READ_AHEAD = 1 << 22
 
+# So many of the last bytes that a decoder takes may belong to whatever follows a broken member.
+_DOUBTFUL_BYTES = 8
+
 
 class Record(NamedTuple):
     """A sound record in the bytes from ``start`` to ``stop``. Field names are in lower case."""
@@ -32,7 +36,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that hold no sound record, and the check that failed at their start."""
+    """Bytes in which something is lost, and the first check that failed there."""
 
     start: int
     stop: int
@@ -43,6 +47,14 @@ class _Unsound(Exception):
     """A check has failed; the argument names it."""
 
 
+class _Found(NamedTuple):
+    """The sound ``records`` at some place, where to go on, and the ``loss`` among or after them."""
+
+    following: int
+    records: list[Record]
+    loss: Gap | None = None
+
+
 def sha1_base32(data: bytes) -> str:
     """A digest as WARC files state it, without the label."""
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -63,12 +75,13 @@ def gzip_member(data: bytes, level: int = 4) -> bytes:
 class Scanner:
     """Reads the records of a file, compressed or not, and goes on behind any damage.
 
-    It holds a few megabytes and one record at a time. An error of the storage is raised, for it
-    says nothing about the bytes.
+    It holds a few megabytes and one record or member at a time. An error of the storage is raised,
+    for it says nothing about the bytes. A file that is ``inflated`` has no members of its own.
     """
 
-    def __init__(self, file: pa.NativeFile, max_record_bytes: int):
+    def __init__(self, file: pa.NativeFile, max_record_bytes: int, inflated: bool = False):
         self._file, self._size, self._limit = file, file.size(), max_record_bytes
+        self._inflated = inflated
         self._buffer, self._buffered_at = b"", 0
 
     def scan(self, start: int, stop: int) -> Iterator[Record | Gap]:
@@ -76,34 +89,49 @@ class Scanner:
         position, gap = start, None
         while position < stop:
             try:
-                following, records = self._records_at(position)
+                following, records, loss = self._records_at(position)
             except _Unsound as failed:
                 following = self._next_candidate(position + 1, stop)
                 gap = gap._replace(stop=following) if gap else Gap(position, following, str(failed))
             else:
                 yield from filter(None, [gap, *records])
-                gap = None
+                gap = loss
             position = following
         if gap:
             yield gap
 
-    def _records_at(self, start: int) -> tuple[int, list[Record]]:
-        if self._read(start, len(_MEMBER_START)) != _MEMBER_START:
+    def _records_at(self, start: int) -> _Found:
+        if self._inflated or self._read(start, len(_MEMBER_START)) != _MEMBER_START:
             record = self._plain_record(start)
-            return record.stop, [record]
+            return _Found(record.stop, [record])
         stop, content = self._inflate(start)
-        inner, position, records = Scanner(pa.BufferReader(content), self._limit), 0, []
-        while position < len(content):
-            record = inner._plain_record(position)
-            records.append(Record(start, stop, record.fields, record.payload))
-            position = record.stop
-        return stop, records
-
-    def _inflate(self, position: int) -> tuple[int, bytearray]:
+        inner = Scanner(pa.BufferReader(content), self._limit, inflated=True).scan(0, len(content))
+        if stop is None:
+            return self._before_the_cut(start, inner)
+        entries = [entry._replace(start=start, stop=stop) for entry in inner]
+        loss = next(filterfalse(_is_record, entries), None)
+        return _Found(stop, list(filter(_is_record, entries)), loss)
+
+    def _before_the_cut(self, start: int, inner: Iterator[Record | Gap]) -> _Found:
+        """The first records of a member without an end. Later bytes may not be its own."""
+        records = list(takewhile(_is_record, inner))
+        if not records:
+            raise _Unsound("cut_off")
+        inflater, stop, wanted = zlib.decompressobj(_GZIP), start, records[-1].stop - 1
+        while wanted:
+            data = self._read(stop, _STEP)
+            wanted -= len(inflater.decompress(data, wanted))
+            stop += len(data) - len(inflater.unconsumed_tail)
+        stop -= _DOUBTFUL_BYTES
+        placed = [record._replace(start=start, stop=stop) for record in records]
+        return _Found(stop + 1, placed, Gap(stop, stop + 1, "cut_off"))
+
+    def _inflate(self, position: int) -> tuple[int | None, bytearray]:
+        """Where a member ends, or None if the file ends first, and its content."""
         inflater, content = zlib.decompressobj(_GZIP), bytearray()
         while not inflater.eof:
             if not (data := self._read(position, _STEP)):
-                raise _Unsound("cut_off")
+                return None, content
             position += len(data)
             try:
                 content += inflater.decompress(data)
@@ -162,6 +190,10 @@ class Scanner:
         return self._buffer[start - self._buffered_at : start - self._buffered_at + size]
 
 
+def _is_record(entry: Record | Gap) -> bool:
+    return isinstance(entry, Record)
+
+
 def _check_digest(data: bytes, stated: str | None) -> None:
     """A digest may be in base 32 or 16. One that is absent or of an unknown kind says nothing."""
     algorithm, _, value = (stated or "").lower().partition(":")

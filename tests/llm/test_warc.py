@@ -3,6 +3,7 @@
 import gzip
 import itertools
 import random
+import zlib
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -110,6 +111,45 @@ def test_no_changed_or_missing_byte_costs_another_record_or_alters_a_payload(pac
             assert [0, *(e.stop for e in found)] == [*(e.start for e in found), len(data)]
 
 
+def page_ids(entries):
+    return [int(entry.fields["page-id"]) for entry in entries if isinstance(entry, Record)]
+
+
+def test_a_bad_record_costs_no_other_of_its_member():
+    member = gzip_member(record(1) + record(9, b"abc").replace(b"abc", b"abd") + record(2))
+    found = scan(member + gzip_member(record(3)))
+    assert page_ids(found) == [1, 2, 3]
+    assert [e for e in found if isinstance(e, Gap)] == [Gap(0, len(member), "bad_digest")]
+    twice = gzip_member(member)
+    assert scan(twice) == [Gap(0, len(twice), "no_record")]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_anywhere_in_a_member_keeps_each_record_before_it_once(level):
+    records = [record(number) for number in range(4)]
+    member, ends = gzip_member(b"".join(records), level), [*itertools.accumulate(map(len, records))]
+    for size in range(3, len(member)):
+        *found, gap = scan(member[:size])
+        legible = len(zlib.decompressobj(31).decompress(member[:size]))
+        assert page_ids(found) == [number for number, end in enumerate(ends) if end <= legible]
+        assert gap == Gap(found[-1].stop if found else 0, size, "cut_off")
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_members_of_many_records_give_the_same_in_ranges(spark, tmp_path, level):
+    flawed = gzip_member(b"junk".join(map(record, range(60))), level)
+    cut = gzip_member(b"".join(map(record, range(60, 121))), level)[:-40]
+    (tmp_path / "whole.warc.gz").write_bytes(flawed + cut)
+    whole, ranged = (read_archives(spark, str(tmp_path), size) for size in (1 << 20, 7001))
+    assert rows_of(whole.records, "page_id") == list(zip(range(120)))
+    assert rows_of(whole.gaps, "stop", "reason") == [
+        (len(flawed), "no_record"),
+        (len(flawed + cut), "cut_off"),
+    ]
+    assert rows_of(ranged.records) == rows_of(whole.records)
+    assert rows_of(ranged.gaps) == rows_of(whole.gaps)
+
+
 def test_records_of_other_writers_are_read():
     folded = (
         b"WARC/1.0\r\nwarc-type:response\r\nWARC-Record-ID: <a>\r\nWARC-Date: 2020\r\n"

@@ -6,14 +6,16 @@ records at quoted line breaks. The options here give RFC 4180 files instead.
 
 import logging
 import uuid
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitewarden.sources import filesystem
-from sitewarden.sources.csv_ranges import read_in_ranges, split_bytes
+from sitewarden.sources.csv_ranges import files_by_header, read_in_ranges, split_bytes
 from sitewarden.sources.editions import Export
+from sitewarden.workspace import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -60,17 +62,30 @@ def read_csv(
         # Blanks are always null; a marker that no value equals stops "" from being null too.
         options["nullValue"] = uuid.uuid4().hex
     if _needs_ranges(spark, files) if in_ranges is None else in_ranges:
-        return read_in_ranges(spark, files, schema, options)
+        return read_in_ranges(spark, [files], schema, options)
     return spark.read.schema(schema).options(**options).csv(files)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files from elsewhere, whose columns may stand in any order that they all share.
+    """Read CSV files from elsewhere, each of which may have its own columns in its own order.
 
-    Columns that ``schema`` names take its types, and all others stay text.
+    Columns that ``schema`` names take its types, and all others stay text. One that only some files
+    have is null in the rows of the rest. Files with the same header are read together, and if
+    headers differ, each must be a single line.
     """
-    as_text = spark.read.options(**_READING).csv(Export(spark, path).current()).schema
-    rows = read_csv(spark, path, as_text)
+
+    def read_alike(files: list[str]) -> DataFrame:
+        header = spark.read.options(**_DIALECT).csv(files[0]).schema
+        return read_in_ranges(spark, files, header, _READING)
+
+    current = Export(spark, path).current()
+    several = len(spark.read.text(current).inputFiles()) > 1
+    groups = files_by_header(spark, current) if several else []
+    if len(groups) > 1:
+        parts = run_together(spark, [partial(read_alike, files) for files in groups])
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    else:
+        rows = read_csv(spark, current, spark.read.options(**_READING).csv(current).schema)
     present = [column for column in schema if column.name in rows.columns]
     return rows.withColumns({each.name: rows[each.name].cast(each.dataType) for each in present})
 

@@ -10,10 +10,12 @@ an unquoted one therefore does not upset the parity.
 """
 
 import itertools
+import re
 import sys
 from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,13 @@ from sitewarden.workspace import session_folder
 # Tasks get this module with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A record is joined in one task. A longer one is an error, and most likely a quote left open.
+LONGEST_RECORD = 512 << 20
+
 _QUOTED = '"(?:[^"]++|"")*+'
 _ENDS_WITHIN_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _SMALLEST_RANGE = 1 << 16
+_WHOLE_FILE = 1 << 42
 
 # A whole record has no ``part_of``; for a fragment it is the range in which its record began.
 _PIECES = pa.schema([("record", pa.binary()), ("part_of", pa.int64()), ("range_nr", pa.int64())])
@@ -53,9 +59,28 @@ def split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Patterns for the files that are not blank, grouped by their first line and in order of name.
+
+    A task for each file reads no more than its beginning.
+    """
+    reader = _with_fixed_splits(spark, _WHOLE_FILE)
+    reader.conf.set("spark.sql.files.openCostInBytes", _WHOLE_FILE)
+    line = F.btrim("value", F.lit("\ufeff\r")).alias("line")
+    lines = reader.read.text(path, lineSep="\n").select("_metadata.file_path", line)
+    groups = {}
+    for file, header in sorted(lines.where("line != ''").mapInArrow(_head, lines.schema).collect()):
+        groups.setdefault(header, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+    return list(groups.values())
+
+
+def _head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[:1] for batch in itertools.islice(batches, 1))
+
+
 def read_in_ranges(
     spark: SparkSession,
-    path: str,
+    paths: list[str],
     schema: StructType,
     options: Mapping[str, object],
     range_bytes: int | None = None,
@@ -66,11 +91,12 @@ def read_in_ranges(
     default the ranges are as large as Spark's own splits. The files are parsed at once and kept as
     Parquet until the application ends, so later scans can skip columns and rows.
     """
-    share = filesystem.size_of(spark, path) // spark.sparkContext.defaultParallelism
+    size = sum(filesystem.size_of(spark, path) for path in paths)
+    share = size // spark.sparkContext.defaultParallelism
     reader = _with_fixed_splits(
         spark, range_bytes or min(split_bytes(spark), max(share, _SMALLEST_RANGE))
     )
-    lines = _lines(reader, path)
+    lines = _lines(reader, paths)
     ranges = spark.sparkContext.broadcast(_chained_ranges(lines))
     pieces = lines.mapInArrow(lambda rows: _pieces(ranges.value, rows), from_arrow_schema(_PIECES))
     parsed = partial(_parsed, types=[column.dataType for column in schema], options=options)
@@ -93,11 +119,11 @@ def _with_fixed_splits(spark: SparkSession, range_bytes: int) -> SparkSession:
     return session
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each line, and if it ends within quotes when it ``opens`` a record or ``stays`` in one."""
     line = F.col("value")
     has_quote = line.contains('"')
-    return spark.read.text(path, lineSep="\n").select(
+    return spark.read.text(paths, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         line.cast("binary").alias("line"),
@@ -119,11 +145,15 @@ def _chained_ranges(lines: DataFrame) -> dict[tuple[int, int], _Range]:
         .agg(settled.alias("settled"), flips.alias("flips"), F.bool_and(stays).alias("unclosed"))
         .select("file", "start", "settled.opens", F.size(later_flips) % 2 == 1, "unclosed")
     )
-    ranges, within_quotes, continues = {}, False, None
+    ranges, open_since, within_quotes, continues = {}, {}, False, None
     for number, (file, start, settles, is_odd, unclosed) in enumerate(sorted(summaries.collect())):
         if start == 0:
             within_quotes, continues = False, -1 - number
         ranges[file, start] = _Range(number, within_quotes, continues)
+        if within_quotes and start - open_since.setdefault(continues, start) > LONGEST_RECORD:
+            raise ValueError(
+                f"a CSV field that is open at byte {open_since[continues]} is not closed by {start}"
+            )
         if not (within_quotes and unclosed):
             within_quotes = (within_quotes if settles is None else settles) != is_odd
             continues = number if within_quotes else None

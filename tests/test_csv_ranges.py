@@ -11,7 +11,7 @@ import pytest
 
 from sitewarden.schemas import INT, TEXT, schema_of
 from sitewarden.sources import csv_files, csv_ranges
-from sitewarden.sources.csv_files import read_csv, write_csv
+from sitewarden.sources.csv_files import read_csv, read_csv_by_name, write_csv
 from sitewarden.sources.tables import read_checked
 from tests.support import assert_same_rows, rows_of
 
@@ -105,3 +105,34 @@ def test_an_export_of_small_files_is_left_to_spark(spark, configure, tmp_path, m
     configure({SPLIT: 10})
     monkeypatch.setattr(csv_files, "read_in_ranges", Mock(side_effect=AssertionError))
     assert read_csv(spark, str(tmp_path), rows.schema).count() == 4
+
+
+def test_files_with_different_headers_are_aligned_by_name(spark, configure, tmp_path):
+    many = [(number, f"line\nbreak {number}") for number in range(30_000)]
+    contents = {
+        "0.csv": as_csv(["number", "text"], many),
+        "1 [old] 100%.csv": "\ufeff" + as_csv(["TEXT", "number"], [("swapped", -1)]),
+        "2.csv": "\n" + as_csv(["a.b", "number"], [("007", -2)], lineterminator="\n"),
+        "3.csv": as_csv(["number", "text"], [(-3, "again")]),
+        "4.csv": "text",
+        "5.csv": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    configure({SPLIT: 100_000})
+    found = read_csv_by_name(spark, str(tmp_path), SCHEMA)
+    assert found.dtypes == [("number", "int"), ("text", "string"), ("a.b", "string")]
+    others = [(-1, "swapped", None), (-2, None, "007"), (-3, "again", None)]
+    assert_same_rows(found, [(*row, None) for row in many] + others)
+
+
+def test_an_unclosed_quote_does_not_pull_the_rest_of_a_file_into_one_task(
+    spark, configure, tmp_path, monkeypatch
+):
+    (tmp_path / "a.csv").write_text('number,text,more\n1,"never closed,b\n' + "2,a,b\n" * 500)
+    (tmp_path / "b.csv").write_text("number,text,more\n" + ('1,"' + "a\n" * 400 + '",b\n') * 5)
+    configure({SPLIT: 256})
+    monkeypatch.setattr(csv_ranges, "LONGEST_RECORD", 1000)
+    assert read_csv(spark, str(tmp_path / "b.csv"), SCHEMA).count() == 5
+    with pytest.raises(ValueError, match="open at byte 256 "):
+        read_csv(spark, str(tmp_path), SCHEMA)

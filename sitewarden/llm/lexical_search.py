@@ -6,7 +6,9 @@ impact serves a whole run and every query. The first run of each term bounds the
 A query visits strata from the highest bound down, until a bound cannot reach its results.
 
 The index is cut into segments of bounded size, each with slices of many strata. So neither a
-frequent term nor a crowded stratum is ever in one task.
+frequent term nor a crowded stratum is ever in one task. Segments are searched in waves that grow
+geometrically. Each starts from the scores that the earlier ones have reached, so that in a large
+index most segments visit few strata and offer no document.
 """
 
 import heapq
@@ -27,7 +29,7 @@ from sitewarden.llm.corpus import text_or_empty
 from sitewarden.llm.tasks import Columns, add_columns, map_batches, map_groups, over_tasks
 from sitewarden.llm.words import Words
 from sitewarden.operators.joins import lookup_join
-from sitewarden.workspace import materialize_as_table, materialize_measuring, staging_area
+from sitewarden.workspace import Stage, materialize_as_table, materialize_measuring, staging_area
 
 # ASCII letters and digits, and everything beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -36,6 +38,7 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOLDING = bytes(byte if re.match(TERM, chr(byte)) else 32 for byte in range(256)).lower()
 _SLICES_PER_SEGMENT = 8
 _SEGMENTS_PER_TASK = 8
+_WAVE_GROWTH = 16
 _RUN = np.dtype([("stratum", "<u4"), ("tf", "<u4"), ("size", "<u4")])
 _PLACE = np.dtype("<u4")
 _INDEX = (
@@ -86,6 +89,7 @@ def search(
     top: int = 10,
     saturation: int = 8,
     block_terms: int = 500_000,
+    first_wave: int | None = None,
 ) -> DataFrame:
     """The ``top`` documents for each query: ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
@@ -96,10 +100,13 @@ def search(
 
     Rows with the same ``item_id``, null included, are one query with all their terms. A null or
     empty text finds nothing, a long one is used whole, and other columns are ignored. Queries are
-    broadcast in blocks of about ``block_terms`` terms, and each block searches the whole index.
+    broadcast in blocks of about ``block_terms`` terms, and each block searches the whole index,
+    beginning with ``first_wave`` segments, by default two a core. No result depends on either.
     """
-    if top < 1 or saturation < 0:
-        raise ValueError("top must be positive, and saturation not negative")
+    if first_wave is None:
+        first_wave = 2 * index.sparkSession.sparkContext.defaultParallelism
+    if min(top, first_wave) < 1 or saturation < 0:
+        raise ValueError("top and first_wave must be positive, and saturation not negative")
     folded = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
     terms = F.array_append(F.regexp_extract_all(folded, F.lit(TERM), 0), "")
     asked = queries.select("item_id", F.explode(terms).alias("term")).distinct()
@@ -117,28 +124,49 @@ def search(
 
         blocks = size // block_terms + 1
         own_block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-        search_block = partial(_search_block, postings, segments, top, saturation)
-        found = [stage(search_block(weighted.where(own_block == each))) for each in range(blocks)]
+        waves = _in_waves(postings, segments, first_wave)
+        search_block = partial(_search_block, waves, top, saturation, stage)
+        found = [search_block(weighted.where(own_block == each)) for each in range(blocks)]
         return materialize_as_table(reduce(DataFrame.union, found))
 
 
+def _in_waves(postings: DataFrame, segments: int, first_wave: int) -> list[tuple[DataFrame, int]]:
+    """The postings of each wave, with its number of segments. The last takes all that is left."""
+    waves, start, stop = [], 0, first_wave
+    while 2 * stop <= segments:
+        waves.append((postings.where(F.col("segment").between(start, stop - 1)), stop - start))
+        start, stop = stop, stop * _WAVE_GROWTH
+    return [*waves, (postings.where(F.col("segment") >= start), segments - start)]
+
+
 def _search_block(
-    postings: DataFrame, segments: int, top: int, saturation: int, weighted: DataFrame
+    waves: list[tuple[DataFrame, int]], top: int, saturation: int, stage: Stage, weighted: DataFrame
 ) -> DataFrame:
     by_item = weighted.groupBy("item_id").agg(F.collect_list(F.struct("term", "weight")).alias("t"))
     block = by_item.select("item_id", "t.term", "t.weight").toArrow()
-    shared = postings.sparkSession.sparkContext.broadcast(block)
+    broadcast = weighted.sparkSession.sparkContext.broadcast
+    shared = broadcast(block)
     wanted = weighted.select(F.explode(F.array("term", F.lit(""))).alias("term")).distinct()
-    needed = lookup_join(postings, wanted, "term", "left_semi")
-    candidates = map_groups(
-        over_tasks(needed, "segment", segments, _SEGMENTS_PER_TASK),
-        "segment",
-        lambda rows: _Segment(rows, saturation).search_all(shared.value, top),
-        f"item_id {dict(weighted.dtypes)['item_id']}, doc_id long, score long",
-    )
-    best_first = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    ranked = candidates.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= top).select("item_id", "rank", "doc_id", "score")
+
+    def offered(postings: DataFrame, segments: int, reached: dict[int, int]) -> DataFrame:
+        needed, floors = lookup_join(postings, wanted, "term", "left_semi"), broadcast(reached)
+        return map_groups(
+            over_tasks(needed, "segment", segments, _SEGMENTS_PER_TASK),
+            "segment",
+            lambda rows: _Segment(rows, saturation).search_all(shared.value, top, floors.value),
+            f"item long, item_id {dict(weighted.dtypes)['item_id']}, doc_id long, score long",
+        )
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        order = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+        ranked = candidates.withColumn("rank", F.row_number().over(order))
+        return stage(ranked.where(F.col("rank") <= top))
+
+    best = best_of(offered(*waves[0], {}))
+    for wave in waves[1:]:
+        reached = dict(best.where(F.col("rank") == top).select("item", "score").collect())
+        best = best_of(best.drop("rank").union(offered(*wave, reached)))
+    return best.select("item_id", "rank", "doc_id", "score")
 
 
 @dataclass(frozen=True)
@@ -259,20 +287,25 @@ class _Segment:
         damping = saturation * normalisers[self._stratum_starts]
         self._impacts = 1_000_000_000 * tfs // (1000 * tfs + damping[self._strata])
 
-    def search_all(self, queries: pa.Table, top: int) -> Columns:
-        """The ``item_id``, ``doc_id`` and ``score`` of each query's best documents here."""
+    def search_all(self, queries: pa.Table, top: int, floors: dict[int, int]) -> Columns:
+        """Each query's place and ``item_id``, with the ``doc_id`` and ``score`` of its best here.
+
+        ``floors`` has, by place, the least score that a query can still use. One that equals it is
+        offered, because it may win the tie.
+        """
         terms = pc.index_in(pc.list_flatten(queries["term"]), self._terms).fill_null(-1).to_numpy()
         weights = pc.list_flatten(queries["weight"]).to_numpy()
         bounds = bounds_of(pc.list_value_length(queries["term"]).to_numpy())
         found = []
         for item in range(len(queries)):
             own = bounds[item] + np.flatnonzero(terms[bounds[item] : bounds[item + 1]] >= 0)
-            best = self.search(terms[own], weights[own], top)
+            best = self.search(terms[own], weights[own], top, floors.get(item, 1))
             found += [(item, number, score) for score, _, number in best]
         items, numbers, scores = np.array(found, np.int64).reshape(-1, 3).T
-        return queries["item_id"].combine_chunks().take(items), self._doc_ids.take(numbers), scores
+        item_ids = queries["item_id"].combine_chunks().take(items)
+        return items, item_ids, self._doc_ids.take(numbers), scores
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, top: int) -> list[tuple]:
+    def search(self, terms: np.ndarray, weights: np.ndarray, top: int, floor: int = 1) -> list:
         """One query's best documents, each as its score, its standing by id and its number."""
         counts = self._term_bounds[terms + 1] - self._term_bounds[terms]
         own = ranges(self._term_bounds[terms], counts)
@@ -283,7 +316,7 @@ class _Segment:
 
         by_stratum = np.argsort(strata, kind="stable")
         bounds = bounds_of(np.bincount(strata, minlength=len(ceilings)))
-        best, floor = [], 1
+        best = []
         for stratum in np.argsort(-ceilings).tolist():
             if ceilings[stratum] < floor:
                 break
@@ -295,7 +328,7 @@ class _Segment:
                 numbers = places + self._stratum_starts[stratum]
                 entries = np.column_stack([scores[places], -self._id_ranks[numbers], numbers])
                 best = heapq.nlargest(top, best + entries.tolist())
-                floor = best[-1][0] if len(best) == top else 1
+                floor = best[-1][0] if len(best) == top else floor
         return best
 
     def scores(self, stratum: int, own: np.ndarray, gains: np.ndarray) -> np.ndarray:

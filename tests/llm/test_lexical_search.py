@@ -73,6 +73,27 @@ def test_copies_of_one_text_and_of_one_row_are_spread_over_segments(spark, confi
     assert_same_rows(search(index, items(spark, queries)), ranking(docs, queries))
 
 
+def test_later_waves_offer_fewer_documents_and_lose_no_tie(spark, monkeypatch):
+    docs = [(n, prose(20 + n % 30, n)) for n in range(600)]
+    docs += [(1000 + n, "tied " + "filler " * 40) for n in range(60)] + [(2000, "lonely")]
+    queries = [(n, prose(8, 1000 + n)) for n in range(10)] + [(10, "tied"), (None, "lonely")]
+    index = materialize_as_table(build_index(documents(spark, docs), segment_terms=500))
+    offered = []
+
+    def counting(*arguments, original=lexical_search.map_groups):
+        candidates = materialize_as_table(original(*arguments))
+        offered.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr(lexical_search, "map_groups", counting)
+    for first_wave in (1000, 1):
+        found = search(index, items(spark, queries), top=3, first_wave=first_wave)
+        assert_same_rows(found, ranking(docs, queries, top=3))
+    at_once, *in_waves = offered
+    assert len(in_waves) == 3
+    assert sum(in_waves) < at_once / 3
+
+
 def test_strata_whose_bound_is_too_low_are_not_visited(spark):
     docs = [(n, "needle " + "hay " * 10 * n) for n in range(30)]
     rows = build_index(documents(spark, docs)).where("term != 'hay'").orderBy("term").toArrow()

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitewarden.llm.tasks import CHUNK_BYTES, Columns, map_batches, map_chunks
-from sitewarden.llm.warc_records import Gap, Record, Scanner, gzip_member, record_bytes, sha1_base32
+from sitewarden.llm.warc_records import (
+    Gap,
+    Record,
+    Scanner,
+    gzip_member,
+    record_bytes,
+    sha1_base32,
+    stated_digest,
+)
 from sitewarden.operators.joins import lookup_join
 from sitewarden.workspace import materialize_as_table
 
@@ -25,6 +33,7 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
+_PAYLOAD = ("payload_bytes", "payload")
 _ENTRIES = (
     "file string, range_start long, start long, stop long, reason string, record_type string,"
     " record_id string, page_id string, url string, date string, original_id string,"
@@ -132,25 +141,44 @@ class Salvage:
     def pages(self) -> DataFrame:
         """The responses and revisits, each with its whole ``payload`` and ``payload_bytes``.
 
-        A revisit takes them from its response, and that one's ``page_id`` as ``refers_to``. All
-        three are null if the response is lost. Only revisits and their responses are joined.
+        A revisit takes them from its response, and that one's ``page_id`` as ``refers_to``. If the
+        response is lost or not named, another with the payload digest that the revisit states
+        stands in: the one with the smallest id. All three are null if there is none. Only revisits
+        and the responses that they need are joined.
         """
         responses = self.records.where(F.col("record_type") == "response")
-        revisits = self.records.where(F.col("record_type") == "revisit")
+        revisits = self.records.where(F.col("record_type") == "revisit").drop(*_PAYLOAD)
         offered = responses.select(
-            F.col("record_id").alias("original_id"), "page_id", "payload_bytes", "payload"
-        )
-        wanted = materialize_as_table(revisits.select("original_id").distinct())
-        originals = (
-            lookup_join(offered, wanted, "original_id", "left_semi")
-            .groupBy("original_id")
-            .agg(
-                F.min("page_id").alias("refers_to"),
-                *[F.min(name).alias(name) for name in ("payload_bytes", "payload")],
-            )
+            F.col("record_id").alias("original_id"), "payload_digest", "page_id", *_PAYLOAD
         )
-        resolved = lookup_join(revisits.drop("payload_bytes", "payload"), originals, "original_id")
-        return responses.unionByName(resolved, allowMissingColumns=True)
+        found = _offered_for(revisits, offered, "original_id")
+        named = lookup_join(revisits, _originals(offered, found), "original_id", "inner")
+        orphans = materialize_as_table(lookup_join(revisits, found, "original_id", "left_anti"))
+        if not orphans.isEmpty():
+            alike = _offered_for(orphans, offered, "payload_digest")
+            adopted = lookup_join(orphans, _originals(offered, alike), "payload_digest")
+            named = named.unionByName(adopted)
+        return responses.unionByName(named, allowMissingColumns=True)
+
+
+def _offered_for(revisits: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that both a revisit and a response have. No payload is read."""
+    wanted = materialize_as_table(revisits.select(key).distinct())
+    shared = lookup_join(offered.select(key), wanted, key, "left_semi")
+    return materialize_as_table(shared.distinct())
+
+
+def _originals(offered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One response for each key that is wanted."""
+    [key] = wanted.columns
+    page_id = F.col("page_id")
+    first = F.min(F.struct(page_id.isNull(), page_id.alias("refers_to"), *_PAYLOAD))
+    return (
+        lookup_join(offered, wanted, key, "left_semi")
+        .groupBy(key)
+        .agg(first.alias("first"))
+        .select(key, *[f"first.{name}" for name in ("refers_to", *_PAYLOAD)])
+    )
 
 
 def read_archives(
@@ -251,6 +279,5 @@ def _described(entry: Record | Gap) -> tuple:
         return entry.reason, *[None] * (len(names) + 3)
     about = map(entry.fields.get, names)
     if entry.fields["warc-type"] == "revisit":
-        stated = entry.fields.get("warc-payload-digest", "").partition(":")[2]
-        return None, *about, stated or None, None, None
+        return None, *about, stated_digest(entry.fields.get("warc-payload-digest", "")), None, None
     return None, *about, sha1_base32(entry.payload), len(entry.payload), entry.payload

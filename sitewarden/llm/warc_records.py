@@ -60,6 +60,16 @@ def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def stated_digest(field: str) -> str | None:
+    """A digest field without its label; a SHA-1 as :func:`sha1_base32` would have written it."""
+    algorithm, _, value = field.partition(":")
+    if algorithm.lower() != "sha1":
+        return value or None
+    if re.fullmatch("[0-9A-Fa-f]{40}", value):
+        return base64.b32encode(bytes.fromhex(value)).decode()
+    return value.upper() or None
+
+
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those of the fields that are not None, and its block's digest and length."""
     fields = {**fields, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}"}

@@ -1,6 +1,7 @@
 """Writing and salvaging WARC archives. The pages and all damage are made up for the tests."""
 
 import gzip
+import hashlib
 import itertools
 import random
 import zlib
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitewarden.llm.queries import CAPTURED_AT
 from sitewarden.llm.warc import NO_URL, read_archives, write_archives
-from sitewarden.llm.warc_records import Gap, Record, Scanner, gzip_member, record_bytes
+from sitewarden.llm.warc_records import Gap, Record, Scanner, gzip_member, record_bytes, sha1_base32
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -70,6 +71,35 @@ def test_small_payloads_are_stored_again_and_a_revisit_may_lose_its_response(spa
     ]
 
 
+def test_another_response_with_the_same_payload_stands_in_for_a_lost_one(spark, tmp_path):
+    def entry(number, kind, block=b"", refers_to=None, digest=None):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:{number}>", "WARC-Date": "2020"}
+        fields |= {"Page-ID": number, "WARC-Refers-To": refers_to, "WARC-Payload-Digest": digest}
+        return record_bytes(fields, block)
+
+    same = f"sha1:{sha1_base32(b'same')}"
+    entries = [entry(number, "response", b"same") for number in (1, None, 3, 2, 3)]
+    entries[0] = entries[0].replace(b"same", b"lost")
+    entries += [
+        entry(10, "revisit", refers_to="<urn:1>", digest=same),
+        entry(11, "revisit", refers_to="<urn:3>", digest=same),
+        entry(12, "revisit", digest=same.lower()),
+        *[entry(13, "revisit", digest=f"SHA1:{hashlib.sha1(b'same').hexdigest()}")] * 2,
+        entry(14, "revisit", refers_to="<urn:1>", digest=f"sha1:{sha1_base32(b'other')}"),
+        entry(15, "revisit"),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(entries))
+    revisits = read_archives(spark, str(tmp_path)).pages().where("record_type = 'revisit'")
+    assert rows_of(revisits, "page_id", "refers_to", "payload") == [
+        (10, 2, b"same"),
+        (11, 3, b"same"),
+        (12, 2, b"same"),
+        *[(13, 2, b"same")] * 2,
+        (14, None, None),
+        (15, None, None),
+    ]
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path / "out"), CAPTURED_AT)
     salvage = read_archives(spark, str(tmp_path / "out"))

@@ -14,6 +14,7 @@ from sitewarden.jobs.consolidation import consolidate
 from sitewarden.jobs.inspections_report import publish_inspections_report
 from sitewarden.jobs.location_store import maintain_locations
 from sitewarden.jobs.nightly import run_nightly
+from sitewarden.jobs.report_updates import update_inspections_report, update_violations_report
 from sitewarden.jobs.retention import exports_in, location_stores_in, superseded_folders
 from sitewarden.jobs.state_reports import RECORD_TABLES, publish_state_reports
 from sitewarden.jobs.vacuum import vacuum
@@ -122,13 +123,21 @@ def _violations_report(spark: SparkSession, arguments: Arguments) -> None:
 
 def _reports(spark: SparkSession, arguments: Arguments) -> None:
     """Publish both reports for each of several states, reading the large tables once."""
-    named = [state.partition("=") for state in arguments.states]
-    scopes = [Scope(name, arguments.opened_after, own or STATE_PREFIX) for name, _, own in named]
     [gazetteer] = read_checked(spark, arguments.data, "gazetteer")
     inputs = _violation_inputs(spark, arguments)
+    scopes = _scopes(arguments)
     publish_state_reports(*inputs, gazetteer, arguments.output, scopes, arguments.append)
 
 
+def _report_updates(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish what has changed in both reports of each state, late and withdrawn records too."""
+    [gazetteer] = read_checked(spark, arguments.data, "gazetteer")
+    inputs = _violation_inputs(spark, arguments)
+    for scope in _scopes(arguments):
+        update_violations_report(*inputs, arguments.output, scope)
+        update_inspections_report(*inputs[:2], gazetteer, arguments.output, scope)
+
+
 def _national_report(spark: SparkSession, arguments: Arguments) -> None:
     """Publish the violations of all states and years."""
     inputs = _violation_inputs(spark, arguments)
@@ -204,6 +213,11 @@ def _scope(arguments: Arguments) -> Scope:
     return Scope(arguments.state, arguments.opened_after, arguments.code_prefix)
 
 
+def _scopes(arguments: Arguments) -> list[Scope]:
+    named = [state.partition("=") for state in arguments.states]
+    return [Scope(name, arguments.opened_after, own or STATE_PREFIX) for name, _, own in named]
+
+
 def _show_loads(log: DataFrame) -> None:
     totals = [F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected")]
     summary = log.groupBy("dataset", "status").agg(F.count("*").alias("offices"), *totals)
@@ -239,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     catalog = command("catalog", _catalog)
     violations_report = command("violations-report", _violations_report)
     reports = command("reports", _reports)
+    updates = command("report-updates", _report_updates)
     national_report = command("national-report", _national_report)
     inspections_report = command("inspections-report", _inspections_report)
     stream = command("stream", _stream)
@@ -261,6 +276,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--opened-after", type=date.fromisoformat, required=sub is not stream)
     for sub in (nightly, inspections_report, reports):
         sub.add_argument("--append", action="store_true", help="report only above the bookmark")
+    for sub in (reports, updates):
+        sub.add_argument(
+            "--states", nargs="+", required=True, help="each with its code prefix, such as 'CA=SR '"
+        )
+        sub.add_argument("--opened-after", type=date.fromisoformat, required=True)
 
     catalog.add_argument("--index-url", required=True)
     catalog.add_argument("--parts", nargs="+", default=SAFETY_PARTS)
@@ -273,10 +293,6 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="fill a new lookup table with the data folder's catalogs first",
     )
-    reports.add_argument(
-        "--states", nargs="+", required=True, help="each with its code prefix, such as 'CA=SR '"
-    )
-    reports.add_argument("--opened-after", type=date.fromisoformat, required=True)
     cleaning.add_argument(
         "--min-live-share", type=float, default=1.0, help="leave commits that are this much in use"
     )

@@ -18,8 +18,7 @@ from sitewarden.streaming.matching import waiting_table
 
 def exports_in(spark: SparkSession, output_dir: str) -> list[Export]:
     """The published exports of an output folder and of its states."""
-    patterns = (f"{output_dir}/*", f"{output_dir}/state=*/*")
-    return [Export(spark, path) for each in patterns for path in _having(spark, each, POINTERS)]
+    return [Export(spark, path) for path in _outputs_having(spark, output_dir, POINTERS)]
 
 
 def location_stores_in(spark: SparkSession, output_dir: str) -> list[SegmentedTable]:
@@ -34,7 +33,7 @@ def superseded_folders(spark: SparkSession, output_dir: str) -> list[str]:
         *exports_in(spark, output_dir),
         *location_stores_in(spark, output_dir),
         ConsolidatedTables(spark, output_dir),
-        *[KeyedTable(spark, path, keys=[]) for path in _having(spark, f"{output_dir}/*", "base")],
+        *[KeyedTable(spark, path, keys=[]) for path in _outputs_having(spark, output_dir, "base")],
     ]
     folders = [folder for owner in owners for folder in owner.superseded_folders()]
     for path in _having(spark, f"{output_dir}/*", "index"):
@@ -43,5 +42,10 @@ def superseded_folders(spark: SparkSession, output_dir: str) -> list[str]:
     return folders + waiting.all_folders(waiting.commits()[:-LIVE_STATES])
 
 
+def _outputs_having(spark: SparkSession, output_dir: str, entry: str) -> list[str]:
+    patterns = (f"{output_dir}/*", f"{output_dir}/state=*/*")
+    return [path for pattern in patterns for path in _having(spark, pattern, entry)]
+
+
 def _having(spark: SparkSession, pattern: str, entry: str) -> list[str]:
     return [path.removesuffix(f"/{entry}") for path in filesystem.glob(spark, f"{pattern}/{entry}")]

@@ -15,6 +15,7 @@ from sitewarden.jobs.inspections_report import (
     state_folder,
 )
 from sitewarden.jobs.nightly import run_nightly
+from sitewarden.jobs.report_updates import update_inspections_report, update_violations_report
 from sitewarden.jobs.state_reports import RECORD_TABLES, publish_state_reports
 from sitewarden.jobs.vacuum import vacuum
 from sitewarden.jobs.violations_report import publish_national_report, publish_violations_report
@@ -117,6 +118,24 @@ def report_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_changes(*[read_csv(spark, folder, schema) for folder in export.editions()[-2:]])
 
 
+def inspections_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that bring an earlier inspections report up to date, also below its bookmark."""
+    inputs = read_checked(spark, data_dir, *INSPECTION_INPUTS)
+    output_dir = output_folder(spark, "reports")
+    update_inspections_report(*_as_of(EARLIER_REPORT_DAY, *inputs), output_dir, SCOPE)
+    return update_inspections_report(*inputs, output_dir, SCOPE).drop("run_nr")
+
+
+def violations_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that bring an earlier violations report up to date, late narrative lines too."""
+    records = read_checked(spark, data_dir, *RECORD_TABLES)
+    catalog = combine_catalogs(*read_checked(spark, data_dir, *CATALOGS))
+    output_dir = output_folder(spark, "reports")
+    earlier = [rows.where(loaded_before(EARLIER_REPORT_DAY)) for rows in records]
+    update_violations_report(*earlier, catalog, output_dir, SCOPE)
+    return update_violations_report(*records, catalog, output_dir, SCOPE).drop("run_nr")
+
+
 def reports_from_stored_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both reports of two states, made from nothing but what the other jobs have stored."""
     names = ("rule_pages", "landed_archives", "gazetteer", *CATALOGS)

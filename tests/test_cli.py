@@ -38,6 +38,10 @@ def run_command(spark, data_root, tmp_path):
             "reports --states OR CA=SR --opened-after 2019-01-01",
             "bookmark inspections_report locations state=CA violations_report",
         ),
+        (
+            "report-updates --states OR --opened-after 2019-01-01",
+            "inspections_ledger inspections_updates violations_ledger violations_updates",
+        ),
         ("national-report --rules-state OR", "national_report"),
         ("consolidate --run-date 2020-03-01 --full-history", "load_log quarantine tables"),
         (

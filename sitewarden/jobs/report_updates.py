@@ -88,15 +88,15 @@ class ReportFeed:
         in_range = scope.number_ranges(records[0])
         candidates = records[0].where(scope.holds()).select(KEY).distinct()
         sources = digests_by(KEY, [rows.where(in_range) for rows in records], "source")
-        settings = repr([scope, *[rows.columns for rows in records]]).encode()
-        shared = F.lit(str(digest_of([lookup]) + zlib.crc32(settings))).cast(DIGEST)
+        shared = F.lit(str(digest_of([lookup]) + zlib.crc32(repr(scope).encode()))).cast(DIGEST)
         sources = restrict_to(sources, candidates).withColumn("source", F.col("source") + shared)
 
         with staging_area(self._spark, "updates") as stage:
             due, count = materialize_measuring(self._due(sources), F.count("*"), keep=stage)
             logger.info("run %d of %s rebuilds %d inspections", run_nr, self._updates.path, count)
             around = within_ranges_of(due, KEY)
-            rebuilt = stage(build(*[restrict_to(rows.where(around), due) for rows in records]))
+            # Made twice rather than staged: with narratives, these rows can dwarf their records.
+            rebuilt = build(*[restrict_to(rows.where(around), due) for rows in records])
             entries = stage(due.join(digests_by(KEY, [rebuilt], "result"), KEY, "left"))
             self._updates.append(_as_updates(rebuilt, entries), run_nr)
             self._ledger.upsert(entries.select(KEY, "source", "result"), run_nr)
@@ -114,14 +114,16 @@ class ReportFeed:
 
 def _as_updates(rebuilt: DataFrame, entries: DataFrame) -> DataFrame:
     change_type = (
-        F.when(F.col("published").isNull(), "added")
+        F.when(F.col("result").eqNullSafe(F.col("published")), "unchanged")
+        .when(F.col("published").isNull(), "added")
         .when(F.col("result").isNull(), "removed")
         .otherwise("changed")
     )
-    differs = ~F.col("result").eqNullSafe(F.col("published"))
-    changes = entries.where(differs).select(change_type.alias("change_type"), KEY)
+    changes = entries.select(change_type.alias("change_type"), KEY)
     removed = changes.where(F.col("change_type") == "removed")
-    present = lookup_join(rebuilt, changes, KEY, "inner")
+    # The null-safe filter keeps this an outer join, which never broadcasts the report's rows.
+    differs = ~F.col("change_type").eqNullSafe("unchanged")
+    present = lookup_join(rebuilt, changes, KEY).where(differs)
     return removed.unionByName(present, allowMissingColumns=True)
 
 

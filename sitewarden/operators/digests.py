@@ -2,8 +2,10 @@
 
 A digest is the sum of the rows' 64-bit hashes. So it ignores their order but not their copies, and
 each task adds up its own rows: however many a key has, only one number a task is shuffled.
+The names of the columns are part of every hash.
 """
 
+import zlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -35,4 +37,5 @@ def _row_hash(place: int, names: Sequence[str]) -> Column:
     columns = [F.col("`" + name.replace("`", "``") + "`") for name in names]
     # The hash skips nulls, so by itself it would miss a value that moves to a neighbouring column.
     nulls = [column.isNull() for column in columns]
-    return F.xxhash64(F.lit(place), *nulls, *columns).cast(DIGEST).alias("_hash")
+    layout = zlib.crc32(repr([place, *names]).encode())
+    return F.xxhash64(F.lit(layout), *nulls, *columns).cast(DIGEST).alias("_hash")

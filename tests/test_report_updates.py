@@ -92,6 +92,20 @@ def test_records_corrected_in_place_or_withdrawn_and_a_reworded_rule(spark, tabl
     assert rows_of(feed.report()) == rows_of(violations_report(*today, SCOPE))
 
 
+def test_identical_rows_with_a_long_narrative_are_published_by_many_tasks(spark, table, tmp_path):
+    updates = update_violations_report(
+        table("inspection", site(1)),
+        table("violation", *[cited(1)] * 4000),
+        table("violation_gen_duty_std", cited(1, line_nr=1, line_text="x" * 100_000)),
+        combine_catalogs(table("standards"), table("state_standards")),
+        str(tmp_path),
+        SCOPE,
+    )
+    sizes = [size for _, size in updates.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) <= 500
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return ReportFeed(spark, str(tmp_path), "OR", "inspections")
@@ -121,6 +135,13 @@ def test_only_inspections_with_other_records_are_rebuilt(refresh):
     assert rebuilt == [[(1,), (3,)], [], [(2,)]]
 
 
+def test_a_renamed_column_is_published_anew(spark, table, feed):
+    for name in ("note", "remark"):
+        noted = table("inspection", site(1)).withColumn(name, F.lit("as is"))
+        feed.refresh(SCOPE, [noted], spark.range(0), lambda versions: versions)
+    assert rows_of(feed.report(), "activity_nr", "remark") == [(1, "as is")]
+
+
 def test_a_stopped_run_is_never_seen_even_if_its_change_is_undone(feed, refresh):
     with pytest.raises(InputError, match="no finished run"):
         feed.updates()

@@ -12,6 +12,14 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
+def tasks_to_hold(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks share ``rows`` so that none gets much over ``rows_per_task``.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that sorting takes.
+    """
+    return max(-(-rows // rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over the whole cluster, where Spark would give so few bytes to one task."""
     return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -15,6 +15,7 @@ def in_sequence(
     block: Column | None,
     value: Column | None = None,
     weight: Column | None = None,
+    block_tasks: int | None = None,
     **totals: Column,
 ) -> DataFrame:
     """Add what a window over ``keys``, sorted by ``order``, says about each row.
@@ -26,7 +27,8 @@ def in_sequence(
     ``order`` must be unique within a key. Without a ``block`` this is that plain window. A block
     is a number that never falls as ``order`` rises: each block is then sorted by itself, and a
     second window over one summary row per block carries the results across the edges. Spark prunes
-    the work for whichever columns are not used.
+    the work for whichever columns are not used. The blocks are dealt to ``block_tasks`` tasks, by
+    default to as many as Spark chooses.
     """
     # Values are boxed, so that a null one differs from a missing neighbour.
     value = F.struct((F.col(order) if value is None else value).alias("boxed"))
@@ -51,6 +53,8 @@ def in_sequence(
             *[(F.sum(name).over(across) - F.col(name)).alias(f"_{name}") for name in totals],
         )
         rows = rows.join(edges, "_block")
+        if block_tasks:
+            rows = rows.repartition(block_tasks, "_block")
         previous, following = F.coalesce(previous, "_before"), F.coalesce(following, "_after")
         running = {name: total + F.col(f"_{name}") for name, total in running.items()}
     return rows.select(
@@ -62,14 +66,20 @@ def in_sequence(
 
 
 def in_range_blocks(
-    rows: DataFrame, keys: Sequence[str], order: str, stage: Stage = materialize_as_table
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    stage: Stage = materialize_as_table,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Add a ``block`` for :func:`in_sequence` that suits any order, however its values cluster.
 
     Blocks are equally full ranges of the sorted rows. Spark finds their bounds by sampling, so the
-    rows are staged: every later reader must see the same blocks.
+    rows are staged: every later reader must see the same blocks. Spark also chooses their number,
+    unless it is given as ``blocks``.
     """
-    return stage(rows.repartitionByRange(*keys, order).withColumn("block", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*([blocks] if blocks else []), *keys, order)
+    return stage(ranges.withColumn("block", F.spark_partition_id()))
 
 
 def hour_number(moment: str) -> Column:

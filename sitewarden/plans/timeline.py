@@ -1,6 +1,6 @@
 """The chronology of each inspection, from the accident through its citations to settlements."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitewarden.functions.common import dollars
 from sitewarden.operators.joins import lookup_join
 from sitewarden.operators.keys import crowded_keys
+from sitewarden.operators.partitions import tasks_to_hold
 from sitewarden.operators.sequences import in_range_blocks, in_sequence
 from sitewarden.plans.accidents import current_accidents
 from sitewarden.plans.inspections import current_inspections, restrict_to
@@ -28,20 +29,29 @@ def case_timeline(
     accidents: DataFrame,
     injuries: DataFrame,
     crowded_above: int = 100_000,
+    entries_per_task: int = 250_000,
 ) -> DataFrame:
     """Each dated entry of each inspection, with its ``step`` and the ``standing_penalty`` after it.
 
     That penalty sums the last known amount of each citation. It is kept as a running total of what
     each entry changes, so no step looks at the other citations. Inspections with over
-    ``crowded_above`` entries are sorted and summed in blocks, by many tasks.
+    ``crowded_above`` entries are sorted and summed in blocks, by many tasks. The number of tasks
+    grows with the entries, so that each sorts about ``entries_per_task`` of them at most.
     """
+
+    def tasks_for(rows: DataFrame) -> int:
+        return tasks_to_hold(rows.sparkSession, rows.count(), entries_per_task)
+
     entries = materialize_as_table(_entries(inspections, violations, events, accidents, injuries))
     crowded = materialize_as_table(crowded_keys(entries, _CASE, crowded_above))
+    tasks = tasks_for(entries)
     if crowded.isEmpty():
-        return _in_steps(entries.repartition(*_CASE), None)
-    ordinary = lookup_join(entries, crowded, _CASE, "left_anti").repartition(*_CASE)
-    blocks = in_range_blocks(lookup_join(entries, crowded, _CASE, "left_semi"), _CASE, "entry")
-    return _in_steps(ordinary, None).union(_in_steps(blocks, F.col("block")))
+        return _in_steps(entries.repartition(tasks, *_CASE))
+    ordinary = lookup_join(entries, crowded, _CASE, "left_anti").repartition(tasks, *_CASE)
+    crowd = materialize_as_table(lookup_join(entries, crowded, _CASE, "left_semi"))
+    block_tasks = tasks_for(crowd)
+    blocks = in_range_blocks(crowd, _CASE, "entry", blocks=block_tasks)
+    return _in_steps(ordinary).union(_in_steps(blocks, F.col("block"), block_tasks))
 
 
 def _entries(
@@ -88,15 +98,18 @@ def _entries(
     return restrict_to(entries, inspections.select("activity_nr").distinct())
 
 
-def _in_steps(entries: DataFrame, block: Column | None) -> DataFrame:
+def _in_steps(
+    entries: DataFrame, block: Column | None = None, block_tasks: int | None = None
+) -> DataFrame:
+    in_order = partial(in_sequence, order="entry", block=block, block_tasks=block_tasks)
     amount = F.col("entry.amount")
     # Entries without an amount change nothing, and stay out of their citation's own sequence.
     priced = entries.withColumn("priced", F.when(amount.isNotNull(), F.col("entry.citation_id")))
     change = F.coalesce(amount - F.coalesce("previous", F.lit(0)), F.lit(0))
-    changes = in_sequence(priced, [*_CASE, "priced"], "entry", block, value=amount).select(
+    changes = in_order(priced, [*_CASE, "priced"], value=amount).select(
         *entries.columns, change.alias("change")
     )
-    return in_sequence(changes, _CASE, "entry", block, standing=F.col("change")).select(
+    return in_order(changes, _CASE, standing=F.col("change")).select(
         "activity_nr",
         F.col("position").alias("step"),
         *["entry.entry_date", "entry.entry_kind", "entry.summary_nr", "entry.citation_id"],

@@ -189,6 +189,27 @@ def test_a_crowded_timeline_is_summed_in_blocks_with_the_same_rows(stored, awkwa
     assert_same_rows(found, database(awkward_dir).execute(statement("case_timeline")).fetchall())
 
 
+@pytest.mark.parametrize("cases", [2000, 1], ids=["ordinary", "crowded"])
+def test_a_longer_timeline_takes_more_tasks_instead_of_larger_ones(spark, table, cases):
+    def filled(name, size, **columns):
+        rows = spark.range(size).withColumns({"activity_nr": F.col("id") % cases, **columns})
+        return table(name).unionByName(rows.drop("id"), allowMissingColumns=True)
+
+    citation = {"citation_id": F.col("id").cast("string"), "issuance_date": F.lit(date(2020, 1, 1))}
+    found = timeline.case_timeline(
+        filled("inspection", cases),
+        filled("violation", 12_000, **citation),
+        *map(table, ("violation_event", "accident", "accident_injury")),
+        crowded_above=100,
+        entries_per_task=200,
+    )
+    by_task = found.withColumn("task", F.spark_partition_id()).groupBy("task")
+    tasks = by_task.agg(F.count("*"), F.sum("step")).collect()
+    _, sizes, steps = zip(*tasks, strict=True)
+    assert (sum(sizes), sum(steps)) == (12_000, 6000 * (12_000 // cases + 1))
+    assert max(sizes) < 1400
+
+
 def test_one_very_old_number_does_not_open_up_the_history_between(spark, tmp_path):
     history = spark.range(1_000_000, numPartitions=4).toDF("activity_nr")
     history.write.option("parquet.page.row.count.limit", 1000).parquet(str(tmp_path / "history"))

@@ -1,7 +1,12 @@
 """Finding the rule that a narrative is about."""
 
+from collections.abc import Callable
 from datetime import date
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +15,7 @@ from sitewarden.functions.text import words
 from sitewarden.models.vectors import inverse_frequency
 from sitewarden.operators.columns import with_computed
 from sitewarden.operators.joins import lookup_join
-from sitewarden.operators.partitions import spread
+from sitewarden.operators.partitions import spread, tasks_to_hold
 from sitewarden.plans.catalog import RULE_KEY, with_rule_text
 from sitewarden.plans.inspections import loaded_before
 from sitewarden.plans.narratives import reassemble_narratives
@@ -20,6 +25,11 @@ from sitewarden.workspace import materialize, materialize_as_table
 # How much of a narrative is taken to be general language rather than that of its section.
 GENERAL_SHARE = 0.5
 
+# How many pairs of a word and a section every task may hold as a matrix, at eight bytes each.
+MATRIX_CELLS = 1 << 22
+
+NARRATIVES_PER_TASK = 10_000
+
 
 def predict_cited_section(
     violations: DataFrame, lines: DataFrame, catalog: DataFrame, trained_before: date
@@ -39,11 +49,12 @@ def predict_cited_section(
             F.bool_or(loaded_before(trained_before)).alias("is_past"),
         )
     )
-    examples = materialize(
+    distinct_words = F.array_distinct(words("line_text"))
+    examples = materialize_as_table(
         reassemble_narratives(lines)
         .join(labels, CITATION_KEY)
         .dropna(subset=["line_text", "section"])
-        .select(*CITATION_KEY, "section", "is_past", words("line_text").alias("words"))
+        .select(*CITATION_KEY, "section", "is_past", distinct_words.alias("words"))
     )
     predicted = _classify(examples.where("is_past"), examples.where(~F.col("is_past")))
     return predicted.select(*CITATION_KEY, "section", "predicted_section")
@@ -104,30 +115,75 @@ def suggest_rules(lines: DataFrame, catalog: DataFrame, places: int = 3) -> Data
 
 
 def _classify(training: DataFrame, unseen: DataFrame) -> DataFrame:
-    """Naive Bayes whose model is a table of (word, section, evidence), applied by a join.
+    """Naive Bayes whose model is a table of (word, section, evidence).
 
     A section's words are smoothed with the general language. A word that a section never used then
     gives it no evidence at all, so only pairs that were seen need a row.
+
+    In a join, each use of a common word would make a row for nearly every section. So the words
+    that most sections use are added up from a matrix of bounded size, and only the others are
+    joined. Every word counts, and the result does not depend on which way it takes.
     """
-    sizes = materialize_as_table(training.groupBy("section").agg(F.count("*").alias("examples")))
-    commonest = F.min(F.struct(-F.col("examples"), "section"))["section"]
-    size, fallback = sizes.agg(F.sum("examples"), commonest).first()
-    if not size:
+    sizes = training.groupBy("section").count().orderBy("section").collect()
+    if not sizes:
         return unseen.withColumn("predicted_section", F.lit(None).cast("string"))
 
-    used = spread(unseen, *CITATION_KEY).select(*CITATION_KEY, _each_word())
-    scores = (
-        lookup_join(used, materialize_as_table(_evidence(training, size)), "word", "inner")
+    examples = dict(sizes)
+    evidence = materialize_as_table(_evidence(training, sum(examples.values())))
+    widest_first = evidence.groupBy("word").count().orderBy(F.desc("count"), "word")
+    common = materialize_as_table(widest_first.limit(MATRIX_CELLS // len(sizes)).select("word"))
+    rare = materialize_as_table(lookup_join(evidence, common, "word", "left_anti"))
+    best = _best_section(lookup_join(evidence, common, "word", "left_semi"), examples)
+
+    tasks = tasks_to_hold(unseen.sparkSession, unseen.count(), NARRATIVES_PER_TASK)
+    unseen = unseen.repartition(tasks, *CITATION_KEY)
+    from_rare = (
+        lookup_join(unseen.select(*CITATION_KEY, _each_word()), rare, "word", "inner")
         .groupBy(*CITATION_KEY, "section")
         .agg(F.sum("evidence").alias("evidence"))
-    )
-    score = F.round(F.col("evidence") + F.log("examples"), 6)
-    best = (
-        lookup_join(scores, sizes, "section")
         .groupBy(*CITATION_KEY)
-        .agg(F.min(F.struct(-score, "section"))["section"].alias("predicted_section"))
+        .agg(F.collect_list(F.struct("section", "evidence")).alias("rare"))
+    )
+    return unseen.join(from_rare, CITATION_KEY, "left").select(
+        *unseen.columns, best("words", "rare.section", "rare.evidence").alias("predicted_section")
     )
-    return unseen.join(best, CITATION_KEY, "left").fillna({"predicted_section": fallback})
+
+
+def _best_section(common: DataFrame, examples: dict[str, int]) -> Callable[..., Column]:
+    """A function of a narrative's words, and of the sections and evidence that its rare ones gave.
+
+    ``common`` is the evidence of the other words, and ``examples`` counts those of each section,
+    in the order that breaks ties. Only sections with some evidence compete; if there are none, the
+    commonest wins.
+    """
+    pairs = common.toArrow()
+    sections, vocabulary = pa.array(list(examples)), pc.unique(pairs["word"])
+    cells = pc.index_in(pairs["word"], vocabulary), pc.index_in(pairs["section"], sections)
+    matrix = np.zeros((len(vocabulary), len(sections)))
+    matrix[cells[0].to_numpy(), cells[1].to_numpy()] = pairs["evidence"].to_numpy()
+    counts = np.array(list(examples.values()))
+    model = common.sparkSession.sparkContext.broadcast((sections, vocabulary, matrix, counts))
+
+    def bounds(lists: pa.Array) -> list[int]:
+        return [0, *np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()]
+
+    @F.arrow_udf("string")
+    def best(used: pa.Array, rare_sections: pa.Array, rare_evidence: pa.Array) -> pa.Array:
+        sections, vocabulary, matrix, counts = model.value
+        rows = pc.index_in(used.flatten(), vocabulary).fill_null(-1).to_numpy()
+        columns = pc.index_in(rare_sections.flatten(), sections).to_numpy()
+        addends, prior = rare_evidence.flatten().to_numpy(), np.log(counts)
+        chosen = np.full(len(used), counts.argmax())
+        spans = zip(pairwise(bounds(used)), pairwise(bounds(rare_sections)), strict=True)
+        for narrative, ((start, stop), (first, last)) in enumerate(spans):
+            own = rows[start:stop]
+            total = matrix[own[own >= 0]].sum(axis=0)
+            total[columns[first:last]] += addends[first:last]
+            if total.any():
+                chosen[narrative] = np.where(total > 0, (total + prior).round(6), -np.inf).argmax()
+        return sections.take(chosen)
+
+    return best
 
 
 def _evidence(training: DataFrame, size: int) -> DataFrame:
@@ -144,7 +200,7 @@ def _evidence(training: DataFrame, size: int) -> DataFrame:
 
 
 def _each_word() -> Column:
-    return F.explode(F.array_distinct("words")).alias("word")
+    return F.explode("words").alias("word")
 
 
 def _paragraph_words(catalog: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """The models: accuracy on held-out rows, no leaks from those rows, and degenerate inputs."""
 
+import math
+import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -7,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sitewarden.models import sections
 from sitewarden.models.employer_names import resolve_employer_names
 from sitewarden.models.hazards import RESIDUAL_TERMS, hazard_topics
 from sitewarden.models.outcomes import predict_penalty, predict_violation_found
@@ -15,6 +19,7 @@ from sitewarden.models.sections import (
     suggest_rules,
     suggest_rules_for_general_duty,
 )
+from sitewarden.operators.joins import lookup_join
 from sitewarden.plans.citations import with_section
 from sitewarden.plans.inspections import loaded_before
 from sitewarden.queries import models
@@ -190,6 +195,71 @@ def test_separable_sections_are_told_apart_at_any_size(table, size):
     assert rows_of(predicted, "section", "predicted_section") == [("A", "A")] * 5 + [("B", "B")] * 5
 
 
+def predicted_sections(table, known, texts):
+    """The predictions for ``texts`` in their order, after learning from pairs of label and text."""
+    labelled = [*known, *[(known[0][0], text) for text in texts]]
+    violations, lines = [], []
+    for n, (label, text) in enumerate(labelled):
+        loaded = datetime(2019 + (n >= len(known)), 1, 1)
+        citation = {"activity_nr": n, "citation_id": "1", "load_dt": loaded}
+        violations.append({**citation, "standard": label})
+        lines.append({**citation, "line_text": text})
+    predicted = predict_cited_section(
+        table("violation", *violations),
+        table("violation_gen_duty_std", *lines),
+        table("standards", *[{"standard_paragraph": label} for label in dict(known)]),
+        LOADED_CUTOFF,
+    )
+    return [row[-1] for row in rows_of(predicted)]
+
+
+def plain_bayes(known, text):
+    sizes = Counter(label for label, _ in known)
+    uses = [(label, word) for label, said in known for word in set(said.split())]
+    of_label, of_word = map(Counter, zip(*uses, strict=True))
+    scores = Counter()
+    for (label, word), count in Counter(uses).items():
+        if word in text.split():
+            weight = math.tanh(math.log((len(known) + 1) / of_word[word]) / 4)
+            lift = count / of_label[label] / (of_word[word] / len(uses))
+            scores[label] += weight * math.log1p(lift)
+    rivals = sorted(scores or sizes)
+    return max(rivals, key=lambda label: round(scores[label] + math.log(sizes[label]), 6))
+
+
+@pytest.mark.parametrize("cells", [0, 150, 10_000], ids=["joined", "mixed", "matrix"])
+def test_every_word_counts_however_few_fit_the_matrix(table, monkeypatch, cells):
+    monkeypatch.setattr(sections, "MATRIX_CELLS", cells)
+    draw = random.Random(1)
+    texts = [" ".join(f"w{draw.randrange(60)}" for _ in range(6)) for _ in range(200)]
+    known = [(draw.choice("CDEFGHHH"), text) for text in texts[:120]]
+    known += [("B", "tied"), ("A", "tied"), ("I", "")]
+    asked = [*texts[120:], "tied", "unheard", ""]
+    expected = [plain_bayes(known, text) for text in asked]
+    assert expected[-3:] == ["A", "H", "H"]
+    assert predicted_sections(table, known, asked) == expected
+
+
+def test_examples_without_words_leave_the_commonest_section(table):
+    assert predicted_sections(table, [("A", "?"), ("B", ""), ("B", "!")], ["ladder"]) == ["B"]
+
+
+def test_common_words_make_no_row_for_each_narrative_and_section(table, monkeypatch):
+    joined = []
+
+    def counting(rows, lookup, on, *how):
+        result = lookup_join(rows, lookup, on, *how)
+        if on == "word":
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(sections, "lookup_join", counting)
+    known = [(f"S{n}", f"the employer ignored hazard{n}") for n in range(50)]
+    labels, texts = zip(*known * 4, strict=True)
+    assert predicted_sections(table, known, texts) == list(labels)
+    assert max(joined) <= sum(len(text.split()) for text in texts)
+
+
 def test_thousands_of_industries_each_keep_their_own_risk(table):
     industries = 3000
     opened = [

rule_wording_at_citation: do the date arithmetic only where it can matter

Symptom: 28 MB of input (1.46 million violations) caused 300 MB of shuffle, written and read.
Evidence: Every period took the general path: 57 MB to choose among rival pages even for paragraphs without a rival, 94 MB for periods copied once per month, and 76 MB for two shuffles of all violations.
Fix: Only paragraphs whose periods overlap are resolved day by day, and only ended periods and the violations issued in their span take the lookup by month; the current period comes with the lookup of today's text. No broadcast is forced.
Effect: at 1 GB of input CPU 748 -> 582 s, shuffle 3.12 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.40 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 285 -> 271 MB; at 6 GB of input CPU 2770 -> 2029 s, shuffle 18.63 -> 8.10 GB, spill 0.08 -> 0.08 GB, read 2.23 -> 2.35 GB, longest task 55 -> 56 s, peak JVM execution memory of a task 774 -> 841 MB; with hot keys, at 1 GB of input CPU 800 -> 615 s, shuffle 3.10 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.40 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 285 -> 271 MB.

@@ -25,55 +25,34 @@ def wording_history(pages: DataFrame) -> DataFrame:
     it, on a tie the least address. Periods never overlap, and the current one has no ``valid_to``.
     """
     holdings = materialize_as_table(_holdings(pages))
-    turning_days = holdings.select(
-        RULE_KEY, F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("day")
-    )
-    calendars = turning_days.groupBy(RULE_KEY).agg(F.collect_set("day").alias("days"))
-    standing = lookup_join(holdings, calendars, RULE_KEY).select(
-        RULE_KEY, F.explode(F.filter("days", lambda day: _covers(day))).alias("day"), "source"
-    )
-    in_order = Window.partitionBy(RULE_KEY).orderBy("valid_from")
-    return (
-        standing.unionByName(turning_days, allowMissingColumns=True)
-        .groupBy(RULE_KEY, F.col("day").alias("valid_from"))
-        .agg(F.min("source").alias("source"))
-        .withColumn("goes_on", F.col("source").eqNullSafe(F.lag("source").over(in_order)))
-        .where(~F.col("goes_on"))
-        .withColumn("valid_to", F.lead("valid_from").over(in_order))
-        .where(F.col("source").isNotNull())
-        .select(RULE_KEY, "valid_from", "valid_to", "source.*")
-        .drop("age")
-    )
+    # Where no two periods of a paragraph overlap, they are its history already and need not move.
+    settled = holdings.where(~F.col("contested")).drop("contested")
+    periods = settled.unionByName(_best_by_day(holdings.where("contested")))
+    return periods.select(RULE_KEY, "valid_from", "valid_to", "source.*").drop("age")
 
 
 def wording_at_citation(violations: DataFrame, history: DataFrame) -> DataFrame:
     """Each violation with its rule as it read on the day of issue, as it reads now, and a status.
 
     The status is ``unknown`` if no page held the rule on that day, and else ``removed``,
-    ``reworded`` or ``unchanged``. Periods are looked up by paragraph and month, so a violation
-    meets 31 of them at most.
+    ``reworded`` or ``unchanged``. Every violation looks up its paragraph's current period. Only
+    those that were issued between the first and the last day of all ended periods look up these.
     """
-    last_change = history.agg(F.max(F.coalesce("valid_to", "valid_from"))).first()[0]
-    last_day = F.lit(last_change).cast("date")
+    ended = history.where(F.col("valid_to").isNotNull())
+    first_day, last_end = ended.agg(F.min("valid_from"), F.max("valid_to")).first()
+    issued = F.col("issuance_date")
+    in_past = F.lit(False)
+    if last_end is not None:
+        in_past = issued.isNotNull() & (issued >= first_day) & (issued < last_end)
 
-    def month_of(day: str) -> Column:
-        return F.trunc(F.least(day, last_day), "month")
-
-    first, last = month_of("valid_from"), month_of("valid_to")
-    later = F.explode(F.sequence(F.lit(0), F.months_between(last, first).cast("int")))
-    by_month = (
-        history.withColumn("later", later)
-        .groupBy(RULE_KEY, F.add_months(first, F.col("later")).alias("month"))
-        .agg(F.collect_list(F.struct(*history.drop(RULE_KEY).columns)).alias("periods"))
-    )
-    current = history.where(F.col("valid_to").isNull()).select(
-        RULE_KEY, F.struct("paragraph_text").alias("now")
-    )
     columns = [*CITATION_KEY, "issuance_date", RULE_KEY]
-    cited = with_paragraph(violations).select(*columns, month_of("issuance_date").alias("month"))
-    covering = F.filter("periods", lambda period: _covers(F.col("issuance_date"), period))
-    dated = lookup_join(cited, by_month, [RULE_KEY, "month"])
-    quoted = with_computed(dated, then=F.get(covering, 0)).select(*columns, "then")
+    cited = with_paragraph(violations).select(*columns)
+    quoted = _with_ended_wording(cited.where(in_past), ended).unionByName(
+        cited.where(~in_past), allowMissingColumns=True
+    )
+    current = history.where(F.col("valid_to").isNull()).select(RULE_KEY, _period().alias("now"))
+    then = F.coalesce("then", F.when(_covers(issued, F.col("now")), F.col("now")))
+    compared = lookup_join(quoted, current, RULE_KEY).withColumn("then", then)
     text_then, text_now = F.col("then.paragraph_text"), F.col("now.paragraph_text")
     status = (
         F.when(F.col("then").isNull(), "unknown")
@@ -81,7 +60,7 @@ def wording_at_citation(violations: DataFrame, history: DataFrame) -> DataFrame:
         .when(text_then.eqNullSafe(text_now), "unchanged")
         .otherwise("reworded")
     )
-    return lookup_join(quoted, current, RULE_KEY).select(
+    return compared.select(
         *columns,
         "then.url",
         "then.fetched_at",
@@ -91,8 +70,29 @@ def wording_at_citation(violations: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _with_ended_wording(cited: DataFrame, ended: DataFrame) -> DataFrame:
+    """Add as ``then`` the ended period that covers the day of issue, else null.
+
+    Periods are looked up by paragraph and month, so a violation meets 31 of them at most.
+    """
+    first, last = F.trunc("valid_from", "month"), F.trunc("valid_to", "month")
+    later = F.explode(F.sequence(F.lit(0), F.months_between(last, first).cast("int")))
+    by_month = (
+        ended.withColumn("later", later)
+        .groupBy(RULE_KEY, F.add_months(first, F.col("later")).alias("month"))
+        .agg(F.collect_list(_period()).alias("periods"))
+    )
+    in_month = cited.withColumn("month", F.trunc("issuance_date", "month"))
+    dated = lookup_join(in_month, by_month, [RULE_KEY, "month"])
+    covering = F.filter("periods", lambda period: _covers(F.col("issuance_date"), period))
+    return with_computed(dated, then=F.get(covering, 0)).select(*cited.columns, "then")
+
+
 def _holdings(pages: DataFrame) -> DataFrame:
-    """The periods in which a fetch may be a paragraph's ``source``. The least source is best."""
+    """The periods in which a fetch may be a paragraph's ``source``. The least source is best.
+
+    A paragraph is ``contested`` if any two of its periods overlap.
+    """
     dated = page_editions(pages).withColumn("valid_from", F.to_date("fetched_at"))
     replaced_on = F.lead("valid_from").over(Window.partitionBy("url").orderBy("valid_from"))
     period = ["valid_from", "valid_to"]
@@ -103,15 +103,47 @@ def _holdings(pages: DataFrame) -> DataFrame:
     )
     age = (F.lit("1970-01-01").cast("timestamp_ntz") - F.col("fetched_at")).alias("age")
     source = F.min(F.struct(age, "url", "fetched_at", "pos", "block.paragraph_text"))
+    paragraph = Window.partitionBy(RULE_KEY)
+    by_end = paragraph.orderBy(F.asc_nulls_last("valid_to"), "valid_from")
+    next_from, next_to = (F.lead(day).over(by_end) for day in period)
+    overlaps = F.coalesce(next_from < F.col("valid_to"), next_from.isNotNull())
     # Of the fetches that end together, each can count only until the next of them begins.
-    ending_together = Window.partitionBy(RULE_KEY, "valid_to").orderBy("valid_from")
+    cut_off = F.when(next_to.eqNullSafe(F.col("valid_to")), next_from)
     return (
-        blocks.groupBy(f"block.{RULE_KEY}", *period)
+        blocks.where(F.col("valid_from").isNotNull())
+        .groupBy(f"block.{RULE_KEY}", *period)
         .agg(source.dropFields("pos").alias("source"))
-        .withColumn("valid_to", F.coalesce(F.lead("valid_from").over(ending_together), "valid_to"))
+        .withColumns({"contested": overlaps, "valid_to": F.coalesce(cut_off, "valid_to")})
+        .withColumn("contested", F.bool_or("contested").over(paragraph))
+    )
+
+
+def _best_by_day(holdings: DataFrame) -> DataFrame:
+    """Cut overlapping holdings into periods that each have the best ``source`` of their days."""
+    turning_days = holdings.select(
+        RULE_KEY, F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("day")
+    )
+    calendars = turning_days.groupBy(RULE_KEY).agg(F.collect_set("day").alias("days"))
+    standing = lookup_join(holdings, calendars, RULE_KEY).select(
+        RULE_KEY, F.explode(F.filter("days", lambda day: _covers(day))).alias("day"), "source"
+    )
+    in_order = Window.partitionBy(RULE_KEY).orderBy("valid_from")
+    return (
+        standing.unionByName(turning_days, allowMissingColumns=True)
+        .groupBy(RULE_KEY, F.col("day").alias("valid_from"))
+        .agg(F.min("source").alias("source"))
+        .withColumn("goes_on", F.col("source").eqNullSafe(F.lag("source").over(in_order)))
+        .where(~F.col("goes_on"))
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .where(F.col("source").isNotNull())
+        .drop("goes_on")
     )
 
 
+def _period() -> Column:
+    return F.struct("valid_from", "valid_to", "url", "fetched_at", "paragraph_text")
+
+
 def _covers(day: Column, period: Column | None = None) -> Column:
     period = F.struct("valid_from", "valid_to") if period is None else period
     return (period["valid_from"] <= day) & F.coalesce(day < period["valid_to"], F.lit(True))

@@ -91,6 +91,24 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
+def shuffled_rows(frame: DataFrame, holding: str = "") -> int:
+    """Runs a DataFrame, and counts the rows in its shuffles, or in those with a named column."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        children = step.children()
+        rows = sum(below(children.apply(place)) for place in range(children.size()))
+        if step.nodeName() == "Exchange" and holding in step.schema().catalogString():
+            rows += step.metrics().apply("shuffleRecordsWritten").value()
+        return rows
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(frame: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-12) -> None:
     """The same rows as often each, in any order; only floats may differ, relatively little."""
     found, expected = rows_of(frame), _in_order(map(tuple, expected))

@@ -58,6 +58,8 @@ def national_violations_report(
     """The violations of all states and years. The state rules apply in ``rules_state`` only.
 
     They come in parts, each sorted by ``NATIONAL_FOLDERS`` and ready to be written as it lies.
+    The catalog has one row per rule, however many records there are. So it is broadcast to the
+    sorted rows, and no violation is shuffled or sorted with the text of its rule.
     """
     places = current_inspections(inspections, "site_state", "open_date").select(
         "activity_nr",
@@ -70,7 +72,6 @@ def national_violations_report(
     cited = coded.select("activity_nr", "citation_id", RULE_KEY)
     details = ("source", "standard_title", "paragraph_text")
     placed = lookup_join(cited, places, "activity_nr", "inner")
-    explained = with_rule_text(placed, catalog, *details)
     applies = (F.col("source") == "federal") | (F.col("site_state") == rules_state)
     columns = [
         "site_state",
@@ -82,8 +83,8 @@ def national_violations_report(
         *[F.when(applies, F.col(name)).alias(name) for name in details],
         *NATIONAL_FOLDERS,
     ]
-    parts = Narratives.cited_by(violations, lines).sorted_into(explained, places, NATIONAL_FOLDERS)
-    return [part.select(columns) for part in parts]
+    parts = Narratives.cited_by(violations, lines).sorted_into(placed, places, NATIONAL_FOLDERS)
+    return [with_rule_text(part, F.broadcast(catalog), *details).select(columns) for part in parts]
 
 
 def inspections_report(

@@ -34,7 +34,7 @@ from sitewarden.queries.statements import statement
 from sitewarden.sources.snapshots import select_snapshots
 from sitewarden.sources.tables import read_table
 from sitewarden.workspace import new_folder, scratch_folder, shared_folder
-from tests.support import assert_same_rows, database, rows_of
+from tests.support import assert_same_rows, database, rows_of, shuffled_rows
 
 
 def plan_of(frame):
@@ -166,6 +166,19 @@ def test_a_long_narrative_on_a_hot_citation_is_attached_last(
     assert max(rows for *_, rows in by_task) < 3000
 
 
+@pytest.mark.parametrize("broadcast", [-1, "1g"])
+def test_no_violation_of_the_national_report_is_shuffled_with_its_rule(
+    spark, table, configure, broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast})
+    cited = many(spark, table, "violation", 300, standard=F.lit("A"))
+    *records, _ = report_inputs(table, cited, table("violation_gen_duty_std"))
+    rule = table("standards", {"standard_paragraph": "A", "paragraph_text": "Guard the blade."})
+    (report,) = reports.national_violations_report(*records, combine_catalogs(rule, rule), "OR")
+    assert shuffled_rows(report, holding="paragraph_text") < 10
+    assert rows_of(report, "paragraph_text") == [("Guard the blade.",)] * 300
+
+
 def test_rows_without_a_citation_are_shared_out_in_the_national_report(spark, table, monkeypatch):
     monkeypatch.setattr(narratives, "BYTES_PER_LOT", 100 * narratives.BYTES_PER_ROW)
     keyless = many(spark, table, "violation", 400, citation_id=F.lit(None).cast("string"))

@@ -80,7 +80,8 @@ class Narratives:
         handed down to them. So only narrow rows are sorted.
         """
         places = inspections.select("activity_nr", *order)
-        mingled = _mingled(*self._ordinary(violations), places)
+        # Spark reads the rows twice, to sample the ranges and to move them; the joins run once.
+        mingled = materialize_as_table(_mingled(*self._ordinary(violations), places))
         parts = [_handed_down(mingled.repartitionByRange(*order, *CITATION_KEY), order)]
         if self.heavy is not None:
             parts.append(_handed_down(self._in_lots(violations, places), order, "_task"))

@@ -179,6 +179,18 @@ def test_no_violation_of_the_national_report_is_shuffled_with_its_rule(
     assert rows_of(report, "paragraph_text") == [("Guard the blade.",)] * 300
 
 
+def test_the_national_report_samples_its_ranges_without_joining_again(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    keys = [{"activity_nr": nr, "citation_id": of} for nr in (1, 2, None) for of in ("01", None)]
+    lines = table("violation_gen_duty_std", *[{**key, "line_text": "said"} for key in keys * 2])
+    inputs = report_inputs(table, table("violation", *keys, *keys), lines)
+    (report,) = reports.national_violations_report(*inputs, "OR")
+    assert "SortMergeJoin" not in plan_of(report)
+    expected = [("OR", 1, "01", "said said"), ("OR", 1, None, None)] * 2
+    columns = "site_state", "activity_nr", "citation_id", "line_text"
+    assert_same_rows(report.select(*columns), expected)
+
+
 def test_rows_without_a_citation_are_shared_out_in_the_national_report(spark, table, monkeypatch):
     monkeypatch.setattr(narratives, "BYTES_PER_LOT", 100 * narratives.BYTES_PER_ROW)
     keyless = many(spark, table, "violation", 400, citation_id=F.lit(None).cast("string"))

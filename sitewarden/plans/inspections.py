@@ -55,10 +55,14 @@ def scope_inspections(inspections: DataFrame, scope: Scope) -> DataFrame:
     """The inspections whose latest version is in scope; an older version decides nothing.
 
     Of versions that were loaded together the greatest counts, whatever the scope, so that no
-    inspection is in two states. Only those that were ever in scope have their versions compared.
+    inspection is in two states. A version out of scope matters only for the few inspections that
+    also have one in scope. This finds them first, from numbers alone, and so runs a scan.
     """
-    candidates = inspections.where(scope.holds()).select("activity_nr").distinct()
-    return current_inspections(restrict_to(inspections, candidates)).where(scope.holds())
+    numbered, holds = inspections.where(F.col("activity_nr").isNotNull()), scope.holds()
+    sides = numbered.groupBy("activity_nr").agg((F.min(holds) < F.max(holds)).alias("on_both"))
+    moved = materialize_as_table(sides.where("on_both").select("activity_nr"))
+    versions = numbered.where(holds).unionByName(restrict_to(numbered.where(~holds), moved))
+    return current_inspections(versions).where(holds)
 
 
 def arrival_ranges(inspections: DataFrame, scope: Scope, most: int) -> DataFrame:

@@ -4,7 +4,7 @@ import io
 import random
 import re
 from contextlib import redirect_stdout
-from datetime import date
+from datetime import date, datetime
 from functools import partial, reduce
 from pathlib import Path
 from types import SimpleNamespace
@@ -259,6 +259,41 @@ def test_no_page_is_shuffled_for_its_links(stored):
     assert not re.search(r" \[?html#", "".join(shuffled))
 
 
+def test_other_states_are_not_shuffled_when_the_scope_outgrows_a_broadcast(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    columns = {
+        "activity_nr": F.col("id"),
+        "site_state": F.when(F.col("id") % 10 == 0, "OR").otherwise("WA"),
+        "open_date": F.lit(date(2020, 1, 1)),
+    }
+    versions = many(spark, table, "inspection", 20_000, **columns).drop("citation_id")
+    in_scope = inspections.scope_inspections(versions, SCOPE)
+    assert shuffled_rows(in_scope, holding="estab_name") == in_scope.count() == 2000
+
+
+def test_the_latest_version_decides_the_scope_despite_ties_copies_and_nulls(table):
+    early, late = datetime(2020, 1, 1), datetime(2020, 2, 1)
+    sent = {
+        1: [("OR", early), ("OR", early)],
+        2: [("OR", early), ("WA", late)],
+        3: [("WA", early), ("OR", late)],
+        4: [("OR", early), ("WA", early)],
+        5: [("CA", early), ("OR", early)],
+        6: [("OR", early), (None, late)],
+        7: [("OR", None), ("WA", early)],
+        8: [("OR", early), ("WA", None)],
+        None: [("OR", early)],
+    }
+    versions = [
+        {"activity_nr": nr, "site_state": state, "open_date": date(2020, 1, 1), "load_dt": loaded}
+        for nr, loads in sent.items()
+        for state, loaded in loads
+    ]
+    in_scope = inspections.scope_inspections(table("inspection", *versions), SCOPE)
+    assert rows_of(in_scope, "activity_nr") == [(1,), (3,), (5,), (8,)]
+    assert inspections.scope_inspections(table("inspection"), SCOPE).isEmpty()
+
+
 def test_the_bookmark_reaches_the_scan(stored):
     new = inspections.since_bookmark(stored("inspection"), 17)
     plan = plan_of(inspections.scope_inspections(new, SCOPE))

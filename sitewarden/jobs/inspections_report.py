@@ -23,7 +23,7 @@ from sitewarden.jobs.location_store import (
     maintain_locations,
 )
 from sitewarden.plans.inspections import Scope, scope_inspections, since_bookmark
-from sitewarden.plans.locations import with_locations
+from sitewarden.plans.locations import naming_state, with_locations
 from sitewarden.plans.reports import inspections_report
 from sitewarden.schemas import BIGINT, DATE, INT, schema_of
 from sitewarden.sources.commits import COMMIT, AppendTable
@@ -100,7 +100,8 @@ class InspectionsRun:
         self.in_range = scope.number_ranges(unseen)
         self.violations = violations.where(self.in_range)
         in_scope = scope_inspections(inspections.where(self.in_range), scope)
-        self.reported = materialize_as_table(with_locations(in_scope, gazetteer))
+        located = with_locations(in_scope, naming_state(gazetteer, scope.state))
+        self.reported = materialize_as_table(located)
 
     def store_locations(self) -> None:
         """Store the locations that were found, unless the inspection already has one there."""

@@ -50,6 +50,17 @@ def known_points(gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def naming_state(gazetteer: DataFrame, state: str) -> DataFrame:
+    """The gazetteer rows that can match a site in ``state``, which is a piece of its address.
+
+    An address drops an empty piece and may lose outer blanks, so such a state rules out no row.
+    """
+    if not state or state != state.strip():
+        return gazetteer
+    pieces = F.concat(F.lit(","), address_key("address"), F.lit(","))
+    return gazetteer.where(pieces.contains(address_key(F.lit(f",{state},"))))
+
+
 def with_locations(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add the ``LOCATION_COLUMNS`` of each row's address, null if the gazetteer lacks it."""
     return with_points(sites, known_points(gazetteer))

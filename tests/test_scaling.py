@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitewarden.jobs import inspections_report
 from sitewarden.operators.joins import lookup_join
 from sitewarden.operators.keys import has_crowded_key, within_ranges_of
 from sitewarden.operators.lines import reassemble_text
@@ -27,7 +28,7 @@ from sitewarden.plans import (
     trends,
 )
 from sitewarden.plans.catalog import combine_catalogs
-from sitewarden.plans.locations import with_locations
+from sitewarden.plans.locations import naming_state, with_locations
 from sitewarden.queries import named_queries
 from sitewarden.queries.parameters import INDEX_URL, SCOPE
 from sitewarden.queries.statements import statement
@@ -294,6 +295,37 @@ def test_the_latest_version_decides_the_scope_despite_ties_copies_and_nulls(tabl
     assert inspections.scope_inspections(table("inspection"), SCOPE).isEmpty()
 
 
+def test_a_run_shuffles_no_address_of_another_state(table, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # Without staging, the lookup of the addresses is part of the plan of the reported rows.
+    monkeypatch.setattr(inspections_report, "materialize_as_table", lambda rows: rows)
+    site = {"activity_nr": 1, "site_city": "Bend", "site_state": "OR", "open_date": date.max}
+    addresses = ["Bend,OR", *[f"{number} North St,York,PA" for number in range(500)]]
+    gazetteer = table("gazetteer", *[{"address": at, "lon": 1.0, "lat": 2.0} for at in addresses])
+    inputs = table("inspection", site), table("violation"), gazetteer
+    run = inspections_report.InspectionsRun(*inputs, str(tmp_path), SCOPE)
+    assert shuffled_rows(run.reported, holding="address_key") < 10
+    assert rows_of(run.reported, "address") == [("Bend,OR",)]
+
+
+@pytest.mark.parametrize("state", ["OR", "or", "New  York", " OR", "", None])
+def test_narrowing_the_gazetteer_to_a_state_loses_no_location(table, state):
+    sites = [
+        {"site_address": street, "site_state": state, "site_zip": code}
+        for street in ("1 Elm", None)
+        for code in ("97001", None)
+    ]
+    addresses = [
+        " " + ",".join(filter(None, site.values())).lower().replace("elm", " elm") + "\t"
+        for site in sites
+    ]
+    points = [{"address": at, "lon": 1.0, "lat": 2.0} for at in [*addresses, *addresses, None]]
+    inspected, gazetteer = table("inspection", *sites), table("gazetteer", *points)
+    expected = rows_of(with_locations(inspected, gazetteer), "address")
+    assert sum(at is not None for (at,) in expected) == (4 if state else 3)
+    assert rows_of(with_locations(inspected, naming_state(gazetteer, state)), "address") == expected
+
+
 def test_the_bookmark_reaches_the_scan(stored):
     new = inspections.since_bookmark(stored("inspection"), 17)
     plan = plan_of(inspections.scope_inspections(new, SCOPE))
